@@ -1,0 +1,152 @@
+"""Groups of nodes in an undirected graph with edges (`a`, `b`, `weight`): components and communities.
+
+Both shrink the graph in passes of joins, in which nodes merge into a neighbour. Once no more than
+`spark.hireledger.edgesPerTask` edges are left one task finishes them, which spares a long tail of tiny
+passes, and the merges are then traced back to the original nodes.
+"""
+
+from collections import Counter, defaultdict
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hireledger.operators.skew import HotKeys, salted_join
+from hireledger.session import EDGES_PER_TASK, ship_with_tasks
+from hireledger.storage.scratch import stage
+
+ship_with_tasks(__name__)
+
+
+def undirected(edges: DataFrame) -> DataFrame:
+    """One edge per pair of nodes, the lower first, with the weights of both directions added up."""
+    pairs = edges.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.agg(F.sum("weight").alias("weight"))
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge as seen from either end: `node`, `neighbour`, `weight`."""
+    forward = edges.select(F.col("a").alias("node"), F.col("b").alias("neighbour"), "weight")
+    return forward.union(edges.select("b", "a", "weight"))
+
+
+def degrees(edges: DataFrame) -> DataFrame:
+    return both_ways(edges).groupBy("node").agg(F.sum("weight").alias("degree"))
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """For each `node` linked to another in the pairs (`a`, `b`), a `label` that only its component has.
+
+    Each node merges into the lowest of itself and its neighbours. The first pass compares ids, which
+    collapses stars around a lowest id at once. Later passes compare fresh hashes, so that a chain of any
+    length loses a steady share of its nodes each time and the number of passes is logarithmic.
+    """
+
+    def lowest_around(edges: DataFrame, level: int) -> DataFrame:
+        def ranked(node: str):
+            return F.struct((F.xxhash64(F.lit(level), node) if level else F.lit(0)), F.col(node).alias("id"))
+
+        lowest = F.min(F.least(ranked("node"), ranked("neighbour")))
+        return both_ways(edges).groupBy("node").agg(lowest.id.alias("leader"))
+
+    return _shrink(pairs.withColumn("weight", F.lit(1)), lowest_around, _union_find, keep_loops=False)
+
+
+def communities(edges: DataFrame) -> DataFrame:
+    """For each `node` the `label` of its community, chosen for high modularity and the same on every run.
+
+    While the graph is large, a node merges into the neighbour that gains most modularity, provided that a
+    hashed coin marks that neighbour as staying and the node as free to move. The Louvain method finishes.
+    """
+
+    def best_neighbour(edges: DataFrame, level: int) -> DataFrame | None:
+        total = 2.0 * edges.agg(F.sum("weight")).first()[0]
+        links, sizes = both_ways(edges), degrees(edges)
+        for end in ("node", "neighbour"):
+            links = HotKeys.find(end, both_ways(edges)).join(links, sizes.toDF(end, f"{end}_degree"))
+        gain = F.col("weight") - F.col("node_degree") / total * F.col("neighbour_degree")
+        wish = F.when((F.col("node") != F.col("neighbour")) & (gain > 0), F.struct(gain, "neighbour"))
+        wishes = stage(links.groupBy("node").agg(F.max(wish).neighbour.alias("wish")))
+        if wishes.where(F.col("wish").isNotNull()).isEmpty():
+            return None
+        may_move = (F.xxhash64(F.lit(level), "node") < 0) & (F.xxhash64(F.lit(level), "wish") >= 0)
+        return wishes.select("node", F.coalesce(F.when(may_move, F.col("wish")), "node").alias("leader"))
+
+    return _shrink(edges, best_neighbour, _louvain, keep_loops=True)
+
+
+def _shrink(
+    edges: DataFrame,
+    choose_leaders: Callable[[DataFrame, int], DataFrame | None],
+    finish: Callable[[list[tuple]], dict],
+    keep_loops: bool,
+) -> DataFrame:
+    """Merge nodes into their leaders until none wants to or the rest fits a task; label every node."""
+
+    def finish_in_task(rest: pd.DataFrame) -> pd.DataFrame:
+        labels = finish(sorted(zip(rest.a, rest.b, rest.weight, strict=True)))
+        return pd.DataFrame({"node": list(labels), "label": list(labels.values())})
+
+    merges = []
+    while True:
+        edges = stage(undirected(edges if keep_loops else edges.where(F.col("a") != F.col("b"))))
+        labels = degrees(edges).select("node", F.col("node").alias("label"))
+        if edges.count() <= EDGES_PER_TASK.get(edges.sparkSession):
+            labels = stage(edges.groupBy().applyInPandas(finish_in_task, labels.schema))
+            break
+        leaders = choose_leaders(edges, len(merges))
+        if leaders is None:
+            break
+        merges.append(stage(leaders))
+        for hot in [HotKeys.find(end, edges) for end in ("a", "b")]:
+            led = hot.join(edges, merges[-1].toDF(hot.column, "leader"))
+            edges = led.withColumn(hot.column, F.col("leader")).drop("leader")
+
+    for leaders in reversed(merges):
+        labelled = salted_join(leaders, labels.toDF("leader", "label"), "leader", "left")
+        labels = stage(labelled.select("node", F.coalesce("label", "leader").alias("label")))
+    return labels
+
+
+def _union_find(edges: list[tuple]) -> dict:
+    parent = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for a, b, _ in edges:
+        parent[root(b)] = root(a)
+    return {node: root(node) for node in parent}
+
+
+def _louvain(edges: list[tuple]) -> dict:
+    """Move nodes to their best neighbouring community while that helps, then repeat on the communities."""
+    degree, neighbours = Counter(), defaultdict(Counter)
+    for a, b, weight in edges:
+        for node, other in ((a, b), (b, a)):
+            degree[node] += weight
+            if node != other:
+                neighbours[node][other] += weight
+    home, volume, total = {node: node for node in sorted(degree)}, degree.copy(), degree.total()
+
+    moved = True
+    while moved:
+        moved = False
+        for node, current in home.items():
+            volume[current] -= degree[node]
+            ties = Counter({current: 0})
+            for other, weight in neighbours[node].items():
+                ties[home[other]] += weight
+            gains = {group: weight * total - volume[group] * degree[node] for group, weight in ties.items()}
+            home[node] = max(gains, key=gains.get)
+            volume[home[node]] += degree[node]
+            moved |= home[node] != current
+
+    if len(set(home.values())) == len(home):
+        return home
+    coarser = _louvain([(home[a], home[b], weight) for a, b, weight in edges])
+    return {node: coarser[group] for node, group in home.items()}

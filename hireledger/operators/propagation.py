@@ -1,0 +1,113 @@
+"""Values that spread along the edges (`src`, `dst`, `weight`) of a directed graph until they settle.
+
+Nodes are dealt into as many blocks as `spark.hireledger.edgesPerTask` calls for. In each pass a task
+settles one block over its inner edges, and a join then carries the values over the edges between
+blocks. A graph small enough for one block is done after one pass.
+"""
+
+import heapq
+import math
+from collections import defaultdict
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hireledger.operators.skew import salted_join
+from hireledger.session import EDGES_PER_TASK, ship_with_tasks
+from hireledger.storage.scratch import stage
+
+ship_with_tasks(__name__)
+
+_UNREACHED = 2**62
+
+
+class _Blocks:
+    def __init__(self, edges: DataFrame):
+        self.count = max(1, math.ceil(edges.count() / EDGES_PER_TASK.get(edges.sparkSession)))
+        self.nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        is_inner = self._of("src") == self._of("dst")
+        self._inner = edges.where(is_inner).withColumn("block", self._of("dst")).groupBy("block")
+        self._crossing = edges.where(~is_inner)
+
+    def _of(self, node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(self.count))
+
+    def settle(self, values: DataFrame, solve: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]) -> DataFrame:
+        """Replace each block's node values by what `solve` makes of them and the block's inner edges."""
+        blocks = values.withColumn("block", self._of("node"))
+        return blocks.groupBy("block").cogroup(self._inner).applyInPandas(solve, blocks.schema).drop("block")
+
+    def carried_across(self, values: DataFrame) -> DataFrame:
+        """The edges between blocks, each with the values of its source."""
+        return salted_join(self._crossing, values.withColumnRenamed("node", "src"), "src")
+
+
+def stationary_shares(edges: DataFrame, follow: float, tolerance: float = 1e-10) -> DataFrame:
+    """The long-run `share` of time that a random walk spends at each `node`.
+
+    The walk takes an edge with probability `follow` times its weight, and otherwise jumps to any node.
+    A node's outgoing weights add up to 1, if it has any. The shares are in proportion to the visits of
+    walks that start once at every node and end at their first jump. `edges` is read several times.
+    """
+
+    def visit(nodes: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
+        index = pd.Index(nodes.node)
+        src, dst, chance = index.get_indexer(inner.src), index.get_indexer(inner.dst), inner.weight.to_numpy()
+        visits = walking = nodes.visits.to_numpy()
+        while walking.sum() > tolerance * visits.sum() / 100:
+            walking = np.bincount(dst, walking[src] * chance * follow, len(nodes))
+            visits = visits + walking
+        return nodes.assign(visits=visits)
+
+    blocks = _Blocks(edges)
+    arrivals = starts = blocks.nodes.withColumn("visits", F.lit(1.0))
+    total = 0.0
+    while True:
+        visits = stage(blocks.settle(arrivals, visit))
+        # Visits only ever grow, so the growth of their total is the whole change.
+        before, total = total, visits.agg(F.sum("visits")).first()[0]
+        if blocks.count == 1 or total - before <= tolerance * total:
+            return visits.select("node", (F.col("visits") / F.lit(total)).alias("share"))
+        crossing = blocks.carried_across(visits).select("dst", F.col("visits") * F.col("weight") * follow)
+        arrivals = starts.union(crossing).groupBy("node").agg(F.sum("visits").alias("visits"))
+
+
+def _relax(nodes: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra's algorithm, started from all of a block's nodes at their known cost."""
+    outgoing = defaultdict(list)
+    for src, dst, weight in zip(inner.src, inner.dst, inner.weight, strict=True):
+        outgoing[src].append((dst, weight))
+    queue, best = sorted(zip(nodes.cost, nodes.hops, nodes.node, strict=True)), {}
+    while queue:
+        cost, hops, node = heapq.heappop(queue)
+        if node not in best:
+            best[node] = cost, hops
+            for dst, weight in outgoing[node]:
+                heapq.heappush(queue, (cost + weight, hops + 1, dst))
+    costs, hop_counts = zip(*(best[node] for node in nodes.node), strict=True)
+    return nodes.assign(cost=costs, hops=hop_counts)
+
+
+def cheapest_paths(edges: DataFrame, origin: int | str | None) -> DataFrame:
+    """For each `node` reachable from `origin`: the least `cost`, and the fewest `hops` at that cost.
+
+    Weights are whole numbers above zero. `edges` is read several times.
+    """
+    blocks, reached = _Blocks(edges), F.col("cost") < _UNREACHED
+    cost = F.when(F.col("node") == origin, 0).otherwise(_UNREACHED)
+    known = blocks.nodes.select("node", cost.alias("cost"), F.lit(0).alias("hops"))
+    if blocks.count == 1:
+        return blocks.settle(known, _relax).where(reached)
+    while True:
+        settled = stage(blocks.settle(known, _relax))
+        offers = blocks.carried_across(settled.where(reached)).select(
+            "dst", F.col("cost") + F.col("weight"), F.col("hops") + 1, F.lit(True)
+        )
+        choices = settled.withColumn("improved", F.lit(False)).union(offers).groupBy("node")
+        best = stage(choices.agg(F.min(F.struct("cost", "hops", "improved")).alias("best")))
+        if best.where("best.improved").isEmpty():
+            return settled.where(reached)
+        known = best.select("node", "best.cost", "best.hops")

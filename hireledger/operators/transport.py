@@ -1,0 +1,122 @@
+"""Even out surpluses and shortages between sites on the globe over the least total distance.
+
+One task solves up to `spark.hireledger.locationsPerTask` sites exactly. More sites are cut into strips
+of that size, which are solved side by side until no surplus is left. The transfers are then cut into
+strips in ever new directions and solved again, as long as that shortens the plan.
+"""
+
+import math
+from itertools import count
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hireledger.functions.geo import EARTH_RADIUS_KM
+from hireledger.functions.values import or_zero
+from hireledger.operators.ordered import Running, running_overall, sorted_slices
+from hireledger.operators.rows import union_all
+from hireledger.session import LOCATIONS_PER_TASK, ship_with_tasks
+from hireledger.storage.scratch import stage
+
+ship_with_tasks(__name__)
+
+_PLAN = "source long, target long, units long, metres long"
+_FAR = 2**60
+_GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
+_WORTHWHILE_GAIN = 0.002
+_PATIENCE = 3
+
+
+def cheapest_transfers(sites: DataFrame) -> DataFrame:
+    """Transfers (`source`, `target`, `units`) that bring the `surplus` of every `site` to zero.
+
+    Sites have a `latitude` and a `longitude`, and their surpluses add up to zero.
+    """
+    size, directions = max(LOCATIONS_PER_TASK.get(sites.sparkSession), 4), count()
+    sites = open_sites = stage(sites.where(F.col("surplus") != 0))
+    positions, parts = sites.drop("surplus"), []
+
+    while open_sites.count() > size:
+        # Givers and takers are cut separately, so the first strip has both and something always moves.
+        direction, gives = next(directions), F.col("surplus") > 0
+        strips = union_all(_in_strips(open_sites.where(side), direction, size // 2) for side in (gives, ~gives))
+        parts.append(stage(_solve_strips(strips)))
+        settled = _ends(parts[-1]).withColumn("surplus", -F.col("surplus"))
+        left = _net(union_all([open_sites, settled])).where(F.col("surplus") != 0)
+        open_sites = stage(left.join(positions, "site"))
+    plan = union_all([*parts, _solve_strips(open_sites.withColumn("strip", F.lit(0)))])
+
+    lengths = []
+    while parts and (len(lengths) <= _PATIENCE or lengths[-1] < lengths[-1 - _PATIENCE] * (1 - _WORTHWHILE_GAIN)):
+        direction = next(directions)
+        anchored = plan.join(positions, F.col("site") == F.col("source" if direction % 2 else "target"))
+        strips = _in_strips(anchored.drop("site"), direction, size // 2)
+        plan = stage(_solve_strips(_net(_ends(strips, "strip"), "strip").join(positions, "site")))
+        lengths.append(plan.agg(F.sum(F.col("units").cast("double") * F.col("metres"))).first()[0])
+    return plan.groupBy("source", "target").agg(F.sum("units").alias("units"))
+
+
+def _ends(plan: DataFrame, *keep: str) -> DataFrame:
+    """The surplus that each transfer settles at either of its sites."""
+    given = plan.select(*keep, F.col("source").alias("site"), F.col("units").alias("surplus"))
+    return given.union(plan.select(*keep, "target", -F.col("units")))
+
+
+def _net(surpluses: DataFrame, *within: str) -> DataFrame:
+    return surpluses.groupBy(*within, "site").agg(F.sum("surplus").alias("surplus"))
+
+
+def _in_strips(rows: DataFrame, direction: int, size: int) -> DataFrame:
+    """Add `strip`, shared by up to `size` rows that follow each other in the numbered direction."""
+    angle = direction * _GOLDEN_ANGLE
+    along = rows.withColumn("along", F.col("longitude") * math.cos(angle) + F.col("latitude") * math.sin(angle))
+    ranked = running_overall(sorted_slices(along, ["along"]), ["along"], ahead=Running(F.sum, F.lit(1)))
+    return ranked.withColumn("strip", F.floor(or_zero("ahead") / size))
+
+
+def _solve_strips(sites: DataFrame) -> DataFrame:
+    columns = sites.select("strip", "site", "surplus", "latitude", "longitude")
+    return columns.groupBy("strip").applyInPandas(_solve, _PLAN)
+
+
+def _solve(sites: pd.DataFrame) -> pd.DataFrame:
+    sites = sites.sort_values("site")
+    north, east = np.radians(sites.latitude.to_numpy()), np.radians(sites.longitude.to_numpy())
+    points = np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    names, surplus = sites.site.to_numpy(), sites.surplus.to_numpy()
+    gives, takes = surplus > 0, surplus < 0
+    chords = np.linalg.norm(points[gives][:, None] - points[takes][None], axis=2)
+    metres = np.rint(2_000 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chords / 2, 1))).astype(np.int64)
+    flow = _least_cost_flow(surplus[gives], -surplus[takes], metres)
+    used = np.nonzero(flow)
+    ends = {"source": names[gives][used[0]], "target": names[takes][used[1]]}
+    return pd.DataFrame(ends | {"units": flow[used], "metres": metres[used]})
+
+
+def _least_cost_flow(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """Successive shortest paths: keep serving the cheapest open demand, rerouting earlier flow on the way."""
+    flow = np.zeros_like(cost)
+    while supply.any() and demand.any():
+        to_source, via_target = np.where(supply > 0, 0, _FAR), np.full(len(supply), -1)
+        to_target, via_source = np.full(len(demand), _FAR), np.full(len(demand), -1)
+        closer = supply > 0
+        while closer.any():
+            onward = to_source[:, None] + cost
+            via_source = np.where(onward.min(0) < to_target, onward.argmin(0), via_source)
+            to_target = onward.min(0)
+            back = np.where(flow > 0, to_target - cost, _FAR)
+            closer = back.min(1) < to_source
+            to_source[closer], via_target[closer] = back.min(1)[closer], back.argmin(1)[closer]
+
+        targets = [np.where(demand > 0, to_target, _FAR).argmin()]
+        while via_target[via_source[targets[-1]]] >= 0:
+            targets.append(via_target[via_source[targets[-1]]])
+        sources = via_source[targets]
+        units = min(supply[sources[-1]], demand[targets[0]], *flow[sources[:-1], targets[1:]])
+        flow[sources, targets] += units
+        flow[sources[:-1], targets[1:]] -= units
+        supply[sources[-1]] -= units
+        demand[targets[0]] -= units
+    return flow
