@@ -5,10 +5,10 @@ repaired by starting it again.
 """
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -46,7 +46,7 @@ class Retry:
                     log.error("stage '%s' failed: %s", name, error)
                     return error
                 log.warning("stage '%s' failed and will be tried again: %s", name, error)
-                time.sleep(self.first_pause_seconds * 2**attempt)
+                sleep(self.first_pause_seconds * 2**attempt)
         return None
 
 

@@ -79,21 +79,24 @@ def fit_price_model(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(labelled)
 
 
+def _priced(examples: DataFrame, log_amount: Column) -> DataFrame:
+    bounded = F.greatest(F.least(log_amount, F.lit(_LOG_RANGE)), F.lit(-_LOG_RANGE))
+    start_time = F.timestamp_seconds("start").alias("start_time")
+    return examples.select("rental_id", start_time, "total_amount", F.exp(bounded).alias("predicted_amount"))
+
+
 def predict_prices(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    log_amount = F.greatest(F.least("prediction", F.lit(_LOG_RANGE)), F.lit(-_LOG_RANGE))
-    return model.transform(examples).select(
-        "rental_id",
-        F.timestamp_seconds("start").alias("start_time"),
-        "total_amount",
-        F.exp(log_amount).alias("predicted_amount"),
-    )
+    return _priced(model.transform(examples), F.col("prediction"))
 
 
 def price_later_rentals(
     rentals: DataFrame, vehicles: DataFrame, locations: DataFrame, warehouse: Warehouse, cutoff: str
 ) -> DataFrame:
     """Learn from the rentals that start before `cutoff`, save the model, and price the others with it."""
-    examples, is_earlier = stage(price_examples(rentals, vehicles, locations)), F.col("start") < midnight(cutoff)
+    examples = stage(price_examples(rentals, vehicles, locations))
+    if examples.isEmpty():
+        return _priced(examples, F.lit(0.0))
+    is_earlier = F.col("start") < midnight(cutoff)
     fit_price_model(examples.where(is_earlier)).write().overwrite().save(warehouse.path(NAME))
     priced = predict_prices(PipelineModel.load(warehouse.path(NAME)), examples.where(~is_earlier))
 

@@ -75,7 +75,8 @@ def recommend_locations(rentals: DataFrame, warehouse: Warehouse, cutoff: str, c
     charts = stage(_charts(known, users))
     offers = warehouse.save(NAME, _offers(users, charts, known, count))
 
-    tried = visits.where(F.col("pickups") == 0).join(users, "user_id")
+    candidates = charts.where(~has("home")).select("location_id")
+    tried = visits.where(F.col("pickups") == 0).join(candidates, "location_id").join(users, "user_id")
     explorers = tried.select("user_id", "used", F.lit(None).cast("long").alias("home")).distinct()
     popular = _offers(explorers, charts, known, count).withColumnRenamed("list_rank", "popular_rank")
     measures = (

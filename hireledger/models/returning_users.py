@@ -46,11 +46,13 @@ def predict_returns(rentals: DataFrame, warehouse: Warehouse, cutoff: str, horiz
         .groupBy("user_id")
         .agg(_as_of(now - horizon, horizon).alias("earlier"), _as_of(now, horizon).alias("current"))
     )
-    fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(require_examples(_examples(users, "earlier"), NAME))
-    fitted.write().overwrite().save(warehouse.path(NAME))
-
-    scored = LogisticRegressionModel.load(warehouse.path(NAME)).transform(_examples(users, "current"))
-    area = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
-    report_quality(warehouse, NAME, scored.agg(F.count("*").alias("users"), F.lit(area).alias("area_under_roc")))
-    chance = vector_to_array("probability")[1].alias("return_probability")
-    return scored.select("user_id", "past_rentals", "returned", chance)
+    current, shown = _examples(users, "current"), ("user_id", "past_rentals", "returned")
+    if current.isEmpty():
+        return current.select(*shown, F.lit(0.0).alias("return_probability"))
+    earlier = require_examples(_examples(users, "earlier"), NAME)
+    LogisticRegression(regParam=1e-3, tol=1e-4).fit(earlier).write().overwrite().save(warehouse.path(NAME))
+
+    scored = LogisticRegressionModel.load(warehouse.path(NAME)).transform(current)
+    area = F.lit(BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored))
+    report_quality(warehouse, NAME, scored.agg(F.count("*").alias("users"), area.alias("area_under_roc")))
+    return scored.select(*shown, vector_to_array("probability")[1].alias("return_probability"))

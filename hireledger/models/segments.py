@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.times import HOUR
 from hireledger.functions.values import has
-from hireledger.models.reporting import require_examples
-from hireledger.operators.rows import literal_rows
+from hireledger.operators.rows import cached, literal_rows
 from hireledger.plans.rentals import duration_seconds, paid_trips
 from hireledger.session import run_together
 from hireledger.sources.feeds import DOUBLE, INT, TEXT, schema_of
@@ -45,7 +44,9 @@ def segment_users(rentals: DataFrame, warehouse: Warehouse, segments: int = 5, s
 
     The tables `segment_scaling` and `segment_centres` hold all that is needed to place new users.
     """
-    users = require_examples(stage(user_habits(rentals)), "segmentation")
+    users = stage(user_habits(rentals))
+    if users.isEmpty():
+        return users.withColumn("segment", F.lit(0))
     moments = users.agg(*(F.struct(F.avg(F.log1p(habit)), F.stddev_pop(F.log1p(habit))) for habit in HABITS))
     scaling = [(habit, *moment) for habit, moment in zip(HABITS, moments.first(), strict=True)]
     point = F.array(*((F.log1p(habit) - mean) / (deviation or 1.0) for habit, mean, deviation in scaling))
@@ -81,10 +82,15 @@ def _nearest(centres: list[Centre]) -> Column:
 
 def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[Centre]:
     axes = [F.col("point")[axis] for axis in range(len(HABITS))]
-    cells = points.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes)).agg(
-        array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("users")
+    cells = (
+        points.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes))
+        .agg(array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("users"))
+        .select("features", "users")
     )
-    model = KMeans(k=segments, weightCol="users", seed=seed, tol=0.01).fit(cells.select("features", "users"))
+    with cached(cells):
+        if cells.count() <= segments:
+            return [cell.features.toArray().tolist() for cell in cells.collect()]
+        model = KMeans(k=segments, weightCol="users", seed=seed, tol=0.01).fit(cells)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

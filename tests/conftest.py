@@ -49,3 +49,11 @@ def as_if_huge(spark):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse.at(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    """The sample tables as they are, and the awkward ones on the routes meant for large data."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_huge")
+    return request.getfixturevalue(f"{request.param}_dir")
