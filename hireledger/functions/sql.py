@@ -1,5 +1,7 @@
 """This package's expressions restated for DuckDB, as parts of the SQL that the queries are tested against."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _READABLE = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?"
 
 
@@ -28,6 +30,10 @@ def filled(*columns: str) -> str:
     return "(" + " AND ".join(f"({test}) IS FALSE" for test in tests) + ")"
 
 
+def plain_spelling(text: str) -> str:
+    return f"translate(trim({text}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def names_where(conditions: dict[str, str]) -> str:
     names = ", ".join(f"CASE WHEN {conditions[name]} THEN '{name}' END" for name in sorted(conditions))
     return f"nullif(concat_ws(',', {names}), '')"

@@ -14,36 +14,37 @@ from hireledger.functions.values import as_column
 HOUR = 3_600
 DAY = 86_400
 
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"\d\d\d\d-\d\d-\d\d"
 _CLOCK = r"[ T]\d\d:\d\d:\d\d"
-_PLAIN = rf"\A{_DATE}(?:{_CLOCK})?\z"
-_WITH_FRACTION_OR_Z = rf"\A{_DATE}{_CLOCK}(?:\.\d+)?Z?\z"
+_PLAIN = rf"\A{_DATE}{_CLOCK}\z"
+_OTHER_UTC = rf"\A{_DATE}(?:{_CLOCK}(?:\.\d+)?Z?)?\z"
 _WITH_OFFSET = rf"\A{_DATE}{_CLOCK}(?:\.\d+)?[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
 
 
-def _clock_seconds(text: Column) -> Column:
-    return (text.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
+def _utc_seconds(text: str) -> str:
+    """SQL that reads a date and clock time as UTC. Spark picks the branch once, while planning."""
+    return f"""if(
+        current_timezone() IN ('UTC', 'Etc/UTC'),
+        unix_seconds(try_cast({text} AS TIMESTAMP_LTZ)),
+        bigint(try_cast({text} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01'))"""
 
 
-def _offset_seconds(text: Column) -> Column:
-    size = F.substring(text, -5, 2).try_cast("int") * HOUR + F.substring(text, -2, 2).try_cast("int") * 60
-    return F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1) * size
-
-
-def epoch_seconds(column: Column | str) -> Column:
-    """ISO 8601 text as seconds since 1970, or null if it is unreadable.
+def epoch_seconds(column: str) -> Column:
+    """A column of ISO 8601 text as seconds since 1970, or null where it is unreadable.
 
     Readable is a valid `yyyy-MM-dd`, alone or followed by a space or `T` and `HH:mm:ss`, with an
     optional fraction (dropped) and an optional `Z` or `±HH:mm` (otherwise UTC). The patterns keep out
-    the looser forms that Spark's cast would accept, such as `2023` or a bare clock time.
+    the looser forms that Spark's cast would accept, such as `2023` or a bare clock time. Nearly all
+    values have the first form, which is the cheapest to match.
     """
-    text = as_column(column)
-    clock = _clock_seconds(F.substring(text, 1, 19))
-    return (
-        F.when(text.rlike(_PLAIN), _clock_seconds(text))
-        .when(text.rlike(_WITH_FRACTION_OR_Z), clock)
-        .when(text.rlike(_WITH_OFFSET), clock - _offset_seconds(text))
-    )
+    text = f"`{column}`"
+    clock = _utc_seconds(f"left({text}, 19)")
+    offset = f"60 * bigint(try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE))"
+    return F.expr(f"""
+        CASE WHEN {text} RLIKE r'{_PLAIN}' THEN {_utc_seconds(text)}
+             WHEN {text} RLIKE r'{_OTHER_UTC}' THEN {clock}
+             WHEN {text} RLIKE r'{_WITH_OFFSET}' THEN {clock} - {offset}
+        END""")
 
 
 def day_number(seconds: Column | str) -> Column:

@@ -54,6 +54,11 @@ def ascii_lower(column: Column | str) -> Column:
     return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def plain_spelling(column: Column | str) -> Column:
+    """Text without its outer spaces and in ASCII lower case, for comparing what people typed."""
+    return ascii_lower(F.trim(column))
+
+
 def is_finite(column: Column | str) -> Column:
     """True for a number that is not NaN or infinite. Spark orders NaN above infinity."""
     return F.abs(column) < float("inf")

@@ -7,7 +7,7 @@ from hireledger.functions.values import has
 from hireledger.incremental.deliveries import VERSION, exported_rentals, latest_deliveries
 from hireledger.session import run_together
 from hireledger.sources.feeds import DELIVERIES, RENTALS
-from hireledger.storage.batches import KeyedTable, is_newer
+from hireledger.storage.batches import KeyedTable
 from hireledger.storage.warehouse import Warehouse
 
 JOB = "rental_merge"
@@ -16,13 +16,14 @@ JOB = "rental_merge"
 class CurrentRentals:
     """Starts from the export and takes deliveries in any batches, order and number of repeats.
 
-    Rows without a `rental_id` belong to no rental and go to the dead letter.
+    A merge writes only its batch's latest versions, so its cost does not depend on the size of the
+    table. Rows without a `rental_id` belong to no rental and go to the dead letter.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         path = warehouse.path("current_rentals")
-        self._table = KeyedTable(warehouse.spark, path, DELIVERIES.schema, ["rental_id"])
+        self._table = KeyedTable(warehouse.spark, path, DELIVERIES.schema, ["rental_id"], VERSION)
 
     def start_from(self, rentals: DataFrame) -> None:
         """Store the export as the starting table, unless the table exists already."""
@@ -37,8 +38,7 @@ class CurrentRentals:
         """Insert new rentals and replace, nulls included, those of which a later version has arrived."""
         if batch not in self._table.batches:
             self._warehouse.quarantine(JOB, DELIVERIES, batch, deliveries.where(~has("rental_id")))
-            arrived = self._table.with_stored(latest_deliveries(deliveries))
-            self._table.upsert(batch, arrived.where(is_newer(*VERSION)))
+            self._table.upsert(batch, latest_deliveries(deliveries))
 
     def read(self) -> DataFrame:
         """One row per rental, with the `delivery_id` that brought it or null for an exported row."""

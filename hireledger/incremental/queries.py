@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.incremental import restatement
 from hireledger.incremental.current_rentals import CurrentRentals
+from hireledger.incremental.delays import reporting_delays
 from hireledger.incremental.deliveries import DAYS_PER_BATCH, in_batches
 from hireledger.incremental.replay import replay_dead_letters
 from hireledger.incremental.user_totals import UserTotals
@@ -42,3 +43,8 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None =
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue per pickup location before and after late and corrected deliveries."""
     return restatement.revenue_restatement(*read_tables(spark, data_dir, RENTALS, DELIVERIES))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each location's returns are first reported, for choosing when to close a period."""
+    return reporting_delays(read_table(spark, data_dir, DELIVERIES))

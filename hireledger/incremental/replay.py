@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from hireledger.functions.values import has
 from hireledger.incremental.deliveries import latest_deliveries
 from hireledger.operators.rows import with_copies
-from hireledger.operators.skew import salted_join
+from hireledger.operators.skew import skewed_join
 from hireledger.operators.validation import accepted, rejected
 from hireledger.sources.feeds import RENTALS, Rule
 from hireledger.storage.scratch import stage
@@ -27,7 +27,7 @@ def replay_dead_letters(rentals: DataFrame, deliveries: DataFrame, warehouse: Wa
     offered = latest_deliveries(accepted(deliveries, COMPLETE))
     repairs = warehouse.save("repaired_rentals", offered.join(wanting.select("rental_id"), "rental_id"))
 
-    still_open = salted_join(incomplete, repairs.select("rental_id"), "rental_id", "left_anti")
+    still_open = skewed_join(incomplete, repairs.select("rental_id"), "rental_id", "left_anti")
     warehouse.quarantine(COMPLETE.job, RENTALS, "open", still_open.distinct())
     return wanting.join(repairs, "rental_id", "left").select(
         "rental_id",

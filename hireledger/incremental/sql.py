@@ -42,3 +42,13 @@ REVENUE_RESTATEMENT = f"""
     FROM {timed("versions")}
     WHERE pickup_location IS NOT NULL AND started IS NOT NULL AND amount IS NOT NULL
     GROUP BY pickup_location, month"""
+
+REPORTING_DELAYS = f"""
+    SELECT dropoff_location, count(*) AS returns,
+           count(*) FILTER (delay <= 3600) AS within_hour, count(*) FILTER (delay <= 86400) AS within_day,
+           count(*) FILTER (delay <= 7 * 86400) AS within_week,
+           count(*) FILTER (delay <= 30 * 86400) AS within_30_days, max(delay) / 3600 AS max_delay_hours
+    FROM (SELECT *, floor(epoch(received_at)) - epoch(ended) AS delay FROM {timed("rental_deliveries")}
+          WHERE rental_id IS NOT NULL AND dropoff_location IS NOT NULL AND delay >= 0
+          QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY received_at, delivery_id) = 1)
+    GROUP BY dropoff_location"""

@@ -42,6 +42,8 @@ class UserTotals:
 
     def enter(self, batch: str, deliveries: DataFrame) -> None:
         """Record the rentals that have a newer version. One without user, vehicle or amount adds nothing."""
+        if batch in self._ledger.batches:
+            return
         counts = has("user_id", "vehicle_id") & is_finite("total_amount")
         newer = self._ledger.with_stored(latest_deliveries(deliveries)).where(is_newer(*VERSION))
         entries = newer.select(

@@ -48,7 +48,9 @@ def overall_transaction_statistics(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Publish the business totals: revenue, mean value, transactions, distinct users and vehicles."""
-    statistics = user_figures.overall_statistics(*read_tables(spark, data_dir, RENTALS, USERS), run_date)
+    rentals, users = read_tables(spark, data_dir, RENTALS, USERS)
+    summary = user_figures.user_summary(rentals, users, run_date)
+    statistics = user_figures.overall_statistics(summary, rentals, users, run_date)
     return _published(published.OVERALL_STATISTICS, statistics, output, run_date)
 
 
@@ -124,11 +126,9 @@ def analyst_query_export(
 ) -> DataFrame:
     """Every customer's share of revenue, asked in SQL of two registered tables and saved as CSV."""
     warehouse = Warehouse.at(spark, output)
-    run_together(
-        spark,
-        lambda: publish_user_summary(spark, data_dir, warehouse.root, run_date),
-        lambda: overall_transaction_statistics(spark, data_dir, warehouse.root, run_date),
-    )
+    summary = publish_user_summary(spark, data_dir, warehouse.root, run_date)
+    statistics = user_figures.overall_statistics(summary, *read_tables(spark, data_dir, RENTALS, USERS), run_date)
+    warehouse.publish(published.OVERALL_STATISTICS, statistics, run_date)
     register_all(warehouse, [published.USER_SUMMARY, published.OVERALL_STATISTICS], run_date)
     return analyst.export_query(warehouse, REVENUE_SHARES, warehouse.path("revenue_shares"), run_date=run_date)
 

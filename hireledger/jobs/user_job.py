@@ -33,7 +33,7 @@ def publish_user_tables(
     summary = user_figures.user_summary(rentals, users, run_date)
     results = [
         (USER_SUMMARY, summary),
-        (OVERALL_STATISTICS, user_figures.overall_statistics(rentals, users, run_date)),
+        (OVERALL_STATISTICS, user_figures.overall_statistics(summary, rentals, users, run_date)),
         (TOP_USERS, user_figures.top_users(summary)),
     ]
     return release(warehouse, run_date, inputs, results, options)

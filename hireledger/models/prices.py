@@ -1,23 +1,23 @@
 """What a rental should cost.
 
 Duration, vehicle, place and season scale a charge, so the model is linear in its logarithm; that also
-keeps the odd hundredfold amount from dominating. Categories are hashed into a fixed number of features,
-which bounds the model whatever the feeds contain and lets it be fitted in one pass.
+keeps the odd hundredfold amount from dominating. What holds linearly for rentals holds for their means,
+so similar rentals are averaged first and the regression sees one weighted row for each kind of trip.
+Categories are hashed into a fixed number of features, which bounds the model whatever the feeds contain.
 """
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.geo import great_circle_km
-from hireledger.functions.times import DAY, midnight
-from hireledger.functions.values import ascii_lower, or_zero
+from hireledger.functions.times import DAY, midnight, utc_month
+from hireledger.functions.values import or_zero, plain_spelling
 from hireledger.models.reporting import report_quality, require_examples
-from hireledger.operators.skew import HotKeys
+from hireledger.operators.skew import skewed_join
 from hireledger.plans.dimensions import current_vehicles, positions
 from hireledger.plans.rentals import duration_seconds, paid_trips
 from hireledger.storage.scratch import stage
@@ -26,57 +26,66 @@ from hireledger.storage.warehouse import Warehouse
 NAME = "price_model"
 
 _YEAR = 365.25 * DAY
+_HASHED_FEATURES = {"vehicle_kind": 256, "pickup": 512}
 # The logarithm of a prediction stays where its exponential is finite and above zero.
 _LOG_RANGE = 100.0
 
 
 def _measures() -> dict[str, Column]:
-    days = duration_seconds() / DAY
+    days, distance = F.col("days"), F.col("log_distance")
     season = F.col("start") * (2 * math.pi / _YEAR)
-    one_way = or_zero((F.col("pickup_location") != F.col("dropoff_location")).cast("double"))
-    distance = F.log1p(or_zero(great_circle_km("origin", "destination")) / 100)
     # A one-way fee does not grow with time, so its share of the charge fades as the days go by.
     return {
         "log_days": F.log1p(days),
         "log_quarter_days": F.log1p(days * 4),
         "season_sine": F.sin(season),
         "season_cosine": F.cos(season),
-        "one_way_per_day": one_way / (1 + days),
+        "one_way_per_day": F.col("one_way") / (1 + days),
         "log_distance": distance,
         "log_distance_per_day": distance / (1 + days),
     }
 
 
 def price_examples(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row of features for every paid trip, whether or not its vehicle and locations are known."""
+    """What is known of every paid trip, whether or not its vehicle and locations are."""
     # The brand stands in for a missing type.
-    kind = ascii_lower(F.trim(F.coalesce("vehicle_type", "brand"))).alias("vehicle_kind")
+    kind = plain_spelling(F.coalesce("vehicle_type", "brand")).alias("vehicle_kind")
     kinds = current_vehicles(vehicles, "vehicle_type", "brand").select("vehicle_id", kind)
-    return (
-        HotKeys.find("vehicle_id", rentals)
-        .join(paid_trips(rentals), kinds, "left")
-        .join(positions(locations, "pickup_location", "origin"), "pickup_location", "left")
-        .join(positions(locations, "dropoff_location", "destination"), "dropoff_location", "left")
-        .select(
-            "rental_id",
-            "start",
-            "total_amount",
-            "vehicle_kind",
-            F.col("pickup_location").cast("string").alias("pickup"),
-            *(value.cast("float").alias(name) for name, value in _measures().items()),
-        )
-    )
-
-
-def fit_price_model(examples: DataFrame) -> PipelineModel:
-    stages = [
-        FeatureHasher(inputCols=["vehicle_kind"], outputCol="kind_features", numFeatures=256),
-        FeatureHasher(inputCols=["pickup"], outputCol="pickup_features", numFeatures=512),
-        VectorAssembler(inputCols=[*_measures(), "kind_features", "pickup_features"], outputCol="features"),
-        LinearRegression(labelCol="log_amount", solver="normal", regParam=1e-4),
-    ]
-    labelled = require_examples(examples, NAME).withColumn("log_amount", F.log("total_amount"))
-    return Pipeline(stages=stages).fit(labelled)
+    lookups = {
+        "vehicle_id": kinds,
+        "pickup_location": positions(locations, "pickup_location", "origin"),
+        "dropoff_location": positions(locations, "dropoff_location", "destination"),
+    }
+    rows = paid_trips(rentals)
+    for key, lookup in lookups.items():
+        rows = skewed_join(rows, lookup, key, "left", keys_from=rentals)
+    return rows.select(
+        "rental_id",
+        "start",
+        "total_amount",
+        "vehicle_kind",
+        F.col("pickup_location").cast("string").alias("pickup"),
+        (duration_seconds() / DAY).alias("days"),
+        or_zero((F.col("pickup_location") != F.col("dropoff_location")).cast("int")).alias("one_way"),
+        F.log1p(or_zero(great_circle_km("origin", "destination")) / 100).alias("log_distance"),
+    ).withColumns(_measures())
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    for name, size in _HASHED_FEATURES.items():
+        rows = FeatureHasher(inputCols=[name], outputCol=f"hashed_{name}", numFeatures=size).transform(rows)
+    inputs = [*_measures(), *(f"hashed_{name}" for name in _HASHED_FEATURES)]
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+
+
+def fit_price_model(examples: DataFrame) -> GeneralizedLinearRegressionModel:
+    """Least squares over the means of trips alike in vehicle, pickup, month, length and distance."""
+    alike = [*_HASHED_FEATURES, "one_way", utc_month("start"), F.floor("log_quarter_days"), F.floor("log_distance")]
+    means = {name: F.avg(name) for name in _measures()} | {"log_amount": F.avg(F.log("total_amount"))}
+    cells = examples.groupBy(*alike).agg(F.count("*").alias("trips"), *(mean.alias(n) for n, mean in means.items()))
+    training = require_examples(stage(cells.select(*_HASHED_FEATURES, "trips", *means)), NAME)
+    regression = GeneralizedLinearRegression(labelCol="log_amount", weightCol="trips", regParam=1e-4)
+    return regression.fit(_with_features(training))
 
 
 def _priced(examples: DataFrame, log_amount: Column) -> DataFrame:
@@ -85,20 +94,21 @@ def _priced(examples: DataFrame, log_amount: Column) -> DataFrame:
     return examples.select("rental_id", start_time, "total_amount", F.exp(bounded).alias("predicted_amount"))
 
 
-def predict_prices(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    return _priced(model.transform(examples), F.col("prediction"))
+def predict_prices(model: GeneralizedLinearRegressionModel, examples: DataFrame) -> DataFrame:
+    return _priced(model.transform(_with_features(examples)), F.col("prediction"))
 
 
 def price_later_rentals(
     rentals: DataFrame, vehicles: DataFrame, locations: DataFrame, warehouse: Warehouse, cutoff: str
 ) -> DataFrame:
     """Learn from the rentals that start before `cutoff`, save the model, and price the others with it."""
-    examples = stage(price_examples(rentals, vehicles, locations))
-    if examples.isEmpty():
+    examples = price_examples(rentals, vehicles, locations)
+    if paid_trips(rentals).isEmpty():
         return _priced(examples, F.lit(0.0))
     is_earlier = F.col("start") < midnight(cutoff)
     fit_price_model(examples.where(is_earlier)).write().overwrite().save(warehouse.path(NAME))
-    priced = predict_prices(PipelineModel.load(warehouse.path(NAME)), examples.where(~is_earlier))
+    model = GeneralizedLinearRegressionModel.load(warehouse.path(NAME))
+    priced = warehouse.save("predicted_prices", predict_prices(model, examples.where(~is_earlier)))
 
     error = F.abs(F.col("predicted_amount") / F.col("total_amount") - 1)
     measures = priced.agg(

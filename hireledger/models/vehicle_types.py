@@ -9,7 +9,7 @@ so all folds are trained in a single aggregation.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireledger.functions.values import ascii_lower, blank_to_null, has, or_zero
+from hireledger.functions.values import blank_to_null, has, or_zero, plain_spelling
 from hireledger.models.reporting import report_quality
 from hireledger.plans.rentals import daily_rate, paid_trips
 from hireledger.session import run_together
@@ -27,7 +27,7 @@ _MAX_SURPRISE = 100.0
 
 def vehicle_evidence(vehicles: DataFrame, rentals: DataFrame) -> DataFrame:
     """Per vehicle: its `recorded_type` and `brand` in plain spelling, and its mean `log_rate` if rented."""
-    spelled = {name: F.min(blank_to_null(ascii_lower(F.trim(name)))) for name in ("vehicle_type", "brand")}
+    spelled = {name: F.min(blank_to_null(plain_spelling(name))) for name in ("vehicle_type", "brand")}
     register = (
         vehicles.where(has("vehicle_id"))
         .groupBy("vehicle_id")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.functions.values import ascii_lower, finite, has, or_zero, sum_or_zero
+from hireledger.functions.values import finite, has, or_zero, plain_spelling, sum_or_zero
 from hireledger.operators.grouping import connected_components
-from hireledger.operators.skew import HotKeys, salted_join
+from hireledger.operators.skew import skewed_join
 from hireledger.storage.scratch import stage
 
 
@@ -18,9 +18,9 @@ def identifiers(users: DataFrame) -> DataFrame:
     digits = F.regexp_replace("phone_number", "[^0-9]+", "")
     spellings = users.where(has("user_id")).select(
         "user_id",
-        ascii_lower(F.trim("email")).alias("email"),
+        plain_spelling("email").alias("email"),
         F.when(F.col("phone_number").rlike("[1-9]"), digits).alias("phone"),
-        ascii_lower(F.trim("driver_license_number")).alias("license"),
+        plain_spelling("driver_license_number").alias("license"),
     )
     given = spellings.unpivot("user_id", spellings.columns[1:], "kind", "value").where(F.col("value") != "")
     return given.select("user_id", F.concat_ws(":", "kind", "value").alias("identifier"))
@@ -31,7 +31,7 @@ def account_links(users: DataFrame) -> DataFrame:
     held = identifiers(users)
     holders = held.groupBy("identifier").agg(F.min("user_id").alias("a"), F.max("user_id").alias("highest"))
     shared = stage(holders.where(F.col("a") != F.col("highest")).drop("highest"))
-    return salted_join(held, shared, "identifier").select("a", F.col("user_id").alias("b"))
+    return skewed_join(held, shared, "identifier").select("a", F.col("user_id").alias("b"))
 
 
 def linked_accounts(users: DataFrame, rentals: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def linked_accounts(users: DataFrame, rentals: DataFrame) -> DataFrame:
             sum_or_zero("spending").alias("group_spending"),
         )
     )
-    linked = HotKeys.find("label", members).join(members, groups)
+    linked = skewed_join(members, groups, "label")
     accounts = users.where(has("user_id")).select("user_id").distinct()
     return (
         accounts.join(spending, "user_id", "left")

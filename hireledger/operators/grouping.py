@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.operators.skew import HotKeys, salted_join
+from hireledger.operators.skew import skewed_join
 from hireledger.session import EDGES_PER_TASK, ship_with_tasks
 from hireledger.storage.scratch import stage
 
@@ -64,7 +64,7 @@ def communities(edges: DataFrame) -> DataFrame:
         total = 2.0 * edges.agg(F.sum("weight")).first()[0]
         links, sizes = both_ways(edges), degrees(edges)
         for end in ("node", "neighbour"):
-            links = HotKeys.find(end, both_ways(edges)).join(links, sizes.toDF(end, f"{end}_degree"))
+            links = skewed_join(links, sizes.toDF(end, f"{end}_degree"), end, keys_from=both_ways(edges))
         gain = F.col("weight") - F.col("node_degree") / total * F.col("neighbour_degree")
         wish = F.when((F.col("node") != F.col("neighbour")) & (gain > 0), F.struct(gain, "neighbour"))
         wishes = stage(links.groupBy("node").agg(F.max(wish).neighbour.alias("wish")))
@@ -99,12 +99,13 @@ def _shrink(
         if leaders is None:
             break
         merges.append(stage(leaders))
-        for hot in [HotKeys.find(end, edges) for end in ("a", "b")]:
-            led = hot.join(edges, merges[-1].toDF(hot.column, "leader"))
-            edges = led.withColumn(hot.column, F.col("leader")).drop("leader")
+        unmerged = edges
+        for end in ("a", "b"):
+            led = skewed_join(edges, merges[-1].toDF(end, "leader"), end, keys_from=unmerged)
+            edges = led.withColumn(end, F.col("leader")).drop("leader")
 
     for leaders in reversed(merges):
-        labelled = salted_join(leaders, labels.toDF("leader", "label"), "leader", "left")
+        labelled = skewed_join(leaders, labels.toDF("leader", "label"), "leader", "left")
         labels = stage(labelled.select("node", F.coalesce("label", "leader").alias("label")))
     return labels
 

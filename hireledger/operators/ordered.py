@@ -32,11 +32,7 @@ def _before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
 
 
 def _scan_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    is_sliced: Column,
-    columns: dict[str, Running],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: dict[str, Running]
 ) -> DataFrame:
     """Scan rows that carry a `_slice`. What precedes a slice enters it as an extra, leading row."""
 
@@ -45,7 +41,7 @@ def _scan_slices(
 
     rows = rows.withColumns({name: running.value for name, running in columns.items()})
     totals = [running.combine(name).alias(name) for name, running in columns.items()]
-    slices = rows.where(is_sliced).groupBy(*keys, "_slice").agg(*totals)
+    slices = rows.groupBy(*keys, "_slice").agg(*totals)
     carried = slices.withColumns(folded(_before(keys, ["_slice"]))).withColumn("_carried", F.lit(True))
     return (
         rows.unionByName(carried, allowMissingColumns=True)
@@ -60,14 +56,14 @@ def running_per_key(
 ) -> DataFrame:
     """Add each column, folded over the earlier rows of the same key; null in a key's first row.
 
-    `order` must begin with a non-null number of seconds (negated, to look at later rows). Hot keys are
-    sliced by its hour; all others take an ordinary window.
+    `order` must begin with a non-null number of seconds (negated, to look at later rows). Rows with hot
+    keys are sliced by its hour, and rows without take an ordinary window; `HotKeys.apply` parts them.
     """
-    if not hot.values:
-        window = _before([hot.column], order)
-        return rows.withColumns({name: combine(value).over(window) for name, (combine, value) in columns.items()})
-    hour = F.when(hot.is_hot, F.floor(as_column(order[0]) / HOUR)).otherwise(0)
-    return _scan_slices(rows.withColumn("_slice", hour), [hot.column], order, hot.is_hot, columns)
+    if hot.values:
+        hours = rows.withColumn("_slice", F.floor(as_column(order[0]) / HOUR))
+        return _scan_slices(hours, [hot.column], order, columns)
+    window = _before([hot.column], order)
+    return rows.withColumns({name: combine(value).over(window) for name, (combine, value) in columns.items()})
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -80,4 +76,4 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def running_overall(slices: DataFrame, order: Sequence[Column | str], **columns: Running) -> DataFrame:
     """Add to `sorted_slices` each column, folded over all earlier rows; null in the first row."""
-    return _scan_slices(slices, [], order, F.lit(True), columns)
+    return _scan_slices(slices, [], order, columns)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.operators.skew import salted_join
+from hireledger.operators.skew import skewed_join
 from hireledger.session import EDGES_PER_TASK, ship_with_tasks
 from hireledger.storage.scratch import stage
 
@@ -42,7 +42,7 @@ class _Blocks:
 
     def carried_across(self, values: DataFrame) -> DataFrame:
         """The edges between blocks, each with the values of its source."""
-        return salted_join(self._crossing, values.withColumnRenamed("node", "src"), "src")
+        return skewed_join(self._crossing, values.withColumnRenamed("node", "src"), "src")
 
 
 def stationary_shares(edges: DataFrame, follow: float, tolerance: float = 1e-10) -> DataFrame:

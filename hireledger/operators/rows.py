@@ -36,6 +36,18 @@ def cached(*tables: DataFrame) -> Iterator[None]:
             table.unpersist()
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows inside the block and compute them all at once.
+
+    Spark then plans with their real size, and can broadcast a small batch instead of shuffling the
+    large table that it is joined to.
+    """
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -1,9 +1,10 @@
-"""Keys that hold too many rows for one task, and joins that spread them out.
+"""Keys that hold too many rows for one task, and ways to spread them out.
 
-Aggregating before a join is the first defence against skew. This module is for the steps that must keep
-every row.
+Aggregating before a join or window is the first defence against skew. This module is for the steps that
+must keep every row.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,11 +23,12 @@ _MIN_SALTS = 64
 class HotKeys:
     """The most frequent `values` of a key `column`.
 
-    They only choose the route that a row takes. Results are the same whichever keys are listed.
+    They only choose the route that a row takes. Results are the same whichever keys are listed, and a
+    key that is too rare for the list holds less than a thousandth of the rows or fits a task.
     """
 
     column: str
-    values: tuple
+    values: tuple = ()
 
     @classmethod
     def find(cls, column: str, *tables: DataFrame) -> "HotKeys":
@@ -42,9 +44,14 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.col(self.column).isin(*self.values) if self.values else F.lit(False)
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Partition by the key if none is hot, so that all following steps per key share one shuffle."""
-        return rows if self.values else rows.repartition(self.column)
+    def apply(self, step: Callable[[DataFrame, "HotKeys"], DataFrame], rows: DataFrame) -> DataFrame:
+        """Run a step that treats each non-null key on its own, once for ordinary keys and once for hot ones.
+
+        The step is told which hot keys its rows hold. The ordinary rows reach it partitioned by key, so
+        that all its aggregates and windows share one shuffle. The hot rows are left for it to slice.
+        """
+        ordinary = step(rows.where(~self.is_hot).repartition(self.column), HotKeys(self.column))
+        return ordinary.unionByName(step(rows.where(self.is_hot), self)) if self.values else ordinary
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left semi or left anti join on the key that spreads hot and null keys.
@@ -57,10 +64,29 @@ class HotKeys:
         salt = F.when(crowded, F.spark_partition_id() % salts).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(self.is_hot, salts - 1).otherwise(0)))
         salted, repeated = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
-        joined = salted.join(repeated, [self.column, "_salt"], how)
-        return joined.select(*rows.columns, *joined.columns[len(salted.columns) :])
+        return _join_in_column_order(salted, repeated, [self.column, "_salt"], how).drop("_salt")
+
+
+def skewed_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Join `rows`, of which one key may hold any share, to a `lookup` of any size.
+
+    A lookup within Spark's broadcast threshold needs no shuffle and is joined as it is. Beyond that the
+    hot keys are found and salted. If the rows are costly to compute, name in `keys_from` the table that
+    they come from, and it is sampled in their place.
+    """
+    if _is_broadcast_by_spark(lookup):
+        return _join_in_column_order(rows, lookup, [key], how)
+    return HotKeys.find(key, rows if keys_from is None else keys_from).join(rows, lookup, how)
+
+
+def _is_broadcast_by_spark(table: DataFrame) -> bool:
+    """Compare the planner's size estimate with its threshold, neither of which PySpark offers directly."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """`HotKeys.join` for rows that are cheap to scan an extra time for their hot keys."""
-    return HotKeys.find(key, rows).join(rows, lookup, how)
+def _join_in_column_order(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    joined = rows.join(lookup, keys, how)
+    return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.values import blank_to_null
-from hireledger.operators.skew import salted_join
+from hireledger.operators.skew import skewed_join
 from hireledger.operators.validation import accepted
 from hireledger.plans.rentals import with_typed_times
 from hireledger.sources.feeds import FLEET_RENTALS_RULE, USER_RENTALS_RULE, USERS_RULE
@@ -36,20 +36,20 @@ def in_role(locations: DataFrame, role: str) -> DataFrame:
 
 def with_users(rentals: DataFrame, users: DataFrame) -> DataFrame:
     """Each rental that the user job accepts, once for every accepted row of its user."""
-    return salted_join(accepted(rentals, USER_RENTALS_RULE), user_details(users), "user_id")
+    return skewed_join(accepted(rentals, USER_RENTALS_RULE), user_details(users), "user_id")
 
 
 def with_vehicles(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each rental that the fleet job accepts, once for every record of its vehicle."""
-    return salted_join(accepted(rentals, FLEET_RENTALS_RULE), vehicle_types(vehicles), "vehicle_id")
+    return skewed_join(accepted(rentals, FLEET_RENTALS_RULE), vehicle_types(vehicles), "vehicle_id")
 
 
-def with_locations(rentals: DataFrame, locations: DataFrame, roles: tuple[str, ...] = ROLES) -> DataFrame:
-    """Add name, city and state for each role; they are null where the location is unknown."""
-    for role in roles:
-        named = in_role(locations, role)
-        rentals = rentals.join(named, f"{role}_location", "left").select(*rentals.columns, *named.columns[1:])
-    return rentals
+def with_locations(rentals: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add name, city and state of the pickup and the dropoff; they are null where the location is unknown."""
+    rows = rentals
+    for role in ROLES:
+        rows = skewed_join(rows, in_role(locations, role), f"{role}_location", "left", keys_from=rentals)
+    return rows
 
 
 def enriched_rentals(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.times import HOUR
 from hireledger.operators.rows import with_copies
+from hireledger.operators.skew import skewed_join
 from hireledger.operators.validation import accepted
 from hireledger.plans.enrichment import in_role, vehicle_types
 from hireledger.plans.rentals import duration_seconds, with_times
@@ -23,7 +24,7 @@ def with_location_copies(rentals: DataFrame, locations: DataFrame, role: str) ->
     """Add `<role>_copies`: how many rows a left join to that location would make of each rental."""
     key, name = f"{role}_location", f"{role}_copies"
     copies = with_copies(locations.select(F.col("location_id").alias(key)), name)
-    return rentals.join(copies, key, "left").withColumn(name, F.coalesce(name, F.lit(1)))
+    return skewed_join(rentals, copies, key, "left").withColumn(name, F.coalesce(name, F.lit(1)))
 
 
 def vehicle_copies(vehicles: DataFrame) -> DataFrame:

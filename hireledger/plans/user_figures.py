@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hireledger.functions.times import midnight, utc_month
 from hireledger.functions.values import has, or_zero, sum_or_zero
 from hireledger.operators.rows import lowest_first, top_per_key, union_all, with_copies
-from hireledger.operators.skew import salted_join
+from hireledger.operators.skew import skewed_join
 from hireledger.operators.validation import accepted
 from hireledger.plans.enrichment import USER_DETAILS, user_details
 from hireledger.plans.rentals import started
@@ -59,19 +59,20 @@ def top_users(summary: DataFrame, count: int = TOP_USER_COUNT) -> DataFrame:
 
 def _of_accepted_users(rentals: DataFrame, users: DataFrame) -> DataFrame:
     user_ids = user_details(users).select("user_id").distinct()
-    return salted_join(accepted(rentals, USER_RENTALS_RULE), user_ids, "user_id", "left_semi")
+    return skewed_join(accepted(rentals, USER_RENTALS_RULE), user_ids, "user_id", "left_semi")
 
 
-def overall_statistics(rentals: DataFrame, users: DataFrame, run_date: str) -> DataFrame:
+def overall_statistics(summary: DataFrame, rentals: DataFrame, users: DataFrame, run_date: str) -> DataFrame:
     """One row, even without rentals: revenue, mean value, transactions, and distinct users and vehicles.
 
-    Users and vehicles are counted in separate branches, which spares tripling every rental for two
-    distinct counts in one aggregate.
+    All but the vehicles follow from the `user_summary` of the same rentals and users. Counting those in
+    a branch of their own spares tripling every rental for two distinct counts in one aggregate.
     """
-    per_user = spending_per_user(rentals).join(user_copies(users), "user_id")
+    per_user = summary.groupBy("user_id").agg(
+        F.sum("total_rental_transactions").alias("transactions"), F.sum("total_spending").alias("spending")
+    )
     vehicles = _of_accepted_users(rentals, users).select("vehicle_id").distinct()
-    revenue = F.sum(F.col("spending") * F.col("copies"))
-    transactions = sum_or_zero(F.col("rentals") * F.col("copies"))
+    revenue, transactions = F.sum("spending"), sum_or_zero("transactions")
     return union_all([per_user, vehicles]).agg(
         revenue.alias("overall_total_revenue"),
         F.try_divide(revenue, transactions).alias("overall_avg_transaction_value"),

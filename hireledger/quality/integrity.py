@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.functions.values import finite, has, or_zero, sum_or_zero
+from hireledger.functions.values import finite, has, or_zero, plain_spelling, sum_or_zero
 from hireledger.operators.rows import union_all, with_copies
-from hireledger.operators.skew import salted_join
+from hireledger.operators.skew import skewed_join
 from hireledger.operators.validation import is_accepted
 from hireledger.plans.enrichment import ROLES
 from hireledger.plans.fleet_figures import vehicle_copies, with_location_copies
@@ -13,29 +13,53 @@ from hireledger.plans.user_figures import user_copies
 from hireledger.sources.feeds import FLEET_RENTALS_RULE, LOCATIONS, USER_RENTALS_RULE, USERS, VEHICLES, Feed
 
 
-def orphans(rentals: DataFrame, users: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
-    """Ids that rentals use and no row of their feed holds, with the rentals and revenue at stake."""
-    known_ids = {
-        "user_id": users.select("user_id"),
-        "vehicle_id": vehicles.select("vehicle_id"),
-        "pickup_location": locations.select("location_id"),
-        "dropoff_location": locations.select("location_id"),
-    }
-    return union_all(
+def _unknown_ids(rentals: DataFrame, column: str, known_ids: DataFrame) -> DataFrame:
+    return (
         rentals.where(has(column))
         .groupBy(column)
         .agg(F.count("*").alias("rentals"), sum_or_zero(finite("total_amount")).alias("revenue"))
-        .join(known.toDF(column).distinct(), column, "left_anti")
+        .join(known_ids.toDF(column).distinct(), column, "left_anti")
         .select(
             F.lit(column).alias("column_name"),
             F.col(column).cast("string").alias("missing_id"),
             "rentals",
             "revenue",
         )
-        for column, known in known_ids.items()
     )
 
 
+def orphans(rentals: DataFrame, users: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
+    """Ids that rentals use and no row of their feed holds, with the rentals and revenue at stake."""
+    known = {
+        "user_id": users.select("user_id"),
+        "vehicle_id": vehicles.select("vehicle_id"),
+        "pickup_location": locations.select("location_id"),
+        "dropoff_location": locations.select("location_id"),
+    }
+    return union_all(_unknown_ids(rentals, column, ids) for column, ids in known.items())
+
+
+def misspelled_references(rentals: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Orphan user and vehicle ids that differ from exactly one known id only in ASCII case or outer spaces.
+
+    The jobs compare ids exactly and drop these rentals. Replacing `missing_id` by `known_id` recovers them.
+    """
+
+    def repairs(column: str, known_ids: DataFrame) -> DataFrame:
+        unambiguous = (
+            known_ids.distinct()
+            .groupBy(plain_spelling(column).alias("spelling"))
+            .agg(F.min(column).alias("known_id"), F.count("*").alias("candidates"))
+            .where(F.col("candidates") == 1)
+        )
+        unknown = _unknown_ids(rentals, column, known_ids).withColumn("spelling", plain_spelling("missing_id"))
+        matched = unknown.join(unambiguous, "spelling")
+        return matched.select("column_name", "missing_id", "known_id", "rentals", "revenue")
+
+    known = {"user_id": users, "vehicle_id": vehicles}
+    return union_all(repairs(column, rows.select(column)) for column, rows in known.items())
+
+
 def _repeated_ids(feed: Feed, rows: DataFrame, mentions: DataFrame) -> DataFrame:
     repeated = (
         with_copies(rows.where(has(feed.key)))
@@ -71,7 +95,7 @@ def revenue_reconciliation(
 
     The two job columns add up to what the jobs publish, which accounts for every cent between them.
     """
-    rows = salted_join(rentals, user_copies(users), "user_id", "left")
+    rows = skewed_join(rentals, user_copies(users), "user_id", "left")
     for role in ROLES:
         rows = with_location_copies(rows, locations, role)
     location_copies = F.col("pickup_copies") * F.col("dropoff_copies")

@@ -1,16 +1,16 @@
 """Checks of the registered tables as their readers see them, through the catalog."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hireledger.errors import EmptyOutputError, SchemaMismatchError
 from hireledger.operators.rows import literal_rows, union_all
-from hireledger.session import run_together
 from hireledger.sources.feeds import BOOLEAN, TEXT, schema_of
-from hireledger.storage.catalog import registered, table_name
+from hireledger.storage.catalog import description, registered
 from hireledger.storage.published import LOCATION_PERFORMANCE, TABLES, PublishedTable
 from hireledger.storage.warehouse import Warehouse
 
@@ -52,37 +52,43 @@ def location_partitions(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _compare_columns(warehouse: Warehouse, table: PublishedTable) -> list[tuple]:
-    columns = warehouse.spark.catalog.listColumns(table_name(warehouse, table))
-    found = {column.name: (column.dataType, column.isPartition) for column in columns}
-    expected = {
-        field.name: (field.dataType.simpleString(), field.name in table.partitions.names)
-        for field in table.stored_schema
-    }
-    return [
-        (table.name, name, *found.get(name, (None, None)), found.get(name) == expected.get(name))
-        for name in expected | found
-    ]
+class _ColumnVerdict(NamedTuple):
+    table_name: str
+    column_name: str
+    data_type: str | None
+    is_partition: bool | None
+    ok: bool
+
+
+def _column_verdicts(warehouse: Warehouse, tables: Sequence[PublishedTable]) -> Iterator[_ColumnVerdict]:
+    def roles(schema: StructType, partitions: Sequence[str]) -> dict[str, tuple[str, bool]]:
+        return {field.name: (field.dataType.simpleString(), field.name in partitions) for field in schema}
+
+    for table in tables:
+        expected = roles(table.stored_schema, table.partitions.names)
+        found = roles(registered(warehouse, table).schema, description(warehouse, table).get("partition_columns", []))
+        for name in expected | found:
+            data_type, is_partition = found.get(name, (None, None))
+            yield _ColumnVerdict(table.name, name, data_type, is_partition, found.get(name) == expected.get(name))
 
 
 def schema_report(warehouse: Warehouse, tables: Sequence[PublishedTable] = TABLES) -> DataFrame:
     """Every column found in the catalog or expected there, and whether its type and role are as declared."""
-    compared = run_together(warehouse.spark, *(partial(_compare_columns, warehouse, table) for table in tables))
-    return literal_rows(warehouse.spark, (row for rows in compared for row in rows), _SCHEMA_REPORT)
+    return literal_rows(warehouse.spark, _column_verdicts(warehouse, tables), _SCHEMA_REPORT)
 
 
 def check_schemas(warehouse: Warehouse, tables: Sequence[PublishedTable] = TABLES) -> DataFrame:
     """The schema report, or `SchemaMismatchError` if a column is missing, extra or mistyped."""
-    report = schema_report(warehouse, tables)
-    wrong = [f"{row.table_name}.{row.column_name}" for row in report.where("NOT ok").collect()]
+    verdicts = list(_column_verdicts(warehouse, tables))
+    wrong = [f"{verdict.table_name}.{verdict.column_name}" for verdict in verdicts if not verdict.ok]
     if wrong:
         raise SchemaMismatchError(f"missing, extra or mistyped columns: {', '.join(wrong)}")
-    return report
+    return literal_rows(warehouse.spark, verdicts, _SCHEMA_REPORT)
 
 
 def check_published(warehouse: Warehouse, run_date: str, allow_empty: bool = False) -> None:
     """Fail unless all five tables can be queried, have their columns and hold rows for the run date."""
     check_schemas(warehouse)
-    empty = [row.table_name for row in table_overview(warehouse, run_date).collect() if row.row_count == 0]
+    empty = [table.name for table in TABLES if registered(warehouse, table, run_date).first() is None]
     if empty and not allow_empty:
         raise EmptyOutputError(f"no rows for {run_date} in {', '.join(empty)}")

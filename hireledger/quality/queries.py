@@ -107,6 +107,11 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphans(*read_tables(spark, data_dir, *FEEDS))
 
 
+def misspelled_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown user and vehicle ids that are a known one but for case or spaces, and the revenue they hide."""
+    return integrity.misspelled_references(*read_tables(spark, data_dir, RENTALS, feeds.USERS, feeds.VEHICLES))
+
+
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """User, vehicle and location ids that repeat and so multiply rentals in the published figures."""
     return integrity.repeated_keys(*read_tables(spark, data_dir, *FEEDS))

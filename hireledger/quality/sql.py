@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import StructField
 
-from hireledger.functions.sql import filled, finite, names_where
+from hireledger.functions.sql import filled, finite, names_where, plain_spelling
 from hireledger.functions.values import is_fractional, is_text
 from hireledger.plans.sql import RENTAL_SUITS_FLEET_JOB, RENTAL_SUITS_USER_JOB, TIMED_RENTALS, USER_IS_VALID
 from hireledger.sources import feeds
@@ -90,6 +90,17 @@ ORPHANS = f"""
     UNION ALL {_orphans("dropoff_location", feeds.LOCATIONS)}"""
 
 
+def _misspelled(feed: Feed) -> str:
+    return f"""
+        SELECT column_name, missing_id, min({feed.key}) AS known_id, rentals, revenue
+        FROM ({_orphans(feed.key, feed)})
+        JOIN {feed.name} ON {plain_spelling(feed.key)} = {plain_spelling("missing_id")}
+        GROUP BY ALL HAVING count(DISTINCT {feed.key}) = 1"""
+
+
+MISSPELLED_REFERENCES = f"{_misspelled(feeds.USERS)} UNION ALL {_misspelled(feeds.VEHICLES)}"
+
+
 def _repeated_ids(feed: Feed, mentions: str) -> str:
     return f"""
         SELECT '{feed.name}' AS dataset, id::VARCHAR AS repeated_id, row_count, distinct_rows,

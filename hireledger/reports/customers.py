@@ -8,7 +8,7 @@ from hireledger.functions.values import cents, finite, has, is_finite, or_zero,
 from hireledger.operators.ordered import Running, running_overall, sorted_slices
 from hireledger.operators.quantiles import values_at
 from hireledger.operators.rows import with_seconds
-from hireledger.operators.skew import HotKeys
+from hireledger.operators.skew import skewed_join
 from hireledger.plans.rentals import started, trips
 from hireledger.storage.scratch import stage
 
@@ -194,8 +194,7 @@ def expired_license_rentals(rentals: DataFrame, users: DataFrame) -> DataFrame:
     )
     expiry = F.col("license_expiry")
     return (
-        HotKeys.find("user_id", rentals)
-        .join(spans, licenses)
+        skewed_join(spans, licenses, "user_id", keys_from=rentals)
         .where(F.col("last_day") > expiry)
         .select(
             "rental_id",

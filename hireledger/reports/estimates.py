@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.times import utc_month
 from hireledger.functions.values import has, is_finite
+from hireledger.operators.skew import skewed_join
 from hireledger.plans.rentals import started
 from hireledger.storage.scratch import stage
 
@@ -107,8 +108,7 @@ def renter_overlap(rentals: DataFrame, locations: DataFrame) -> DataFrame:
     )
     # One row per state is left; each is numbered and then meets those before it.
     sketches = stage(
-        rentals.where(has("user_id"))
-        .join(states, "pickup_location")
+        skewed_join(rentals.where(has("user_id")), states, "pickup_location")
         .groupBy("state", _merger())
         .agg(F.theta_sketch_agg(_hashed("user_id"), size).alias("users"))
         .groupBy("state")

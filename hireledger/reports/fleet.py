@@ -1,16 +1,17 @@
 """How vehicles are used and what they earn."""
 
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.functions.times import HOUR, midnight, utc_day
+from hireledger.functions.times import DAY, HOUR, midnight
 from hireledger.functions.values import has, is_finite, or_zero, sum_or_zero
 from hireledger.operators.intervals import disjoint_parts, overlapping_pairs
 from hireledger.operators.ordered import Running, running_per_key
 from hireledger.operators.quantiles import lower_middle, values_at
-from hireledger.operators.skew import HotKeys
+from hireledger.operators.skew import HotKeys, skewed_join
 from hireledger.plans.dimensions import current_vehicles, typed_vehicles
 from hireledger.plans.rentals import ROUTE, daily_rate, duration_seconds, paid_trips, trips
 from hireledger.storage.scratch import stage
@@ -19,37 +20,41 @@ from hireledger.storage.scratch import stage
 def utilization(rentals: DataFrame, vehicles: DataFrame, year: int) -> DataFrame:
     """For every registered vehicle and month of a year, the time rented out; overlaps count once."""
     bounds = [midnight(f"{year + month // 12:04d}-{month % 12 + 1:02d}-01") for month in range(13)]
-    months = dict(enumerate(pairwise(bounds)))
     in_year = (F.col("start") < bounds[-1]) & (F.col("end") > bounds[0])
     out = trips(rentals.where(has("vehicle_id"))).where(in_year).select("vehicle_id", "start", "end")
+    per_month = (f"sum(greatest(least(end, {end}) - greatest(start, {begin}), 0))" for begin, end in pairwise(bounds))
+    monthly_seconds = F.array(*map(F.expr, per_month)).alias("seconds")
 
-    seconds_per_month = (
-        F.sum(F.greatest(F.least("end", F.lit(end)) - F.greatest("start", F.lit(begin)), F.lit(0)))
-        for begin, end in months.values()
-    )
-    rented = (
-        disjoint_parts(out, HotKeys.find("vehicle_id", rentals))
-        .groupBy("vehicle_id")
-        .agg(F.array(*seconds_per_month).alias("seconds"))
-    )
-    monthly_rows = (
-        F.struct(
-            utc_day(F.lit(begin)).alias("month"),
-            or_zero(F.col("seconds")[at]).alias("rented_seconds"),
-            (or_zero(F.col("seconds")[at]) / (end - begin)).alias("utilization"),
+    def rented_time(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        return disjoint_parts(rows, hot).groupBy("vehicle_id").agg(monthly_seconds)
+
+    rented = HotKeys.find("vehicle_id", rentals).apply(rented_time, out)
+    fleet = vehicles.where(has("vehicle_id")).select("vehicle_id").distinct()
+    month_starts = F.sequence(F.lit(date(year, 1, 1)), F.lit(date(year, 12, 1)), F.expr("INTERVAL 1 MONTH"))
+    seconds = or_zero(F.col("seconds")[F.month("month") - 1])
+    return (
+        fleet.join(rented, "vehicle_id", "left")
+        .withColumn("month", F.explode(month_starts))
+        .select(
+            "vehicle_id",
+            "month",
+            seconds.alias("rented_seconds"),
+            (seconds / (F.dayofmonth(F.last_day("month")) * DAY)).alias("utilization"),
         )
-        for at, (begin, end) in months.items()
     )
-    fleet = vehicles.where(has("vehicle_id")).select("vehicle_id").distinct()
-    return fleet.join(rented, "vehicle_id", "left").select("vehicle_id", F.inline(F.array(*monthly_rows)))
 
 
 def double_bookings(rentals: DataFrame) -> DataFrame:
     """Pairs of rentals that hold one vehicle at the same time. All rows of a rental form one booking."""
-    hot, booking = HotKeys.find("vehicle_id", rentals), ("vehicle_id", "rental_id")
-    rows = hot.gather(trips(rentals.where(has(*booking))).select(*booking, "start", "end"))
-    bookings = rows.groupBy(*booking).agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return overlapping_pairs(bookings, hot, "rental_id").select(
+    booking = ("vehicle_id", "rental_id")
+
+    def clashes(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        bookings = rows.groupBy(*booking).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        return overlapping_pairs(bookings, hot, "rental_id")
+
+    booked = trips(rentals.where(has(*booking))).select(*booking, "start", "end")
+    pairs = HotKeys.find("vehicle_id", rentals).apply(clashes, booked)
+    return pairs.select(
         "vehicle_id",
         F.least("earlier", "later").alias("rental_id_a"),
         F.greatest("earlier", "later").alias("rental_id_b"),
@@ -60,18 +65,22 @@ def double_bookings(rentals: DataFrame) -> DataFrame:
 
 def turnaround(rentals: DataFrame) -> DataFrame:
     """Per vehicle: idle time between consecutive trips, overlaps, and how often it was moved in between."""
-    hot, order = HotKeys.find("vehicle_id", rentals), ["start", "end", *ROUTE]
-    rows = hot.gather(trips(rentals.where(has("vehicle_id", *ROUTE))).select("vehicle_id", *order))
-    chained = running_per_key(rows.distinct(), hot, order, previous=Running(F.max, F.struct(*order)))
+    order = ["start", "end", *ROUTE]
     gap = F.col("start") - F.col("previous.end")
     idle = F.when(gap >= 0, gap)
-    return chained.groupBy("vehicle_id").agg(
-        F.count("*").alias("trips"),
-        F.count_if(gap < 0).alias("overlapping_trips"),
-        (F.avg(idle) / HOUR).alias("avg_idle_hours"),
-        (F.max(idle) / HOUR).alias("max_idle_hours"),
-        F.count_if(F.col("pickup_location") != F.col("previous.dropoff_location")).alias("relocations"),
-    )
+
+    def gaps_per_vehicle(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        chained = running_per_key(rows.distinct(), hot, order, previous=Running(F.max, F.struct(*order)))
+        return chained.groupBy("vehicle_id").agg(
+            F.count("*").alias("trips"),
+            F.count_if(gap < 0).alias("overlapping_trips"),
+            (F.avg(idle) / HOUR).alias("avg_idle_hours"),
+            (F.max(idle) / HOUR).alias("max_idle_hours"),
+            F.count_if(F.col("pickup_location") != F.col("previous.dropoff_location")).alias("relocations"),
+        )
+
+    driven = trips(rentals.where(has("vehicle_id", *ROUTE))).select("vehicle_id", *order)
+    return HotKeys.find("vehicle_id", rentals).apply(gaps_per_vehicle, driven)
 
 
 def brand_year_performance(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -98,9 +107,9 @@ def brand_year_performance(rentals: DataFrame, vehicles: DataFrame) -> DataFrame
 def price_outliers(rentals: DataFrame, vehicles: DataFrame, factor: float = 8.0) -> DataFrame:
     """Rentals whose daily rate is more than `factor` times above or below their type's exact median."""
     rated = paid_trips(rentals).withColumn("daily_rate", daily_rate())
-    typed = HotKeys.find("vehicle_id", rentals).join(rated, typed_vehicles(vehicles))
+    typed = skewed_join(rated, typed_vehicles(vehicles), "vehicle_id", keys_from=rentals)
     rates = stage(typed.select("rental_id", "vehicle_id", "vehicle_type", "total_amount", "daily_rate"))
     medians = stage(values_at(rates, ["vehicle_type"], "daily_rate", median_rate=lower_middle))
     rate, median = F.col("daily_rate"), F.col("median_rate")
     direction = F.when(rate > median * factor, "high").when(rate < median / factor, "low").alias("direction")
-    return rates.join(medians, "vehicle_type").select(*rates.columns, median, direction).where(has("direction"))
+    return skewed_join(rates, medians, "vehicle_type").select("*", direction).where(has("direction"))

@@ -13,6 +13,7 @@ from hireledger.functions.values import cents, finite, has, is_finite, or_zero,
 from hireledger.operators.intervals import peak_concurrency
 from hireledger.operators.quantiles import lower_middle, upper_middle, values_at
 from hireledger.operators.rows import first_per_key, greatest_per_key, lowest_first, top_per_key, with_copies
+from hireledger.operators.skew import skewed_join
 from hireledger.operators.validation import accepted
 from hireledger.plans.dimensions import places, positions, typed_vehicles
 from hireledger.plans.rentals import ROUTE, duration_seconds, started, trips
@@ -84,11 +85,11 @@ def geography_rollup(rentals: DataFrame, locations: DataFrame) -> DataFrame:
     visits = (
         rentals.where(has("pickup_location") & is_finite("total_amount"))
         .select("pickup_location", "total_amount", F.posexplode(F.array("user_id", "vehicle_id")))
-        .toDF("location_id", "total_amount", "kind", "id")
-        .groupBy("location_id", "kind", "id")
+        .toDF("pickup_location", "total_amount", "kind", "id")
+        .groupBy("pickup_location", "kind", "id")
         .agg(F.count("*").alias("rentals"), F.sum("total_amount").alias("revenue"))
-        .join(places(locations), "location_id", "left")
     )
+    placed = skewed_join(visits, places(locations, "pickup_location"), "pickup_location", "left", keys_from=rentals)
     tour = Window.partitionBy("id", "kind").orderBy("state", "city")
     widest_new_level = (
         F.when(F.lag("location_id").over(tour).isNull(), _LEVELS.index("total"))
@@ -97,7 +98,8 @@ def geography_rollup(rentals: DataFrame, locations: DataFrame) -> DataFrame:
         .otherwise(_LEVELS.index("location"))
     )
     entries = (
-        visits.withColumn("new_from", widest_new_level)
+        placed.withColumnRenamed("pickup_location", "location_id")
+        .withColumn("new_from", widest_new_level)
         .groupBy(*_GEOGRAPHY, "kind", "new_from")
         .agg(F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue"), F.count("id").alias("ids"))
         .select("*", F.posexplode(F.lit(list(_LEVELS))).alias("depth", "level"))

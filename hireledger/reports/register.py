@@ -28,13 +28,16 @@ def vehicle_history(vehicles: DataFrame) -> DataFrame:
 
     Of several records made at one instant, the greatest counts.
     """
-    hot = HotKeys.find("vehicle_id", vehicles)
+
+    def periods(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        instants = rows.groupBy("vehicle_id", "updated").agg(F.max("tracked").alias("tracked"))
+        previous = Running(F.max, F.struct("updated", "tracked"))
+        compared = running_per_key(instants, hot, ["updated"], previous=previous)
+        changes = compared.where(~F.col("tracked").eqNullSafe(F.col("previous.tracked"))).drop("previous")
+        return running_per_key(changes, hot, [-F.col("updated")], until=Running(F.min, F.col("updated")))
+
     records = _dated_records(vehicles).select("vehicle_id", "updated", F.struct(*TRACKED).alias("tracked"))
-    instants = hot.gather(records).groupBy("vehicle_id", "updated").agg(F.max("tracked").alias("tracked"))
-    previous = Running(F.max, F.struct("updated", "tracked"))
-    compared = running_per_key(instants, hot, ["updated"], previous=previous)
-    changes = compared.where(~F.col("tracked").eqNullSafe(F.col("previous.tracked"))).drop("previous")
-    versions = running_per_key(changes, hot, [-F.col("updated")], until=Running(F.min, F.col("updated")))
+    versions = HotKeys.find("vehicle_id", vehicles).apply(periods, records)
     return versions.select(
         "vehicle_id",
         F.timestamp_seconds("updated").alias("valid_from"),
@@ -50,15 +53,16 @@ def rentals_on_inactive_vehicles(rentals: DataFrame, vehicles: DataFrame) -> Dat
     Records and starts share one timeline per vehicle, along which the latest record is carried forward,
     so no rental is paired with all records of its vehicle.
     """
-    hot = HotKeys.find("vehicle_id", rentals, vehicles)
+
+    def with_record_in_force(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        # A record has no rental id and nulls sort first, so it applies to starts at its own instant.
+        return running_per_key(rows.distinct(), hot, ["at", "rental_id"], in_force=Running(F.max, F.col("record")))
+
     record = F.struct("updated", "active", epoch_seconds("expiration_date").alias("expires")).alias("record")
     records = _dated_records(vehicles).select("vehicle_id", F.col("updated").alias("at"), record)
     starts = started(rentals.where(has("rental_id", "vehicle_id")))
     events = union_all([records, starts.select("vehicle_id", F.col("start").alias("at"), "rental_id")])
-    # A record has no rental id and nulls sort first, so it applies to starts at its own instant.
-    matched = running_per_key(
-        hot.gather(events).distinct(), hot, ["at", "rental_id"], in_force=Running(F.max, F.col("record"))
-    )
+    matched = HotKeys.find("vehicle_id", rentals, vehicles).apply(with_record_in_force, events)
     inactive = F.col("in_force.active") == 0
     expired = day_number("in_force.expires") < day_number("at")
     return matched.where(has("rental_id") & (inactive | expired)).select(

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireledger.functions.values import all_of
-from hireledger.operators.rows import first_per_key, literal_rows
+from hireledger.functions.values import all_of, has
+from hireledger.operators.rows import first_per_key, greatest_first, literal_rows
 from hireledger.sources.feeds import BIGINT, BOOLEAN, schema_of
-from hireledger.storage.files import StoragePath
+from hireledger.storage.files import StoragePath, folder_name
+from hireledger.storage.scratch import stage
 
 _SNAPSHOT = "snapshot-"
 
@@ -28,9 +29,7 @@ class BatchTable:
         self.batches = [marker.split("-", 1)[1] for marker in markers if marker[0].isdigit()]
 
     def folder(self, batch: str) -> str:
-        if not batch.replace("-", "").isalnum():
-            raise ValueError(f"a batch name holds only letters, digits and hyphens, not {batch!r}")
-        return f"{self.path}/{batch}"
+        return f"{self.path}/{folder_name(batch)}"
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows as `batch`, unless that batch is already in the table."""
@@ -50,16 +49,25 @@ class BatchTable:
 
 
 class KeyedTable:
-    """A table with one current row per key, of which a batch writes only the rows that it changes.
+    """A table with one current row per key, of which a batch writes only the rows that it brings.
 
+    The row of the latest batch is the current one. With `version` columns it is the row with their
+    greatest values, so that batches may come in any order and are written without reading the table.
     Reading lays the changes over the latest snapshot. After `max_changes` batches a new snapshot is
     written, which keeps reading cheap.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_changes: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        version: Sequence[str] = (),
+        max_changes: int = 32,
     ):
-        self.columns, self.keys, self._max_changes = schema.fieldNames(), list(keys), max_changes
+        self.columns, self.keys = schema.fieldNames(), list(keys)
+        self._version, self._max_changes = list(version), max_changes
         self._log = BatchTable(spark, path, schema_of(*schema, _sequence=BIGINT, _removed=BOOLEAN))
 
     @property
@@ -85,12 +93,16 @@ class KeyedTable:
         if among is not None:
             current, changes = _filter(current, among, "left_semi"), _filter(changes, among, "left_semi")
         if live[1:]:
-            latest = first_per_key(changes, self.keys, [F.desc("_sequence")])
-            current = _filter(current, changes.select(self.keys), "left_anti").unionByName(latest)
+            current = self._laid_over(current, changes)
         return current.where(~F.col("_removed")).select(self.columns)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
-        """Add the struct `stored`: the current row of the same key, or null for a new key."""
+        """Add the struct `stored`: the current row of the same key, or null for a new key.
+
+        The rows are staged, so that Spark sifts the table through their keys if they are few enough.
+        """
+        if self._log.batches:
+            rows = stage(rows)
         stored = self.read(among=rows.select(self.keys)).select(F.struct(*self.columns).alias("stored"))
         return rows.join(stored, _same_key(self.keys, "stored"), "left")
 
@@ -102,6 +114,14 @@ class KeyedTable:
         """The folders from before the latest snapshot, which a retention policy may clear away."""
         return [self._log.folder(batch) for batch in self._log.batches[: -len(self._live_batches())]]
 
+    def _laid_over(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """Only keys that have changes are sorted; the snapshot's other rows pass straight through."""
+        changed_keys, rivals = changes.select(self.keys), changes
+        if self._version:
+            rivals = rivals.unionByName(_filter(snapshot.where(has(*self._version)), changed_keys, "left_semi"))
+        winners = first_per_key(rivals, self.keys, greatest_first(*self._version, "_sequence"))
+        return _filter(snapshot, changed_keys, "left_anti").unionByName(winners)
+
     def _live_batches(self) -> list[str]:
         batches = self._log.batches
         latest = max((at for at, batch in enumerate(batches) if batch.startswith(_SNAPSHOT)), default=0)

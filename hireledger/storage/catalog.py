@@ -1,5 +1,6 @@
 """Keep the SQL catalog in step with the published folders, so that analysts can query them by name."""
 
+import json
 from collections.abc import Iterable
 from functools import partial
 
@@ -47,6 +48,12 @@ def registered(warehouse: Warehouse, table: PublishedTable, run_date: str | None
     return rows if run_date is None else rows.where(F.col(table.date_column) == run_date)
 
 
+def description(warehouse: Warehouse, table: PublishedTable) -> dict:
+    """The catalog's entry for a table, with its `location` and `partition_columns` among others."""
+    (entry,) = warehouse.spark.sql(f"DESCRIBE EXTENDED {table_name(warehouse, table)} AS JSON").collect()
+    return json.loads(entry.json_metadata)
+
+
 def register(warehouse: Warehouse, table: PublishedTable, run_date: str | None = None) -> None:
     """Create or update a table's definition from its files, and add and drop partitions to match.
 
@@ -94,7 +101,7 @@ def _columns_in_files(warehouse: Warehouse, table: PublishedTable, run_date: str
 
 def _update_definition(warehouse: Warehouse, table: PublishedTable, found: dict[str, str]) -> None:
     spark, name = warehouse.spark, table_name(warehouse, table)
-    location = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+    location = description(warehouse, table)["location"]
     if StoragePath(spark, location).qualified() != StoragePath(spark, warehouse.path(table.name)).qualified():
         raise ValueError(f"{name} already stands for {location}; choose another database for {warehouse.root}")
 

@@ -1,8 +1,17 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def folder_name(name: str) -> str:
+    """The name, unless it could reach outside the folder that it is put in or be hidden from readers."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_=-]*", name):
+        raise ValueError(f"{name!r} cannot name a folder; use letters, digits and hyphens")
+    return name
+
+
 class StoragePath:
     """A path on the file system that its scheme names, reached with the session's credentials."""
 

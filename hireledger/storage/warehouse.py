@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hireledger.functions.times import run_date_or_today
 from hireledger.sources.csv_files import read_written_csv, write_csv
 from hireledger.sources.feeds import Feed
+from hireledger.storage.files import folder_name
 from hireledger.storage.published import PublishedTable
 from hireledger.storage.scratch import fresh_folder
 
@@ -79,12 +80,14 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the plain Parquet table `name` and return it, read back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        folder = self.path(folder_name(name))
+        rows.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def quarantine(self, job: str, feed: Feed, run: str, rows: DataFrame) -> None:
         """Replace the rows of a feed that one run or batch of a job rejected."""
-        write_csv(rows.select(feed.columns), self.path(f"dead_letter/{job}/{feed.name}/{run}"))
+        folder = self.path(f"dead_letter/{folder_name(job)}/{feed.name}/{folder_name(run)}")
+        write_csv(rows.select(feed.columns), folder)
 
     def dead_letters(self, job: str, feed: Feed, run: str = "") -> DataFrame:
         """The rows of a feed that a job rejected in one run, or in all of them."""

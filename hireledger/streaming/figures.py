@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.operators.rows import cached, union_all
+from hireledger.operators.rows import materialized, union_all
 from hireledger.operators.validation import rejected
 from hireledger.plans import fleet_figures, user_figures
 from hireledger.plans.enrichment import USER_DETAILS
-from hireledger.session import run_together
 from hireledger.sources import feeds
 from hireledger.sources.feeds import BIGINT, DOUBLE, FLOAT, RENTALS, TEXT, schema_of
-from hireledger.storage.batches import BatchTable, KeyedTable
+from hireledger.storage.batches import KeyedTable
 from hireledger.storage.published import LOCATION_PERFORMANCE, USER_SUMMARY, PublishedTable
 from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse
@@ -49,9 +48,8 @@ def keep_user_spending(
     profiles = stage(user_figures.user_profiles(users))
 
     def upsert(batch: str, spending: DataFrame) -> None:
-        with cached(spending):
-            # A join may stop reading early, but the state is saved only once all of the batch is computed.
-            spending.count()
+        # A join may stop reading early, but the state is saved only once all of the batch is computed.
+        with materialized(spending):
             summary.upsert(batch, user_figures.spending_per_profile(spending, profiles))
 
     rejects = rejected(rentals, feeds.USER_RENTALS_RULE, distinct=False)
@@ -80,31 +78,22 @@ def keep_location_performance(
     spark = warehouse.spark
     figures = _live_table(warehouse, LOCATION_JOB, LOCATION_PERFORMANCE, _LOCATION_KEYS)
     totals = KeyedTable(spark, warehouse.path(f"{LOCATION_JOB}_totals"), _PICKUP_TOTALS, ["pickup_location"])
-    seen = BatchTable(spark, warehouse.path(f"{LOCATION_JOB}_vehicles"), _VISITS)
+    seen = KeyedTable(spark, warehouse.path(f"{LOCATION_JOB}_vehicles"), _VISITS, _VISITS.names)
     register = stage(fleet_figures.vehicle_copies(vehicles))
 
+    # Each table takes a batch once and the next one reads it from there, so a stop between them is safe.
     def add_batch(batch: str, rows: DataFrame) -> None:
-        arrived = (
-            fleet_figures.vehicle_totals(rows, locations)
-            .join(seen.read().withColumn("seen", F.lit(True)), _VISITS.names, "left")
-            .join(register, "vehicle_id")
-            .withColumn("vehicles", F.col("seen").isNull().cast("long"))
-        )
-        stored = totals.read(among=arrived.select("pickup_location").distinct())
-        combined = (
-            union_all([arrived, stored.withColumn("copies", F.lit(1))])
-            .groupBy("pickup_location")
-            .agg(*fleet_figures.combined_totals(F.col("copies")), F.sum("vehicles").alias("vehicles"))
-        )
-        with cached(arrived):
-            # The totals come first: until they are stored, the batch's pairs must still look unseen.
-            totals.upsert(batch, combined)
-            changed = fleet_figures.location_figures(totals.upserted_by(batch), locations)
-            run_together(
-                spark,
-                lambda: seen.append(batch, arrived.where(F.col("seen").isNull())),
-                lambda: figures.upsert(batch, changed),
-            )
+        with materialized(fleet_figures.vehicle_totals(rows, locations)) as arrived:
+            registered = arrived.join(register, "vehicle_id")
+            seen_before = seen.read(among=arrived.select(_VISITS.names))
+            seen.upsert(batch, registered.join(seen_before, _VISITS.names, "left_anti"))
+
+            newcomers = seen.upserted_by(batch).select("pickup_location", F.lit(1).alias("vehicles"))
+            stored = totals.read(among=arrived.select("pickup_location").distinct())
+            per_pickup = union_all([registered, newcomers, stored]).groupBy("pickup_location")
+            added_up = fleet_figures.combined_totals(weight=F.coalesce("copies", F.lit(1)))
+            totals.upsert(batch, per_pickup.agg(*added_up, F.sum("vehicles").alias("vehicles")))
+        figures.upsert(batch, fleet_figures.location_figures(totals.upserted_by(batch), locations))
 
     rejects = rejected(rentals, feeds.FLEET_RENTALS_RULE, distinct=False)
     run_streams(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hireledger.functions.times import HOUR
 from hireledger.functions.values import finite, has, sum_or_zero
 from hireledger.operators.intervals import with_session_start
-from hireledger.operators.rows import cached
+from hireledger.operators.rows import materialized
 from hireledger.plans.rentals import started
 from hireledger.sources.feeds import BIGINT, DOUBLE, TEXT, TIMESTAMP, schema_of
 from hireledger.storage.batches import KeyedTable
@@ -32,8 +32,7 @@ def keep_user_sessions(
     table = KeyedTable(warehouse.spark, warehouse.path(JOB), _SESSIONS, ["user_id", "first_start"])
 
     def add_batch(batch: str, rows: DataFrame) -> None:
-        arrived = _spans(rows, max_gap_seconds)
-        with cached(arrived):
+        with materialized(_spans(rows, max_gap_seconds)) as arrived:
             changes = _changes(arrived, table.read(among=arrived.select("user_id")), max_gap_seconds)
             table.upsert(batch, changes, removed=F.col("absorbed"))
 

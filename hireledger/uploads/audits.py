@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.functions.csv_text import DECIMAL, INTEGER
+from hireledger.functions.csv_text import DECIMAL, INTEGER, lines
+from hireledger.operators.skew import skewed_join
 from hireledger.sources.feeds import FEEDS, RULES
+from hireledger.storage.scratch import stage
 from hireledger.uploads.records import absent_from_header, split_lines, with_header
 
 
@@ -26,8 +28,8 @@ def header_report(files: DataFrame) -> DataFrame:
 
 def malformed_records(files: DataFrame) -> DataFrame:
     """Records with more or fewer fields than their header, which a tolerant load would pad or cut."""
-    lines = split_lines(with_header(files), "feed", F.size("header").alias("expected_fields"))
-    return lines.where(F.size("fields") != F.col("expected_fields")).select(
+    records = split_lines(with_header(files), "feed", F.size("header").alias("expected_fields"))
+    return records.where(F.size("fields") != F.col("expected_fields")).select(
         "file_path",
         F.col("record_number").cast("long"),
         "feed",
@@ -59,3 +61,27 @@ def schema_drift(files: DataFrame) -> DataFrame:
         F.count_if(value.rlike(INTEGER)).alias("integer_values"),
         F.count_if(value.rlike(DECIMAL)).alias("decimal_values"),
     )
+
+
+def repeated_uploads(files: DataFrame) -> DataFrame:
+    """Files with the very text of an earlier upload to their feed, whose records a load would count twice.
+
+    The original is the first one uploaded; ties go to the lowest path. Files without records are left out.
+    Only a SHA-256 digest of each text is shuffled.
+    """
+    described = stage(
+        files.select(
+            "file_path",
+            "feed",
+            "uploaded_at",
+            (F.size(lines("content")) - 1).cast("long").alias("records"),
+            F.concat("feed", F.sha2("content", 256)).alias("digest"),
+        )
+    ).where(F.col("records") > 0)
+    originals = (
+        described.groupBy("digest")
+        .agg(F.min(F.struct("uploaded_at", "file_path")).file_path.alias("original_path"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+    )
+    copies = skewed_join(described, originals, "digest").where(F.col("file_path") != F.col("original_path"))
+    return copies.select("file_path", "feed", "uploaded_at", "records", "original_path")

@@ -7,7 +7,7 @@ from hireledger.operators.rows import cached, first_per_key, greatest_first, gre
 from hireledger.operators.validation import accepted, is_accepted, rejected
 from hireledger.session import run_together
 from hireledger.sources.feeds import INT, RENTALS, TEXT, TIMESTAMP, USERS, USERS_RULE, schema_of
-from hireledger.storage.batches import KeyedTable, fingerprint, is_newer
+from hireledger.storage.batches import KeyedTable, fingerprint
 from hireledger.storage.warehouse import Warehouse
 from hireledger.uploads.records import check_headers, refusals, typed_records
 
@@ -35,7 +35,7 @@ def load_rentals(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 def user_table(warehouse: Warehouse) -> KeyedTable:
     """One valid row per user, with the upload that it came from, if any."""
     schema = schema_of(*USERS.schema, *_ORIGIN)
-    return KeyedTable(warehouse.spark, warehouse.path("current_users"), schema, ["user_id"])
+    return KeyedTable(warehouse.spark, warehouse.path("current_users"), schema, ["user_id"], _ORIGIN.names)
 
 
 def merge_users(users: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -63,5 +63,5 @@ def merge_users(users: DataFrame, files: DataFrame, warehouse: Warehouse) -> Dat
             lambda: warehouse.quarantine(USER_MERGE_JOB, USERS, "export", rejected(users, USERS_RULE)),
             lambda: warehouse.quarantine(USER_MERGE_JOB, USERS, batch, bad_records),
         )
-        table.upsert(batch, table.with_stored(latest).where(is_newer(*_ORIGIN.names)))
+        table.upsert(batch, latest)
     return table.read().select(*USERS.columns, "file_path")

@@ -23,6 +23,11 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.schema_drift(read_table(spark, data_dir, UPLOADS))
 
 
+def feed_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that repeat an earlier file under another name, and the records they would double."""
+    return audits.repeated_uploads(read_table(spark, data_dir, UPLOADS))
+
+
 def load_rental_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load rental uploads of differing layouts into one typed table."""
     return loading.load_rentals(read_table(spark, data_dir, UPLOADS), Warehouse.at(spark, output))

@@ -66,6 +66,12 @@ SCHEMA_DRIFT = rf"""
            count(*) FILTER (regexp_full_match(cell, '[+-]?\d+\.\d+')) AS decimal_values
     FROM cells GROUP BY feed, column_name"""
 
+REPEATED_UPLOADS = f"""
+    SELECT file_path, feed, timezone('UTC', f.uploaded_at) AS uploaded_at, len(lines) - 1 AS records,
+           first(file_path) OVER (PARTITION BY feed, content ORDER BY f.uploaded_at, file_path) AS original_path
+    FROM {FILES} f JOIN (SELECT file_path, content FROM feed_files) USING (file_path)
+    WHERE len(lines) > 1 QUALIFY file_path <> original_path"""
+
 LOADED_RENTALS = f"""
     SELECT file_path, {RENTAL_COLUMNS}
     FROM {typed_records(RENTALS, "rental_id", "vehicle_id", "total_amount")}"""

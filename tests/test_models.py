@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
 from hireledger.errors import NoTrainingDataError
@@ -50,7 +50,7 @@ def test_prices_of_later_rentals(spark, data_dir, has_patterns, warehouse):
         error = np.median([abs(predicted / amount - 1) for _, _, amount, predicted in rows])
         assert error < 0.15
         assert reported(warehouse, prices).median_relative_error == pytest.approx(error, abs=0.005)
-        assert PipelineModel.load(warehouse.path(prices.NAME)).stages
+        assert GeneralizedLinearRegressionModel.load(warehouse.path(prices.NAME)).coefficients.numNonzeros()
 
 
 def test_prices_do_not_draw_on_later_amounts(spark, awkward_dir):

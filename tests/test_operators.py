@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hireledger.operators import intervals, quantiles
 from hireledger.operators.ordered import Running, running_overall, running_per_key, sorted_slices
 from hireledger.operators.rows import greatest_per_key, literal_rows
-from hireledger.operators.skew import HotKeys, salted_join
+from hireledger.operators.skew import HotKeys, skewed_join
 from hireledger.session import configured
 from hireledger.sources.feeds import BIGINT, DOUBLE, TEXT, schema_of
 from tests.comparison import assert_same_rows, rows_of
@@ -67,7 +67,7 @@ def test_a_salted_join_spreads_hot_and_null_keys_over_the_tasks(spark, lopsided)
     lookup = spark.range(-1, 10).select((F.col("id") + 0).alias("key"))
     with configured(spark, UNCOALESCED):
         assert largest_share(lopsided.join(lookup, "key", "left")) > 1 / 3
-        assert largest_share(salted_join(lopsided, lookup, "key", "left")) < 1 / 4
+        assert largest_share(skewed_join(lopsided, lookup, "key", "left")) < 1 / 4
 
 
 def test_running_values_cross_the_slices_of_a_hot_key(spark, hot, spans):

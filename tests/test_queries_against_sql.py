@@ -51,17 +51,20 @@ STATEMENTS = {
     quality.rental_anomaly_summary: quality_sql.RENTAL_ANOMALIES,
     quality.feed_column_profile: quality_sql.COLUMN_PROFILE,
     quality.orphan_references: quality_sql.ORPHANS,
+    quality.misspelled_references: quality_sql.MISSPELLED_REFERENCES,
     quality.repeated_key_report: quality_sql.REPEATED_KEYS,
     quality.revenue_reconciliation: quality_sql.REVENUE_RECONCILIATION,
     uploads.feed_header_check: uploads_sql.HEADER_REPORT,
     uploads.feed_malformed_records: uploads_sql.MALFORMED_RECORDS,
     uploads.feed_schema_drift: uploads_sql.SCHEMA_DRIFT,
+    uploads.feed_repeated_uploads: uploads_sql.REPEATED_UPLOADS,
     uploads.load_rental_files: uploads_sql.LOADED_RENTALS,
     uploads.merge_user_files: uploads_sql.MERGED_USERS,
     incremental.upsert_rental_deliveries: incremental_sql.CURRENT_RENTALS,
     incremental.incremental_user_spending: incremental_sql.DELIVERED_USER_TOTALS,
     incremental.dead_letter_replay: incremental_sql.REPLAYED_DEAD_LETTERS,
     incremental.revenue_restatement: incremental_sql.REVENUE_RESTATEMENT,
+    incremental.delivery_delays: incremental_sql.REPORTING_DELAYS,
     streaming.stream_file_ingest: streaming_sql.INGESTED_FILES,
     streaming.stream_location_performance: streaming_sql.LIVE_LOCATION_PERFORMANCE,
     streaming.stream_user_spending: streaming_sql.LIVE_USER_SPENDING,
