@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.values import finite, has, or_zero, plain_spelling, sum_or_zero
-from hireledger.operators.grouping import connected_components
+from hireledger.graphs.components import connected_components
 from hireledger.operators.skew import skewed_join
 from hireledger.storage.scratch import stage
 

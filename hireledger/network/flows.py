@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.geo import great_circle_km
 from hireledger.functions.values import has, or_zero
-from hireledger.operators.grouping import communities, degrees
-from hireledger.operators.propagation import cheapest_paths, stationary_shares
+from hireledger.graphs.communities import communities
+from hireledger.graphs.propagation import cheapest_paths, stationary_shares
+from hireledger.graphs.shrinking import degrees
+from hireledger.graphs.transport import cheapest_transfers
 from hireledger.operators.quantiles import lower_middle, values_at
 from hireledger.operators.rows import with_copies
-from hireledger.operators.transport import cheapest_transfers
 from hireledger.plans.dimensions import places, positions
 from hireledger.plans.rentals import ROUTE, duration_seconds, trips
 from hireledger.storage.scratch import stage

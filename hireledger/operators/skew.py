@@ -59,6 +59,9 @@ class HotKeys:
         Such rows are salted by the task they come from, which also separates identical copies and is
         the same when a lost task is run again. Only the lookup rows of hot keys are repeated per salt.
         """
+        drops_null_keys = how in ("inner", "left_semi")
+        if drops_null_keys and not self.values:
+            return _join_in_column_order(rows, lookup, [self.column], how)
         salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         crowded = self.is_hot | F.col(self.column).isNull()
         salt = F.when(crowded, F.spark_partition_id() % salts).otherwise(0)

@@ -36,9 +36,9 @@ def spending_per_user(rentals: DataFrame) -> DataFrame:
     return per_user.agg(F.count("*").alias("rentals"), F.sum("total_amount").alias("spending"))
 
 
-def spending_per_profile(spending: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Combine `spending_per_user` and `user_profiles` into summary rows."""
-    return spending.join(profiles, "user_id").select(
+def spending_per_profile(spending: DataFrame, profiles: DataFrame, users: DataFrame) -> DataFrame:
+    """Combine `spending_per_user` and the `user_profiles` of `users`, of which one id may have very many."""
+    return skewed_join(profiles, spending, "user_id", keys_from=users).select(
         *USER_DETAILS,
         (F.col("rentals") * F.col("copies")).alias("total_rental_transactions"),
         (F.col("spending") * F.col("copies")).alias("total_spending"),
@@ -48,7 +48,7 @@ def spending_per_profile(spending: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def user_summary(rentals: DataFrame, users: DataFrame, run_date: str) -> DataFrame:
     """Transactions, total and mean spending for each distinct set of user details that has rentals."""
-    summary = spending_per_profile(spending_per_user(rentals), user_profiles(users))
+    summary = spending_per_profile(spending_per_user(rentals), user_profiles(users), users)
     return summary.withColumn("execution_date", F.lit(run_date))
 
 

@@ -9,9 +9,9 @@ from hireledger.operators.skew import skewed_join
 from hireledger.plans.rentals import started
 from hireledger.storage.scratch import stage
 
-# Standard errors: 0.8% of a distinct count (HLL and theta) and about 0.02% of a rank (KLL).
-_LOG_DISTINCT_SKETCH_SIZE = 14
-_QUANTILE_SKETCH_SIZE = 8_192
+# Standard errors: 1.1% of a distinct count (HLL and theta) and about 0.03% of a rank (KLL).
+_LOG_DISTINCT_SKETCH_SIZE = 13
+_QUANTILE_SKETCH_SIZE = 4_096
 # Keeps a count's excess at about a third of the smallest count that is reported.
 _COUNTERS_PER_REPORTED_ITEM = 10
 _MERGERS = 64

@@ -50,7 +50,7 @@ def keep_user_spending(
     def upsert(batch: str, spending: DataFrame) -> None:
         # A join may stop reading early, but the state is saved only once all of the batch is computed.
         with materialized(spending):
-            summary.upsert(batch, user_figures.spending_per_profile(spending, profiles))
+            summary.upsert(batch, user_figures.spending_per_profile(spending, profiles, users))
 
     rejects = rejected(rentals, feeds.USER_RENTALS_RULE, distinct=False)
     run_streams(

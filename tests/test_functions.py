@@ -13,11 +13,18 @@ from hireledger.functions import csv_text, times
 from hireledger.functions.geo import great_circle_km
 from hireledger.functions.values import ascii_lower, cents, finite
 from hireledger.operators.rows import literal_rows
+from hireledger.session import configured
 from hireledger.sources.feeds import BIGINT, FLOAT, INT, TEXT, schema_of
 
 some_batches = settings(max_examples=12, deadline=None, derandomize=True, database=None)
 
 
+@pytest.fixture(scope="module", params=["UTC", "America/St_Johns"])
+def any_zone(spark, request):
+    with configured(spark, {"spark.sql.session.timeZone": request.param}):
+        yield
+
+
 def evaluate(spark, expression, values, kind=TEXT):
     rows = literal_rows(spark, [(value,) for value in values], schema_of(value=kind))
     return [row[0] for row in rows.select(expression).collect()]
@@ -34,7 +41,7 @@ def evaluate(spark, expression, values, kind=TEXT):
         min_size=20,
     )
 )
-def test_times_are_read_as_python_reads_them(spark, cases):
+def test_times_are_read_as_python_reads_them(spark, any_zone, cases):
     texts, expected = [], []
     for moment, minutes, separator in cases:
         zoned = moment.replace(tzinfo=timezone(timedelta(minutes=minutes or 0)))
@@ -43,13 +50,13 @@ def test_times_are_read_as_python_reads_them(spark, cases):
     assert evaluate(spark, times.epoch_seconds("value"), texts) == expected
 
 
-def test_a_date_alone_is_midnight_and_a_daylight_saving_gap_is_no_gap(spark):
+def test_a_date_alone_is_midnight_and_a_daylight_saving_gap_is_no_gap(spark, any_zone):
     texts = ["2023-03-12", "2023-03-12 02:30:00", "1969-12-31T23:59:59.5Z"]
     midnight = times.midnight("2023-03-12")
     assert evaluate(spark, times.epoch_seconds("value"), texts) == [midnight, midnight + 9_000, -1]
 
 
-def test_anything_but_iso_8601_is_unreadable(spark):
+def test_anything_but_iso_8601_is_unreadable(spark, any_zone):
     loose = ["2023", "2023-1-1", "10:00:00", "2023-01-01 10:00", " 2023-01-01", "2023-01-01\n", "2023-01-01Z"]
     impossible = ["2023-02-30", "0000-00-00", "2023-01-01 25:00:00", "2023-01-01 10:00:00+24:00"]
     other = ["03/14/2023 09:30", "2023-01-01 10:00:00 UTC", "now", "epoch", "２０２３-01-01", "", None]

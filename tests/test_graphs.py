@@ -6,10 +6,11 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from hireledger.operators.grouping import communities, connected_components
-from hireledger.operators.propagation import cheapest_paths, stationary_shares
+from hireledger.graphs.communities import communities
+from hireledger.graphs.components import connected_components
+from hireledger.graphs.propagation import cheapest_paths, stationary_shares
+from hireledger.graphs.transport import cheapest_transfers
 from hireledger.operators.rows import literal_rows
-from hireledger.operators.transport import cheapest_transfers
 from hireledger.session import EDGES_PER_TASK, LOCATIONS_PER_TASK, configured
 from hireledger.sources.feeds import BIGINT, DOUBLE, TEXT, schema_of
 from tests import brute_force

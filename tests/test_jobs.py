@@ -107,7 +107,8 @@ def test_the_tables_lie_in_their_folders_and_answer_through_the_catalog(refreshe
     overview = rows_of(table_overview(refreshed, DAY))
     assert {name: count for name, count, _ in overview} == ROW_COUNTS
     assert {revenue for _, _, revenue in overview} == {315.0, 370.0}
-    assert rows_of(schema_report(refreshed).groupBy("ok", "is_partition").count()) == [(True, False, 39), (True, True, 8)]
+    columns = schema_report(refreshed).groupBy("ok", "is_partition").count()
+    assert rows_of(columns) == [(True, False, 39), (True, True, 8)]
     with pytest.raises(EmptyOutputError, match="location_performance"):
         check_published(refreshed, NEXT_DAY)
 
@@ -165,7 +166,8 @@ def test_a_broken_run_is_repaired_by_a_restart_and_spares_the_day_before(spark,
 
     run_daily_refresh(landing, warehouse, NEXT_DAY, retry=AT_ONCE)
     assert not warehouse.outages
-    assert_same_rows(rows_per_run_date(warehouse), [(day, *size) for day in (DAY, NEXT_DAY) for size in ROW_COUNTS.items()])
+    both_days = [(day, *size) for day in (DAY, NEXT_DAY) for size in ROW_COUNTS.items()]
+    assert_same_rows(rows_per_run_date(warehouse), both_days)
     assert warehouse.dead_letters("vehicle", RENTALS, dated(NEXT_DAY)).count() == 3
     assert files_under(tmp_path, DAY) == first_day
 

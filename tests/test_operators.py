@@ -70,6 +70,26 @@ def test_a_salted_join_spreads_hot_and_null_keys_over_the_tasks(spark, lopsided)
         assert largest_share(skewed_join(lopsided, lookup, "key", "left")) < 1 / 4
 
 
+def test_a_lookup_within_the_broadcast_threshold_is_joined_without_a_sample_or_a_shuffle(spark, lopsided, capsys):
+    unreadable = lopsided.select(F.raise_error("sampled").cast("long").alias("key"))
+    skewed_join(lopsided, spark.range(-1, 10).toDF("key"), "key", "left", keys_from=unreadable).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_step_sees_every_key_whole_and_only_hot_ones_unpartitioned(spark, lopsided):
+    def placed(rows, hot):
+        return rows.select("key", F.lit(bool(hot.values)).alias("as_hot"), F.spark_partition_id().alias("task"))
+
+    rows = lopsided.where("key IS NOT NULL")
+    keys = HotKeys("key", (-1,)).apply(placed, rows.union(rows)).groupBy("key", "as_hot")
+    spread = keys.agg(F.count("*").alias("rows"), (F.count_distinct("task") > 1).alias("is_split"))
+    assert rows_of(spread.groupBy("as_hot", "rows", "is_split").count()) == [
+        (False, 2, False, 40_000),
+        (True, 80_000, True, 1),
+    ]
+
+
 def test_running_values_cross_the_slices_of_a_hot_key(spark, hot, spans):
     found = running_per_key(
         spans_table(spark, spans),

@@ -39,6 +39,13 @@ def test_one_row_per_key_is_chosen_before_the_shuffle(plan_of):
     assert re.search(r"Exchange hashpartitioning\(rental_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_the_user_summary_aggregates_rentals_before_it_joins_them(spark, plan_of):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(plans.user_transaction_summary)
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+, \d+\).*\n.*partial_sum\(total_amount", plan)
+    assert "_salt" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [

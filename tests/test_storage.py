@@ -12,7 +12,7 @@ from hireledger.jobs.queries import published_schema_check
 from hireledger.operators.rows import literal_rows
 from hireledger.quality.published_checks import check_schemas, schema_report
 from hireledger.session import configured
-from hireledger.sources.feeds import BIGINT, TEXT, schema_of
+from hireledger.sources.feeds import BIGINT, RENTALS, TEXT, schema_of
 from hireledger.storage.batches import BatchTable, KeyedTable
 from hireledger.storage.catalog import register, registered, table_name
 from hireledger.storage.published import VEHICLE_TYPE_PERFORMANCE as TYPES
@@ -135,6 +135,27 @@ def test_a_keyed_table_upserts_and_removes_across_snapshots(spark, tmp_path):
     assert rows_of(table.read(among=pairs(spark, ("b", 0), (None, 0)).select("key"))) == [("b", 5)]
 
 
+def test_the_greatest_version_wins_in_any_order_and_across_snapshots(spark, tmp_path):
+    def reopened():
+        return KeyedTable(spark, str(tmp_path), PAIRS, ["key"], version=["value"], max_changes=2)
+
+    expected = {"a": None, "b": None, "untouched": None}
+    reopened().initialize(pairs(spark, *expected.items()))
+    for number, change in enumerate([{"a": 5, None: 3}, {"a": 4, "b": 1}, {"a": 2, "b": 7, None: 1, "c": 1}]):
+        reopened().upsert(f"change-{number}", pairs(spark, *change.items()))
+        expected |= {key: max(value, expected.get(key) or 0) for key, value in change.items()}
+        assert_same_rows(reopened().read(), list(expected.items()))
+    assert reopened().superseded_folders()
+
+
+@pytest.mark.parametrize("name", ["", ".", "..", "../beside", "/", "a/b", "_hidden"])
+def test_no_name_can_make_a_write_replace_another_folder(spark, warehouse, name):
+    with pytest.raises(ValueError, match="cannot name a folder"):
+        warehouse.save(name, pairs(spark))
+    with pytest.raises(ValueError, match="cannot name a folder"):
+        warehouse.quarantine("job", RENTALS, name, literal_rows(spark, [], RENTALS.schema))
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     staged = stage(spark.range(5))
     assert staged.count() == 5
