@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 
 from hireledger.functions.times import run_date_or_today
 from hireledger.jobs.landing import Landing
-from hireledger.jobs.release import DEFAULT_OPTIONS, JobOptions, release
-from hireledger.operators.rows import cached
-from hireledger.operators.validation import require_columns
-from hireledger.plans.fleet_figures import location_performance, vehicle_totals, vehicle_type_performance
+from hireledger.jobs.release import DEFAULT_OPTIONS, JobOptions, Results, release
+from hireledger.plans.fleet_figures import fleet_totals, location_performance, vehicle_type_performance
 from hireledger.sources.feeds import FLEET_RENTALS_RULE, LOCATIONS_RULE, VEHICLES_RULE
 from hireledger.storage.published import LOCATION_PERFORMANCE, VEHICLE_TYPE_PERFORMANCE
+from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse
 
 
@@ -31,16 +30,14 @@ def publish_fleet_tables(
     options: JobOptions = DEFAULT_OPTIONS,
 ) -> dict[str, int]:
     """Run the job on feeds that are already tables. Returns the row count of each published table."""
+
+    def compute() -> Results:
+        branches = options.cleaning.apply(locations, LOCATIONS_RULE)
+        totals = stage(fleet_totals(rentals, options.cleaning.apply(vehicles, VEHICLES_RULE), branches))
+        return {
+            LOCATION_PERFORMANCE: location_performance(totals, branches, run_date),
+            VEHICLE_TYPE_PERFORMANCE: vehicle_type_performance(totals, branches, run_date),
+        }
+
     inputs = [(FLEET_RENTALS_RULE, rentals), (VEHICLES_RULE, vehicles), (LOCATIONS_RULE, locations)]
-    for rule, rows in inputs:
-        require_columns(rows.columns, rule.required, rule.feed.name)
-
-    vehicles = options.cleaning.apply(vehicles, VEHICLES_RULE)
-    locations = options.cleaning.apply(locations, LOCATIONS_RULE)
-    totals = vehicle_totals(rentals, locations)
-    results = [
-        (LOCATION_PERFORMANCE, location_performance(totals, vehicles, locations, run_date)),
-        (VEHICLE_TYPE_PERFORMANCE, vehicle_type_performance(totals, vehicles, locations, run_date)),
-    ]
-    with cached(totals):
-        return release(warehouse, run_date, inputs, results, options)
+    return release(warehouse, run_date, inputs, compute, options)

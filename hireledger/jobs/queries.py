@@ -18,6 +18,7 @@ from hireledger.sources.feeds import LOCATIONS, RENTALS, USERS, VEHICLES
 from hireledger.sources.tables import DEFAULT_RUN_DATE, read_tables
 from hireledger.storage import published
 from hireledger.storage.catalog import register, register_all
+from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse
 
 REVENUE_SHARES = """
@@ -48,9 +49,8 @@ def overall_transaction_statistics(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Publish the business totals: revenue, mean value, transactions, distinct users and vehicles."""
-    rentals, users = read_tables(spark, data_dir, RENTALS, USERS)
-    summary = user_figures.user_summary(rentals, users, run_date)
-    statistics = user_figures.overall_statistics(summary, rentals, users, run_date)
+    spending = user_figures.spending_per_user_and_per_vehicle(*read_tables(spark, data_dir, RENTALS, USERS))
+    statistics = user_figures.overall_statistics(spending, run_date)
     return _published(published.OVERALL_STATISTICS, statistics, output, run_date)
 
 
@@ -75,8 +75,7 @@ def vehicle_type_performance(
 ) -> DataFrame:
     """Publish revenue, transactions, mean duration and mean amount in folders by run date and type."""
     rentals, vehicles, locations = read_tables(spark, data_dir, RENTALS, VEHICLES, LOCATIONS)
-    totals = fleet_figures.rental_totals(rentals, locations)
-    figures = fleet_figures.vehicle_type_performance(totals, vehicles, locations, run_date)
+    figures = fleet_figures.vehicle_type_performance_alone(rentals, vehicles, locations, run_date)
     return _published(published.VEHICLE_TYPE_PERFORMANCE, figures, output, run_date)
 
 
@@ -126,9 +125,15 @@ def analyst_query_export(
 ) -> DataFrame:
     """Every customer's share of revenue, asked in SQL of two registered tables and saved as CSV."""
     warehouse = Warehouse.at(spark, output)
-    summary = publish_user_summary(spark, data_dir, warehouse.root, run_date)
-    statistics = user_figures.overall_statistics(summary, *read_tables(spark, data_dir, RENTALS, USERS), run_date)
-    warehouse.publish(published.OVERALL_STATISTICS, statistics, run_date)
+    rentals, users = read_tables(spark, data_dir, RENTALS, USERS)
+    spending = stage(user_figures.spending_per_user_and_per_vehicle(rentals, users))
+    summary = user_figures.user_summary(spending, users, run_date)
+    statistics = user_figures.overall_statistics(spending, run_date)
+    run_together(
+        spark,
+        lambda: warehouse.publish(published.USER_SUMMARY, summary, run_date),
+        lambda: warehouse.publish(published.OVERALL_STATISTICS, statistics, run_date),
+    )
     register_all(warehouse, [published.USER_SUMMARY, published.OVERALL_STATISTICS], run_date)
     return analyst.export_query(warehouse, REVENUE_SHARES, warehouse.path("revenue_shares"), run_date=run_date)
 

@@ -1,7 +1,7 @@
-"""The steps that both jobs end with: set bad rows aside, check the results, publish them."""
+"""The steps that both jobs share: check the columns, set bad rows aside, check the results, publish them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from hireledger.errors import EmptyOutputError
 from hireledger.operators.rows import cached
+from hireledger.operators.validation import require_columns
 from hireledger.plans.dimensions import AS_DELIVERED, Cleaning
 from hireledger.quality.dead_letters import quarantine_rejects
 from hireledger.session import run_together
@@ -18,6 +19,8 @@ from hireledger.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Results = dict[PublishedTable, DataFrame]
+
 
 @dataclass(frozen=True)
 class JobOptions:
@@ -39,25 +42,26 @@ def release(
     warehouse: Warehouse,
     run_date: str,
     inputs: Sequence[tuple[Rule, DataFrame]],
-    results: Sequence[tuple[PublishedTable, DataFrame]],
+    compute: Callable[[], Results],
     options: JobOptions,
 ) -> dict[str, int]:
-    """Write the inputs' dead letters, then publish the results. Returns each table's row count.
+    """Write the inputs' dead letters and publish the tables that `compute` gives. Returns their row counts.
 
-    All results are computed before the first is written, so that a failure in the data or the
+    All tables are computed before the first is written, so that a failure in the data or the
     computation leaves what readers see as it was.
     """
     spark = warehouse.spark
-    with cached(*(rows for _, rows in results)):
-        _, *counts = run_together(
-            spark,
-            partial(quarantine_rejects, warehouse, run_date, inputs, options.distinct_rejects),
-            *(rows.count for _, rows in results),
-        )
-        row_counts = {table.name: count for (table, _), count in zip(results, counts, strict=True)}
+    for rule, rows in inputs:
+        require_columns(rows.columns, rule.required, rule.feed.name)
+    quarantine = partial(quarantine_rejects, warehouse, run_date, inputs, options.distinct_rejects)
+    results, _ = run_together(spark, compute, quarantine)
+
+    with cached(*results.values()):
+        counts = run_together(spark, *(rows.count for rows in results.values()))
+        row_counts = {table.name: count for table, count in zip(results, counts, strict=True)}
         empty = [name for name, count in row_counts.items() if count == 0]
         if empty and not options.allow_empty:
             raise EmptyOutputError(f"nothing published for {run_date}: no rows in {', '.join(empty)}")
-        run_together(spark, *(partial(warehouse.publish, table, rows, run_date) for table, rows in results))
+        run_together(spark, *(partial(warehouse.publish, table, rows, run_date) for table, rows in results.items()))
     log.info("published %s for %s under %s", row_counts, run_date, warehouse.root)
     return row_counts

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from hireledger.functions.times import run_date_or_today
 from hireledger.jobs.landing import Landing
-from hireledger.jobs.release import DEFAULT_OPTIONS, JobOptions, release
-from hireledger.operators.validation import accepted, require_columns
+from hireledger.jobs.release import DEFAULT_OPTIONS, JobOptions, Results, release
+from hireledger.operators.validation import accepted
 from hireledger.plans import user_figures
 from hireledger.sources.feeds import USER_RENTALS_RULE, USERS_RULE
 from hireledger.storage.published import OVERALL_STATISTICS, TOP_USERS, USER_SUMMARY
+from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse
 
 
@@ -25,15 +26,15 @@ def publish_user_tables(
     rentals: DataFrame, users: DataFrame, warehouse: Warehouse, run_date: str, options: JobOptions = DEFAULT_OPTIONS
 ) -> dict[str, int]:
     """Run the job on feeds that are already tables. Returns the row count of each published table."""
-    inputs = [(USER_RENTALS_RULE, rentals), (USERS_RULE, users)]
-    for rule, rows in inputs:
-        require_columns(rows.columns, rule.required, rule.feed.name)
-
-    users = options.cleaning.apply(accepted(users, USERS_RULE), USERS_RULE)
-    summary = user_figures.user_summary(rentals, users, run_date)
-    results = [
-        (USER_SUMMARY, summary),
-        (OVERALL_STATISTICS, user_figures.overall_statistics(summary, rentals, users, run_date)),
-        (TOP_USERS, user_figures.top_users(summary)),
-    ]
-    return release(warehouse, run_date, inputs, results, options)
+
+    def compute() -> Results:
+        customers = options.cleaning.apply(accepted(users, USERS_RULE), USERS_RULE)
+        spending = stage(user_figures.spending_per_user_and_per_vehicle(rentals, customers))
+        summary = user_figures.user_summary(spending, customers, run_date)
+        return {
+            USER_SUMMARY: summary,
+            OVERALL_STATISTICS: user_figures.overall_statistics(spending, run_date),
+            TOP_USERS: user_figures.top_users(summary),
+        }
+
+    return release(warehouse, run_date, [(USER_RENTALS_RULE, rentals), (USERS_RULE, users)], compute, options)

@@ -6,7 +6,7 @@ additive totals per vehicle before they meet the register and the repeats become
 busy airport nor a busy vehicle weighs on a single task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.functions.times import HOUR
@@ -58,10 +58,32 @@ def rental_totals(rentals: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def vehicle_totals(rentals: DataFrame, locations: DataFrame) -> DataFrame:
-    """The `rental_totals` merged into one row per vehicle and pickup, from which both tables follow."""
+    """The `rental_totals` merged into one row per vehicle and pickup."""
     return rental_totals(rentals, locations).groupBy("vehicle_id", "pickup_location").agg(*combined_totals())
 
 
+def _per_type(totals: DataFrame, vehicles: DataFrame, *within: str) -> DataFrame:
+    """Merge totals per vehicle into totals per type. `vehicles` counts each under just one of its types."""
+    is_first_type = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("vehicle_type")) == 1
+    types = with_copies(vehicle_types(vehicles)).withColumn("is_first_type", is_first_type)
+    return (
+        totals.join(types, "vehicle_id")
+        .groupBy("vehicle_type", *within)
+        .agg(*combined_totals(F.col("copies")), F.count_if("is_first_type").alias("vehicles"))
+    )
+
+
+def _over_all_pickups(totals: DataFrame, locations: DataFrame, key: str) -> DataFrame:
+    """Merge totals into one row per `key`, weighting each by the rows of its pickup."""
+    weighted = with_location_copies(totals, locations, "pickup")
+    return weighted.groupBy(key).agg(*combined_totals(F.col("pickup_copies")))
+
+
+def fleet_totals(rentals: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
+    """Totals per pickup and vehicle type: a small table, however many rentals, from which both tables follow."""
+    return _per_type(vehicle_totals(rentals, locations), vehicles, "pickup_location")
+
+
 def _mean_amount() -> Column:
     return F.col("revenue") / F.col("rentals")
 
@@ -89,32 +111,28 @@ def location_figures(pickup_totals: DataFrame, locations: DataFrame) -> DataFram
     )
 
 
-def location_performance(
-    totals: DataFrame, vehicles: DataFrame, locations: DataFrame, run_date: str
-) -> DataFrame:
-    """Revenue, transactions, amounts, distinct vehicles and mean duration per pickup, from `vehicle_totals`."""
-    per_pickup = (
-        totals.join(vehicle_copies(vehicles), "vehicle_id")
-        .groupBy("pickup_location")
-        .agg(*combined_totals(F.col("copies")), F.count("*").alias("vehicles"))
-    )
+def location_performance(totals: DataFrame, locations: DataFrame, run_date: str) -> DataFrame:
+    """Revenue, transactions, amounts, distinct vehicles and mean duration per pickup, from `fleet_totals`."""
+    per_pickup = totals.groupBy("pickup_location").agg(*combined_totals(), F.sum("vehicles").alias("vehicles"))
     figures = location_figures(per_pickup, locations)
     state, city, *others = figures.columns
     return figures.select(state, city, F.lit(run_date).alias("execution_date"), *others)
 
 
-def vehicle_type_performance(
-    totals: DataFrame, vehicles: DataFrame, locations: DataFrame, run_date: str
+def vehicle_type_performance(totals: DataFrame, locations: DataFrame, run_date: str) -> DataFrame:
+    """Revenue, transactions, mean duration and mean amount per type as spelled, from `fleet_totals`."""
+    return _type_figures(_over_all_pickups(totals, locations, "vehicle_type"), run_date)
+
+
+def vehicle_type_performance_alone(
+    rentals: DataFrame, vehicles: DataFrame, locations: DataFrame, run_date: str
 ) -> DataFrame:
-    """Revenue, transactions, mean duration and mean amount per type as spelled, from either kind of totals."""
-    per_type = (
-        with_location_copies(totals, locations, "pickup")
-        .groupBy("vehicle_id")
-        .agg(*combined_totals(F.col("pickup_copies")))
-        .join(with_copies(vehicle_types(vehicles)), "vehicle_id")
-        .groupBy("vehicle_type")
-        .agg(*combined_totals(F.col("copies")))
-    )
+    """The same table where the location table is not wanted: pickups need not be kept apart, which saves a shuffle."""
+    per_vehicle = _over_all_pickups(rental_totals(rentals, locations), locations, "vehicle_id")
+    return _type_figures(_per_type(per_vehicle, vehicles), run_date)
+
+
+def _type_figures(per_type: DataFrame, run_date: str) -> DataFrame:
     return per_type.select(
         "vehicle_type",
         F.lit(run_date).alias("execution_date"),

@@ -10,7 +10,8 @@ from hireledger.sources.tables import DEFAULT_RUN_DATE, read_table, read_tables
 
 def user_transaction_summary(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Transactions, total and mean spending per customer."""
-    return user_figures.user_summary(*read_tables(spark, data_dir, RENTALS, USERS), run_date)
+    rentals, users = read_tables(spark, data_dir, RENTALS, USERS)
+    return user_figures.user_summary(user_figures.spending_per_user(rentals), users, run_date)
 
 
 def top_users_movement(
@@ -24,8 +25,8 @@ def top_users_movement(
 def location_performance(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Revenue, transactions, amounts, distinct vehicles and mean duration per pickup location."""
     rentals, vehicles, locations = read_tables(spark, data_dir, RENTALS, VEHICLES, LOCATIONS)
-    totals = fleet_figures.vehicle_totals(rentals, locations)
-    return fleet_figures.location_performance(totals, vehicles, locations, run_date)
+    totals = fleet_figures.fleet_totals(rentals, vehicles, locations)
+    return fleet_figures.location_performance(totals, locations, run_date)
 
 
 def rental_duration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,16 @@
 """What customers spend: per user, overall and at the top.
 
-A rental counts once for every accepted users row of its `user_id`. Both sides are aggregated before
-they meet and the repeats become a weight, so a corporate account with a third of all rentals enters
-the join as one row.
+A rental counts once for every accepted users row of its `user_id`. Those repeats become a weight and
+are never built as rows. A corporate account with a third of all rentals is added up in every task before
+it meets its details, and is salted where rentals must be matched one by one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.functions.times import midnight, utc_month
-from hireledger.functions.values import has, or_zero, sum_or_zero
-from hireledger.operators.rows import lowest_first, top_per_key, union_all, with_copies
+from hireledger.functions.values import has, sum_or_zero
+from hireledger.operators.rows import lowest_first, top_per_key, with_copies
 from hireledger.operators.skew import skewed_join
 from hireledger.operators.validation import accepted
 from hireledger.plans.enrichment import USER_DETAILS, user_details
@@ -30,10 +30,29 @@ def user_copies(users: DataFrame) -> DataFrame:
     return with_copies(user_details(users).select("user_id"))
 
 
+def _rentals_and_spending() -> list[Column]:
+    return [F.count("*").alias("rentals"), F.sum("total_amount").alias("spending")]
+
+
+def _with_user_copies(rentals: DataFrame, users: DataFrame) -> DataFrame:
+    """The accepted rentals of accepted users, each with the number of times that it counts (`copies`)."""
+    return skewed_join(accepted(rentals, USER_RENTALS_RULE), user_copies(users), "user_id")
+
+
 def spending_per_user(rentals: DataFrame) -> DataFrame:
     """The number and amount of accepted rentals per `user_id`. Works on a table or a stream."""
-    per_user = accepted(rentals, USER_RENTALS_RULE).groupBy("user_id")
-    return per_user.agg(F.count("*").alias("rentals"), F.sum("total_amount").alias("spending"))
+    return accepted(rentals, USER_RENTALS_RULE).groupBy("user_id").agg(*_rentals_and_spending())
+
+
+def spending_per_user_and_per_vehicle(rentals: DataFrame, users: DataFrame) -> DataFrame:
+    """A row for each accepted user who rents, with their `copies`, and one for each vehicle that they rent.
+
+    A row has a `user_id` or a `vehicle_id`, never both. All three customer tables follow from these rows,
+    so a job reads the rentals once.
+    """
+    per_user, per_vehicle = ["user_id", "copies"], ["vehicle_id"]
+    groups = _with_user_copies(rentals, users).groupingSets([per_user, per_vehicle], *per_user, *per_vehicle)
+    return groups.agg(*_rentals_and_spending())
 
 
 def spending_per_profile(spending: DataFrame, profiles: DataFrame, users: DataFrame) -> DataFrame:
@@ -46,9 +65,13 @@ def spending_per_profile(spending: DataFrame, profiles: DataFrame, users: DataFr
     )
 
 
-def user_summary(rentals: DataFrame, users: DataFrame, run_date: str) -> DataFrame:
-    """Transactions, total and mean spending for each distinct set of user details that has rentals."""
-    summary = spending_per_profile(spending_per_user(rentals), user_profiles(users), users)
+def user_summary(spending: DataFrame, users: DataFrame, run_date: str) -> DataFrame:
+    """Transactions, total and mean spending for each distinct set of user details that has rentals.
+
+    `spending` comes from `spending_per_user` or `spending_per_user_and_per_vehicle`.
+    """
+    per_user = spending.where(has("user_id")).select("user_id", "rentals", "spending")
+    summary = spending_per_profile(per_user, user_profiles(users), users)
     return summary.withColumn("execution_date", F.lit(run_date))
 
 
@@ -57,23 +80,14 @@ def top_users(summary: DataFrame, count: int = TOP_USER_COUNT) -> DataFrame:
     return summary.orderBy(F.desc("total_spending"), *lowest_first(*USER_DETAILS)).limit(count)
 
 
-def _of_accepted_users(rentals: DataFrame, users: DataFrame) -> DataFrame:
-    user_ids = user_details(users).select("user_id").distinct()
-    return skewed_join(accepted(rentals, USER_RENTALS_RULE), user_ids, "user_id", "left_semi")
-
-
-def overall_statistics(summary: DataFrame, rentals: DataFrame, users: DataFrame, run_date: str) -> DataFrame:
+def overall_statistics(spending: DataFrame, run_date: str) -> DataFrame:
     """One row, even without rentals: revenue, mean value, transactions, and distinct users and vehicles.
 
-    All but the vehicles follow from the `user_summary` of the same rentals and users. Counting those in
-    a branch of their own spares tripling every rental for two distinct counts in one aggregate.
+    `spending` comes from `spending_per_user_and_per_vehicle`, where only the users' rows have a weight.
     """
-    per_user = summary.groupBy("user_id").agg(
-        F.sum("total_rental_transactions").alias("transactions"), F.sum("total_spending").alias("spending")
-    )
-    vehicles = _of_accepted_users(rentals, users).select("vehicle_id").distinct()
-    revenue, transactions = F.sum("spending"), sum_or_zero("transactions")
-    return union_all([per_user, vehicles]).agg(
+    revenue = F.sum(F.col("spending") * F.col("copies"))
+    transactions = sum_or_zero(F.col("rentals") * F.col("copies"))
+    return spending.agg(
         revenue.alias("overall_total_revenue"),
         F.try_divide(revenue, transactions).alias("overall_avg_transaction_value"),
         transactions.alias("overall_total_transactions"),
@@ -87,38 +101,31 @@ def statistics_by_month_end(rentals: DataFrame, users: DataFrame) -> DataFrame:
     """The overall statistics as a run on the first day after each month with rentals would have seen them.
 
     A user or vehicle counts in the month of its first rental, so running sums over the months give exact
-    distinct counts, and the work does not grow with the number of run dates.
+    distinct counts. The rentals are read once, however many run dates there are.
     """
-    month = utc_month("start").alias("month")
-    user_months = (
-        started(accepted(rentals, USER_RENTALS_RULE))
-        .groupBy("user_id", month)
-        .agg(F.count("*").alias("rentals"), F.sum("total_amount").alias("spending"))
-        .join(user_copies(users), "user_id")
-        .withColumn("first_month", F.min("month").over(Window.partitionBy("user_id")))
-    )
-    vehicle_debuts = (
-        started(_of_accepted_users(rentals, users))
-        .groupBy("vehicle_id")
-        .agg(utc_month(F.min("start")).alias("month"))
-    )
-    months = (
-        union_all([user_months, vehicle_debuts])
-        .groupBy("month")
+    copies, keys = F.col("copies"), ["user_id", "vehicle_id", "rental_month"]
+    groups = (
+        started(_with_user_copies(rentals, users))
+        .withColumn("rental_month", utc_month("start"))
+        .groupingSets([[key] for key in keys], *keys)
         .agg(
-            F.sum(F.col("spending") * F.col("copies")).alias("revenue"),
-            F.sum(F.col("rentals") * F.col("copies")).alias("transactions"),
-            F.count_if(F.col("month") == F.col("first_month")).alias("users"),
-            F.count("vehicle_id").alias("vehicles"),
+            utc_month(F.min("start")).alias("month"),
+            F.sum(F.col("total_amount").cast("double") * copies).alias("revenue"),
+            F.sum(copies).alias("transactions"),
         )
     )
+    months = groups.groupBy("month").agg(
+        *(F.sum(F.when(has("rental_month"), F.col(name))).alias(name) for name in ("revenue", "transactions")),
+        F.count("user_id").alias("users"),
+        F.count("vehicle_id").alias("vehicles"),
+    )
     # One row per calendar month is left, which a single window can take.
     so_far = {name: F.sum(name).over(Window.orderBy("month")) for name in months.columns[1:]}
     return months.select(
         F.add_months("month", 1).cast("string").alias("execution_date"),
         so_far["revenue"].alias("overall_total_revenue"),
         (so_far["revenue"] / so_far["transactions"]).alias("overall_avg_transaction_value"),
-        or_zero(so_far["transactions"]).alias("overall_total_transactions"),
+        so_far["transactions"].alias("overall_total_transactions"),
         so_far["users"].alias("overall_total_unique_users"),
         so_far["vehicles"].alias("overall_total_unique_vehicles_rented"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from hireledger.errors import EmptyOutputError, SchemaMismatchError
 from hireledger.operators.rows import literal_rows, union_all
+from hireledger.session import run_together
 from hireledger.sources.feeds import BOOLEAN, TEXT, schema_of
 from hireledger.storage.catalog import description, registered
 from hireledger.storage.published import LOCATION_PERFORMANCE, TABLES, PublishedTable
@@ -89,6 +90,7 @@ def check_schemas(warehouse: Warehouse, tables: Sequence[PublishedTable] = TABLE
 def check_published(warehouse: Warehouse, run_date: str, allow_empty: bool = False) -> None:
     """Fail unless all five tables can be queried, have their columns and hold rows for the run date."""
     check_schemas(warehouse)
-    empty = [table.name for table in TABLES if registered(warehouse, table, run_date).first() is None]
+    first_rows = run_together(warehouse.spark, *(registered(warehouse, table, run_date).first for table in TABLES))
+    empty = [table.name for table, row in zip(TABLES, first_rows, strict=True) if row is None]
     if empty and not allow_empty:
         raise EmptyOutputError(f"no rows for {run_date} in {', '.join(empty)}")

@@ -4,9 +4,8 @@ import csv
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -22,18 +21,16 @@ _ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.file
 def file_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The files under `path`, grouped by the column names in their first line.
 
-    Each file is opened by a task of its own that stops after the first few lines, so the cost follows
-    the number of files and not their size. Files without any text have no header and are left out.
+    Each file is opened by a task of its own that stops at that line, so the cost follows the number of
+    files and not their size. Files without any text have no header and are left out.
     """
-
-    def first_line(batches):
-        for batch in islice(batches, 1):
-            yield batch.slice(0, 1)
-
     text = sibling_session(spark, _ONE_TASK_PER_FILE).read.text(path, recursiveFileLookup=True)
     lines = text.select("_metadata.file_path", "value").where(F.trim("value") != "")
+    # A limit ends every task after one row before it keeps one of them all; the observation sees each.
+    seen = Observation()
+    lines.observe(seen, F.collect_list(F.struct(*lines.columns)).alias("lines")).limit(1).count()
     files = defaultdict(list)
-    for file, line in lines.mapInArrow(first_line, lines.schema).collect():
+    for file, line in sorted(set(seen.get["lines"])):
         files[tuple(next(csv.reader([line])))].append(file)
     return dict(files)
 
@@ -72,10 +69,16 @@ class CsvFeed:
             self.path, StructType(layout), multiLine=multiline, recursiveFileLookup=True
         )
         if len(self.headers) > 1:
-            records = records.where(F.col("_metadata.file_path").isin(self.headers[header]))
+            records = records.where(self._has_header(header))
         absent = {f.name: F.lit(None).cast(f.dataType) for f in self.feed.schema if f.name not in header}
         return records.withColumns(absent).select(self.feed.columns)
 
+    def _has_header(self, header: tuple[str, ...]) -> Column:
+        """Picks files while they are listed. The usual layout is named by its few exceptions."""
+        own, file = self.headers[header], F.col("_metadata.file_path")
+        others = [path for other, paths in self.headers.items() if other != header for path in paths]
+        return file.isin(own) if len(own) <= len(others) else ~file.isin(others)
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Make the rows the content of `folder`, keeping quotes, commas, line breaks and outer spaces."""

@@ -12,8 +12,10 @@ from tests.awkward import awkward_tables, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "3g",
-        # The tests run thousands of tiny jobs, for which a small young heap and ample room for code matter.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=400m",
+        # The tests run thousands of tiny jobs, which want quick compilation and ample room for code.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+        ),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

@@ -4,6 +4,7 @@ import gzip
 import math
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from hireledger.errors import MissingColumnsError
 from hireledger.operators.rows import literal_rows
@@ -40,15 +41,31 @@ def test_columns_bind_by_name_in_every_file_of_a_folder(spark, tmp_path):
     )
 
 
+def test_most_files_may_share_one_layout(spark, tmp_path):
+    usual = {f"day {n}%": f"rental_id,user_id\nr{n},u{n}\n" for n in range(12)}
+    rows = rentals_in(spark, tmp_path, **usual, swapped="user_id,rental_id\nu12,r12\n").read()
+    assert_same_rows(rows.select("rental_id", "user_id"), [(f"r{n}", f"u{n}") for n in range(13)])
+
+
+def test_the_header_check_reads_only_the_beginning_of_a_file(spark, tmp_path):
+    text = "\n".join([",".join(SHOWN), *(f"r{n},u{n},v,1" for n in range(200_000))])
+    (tmp_path / "cut short.csv.gz").write_bytes(gzip.compress(text.encode())[:300_000])
+    feed = rentals_in(spark, tmp_path)
+    feed.require(SHOWN)
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        feed.read().count()
+
+
 def test_the_header_check_names_the_file_and_all_that_it_lacks(spark, tmp_path):
     feed = rentals_in(spark, tmp_path, good=",".join(SHOWN), poor="rental_id,USER_ID,total_amount\n")
     with pytest.raises(MissingColumnsError, match=r"poor\.csv.* user_id, vehicle_id"):
         feed.require(SHOWN)
 
 
-def test_a_feed_without_any_text_lacks_every_column(spark, tmp_path):
+@pytest.mark.parametrize("files", [{}, {"blank": ""}, {"blank": "\n \n"}])
+def test_a_feed_without_any_text_lacks_every_column(spark, tmp_path, files):
     with pytest.raises(MissingColumnsError, match="rental_id"):
-        rentals_in(spark, tmp_path, blank="").require(SHOWN)
+        rentals_in(spark, tmp_path, **files).require(SHOWN)
 
 
 def test_malformed_records_are_kept_and_left_to_the_row_check(spark, tmp_path):
