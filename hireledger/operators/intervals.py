@@ -33,6 +33,14 @@ def disjoint_parts(intervals: DataFrame, hot: HotKeys) -> DataFrame:
     return parts.where(F.col("start") < F.col("end"))
 
 
+def _overlapping_any(intervals: DataFrame, key: str) -> DataFrame:
+    """Leave out the intervals that overlap no other, which as a rule are nearly all."""
+    by_start = Window.partitionBy(key).orderBy("start")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (F.col("start") < reached) | (F.lead("start").over(by_start) < F.col("end"))
+    return intervals.withColumn("_overlaps", overlaps).where("_overlaps").drop("_overlaps")
+
+
 def overlapping_pairs(intervals: DataFrame, hot: HotKeys, name: str) -> DataFrame:
     """Each pair of a key's intervals that overlap, as `earlier`, `later` and the shared `start` and `end`.
 
@@ -42,7 +50,7 @@ def overlapping_pairs(intervals: DataFrame, hot: HotKeys, name: str) -> DataFram
     """
     key, opens = hot.column, F.col("change") == 1
     swept = running_per_key(
-        _endpoints(intervals),
+        _endpoints(intervals if hot.values else _overlapping_any(intervals, key)),
         hot,
         ["at", "change", name],
         starts_before=Running(F.sum, opens.cast("long")),

@@ -11,8 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hireledger.functions.times import HOUR
-from hireledger.functions.values import as_column
 from hireledger.operators.skew import HotKeys
 from hireledger.storage.scratch import stage
 
@@ -56,18 +54,17 @@ def running_per_key(
 ) -> DataFrame:
     """Add each column, folded over the earlier rows of the same key; null in a key's first row.
 
-    `order` must begin with a non-null number of seconds (negated, to look at later rows). Rows with hot
-    keys are sliced by its hour, and rows without take an ordinary window; `HotKeys.apply` parts them.
+    Rows with hot keys are cut into `sorted_slices`, which stay even if all of them fall on one instant.
+    Rows without take an ordinary window; `HotKeys.apply` parts the two.
     """
     if hot.values:
-        hours = rows.withColumn("_slice", F.floor(as_column(order[0]) / HOUR))
-        return _scan_slices(hours, [hot.column], order, columns)
+        return _scan_slices(sorted_slices(rows, [hot.column, *order]), [hot.column], order, columns)
     window = _before([hot.column], order)
     return rows.withColumns({name: combine(value).over(window) for name, (combine, value) in columns.items()})
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut a table into evenly sized, consecutive ranges of `order`, for `running_overall`.
+    """Cut a table into evenly sized, consecutive ranges of `order`, numbered in `_slice`.
 
     Spark draws the bounds anew on every evaluation, so the result is fixed in a scratch table.
     """

@@ -34,7 +34,7 @@ def vehicle_history(vehicles: DataFrame) -> DataFrame:
         previous = Running(F.max, F.struct("updated", "tracked"))
         compared = running_per_key(instants, hot, ["updated"], previous=previous)
         changes = compared.where(~F.col("tracked").eqNullSafe(F.col("previous.tracked"))).drop("previous")
-        return running_per_key(changes, hot, [-F.col("updated")], until=Running(F.min, F.col("updated")))
+        return running_per_key(changes, hot, [F.desc("updated")], until=Running(F.min, F.col("updated")))
 
     records = _dated_records(vehicles).select("vehicle_id", "updated", F.struct(*TRACKED).alias("tracked"))
     versions = HotKeys.find("vehicle_id", vehicles).apply(periods, records)

@@ -106,11 +106,13 @@ def test_running_values_cross_the_slices_of_a_hot_key(spark, hot, spans):
     assert_same_rows(found, expected)
 
 
-def test_a_hot_key_is_scanned_by_many_tasks(spark, lopsided):
-    rows = lopsided.where("key IS NOT NULL")
-    with configured(spark, UNCOALESCED):
-        scanned = running_per_key(rows, HotKeys.find("key", rows), ["at"], last=Running(F.max, F.col("at")))
-        assert largest_share(scanned.where("last IS NOT NULL")) < 1 / 4
+@pytest.mark.parametrize("instant", ["at", "0"], ids=["spread over time", "all at once"])
+def test_a_hot_key_is_scanned_by_many_tasks(spark, lopsided, instant):
+    rows = lopsided.where("key IS NOT NULL").withColumn("instant", F.expr(instant))
+    with configured(spark, UNCOALESCED | {"spark.sql.shuffle.partitions": 64}):
+        hot = HotKeys.find("key", rows)
+        scanned = running_per_key(rows, hot, ["instant", "at"], last=Running(F.max, F.col("at")))
+        assert largest_share(scanned.where("last IS NOT NULL")) < 1 / 8
 
 
 def test_a_running_total_over_a_whole_table_splits_even_ties(spark):
