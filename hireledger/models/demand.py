@@ -4,7 +4,7 @@ A single location's last weeks are too noisy to repeat, but its share of the bus
 pattern are steady. So the whole network's recent weekly volume is split by those long-run shares.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.functions.times import DAY, day_number, midnight
@@ -20,6 +20,8 @@ _VOLUME_WEEKS = 2
 _SHARE_HALF_LIFE_WEEKS = 16
 # A location's weekday pattern leans on the network's as if that were this many pickups of its own.
 _PATTERN_PRIOR = 20
+# A day teaches no more than this many typical days of its location, so that a bulk import is not forecast.
+_SPIKE_FACTOR = 5
 
 
 def _history(rentals: DataFrame, first_day: int, days: int) -> DataFrame:
@@ -28,17 +30,20 @@ def _history(rentals: DataFrame, first_day: int, days: int) -> DataFrame:
     `counts` begins one week before `first_day`, and so does the week in `pattern`.
     """
     ahead, pickups = F.col("ahead"), F.col("count")
-    faded = F.when(ahead < 0, pickups * F.pow(2.0, F.floor(ahead / 7) / _SHARE_HALF_LIFE_WEEKS))
+    typical = F.exp(F.avg(F.when(ahead < 0, F.log(pickups))).over(Window.partitionBy("pickup_location")))
+    learned = F.col("learned")
+    faded = F.when(ahead < 0, learned * F.pow(2.0, F.floor(ahead / 7) / _SHARE_HALF_LIFE_WEEKS))
     pattern = (sum_or_zero(F.when(F.pmod(ahead, F.lit(7)) == weekday, faded)) for weekday in range(7))
     return (
         started(rentals.where(has("pickup_location")))
         .groupBy("pickup_location", (day_number("start") - first_day).alias("ahead"))
         .count()
+        .withColumn("learned", F.least(pickups, typical * _SPIKE_FACTOR))
         .groupBy("pickup_location")
         .agg(
             F.array(*pattern).alias("pattern"),
             F.array(*(sum_or_zero(F.when(ahead == day, pickups)) for day in range(-7, days))).alias("counts"),
-            sum_or_zero(F.when(ahead.between(-7 * _VOLUME_WEEKS, -1), pickups)).alias("recent"),
+            sum_or_zero(F.when(ahead.between(-7 * _VOLUME_WEEKS, -1), learned)).alias("recent"),
             F.min(ahead).alias("earliest"),
         )
         .where(F.col("earliest") < 0)

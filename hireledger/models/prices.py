@@ -79,12 +79,16 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def fit_price_model(examples: DataFrame) -> GeneralizedLinearRegressionModel:
-    """Least squares over the means of trips alike in vehicle, pickup, month, length and distance."""
+    """Least squares over the means of trips alike in vehicle, pickup, month, length and distance.
+
+    A mean weighs by the root of its trips, so that one rental repeated very often cannot bend the fit.
+    """
     alike = [*_HASHED_FEATURES, "one_way", utc_month("start"), F.floor("log_quarter_days"), F.floor("log_distance")]
-    means = {name: F.avg(name) for name in _measures()} | {"log_amount": F.avg(F.log("total_amount"))}
-    cells = examples.groupBy(*alike).agg(F.count("*").alias("trips"), *(mean.alias(n) for n, mean in means.items()))
-    training = require_examples(stage(cells.select(*_HASHED_FEATURES, "trips", *means)), NAME)
-    regression = GeneralizedLinearRegression(labelCol="log_amount", weightCol="trips", regParam=1e-4)
+    columns = {name: F.avg(name) for name in _measures()}
+    columns |= {"log_amount": F.avg(F.log("total_amount")), "weight": F.sqrt(F.count("*"))}
+    cells = examples.groupBy(*alike).agg(*(value.alias(name) for name, value in columns.items()))
+    training = require_examples(stage(cells.select(*_HASHED_FEATURES, *columns)), NAME)
+    regression = GeneralizedLinearRegression(labelCol="log_amount", weightCol="weight", regParam=1e-4)
     return regression.fit(_with_features(training))
 
 

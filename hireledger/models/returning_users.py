@@ -53,6 +53,7 @@ def predict_returns(rentals: DataFrame, warehouse: Warehouse, cutoff: str, horiz
     LogisticRegression(regParam=1e-3, tol=1e-4).fit(earlier).write().overwrite().save(warehouse.path(NAME))
 
     scored = LogisticRegressionModel.load(warehouse.path(NAME)).transform(current)
-    area = F.lit(BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored))
+    scored = scored.withColumn("return_probability", vector_to_array("probability")[1])
+    area = F.lit(BinaryClassificationEvaluator(rawPredictionCol="return_probability").evaluate(scored))
     report_quality(warehouse, NAME, scored.agg(F.count("*").alias("users"), area.alias("area_under_roc")))
-    return scored.select(*shown, vector_to_array("probability")[1].alias("return_probability"))
+    return scored.select(*shown, "return_probability")

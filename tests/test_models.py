@@ -64,6 +64,32 @@ def test_prices_do_not_draw_on_later_amounts(spark, awkward_dir):
     assert_same_rows(first.drop("total_amount"), rows_of(second.drop("total_amount")))
 
 
+def with_bulk_import(rentals):
+    """Add half as many rows again, all copies of one short, dear rental."""
+    row = ("copy", "u", "v", "2023-06-01 10:00:00", "2023-06-01 10:00:05", 101, 101, 9_000.0)
+    values = (F.lit(value).cast(field.dataType) for value, field in zip(row, RENTALS.schema, strict=True))
+    return rentals.union(rentals.sparkSession.range(rentals.count() // 2).select(*values))
+
+
+def test_a_bulk_import_does_not_bend_the_prices(spark, sample_dir, warehouse):
+    rentals, vehicles, locations = read_tables(spark, sample_dir, RENTALS, VEHICLES, LOCATIONS)
+    prices.price_later_rentals(with_bulk_import(rentals), vehicles, locations, warehouse, "2023-11-01")
+    assert reported(warehouse, prices).median_relative_error < 0.15
+
+
+def test_a_bulk_import_is_not_forecast_to_recur(spark, sample_dir, warehouse):
+    demand.publish_forecast(with_bulk_import(read_table(spark, sample_dir, RENTALS)), warehouse, "2023-12-04")
+    report = reported(warehouse, demand)
+    assert report.forecast_squared_error <= 0.8 * report.baseline_squared_error
+
+
+@pytest.mark.parametrize(("starts", "chance"), [(["2023-01-01"], 0.0), (["2023-01-01", "2023-09-01"], 1.0)])
+def test_return_chances_where_the_past_knows_one_outcome(spark, warehouse, starts, chance):
+    rows = [(None, user, None, start, None, None, None, None) for user in "ab" for start in starts]
+    scored = returning_users.predict_returns(literal_rows(spark, rows, RENTALS.schema), warehouse, "2023-10-01")
+    assert_same_rows(scored, [(user, len(starts), False, chance) for user in "ab"])
+
+
 def test_nothing_to_learn_from_is_an_error(spark, awkward_dir):
     with pytest.raises(NoTrainingDataError):
         queries.rental_price_model(spark, awkward_dir, cutoff="1990-01-01")
