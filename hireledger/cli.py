@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from textwrap import indent
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,13 @@ from hireledger.functions.times import run_date_or_today
 from hireledger.jobs import analyst
 from hireledger.jobs.daily_refresh import Retry, run_daily_refresh
 from hireledger.jobs.fleet_job import run_fleet_job
+from hireledger.jobs.history import run_history
 from hireledger.jobs.landing import Landing
 from hireledger.jobs.release import JobOptions
 from hireledger.jobs.user_job import run_user_job
 from hireledger.plans.dimensions import Cleaning
 from hireledger.session import build_session
+from hireledger.sources.csv_files import Dialect
 from hireledger.sources.feeds import LOCATIONS, RENTALS, USERS, VEHICLES, Feed
 from hireledger.storage.catalog import register_all
 from hireledger.storage.files import StoragePath
@@ -51,16 +54,25 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _options(args: argparse.Namespace) -> JobOptions:
     cleaning = Cleaning(valid_only=args.valid_dimensions, unique_ids=args.unique_ids)
-    return JobOptions(cleaning, allow_empty=args.allow_empty, distinct_rejects=not args.all_rejects)
+    return JobOptions(
+        cleaning,
+        allow_empty=args.allow_empty,
+        distinct_rejects=not args.all_rejects,
+        max_rejected_share=args.max_rejected_share,
+    )
+
+
+def _dialect(args: argparse.Namespace) -> Dialect:
+    return Dialect(args.separator, args.escape, args.multiline)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    landing = Landing(spark, {feed.name: getattr(args, feed.name) for feed in args.feeds}, args.multiline)
+    landing = Landing(spark, {feed.name: getattr(args, feed.name) for feed in args.feeds}, _dialect(args))
     args.job(landing, Warehouse(spark, args.output), args.run_date, _options(args))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    landing = Landing.under(spark, args.raw, args.multiline)
+    landing = Landing.under(spark, args.raw, _dialect(args))
     warehouse, retry = Warehouse(spark, args.output, args.database), Retry(args.retries)
     run_daily_refresh(landing, warehouse, args.run_date, _options(args), retry).show(truncate=False)
 
@@ -79,6 +91,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(analyst.ask(warehouse, statement, run_date=run_date_or_today(args.run_date)), args)
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(run_history(Warehouse(spark, args.output)), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
     declared = inspect.signature(query).parameters
@@ -105,6 +121,9 @@ def _parser() -> argparse.ArgumentParser:
         "--all-rejects": "keep every copy of a rejected row",
     }.items():
         job.add_argument(flag, action="store_true", help=meaning)
+    job.add_argument("--separator", default=Dialect.separator, help="the character between CSV fields")
+    job.add_argument("--escape", default=Dialect.escape, help="the character before a quote inside a quoted field")
+    job.add_argument("--max-rejected-share", type=float, metavar="0..1", help="halt if more of any feed is rejected")
     catalog.add_argument("--database", default=DEFAULT_DATABASE, help="the catalog database for the tables")
     result.add_argument("--save", metavar="FOLDER", help="save the whole result as CSV in FOLDER/result")
     result.add_argument("--rows", type=int, default=20, help="how many rows to print if it is not saved")
@@ -134,22 +153,35 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement", help=f"SQL, which may use :run_date, or one of {', '.join(analyst.KPIS)}")
     sql.set_defaults(run=_sql)
 
+    history = commands.add_parser("history", parents=[result], help="the stages of past daily runs, latest first")
+    history.add_argument("output", help="the folder that the daily runs published to")
+    history.set_defaults(run=_history)
+
     query = commands.add_parser("query", parents=[result], help="run a named query over Parquet tables")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the command 'list'")
     query.add_argument("data", help="the folder that holds <dataset>.parquet")
     query.add_argument("--set", type=_pair, action="append", default=[], metavar="PARAMETER=VALUE")
     query.set_defaults(run=_query)
 
-    commands.add_parser("list", help="list the named queries and their parameters")
+    listing = commands.add_parser("list", help="list the named queries, or explain one")
+    listing.add_argument("name", nargs="?", choices=named_queries(), metavar="name")
     return parser
 
 
+def _print_queries(wanted: str | None) -> None:
+    """Every query with its parameters and purpose, or the wanted one with its whole description."""
+    for name, query in named_queries().items():
+        if wanted in (None, name):
+            _, _, *parameters = inspect.signature(query).parameters.values()
+            description = inspect.getdoc(query)
+            print(f"{name}({', '.join(f'{parameter.name}={parameter.default}' for parameter in parameters)})")
+            print(indent(description if wanted else description.splitlines()[0], "    "))
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in named_queries().items():
-            parameters = ", ".join(list(inspect.signature(query).parameters)[2:])
-            print(f"{name}({parameters})\n    {inspect.getdoc(query)}")
+        _print_queries(args.name)
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -15,6 +15,12 @@ class MissingColumnsError(DataQualityError):
     reason = "missing_column"
 
 
+class TooManyRejectsError(DataQualityError):
+    """So much of a feed was rejected that figures from the rest would mislead."""
+
+    reason = "too_many_rejects"
+
+
 class EmptyOutputError(DataQualityError):
     """A table that readers rely on has no rows."""
 

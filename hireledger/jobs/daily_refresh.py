@@ -16,6 +16,7 @@ from hireledger.errors import DataQualityError, StageFailedError
 from hireledger.functions.times import run_date_or_today
 from hireledger.jobs.analyst import save_preview
 from hireledger.jobs.fleet_job import run_fleet_job
+from hireledger.jobs.history import RunRecord
 from hireledger.jobs.landing import Landing
 from hireledger.jobs.release import DEFAULT_OPTIONS, JobOptions
 from hireledger.jobs.user_job import run_user_job
@@ -63,25 +64,28 @@ def run_daily_refresh(
     """Publish, register and check the five tables for one run date; returns their sizes and revenue.
 
     The two jobs run side by side and one's failure does not stop the other, but nothing after them
-    starts unless both succeed. Raises `StageFailedError` with the names of the failed stages.
+    starts unless both succeed. Raises `StageFailedError` with the names of the failed stages. Every
+    attempt at a stage is added to the warehouse's `run_history`.
     """
     run_date = run_date_or_today(run_date)
+    record = RunRecord(warehouse, run_date)
 
     def complete(**stages: Callable[[], object]) -> None:
-        attempts = (partial(retry.final_error, name, stage) for name, stage in stages.items())
+        attempts = (partial(retry.final_error, name, partial(record.attempt, name, stages[name])) for name in stages)
         errors = run_together(warehouse.spark, *attempts)
         failures = {name: error for name, error in zip(stages, errors, strict=True) if error is not None}
         if failures:
             raise StageFailedError(failures) from next(iter(failures.values()))
 
-    complete(
-        user_job=partial(run_user_job, landing, warehouse, run_date, options),
-        fleet_job=partial(run_fleet_job, landing, warehouse, run_date, options),
-    )
-    complete(register=partial(register_all, warehouse, TABLES, run_date))
-    complete(check=partial(check_published, warehouse, run_date, options.allow_empty))
-    complete(
-        statistics_preview=partial(save_preview, warehouse, OVERALL_STATISTICS, run_date),
-        summary_preview=partial(save_preview, warehouse, USER_SUMMARY, run_date),
-    )
+    with record:
+        complete(
+            user_job=partial(run_user_job, landing, warehouse, run_date, options),
+            fleet_job=partial(run_fleet_job, landing, warehouse, run_date, options),
+        )
+        complete(register=partial(register_all, warehouse, TABLES, run_date))
+        complete(check=partial(check_published, warehouse, run_date, options.allow_empty))
+        complete(
+            statistics_preview=partial(save_preview, warehouse, OVERALL_STATISTICS, run_date),
+            summary_preview=partial(save_preview, warehouse, USER_SUMMARY, run_date),
+        )
     return table_overview(warehouse, run_date)

@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.session import run_together
-from hireledger.sources.csv_files import CsvFeed
+from hireledger.sources.csv_files import STANDARD, CsvFeed, Dialect
 from hireledger.sources.feeds import FEEDS, Feed, Rule
 from hireledger.storage.scratch import stage
 
@@ -15,18 +15,18 @@ from hireledger.storage.scratch import stage
 class Landing:
     """CSV paths by feed name. Each feed is parsed once, however many jobs and tables draw on it."""
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str], multiline: bool = False):
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], dialect: Dialect = STANDARD):
         self._spark = spark
         self._paths = dict(paths)
-        self._multiline = multiline
+        self._dialect = dialect
         self._locks = {name: Lock() for name in paths}
         self._files: dict[str, CsvFeed] = {}
         self._rows: dict[str, DataFrame] = {}
 
     @classmethod
-    def under(cls, spark: SparkSession, raw_root: str, multiline: bool = False) -> "Landing":
+    def under(cls, spark: SparkSession, raw_root: str, dialect: Dialect = STANDARD) -> "Landing":
         """The four feeds in the folders of their names."""
-        return cls(spark, {feed.name: f"{raw_root.rstrip('/')}/{feed.name}" for feed in FEEDS}, multiline)
+        return cls(spark, {feed.name: f"{raw_root.rstrip('/')}/{feed.name}" for feed in FEEDS}, dialect)
 
     def load(self, *rules: Rule) -> list[DataFrame]:
         """All rows of each rule's feed. Every header is checked before any record is read."""
@@ -37,11 +37,11 @@ class Landing:
         name = rule.feed.name
         with self._locks[name]:
             if name not in self._files:
-                self._files[name] = CsvFeed.open(self._spark, rule.feed, self._paths[name])
+                self._files[name] = CsvFeed.open(self._spark, rule.feed, self._paths[name], self._dialect)
         self._files[name].require(rule.required)
 
     def _parsed(self, feed: Feed) -> DataFrame:
         with self._locks[feed.name]:
             if feed.name not in self._rows:
-                self._rows[feed.name] = stage(self._files[feed.name].read(self._multiline))
+                self._rows[feed.name] = stage(self._files[feed.name].read())
             return self._rows[feed.name]

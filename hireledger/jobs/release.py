@@ -11,7 +11,7 @@ from hireledger.errors import EmptyOutputError
 from hireledger.operators.rows import cached
 from hireledger.operators.validation import require_columns
 from hireledger.plans.dimensions import AS_DELIVERED, Cleaning
-from hireledger.quality.dead_letters import quarantine_rejects
+from hireledger.quality.dead_letters import quarantine_rejects, require_few_rejects
 from hireledger.session import run_together
 from hireledger.sources.feeds import Rule
 from hireledger.storage.published import PublishedTable
@@ -27,12 +27,14 @@ class JobOptions:
     """Choices that both jobs share.
 
     With `allow_empty` off, a run in which any table comes out empty fails and publishes none of them.
-    With `distinct_rejects` off, the dead letter keeps every copy of a rejected row.
+    With `distinct_rejects` off, the dead letter keeps every copy of a rejected row. With
+    `max_rejected_share`, a run that rejects more of any feed writes its dead letters and then fails.
     """
 
     cleaning: Cleaning = AS_DELIVERED
     allow_empty: bool = False
     distinct_rejects: bool = True
+    max_rejected_share: float | None = None
 
 
 DEFAULT_OPTIONS = JobOptions()
@@ -55,6 +57,9 @@ def release(
         require_columns(rows.columns, rule.required, rule.feed.name)
     quarantine = partial(quarantine_rejects, warehouse, run_date, inputs, options.distinct_rejects)
     results, _ = run_together(spark, compute, quarantine)
+    if options.max_rejected_share is not None:
+        for rule, rows in inputs:
+            require_few_rejects(rule, rows, options.max_rejected_share)
 
     with cached(*results.values()):
         counts = run_together(spark, *(rows.count for rows in results.values()))

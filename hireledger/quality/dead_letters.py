@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireledger.errors import TooManyRejectsError
 from hireledger.operators.rows import with_copies
-from hireledger.operators.validation import blanks_as_nulls, missing_columns, rejected
+from hireledger.operators.validation import blanks_as_nulls, is_accepted, missing_columns, rejected
 from hireledger.session import run_together
 from hireledger.sources.feeds import RULES, Feed, Rule
 from hireledger.storage.warehouse import Warehouse, dated
@@ -24,6 +25,13 @@ def quarantine_rejects(
     run_together(warehouse.spark, *writes)
 
 
+def require_few_rejects(rule: Rule, rows: DataFrame, max_share: float) -> None:
+    """Fail if the rule rejects more than that share of the rows, repeats included."""
+    (share,) = rows.agg(F.avg((~is_accepted(rule)).cast("int"))).first()
+    if share is not None and share > max_share:
+        raise TooManyRejectsError(f"job '{rule.job}' rejects {share:.1%} of {rule.feed.name}, over {max_share:.1%}")
+
+
 def rejection_summary(feed: Feed, rows: DataFrame) -> DataFrame:
     """For each job that reads the feed, its rows and distinct rows by the needed columns that they lack.
 

@@ -14,11 +14,35 @@ from hireledger.operators.validation import require_columns
 from hireledger.session import sibling_session
 from hireledger.sources.feeds import TEXT, Feed
 
-_DIALECT = {"header": True, "quote": '"', "escape": '"'}
 _ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 
-def file_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+@dataclass(frozen=True)
+class Dialect:
+    """How CSV files are written. A quote inside a quoted field follows `escape`, so by default it is doubled.
+
+    `multiline` allows line breaks inside quoted fields, at the price that a file can no longer be split
+    among tasks.
+    """
+
+    separator: str = ","
+    escape: str = '"'
+    multiline: bool = False
+
+    @property
+    def options(self) -> dict[str, str | bool]:
+        return {"header": True, "sep": self.separator, "escape": self.escape, "multiLine": self.multiline}
+
+    def names(self, header_line: str) -> tuple[str, ...]:
+        escape = None if self.escape == '"' else self.escape
+        return tuple(next(csv.reader([header_line], delimiter=self.separator, escapechar=escape)))
+
+
+STANDARD = Dialect()
+MULTILINE = Dialect(multiline=True)
+
+
+def file_headers(spark: SparkSession, path: str, dialect: Dialect = STANDARD) -> dict[tuple[str, ...], list[str]]:
     """The files under `path`, grouped by the column names in their first line.
 
     Each file is opened by a task of its own that stops at that line, so the cost follows the number of
@@ -31,7 +55,7 @@ def file_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[s
     lines.observe(seen, F.collect_list(F.struct(*lines.columns)).alias("lines")).limit(1).count()
     files = defaultdict(list)
     for file, line in sorted(set(seen.get["lines"])):
-        files[tuple(next(csv.reader([line])))].append(file)
+        files[dialect.names(line)].append(file)
     return dict(files)
 
 
@@ -42,32 +66,31 @@ class CsvFeed:
     spark: SparkSession
     feed: Feed
     path: str
+    dialect: Dialect
     headers: dict[tuple[str, ...], list[str]]
 
     @classmethod
-    def open(cls, spark: SparkSession, feed: Feed, path: str) -> "CsvFeed":
-        return cls(spark, feed, path, file_headers(spark, path) or {(): [path]})
+    def open(cls, spark: SparkSession, feed: Feed, path: str, dialect: Dialect = STANDARD) -> "CsvFeed":
+        return cls(spark, feed, path, dialect, file_headers(spark, path, dialect) or {(): [path]})
 
     def require(self, columns: Iterable[str]) -> None:
         """Fail unless every file's header names all the columns."""
         for header, files in self.headers.items():
             require_columns(header, columns, f"{self.feed.name} ({files[0]})")
 
-    def read(self, multiline: bool = False) -> DataFrame:
+    def read(self) -> DataFrame:
         """The records under the declared schema, bound by header name.
 
         Files may order their columns differently. Unknown columns and surplus fields are ignored;
-        absent columns, empty fields and malformed numbers are null. `multiline` allows line breaks
-        inside quoted fields, at the price that a file can no longer be split among tasks.
+        absent columns, empty fields and malformed numbers are null.
         """
-        return union_all(self._read_layout(header, multiline) for header in self.headers)
+        return union_all(self._read_layout(header) for header in self.headers)
 
-    def _read_layout(self, header: tuple[str, ...], multiline: bool) -> DataFrame:
+    def _read_layout(self, header: tuple[str, ...]) -> DataFrame:
         declared = {header.index(field.name): field for field in self.feed.schema if field.name in header}
         layout = [declared.get(at, StructField(f"_ignored_{at}", TEXT)) for at in range(len(header) or 1)]
-        records = self.spark.read.options(**_DIALECT).csv(
-            self.path, StructType(layout), multiLine=multiline, recursiveFileLookup=True
-        )
+        reader = self.spark.read.options(**self.dialect.options, recursiveFileLookup=True)
+        records = reader.csv(self.path, StructType(layout))
         if len(self.headers) > 1:
             records = records.where(self._has_header(header))
         absent = {f.name: F.lit(None).cast(f.dataType) for f in self.feed.schema if f.name not in header}
@@ -82,7 +105,7 @@ class CsvFeed:
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Make the rows the content of `folder`, keeping quotes, commas, line breaks and outer spaces."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(
+    rows.write.mode("overwrite").options(**STANDARD.options).csv(
         folder,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -93,6 +116,4 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv` wrote in or below `folder`. Empty text comes back as null."""
-    return spark.read.options(**_DIALECT).csv(
-        folder, schema, multiLine=True, lineSep="\n", recursiveFileLookup=True
-    )
+    return spark.read.options(**MULTILINE.options).csv(folder, schema, lineSep="\n", recursiveFileLookup=True)

@@ -23,9 +23,11 @@ def test_the_jobs_and_sql_over_their_output(spark, tmp_path, capsys):
     assert pd.read_csv(saved).email.tolist() == ["ann@example.com"]
 
 
-def test_the_daily_run_prints_its_overview(spark, tmp_path, capsys):
+def test_the_daily_run_prints_its_overview_and_leaves_a_history(spark, tmp_path, capsys):
     assert main(["refresh", write_feeds(tmp_path / "raw"), str(tmp_path / "output"), "--database", "daily"]) == 0
     assert "vehicle_type_performance" in capsys.readouterr().out
+    assert main(["history", str(tmp_path / "output")]) == 0
+    assert capsys.readouterr().out.count("succeeded") == 6
 
 
 def test_a_failure_is_logged_and_gives_status_one(spark, tmp_path, caplog):
@@ -44,4 +46,11 @@ def test_every_named_query_is_listed_with_its_purpose(capsys):
     listing = capsys.readouterr().out
     for name, query in named_queries().items():
         assert list(inspect.signature(query).parameters)[:2] == ["spark", "data_dir"]
-        assert name in listing and query.__doc__ in listing
+        assert name in listing and query.__doc__.splitlines()[0] in listing
+
+
+def test_every_named_query_can_be_explained_in_full(capsys):
+    for name, query in named_queries().items():
+        assert main(["list", name]) == 0
+        _, description = capsys.readouterr().out.split("\n", 1)
+        assert description.split() == query.__doc__.split()

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from hireledger.errors import MissingColumnsError
 from hireledger.operators.rows import literal_rows
 from hireledger.operators.validation import accepted, rejected
-from hireledger.sources.csv_files import CsvFeed, read_written_csv, write_csv
+from hireledger.sources.csv_files import MULTILINE, CsvFeed, Dialect, read_written_csv, write_csv
 from hireledger.sources.feeds import FLOAT, RENTALS, TEXT, USER_RENTALS_RULE, schema_of
 from tests.comparison import assert_same_rows
 
@@ -41,6 +41,12 @@ def test_columns_bind_by_name_in_every_file_of_a_folder(spark, tmp_path):
     )
 
 
+def test_files_may_use_semicolons_and_backslashes(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text('"a\\";b";user_id;rental_id\nx;"say \\"hi\\"; bye";r,1\n')
+    rows = CsvFeed.open(spark, RENTALS, str(tmp_path), Dialect(separator=";", escape="\\")).read()
+    assert_same_rows(rows.select("rental_id", "user_id"), [("r,1", 'say "hi"; bye')])
+
+
 def test_most_files_may_share_one_layout(spark, tmp_path):
     usual = {f"day {n}%": f"rental_id,user_id\nr{n},u{n}\n" for n in range(12)}
     rows = rentals_in(spark, tmp_path, **usual, swapped="user_id,rental_id\nu12,r12\n").read()
@@ -86,7 +92,7 @@ def test_written_values_read_back_unchanged(spark, tmp_path):
     schema = schema_of(rental_id=TEXT, total_amount=FLOAT, user_id=TEXT)
     write_csv(literal_rows(spark, rows, schema), str(tmp_path / "rows"))
     assert_same_rows(read_written_csv(spark, str(tmp_path / "rows"), schema), rows)
-    as_feed = CsvFeed.open(spark, RENTALS, str(tmp_path / "rows")).read(multiline=True)
+    as_feed = CsvFeed.open(spark, RENTALS, str(tmp_path / "rows"), MULTILINE).read()
     assert_same_rows(as_feed.select(schema.names), rows)
 
 

@@ -6,12 +6,13 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from hireledger.errors import EmptyOutputError, MissingColumnsError, StageFailedError
+from hireledger.errors import EmptyOutputError, MissingColumnsError, StageFailedError, TooManyRejectsError
 from hireledger.jobs import analyst
 from hireledger.jobs.backfill import backfill_statistics
 from hireledger.jobs.daily_refresh import Retry, run_daily_refresh
 from hireledger.jobs.fleet_job import run_fleet_job
 from hireledger.jobs.gate import gate_report, gated_user_run
+from hireledger.jobs.history import RunRecord, run_history
 from hireledger.jobs.landing import Landing
 from hireledger.jobs.release import JobOptions
 from hireledger.jobs.user_job import run_user_job
@@ -152,6 +153,22 @@ def test_a_failed_job_is_named_and_halts_the_run_but_not_the_other_job(spark, tm
     assert list(failure.value.failures) == ["fleet_job"]
     assert warehouse.published(published.USER_SUMMARY, DAY).count() == 3
     assert not any(is_registered(warehouse, table) for table in published.TABLES)
+    outcomes = rows_of(run_history(warehouse).select("stage", "attempt", "outcome"))
+    assert outcomes == [("fleet_job", 1, "missing_column"), ("user_job", 1, "succeeded")]
+
+
+def test_a_history_that_cannot_be_saved_does_not_hide_the_failure(spark, tmp_path, caplog):
+    (tmp_path / "a file").write_text("")
+    with pytest.raises(ZeroDivisionError), RunRecord(Warehouse(spark, str(tmp_path / "a file")), DAY) as record:
+        record.attempt("stage", lambda: 1 / 0)
+    assert "was not saved" in caplog.text
+
+
+def test_too_many_rejects_are_quarantined_and_halt_the_job(landing, warehouse):
+    with pytest.raises(TooManyRejectsError, match=r"30\.8% of rental_transactions"):
+        run_user_job(landing, warehouse, DAY, JobOptions(max_rejected_share=0.2))
+    assert [folder.name for folder in Path(warehouse.root).iterdir()] == ["dead_letter"]
+    assert run_user_job(landing, warehouse, DAY, JobOptions(max_rejected_share=0.35)).items() <= ROW_COUNTS.items()
 
 
 def test_a_broken_run_is_repaired_by_a_restart_and_spares_the_day_before(spark, landing, tmp_path):
@@ -170,6 +187,8 @@ def test_a_broken_run_is_repaired_by_a_restart_and_spares_the_day_before(spark,
     assert_same_rows(rows_per_run_date(warehouse), both_days)
     assert warehouse.dead_letters("vehicle", RENTALS, dated(NEXT_DAY)).count() == 3
     assert files_under(tmp_path, DAY) == first_day
+    attempts = run_history(warehouse).where(f"stage = 'fleet_job' AND execution_date = '{NEXT_DAY}'")
+    assert attempts.select("attempt", "outcome").collect() == [(2, "succeeded"), (1, "failed"), (1, "failed")]
 
 
 @pytest.mark.parametrize(("error", "expected_pauses"), [(OSError(), [5, 10, 20]), (EmptyOutputError(), [])])
