@@ -97,11 +97,9 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
-    declared = inspect.signature(query).parameters
-    parameters = {
-        name: int(value) if name in declared and declared[name].annotation is int else value
-        for name, value in args.set
-    }
+    declared = inspect.signature(query).parameters.values()
+    numbers = {parameter.name: parameter.annotation for parameter in declared if parameter.annotation in (int, float)}
+    parameters = {name: numbers.get(name, str)(value) for name, value in args.set}
     _deliver(query(spark, args.data, **parameters), args)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.incremental import restatement
+from hireledger.incremental import changes, restatement
 from hireledger.incremental.current_rentals import CurrentRentals
 from hireledger.incremental.delays import reporting_delays
 from hireledger.incremental.deliveries import DAYS_PER_BATCH, in_batches
@@ -16,7 +16,11 @@ from hireledger.storage.warehouse import Warehouse
 def upsert_rental_deliveries(
     spark: SparkSession, data_dir: str, output: str | None = None, days_per_batch: int = DAYS_PER_BATCH
 ) -> DataFrame:
-    """Merge new, late and corrected rentals, batch by batch, into a table with one row per rental."""
+    """Merge new, late and corrected rentals, batch by batch, into a table with one row per rental.
+
+    The table `current_rentals` starts from the export. The delivery received last replaces a rental's whole
+    row, and `delivery_id` tells which one that was. Rows without a rental id are quarantined.
+    """
     table = CurrentRentals(Warehouse.at(spark, output))
     table.start_from(read_table(spark, data_dir, RENTALS))
     for batch, deliveries in in_batches(read_table(spark, data_dir, DELIVERIES), days_per_batch):
@@ -27,7 +31,11 @@ def upsert_rental_deliveries(
 def incremental_user_spending(
     spark: SparkSession, data_dir: str, output: str | None = None, days_per_batch: int = DAYS_PER_BATCH
 ) -> DataFrame:
-    """Keep per-user totals current, batch by batch, taking back what a corrected rental added before."""
+    """Keep per-user totals current, batch by batch, taking back what a corrected rental added before.
+
+    Only a rental's latest delivery counts, and only if it has a user, a vehicle and a finite amount. Amounts
+    are added in whole cents, so the totals do not depend on how the batches were cut.
+    """
     totals = UserTotals(Warehouse.at(spark, output))
     for batch, deliveries in in_batches(read_table(spark, data_dir, DELIVERIES), days_per_batch):
         totals.apply(batch, deliveries)
@@ -35,16 +43,36 @@ def incremental_user_spending(
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Repair incomplete rentals from later complete deliveries and show which stay open."""
+    """Repair incomplete rentals from later complete deliveries and show which stay open.
+
+    One row per rental id with an incomplete exported row, and the delivery that repairs it, if any. Writes
+    `repaired_rentals` and a dead letter of the rest.
+    """
     rentals, deliveries = read_tables(spark, data_dir, RENTALS, DELIVERIES)
     return replay_dead_letters(rentals, deliveries, Warehouse.at(spark, output))
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's revenue per pickup location before and after late and corrected deliveries."""
+    """Each month's revenue per pickup location before and after late and corrected deliveries.
+
+    Every rental id counts once on each side: by its exported row, and by its latest version. A correction can
+    therefore move it to another month or location.
+    """
     return restatement.revenue_restatement(*read_tables(spark, data_dir, RENTALS, DELIVERIES))
 
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon each location's returns are first reported, for choosing when to close a period."""
+    """How soon each location's returns are first reported, for choosing when to close a period.
+
+    One row per dropoff location, with the returns known within an hour, a day, a week and 30 days.
+    """
     return reporting_delays(read_table(spark, data_dir, DELIVERIES))
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every delivery whether it adds, repeats, completes or corrects a rental.
+
+    Each row names the columns that changed and the change in the amount, so that a restated figure can be
+    traced to the deliveries behind it.
+    """
+    return changes.delivery_changes(*read_tables(spark, data_dir, RENTALS, DELIVERIES))

@@ -1,6 +1,6 @@
 """Where applying all deliveries should end, stated for DuckDB as one computation without batches."""
 
-from hireledger.functions.sql import cents, filled
+from hireledger.functions.sql import cents, filled, finite, names_where
 from hireledger.plans.sql import RENTAL_COLUMNS, timed
 from hireledger.sources.feeds import RENTALS
 
@@ -52,3 +52,20 @@ REPORTING_DELAYS = f"""
           WHERE rental_id IS NOT NULL AND dropoff_location IS NOT NULL AND delay >= 0
           QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY received_at, delivery_id) = 1)
     GROUP BY dropoff_location"""
+
+_DIFFERS = {column: f"{column} IS DISTINCT FROM later.{column}" for column in RENTALS.columns[1:]}
+_OVERWRITES = " OR ".join(f"{differs} AND {filled(column)}" for column, differs in _DIFFERS.items())
+
+DELIVERY_CHANGES = f"""
+    WITH versions AS (
+        SELECT * FROM rental_deliveries WHERE rental_id IS NOT NULL UNION ALL BY NAME SELECT * FROM {_EXPORTED}),
+    pairs AS (
+        SELECT v AS later, lag(v) OVER (PARTITION BY rental_id ORDER BY received_at NULLS FIRST, delivery_id) AS earlier
+        FROM versions v QUALIFY delivery_id IS NOT NULL)
+    SELECT later.delivery_id AS delivery_id, timezone('UTC', later.received_at) AS received_at,
+           later.rental_id AS rental_id,
+           CASE WHEN earlier IS NOT NULL THEN {names_where(_DIFFERS)} END AS changed_columns,
+           CASE WHEN earlier IS NULL THEN 'new' WHEN changed_columns IS NULL THEN 'resent'
+                WHEN {_OVERWRITES} THEN 'corrected' ELSE 'completed' END AS kind,
+           coalesce({finite("later.total_amount")}, 0) - coalesce({finite("total_amount")}, 0) AS amount_change
+    FROM (SELECT later, earlier, earlier.* FROM pairs)"""

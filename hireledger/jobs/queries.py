@@ -40,7 +40,10 @@ def _published(table: published.PublishedTable, rows: DataFrame, output: str | N
 def publish_user_summary(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Publish the per-user summary in its run date's folder."""
+    """Publish the per-user summary in its run date's folder.
+
+    Returns the rows of `user_transaction_summary` as read back. A rerun replaces that date and no other.
+    """
     summary = user_transaction_summary(spark, data_dir, run_date)
     return _published(published.USER_SUMMARY, summary, output, run_date)
 
@@ -48,7 +51,11 @@ def publish_user_summary(
 def overall_transaction_statistics(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Publish the business totals: revenue, mean value, transactions, distinct users and vehicles."""
+    """Publish the business totals: revenue, mean value, transactions, distinct users and vehicles.
+
+    Always one row, which agrees with the per-user summary. The distinct counts are exact, and a vehicle
+    counts whether or not the register knows it. A rerun replaces that date's folder and no other.
+    """
     spending = user_figures.spending_per_user_and_per_vehicle(*read_tables(spark, data_dir, RENTALS, USERS))
     statistics = user_figures.overall_statistics(spending, run_date)
     return _published(published.OVERALL_STATISTICS, statistics, output, run_date)
@@ -57,7 +64,11 @@ def overall_transaction_statistics(
 def top_users_by_spending(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Publish the 100 customers who spend most."""
+    """Publish the 100 customers who spend most.
+
+    The rows are those of the per-user summary. Equal spending is settled by the user details, so reruns
+    agree.
+    """
     top = user_figures.top_users(user_transaction_summary(spark, data_dir, run_date))
     return _published(published.TOP_USERS, top, output, run_date)
 
@@ -65,7 +76,11 @@ def top_users_by_spending(
 def publish_location_performance(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Publish the location figures in folders by run date, state and city."""
+    """Publish the location figures in folders by run date, state and city.
+
+    Returns the rows of `location_performance` as read back. A rerun also clears that date's folders of cities
+    that no longer have rentals.
+    """
     figures = location_performance(spark, data_dir, run_date)
     return _published(published.LOCATION_PERFORMANCE, figures, output, run_date)
 
@@ -73,27 +88,42 @@ def publish_location_performance(
 def vehicle_type_performance(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Publish revenue, transactions, mean duration and mean amount in folders by run date and type."""
+    """Publish revenue, transactions, mean duration and mean amount in folders by run date and type.
+
+    Types stay as the register spells them, and a missing type is a group of its own. A rental with an
+    unreadable time counts in everything but the duration. Returns the rows as read back.
+    """
     rentals, vehicles, locations = read_tables(spark, data_dir, RENTALS, VEHICLES, LOCATIONS)
     figures = fleet_figures.vehicle_type_performance_alone(rentals, vehicles, locations, run_date)
     return _published(published.VEHICLE_TYPE_PERFORMANCE, figures, output, run_date)
 
 
 def enriched_rentals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the rental rows behind the fleet figures, with type, locations, typed times and duration."""
+    """Write the rental rows behind the fleet figures, with type, locations, typed times and duration.
+
+    This is the table for questions that the figures do not answer. Rentals repeat exactly as they are counted
+    there, so grouping it gives the published numbers. A rerun replaces it.
+    """
     rows = enrichment.enriched_rentals(*read_tables(spark, data_dir, RENTALS, VEHICLES, LOCATIONS))
     return Warehouse.at(spark, output).save("enriched_rentals", rows)
 
 
 def statistics_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the overall statistics as of every past month's end and read their history."""
+    """Publish the overall statistics as of every past month's end and read their history.
+
+    Each month with rentals gets a run date, the day after its end, that covers all rentals begun until then.
+    Rentals with an unreadable start belong to no month and are left out.
+    """
     return backfill_statistics(*read_tables(spark, data_dir, RENTALS, USERS), Warehouse.at(spark, output))
 
 
 def kpi_top_location(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The location with the highest revenue, from the registered location table."""
+    """The location with the highest revenue, from the registered location table.
+
+    Publishes and registers the table, then asks it in SQL for the run date. A tie goes to the lowest id.
+    """
     warehouse = Warehouse.at(spark, output)
     publish_location_performance(spark, data_dir, warehouse.root, run_date)
     register(warehouse, published.LOCATION_PERFORMANCE, run_date)
@@ -103,7 +133,11 @@ def kpi_top_location(
 def kpi_top_vehicle_type(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The most rented vehicle type, from the registered vehicle type table."""
+    """The most rented vehicle type, from the registered vehicle type table.
+
+    Publishes and registers the table, then asks it in SQL for the run date. A tie goes to the type that sorts
+    first.
+    """
     warehouse = Warehouse.at(spark, output)
     vehicle_type_performance(spark, data_dir, warehouse.root, run_date)
     register(warehouse, published.VEHICLE_TYPE_PERFORMANCE, run_date)
@@ -113,17 +147,50 @@ def kpi_top_vehicle_type(
 def kpi_top_spenders(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Name and email of the ten customers who spend most, from the registered top-users table."""
+    """Name and email of the ten customers who spend most, from the registered top-users table.
+
+    Publishes and registers the top 100, then asks that table in SQL for the run date.
+    """
     warehouse = Warehouse.at(spark, output)
     top_users_by_spending(spark, data_dir, warehouse.root, run_date)
     register(warehouse, published.TOP_USERS, run_date)
     return analyst.ask(warehouse, analyst.TOP_SPENDERS, run_date=run_date)
 
 
+def preview_overall_statistics(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Show that the overall statistics answer queries, by saving their row as the catalog returns it.
+
+    Publishes and registers the table, writes `previews/overall_transaction_statistics` and reads it back.
+    """
+    warehouse = Warehouse.at(spark, output)
+    overall_transaction_statistics(spark, data_dir, warehouse.root, run_date)
+    register(warehouse, published.OVERALL_STATISTICS, run_date)
+    return analyst.save_preview(warehouse, published.OVERALL_STATISTICS, run_date)
+
+
+def preview_user_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Show that the per-user summary answers queries, by saving any ten rows as the catalog returns them.
+
+    Publishes and registers the whole table, writes `previews/user_transaction_summary` and reads it back.
+    """
+    warehouse = Warehouse.at(spark, output)
+    publish_user_summary(spark, data_dir, warehouse.root, run_date)
+    register(warehouse, published.USER_SUMMARY, run_date)
+    return analyst.save_preview(warehouse, published.USER_SUMMARY, run_date)
+
+
 def analyst_query_export(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Every customer's share of revenue, asked in SQL of two registered tables and saved as CSV."""
+    """Every customer's share of revenue, asked in SQL of two registered tables and saved as CSV.
+
+    Publishes the summary and the statistics, and returns the saved result as read back.
+    `analyst.export_query` and the command `sql --save` do the same for any statement.
+    """
     warehouse = Warehouse.at(spark, output)
     rentals, users = read_tables(spark, data_dir, RENTALS, USERS)
     spending = stage(user_figures.spending_per_user_and_per_vehicle(rentals, users))
@@ -154,12 +221,19 @@ def _with_all_tables(spark: SparkSession, data_dir: str, output: str | None, run
 def published_schema_check(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Publish and register the five tables and list their columns; fails on any that is not as expected."""
+    """Publish and register the five tables and list their columns; fails on any that is not as expected.
+
+    One row per table and column, with the type and partition role that the catalog reports. This is what
+    keeps a changed job from silently breaking analysts' queries.
+    """
     return published_checks.check_schemas(_with_all_tables(spark, data_dir, output, run_date))
 
 
 def published_content_check(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Publish and register the five tables and count their rows through the catalog."""
+    """Publish and register the five tables and count their rows through the catalog.
+
+    One row per table. An empty table is flagged here, whereas the daily run would halt on it.
+    """
     return published_checks.content_report(_with_all_tables(spark, data_dir, output, run_date), run_date)

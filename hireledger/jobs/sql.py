@@ -41,3 +41,5 @@ TABLE_OVERVIEW = f"""
     FROM ({VEHICLE_TYPE_PERFORMANCE})"""
 
 CONTENT_REPORT = f"SELECT table_name, row_count, row_count > 0 AS is_non_empty FROM ({TABLE_OVERVIEW})"
+
+STATISTICS_PREVIEW = f"SELECT *, execution_date::DATE AS date FROM ({OVERALL_STATISTICS})"

@@ -16,7 +16,11 @@ from hireledger.storage.warehouse import Warehouse
 def rental_price_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2023-11-01"
 ) -> DataFrame:
-    """Learn what rentals cost before the cutoff and price those after it."""
+    """Learn what rentals cost before the cutoff and price those after it.
+
+    One row per paid trip from the cutoff on, with its real and its expected charge. Saves `price_model`,
+    `predicted_prices` and the median error in `price_model_quality`.
+    """
     rentals, vehicles, locations = read_tables(spark, data_dir, RENTALS, VEHICLES, LOCATIONS)
     return price_later_rentals(rentals, vehicles, locations, Warehouse.at(spark, output), cutoff)
 
@@ -24,30 +28,50 @@ def rental_price_model(
 def user_return_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2023-10-01"
 ) -> DataFrame:
-    """Predict which customers will rent again within 90 days of the cutoff."""
+    """Predict which customers will rent again within 90 days of the cutoff.
+
+    One row per customer known by then, with the predicted chance and what happened. Saves `return_model` and
+    its area under the ROC curve in `return_model_quality`.
+    """
     return predict_returns(read_table(spark, data_dir, RENTALS), Warehouse.at(spark, output), cutoff)
 
 
 def demand_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2023-12-04"
 ) -> DataFrame:
-    """Forecast each location's daily pickups for the four weeks from the cutoff."""
+    """Forecast each location's daily pickups for the four weeks from the cutoff.
+
+    One row per location and day, with the forecast and what happened. Saves `demand_forecast`, and in
+    `demand_forecast_quality` its error beside that of repeating the last week.
+    """
     return publish_forecast(read_table(spark, data_dir, RENTALS), Warehouse.at(spark, output), cutoff)
 
 
 def user_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Divide customers into five segments by how often, how expensively and how long they rent."""
+    """Divide customers into five segments by how often, how expensively and how long they rent.
+
+    One row per customer with a paid trip. Saves `segment_centres` and `segment_scaling`, by which new
+    customers can be placed.
+    """
     return segment_users(read_table(spark, data_dir, RENTALS), Warehouse.at(spark, output))
 
 
 def location_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2023-10-01"
 ) -> DataFrame:
-    """Recommend to each customer five pickup locations that they have not used before the cutoff."""
+    """Recommend to each customer five pickup locations that they have not used before the cutoff.
+
+    One row per customer and rank. Saves `location_recommendations`, and in `location_recommendations_quality`
+    the hit rate beside that of recommending what is most popular.
+    """
     return recommend_locations(read_table(spark, data_dir, RENTALS), Warehouse.at(spark, output), cutoff)
 
 
 def vehicle_type_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Predict every vehicle's type, to fill missing types and question recorded ones."""
+    """Predict every vehicle's type, to fill missing types and question recorded ones.
+
+    One row per vehicle, predicted from its brand and rates by a model that never saw its own type. Saves
+    `proposed_vehicle_types` for the untyped ones, and the accuracy on the others.
+    """
     vehicles, rentals = read_tables(spark, data_dir, VEHICLES, RENTALS)
     return impute_vehicle_types(vehicles, rentals, Warehouse.at(spark, output))

@@ -8,25 +8,45 @@ from hireledger.sources.tables import read_table, read_tables
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accounts that share an email, phone or license, directly or through others, with their spending."""
+    """Group accounts that share an email, phone or license, directly or through others, with their spending.
+
+    One row per user id; an account linked to nobody is a group of one. A group is named by its lowest id.
+    Spelling is evened out first, and filler phone numbers link nobody.
+    """
     return accounts.linked_accounts(*read_tables(spark, data_dir, USERS, RENTALS))
 
 
 def fleet_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where vehicles pile up in the long run under the observed flows."""
+    """Where vehicles pile up in the long run under the observed flows.
+
+    One row per location that rentals use, with the share of the fleet that would end up there. A share far
+    above the location's part of the pickups means idle vehicles.
+    """
     return flows.steady_state(read_table(spark, data_dir, RENTALS))
 
 
 def relocation_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quickest way to send a vehicle anywhere from the busiest location by one-way rentals alone."""
+    """The quickest way to send a vehicle anywhere from the busiest location by one-way rentals alone.
+
+    One row per reachable location, with the least total time and the number of rentals that it takes. Each
+    leg is timed by the median rental on its route.
+    """
     return flows.relocation_paths(read_table(spark, data_dir, RENTALS))
 
 
 def location_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regions within which vehicles mostly circulate, and which could share a fleet."""
+    """Regions within which vehicles mostly circulate, and which could share a fleet.
+
+    One row per location with one-way rentals. The regions follow from those flows alone and may cross state
+    lines; each is named by its lowest location id.
+    """
     return flows.location_communities(*read_tables(spark, data_dir, RENTALS, LOCATIONS))
 
 
 def fleet_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Short transfers that undo the drift caused by one-way rentals."""
+    """Short transfers that undo the drift caused by one-way rentals.
+
+    One row per transfer from a location that gained vehicles to one that lost them. Together they restore
+    every location that has coordinates.
+    """
     return flows.rebalancing_plan(*read_tables(spark, data_dir, RENTALS, LOCATIONS))

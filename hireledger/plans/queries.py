@@ -9,7 +9,11 @@ from hireledger.sources.tables import DEFAULT_RUN_DATE, read_table, read_tables
 
 
 def user_transaction_summary(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Transactions, total and mean spending per customer."""
+    """Transactions, total and mean spending per customer.
+
+    One row per distinct set of user details that has rentals, so an id whose rows disagree appears once for
+    each version. Nothing is written.
+    """
     rentals, users = read_tables(spark, data_dir, RENTALS, USERS)
     return user_figures.user_summary(user_figures.spending_per_user(rentals), users, run_date)
 
@@ -17,33 +21,55 @@ def user_transaction_summary(spark: SparkSession, data_dir: str, run_date: str =
 def top_users_movement(
     spark: SparkSession, data_dir: str, previous_date: str = "2023-12-01", run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Who entered, left or moved within the top 100 spenders between two run dates."""
+    """Who entered, left or moved within the top 100 spenders between two run dates.
+
+    Each list ranks user ids by what they spent on rentals that began before its date. One row per user on
+    either list; rank and spending are null for the list that they are not on.
+    """
     rentals, users = read_tables(spark, data_dir, RENTALS, USERS)
     return user_figures.top_users_movement(rentals, users, previous_date, run_date)
 
 
 def location_performance(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Revenue, transactions, amounts, distinct vehicles and mean duration per pickup location."""
+    """Revenue, transactions, amounts, distinct vehicles and mean duration per pickup location.
+
+    One row per pickup id with each name, city and state that the feed gives it; an unknown id keeps its
+    figures under nulls. Nothing is written.
+    """
     rentals, vehicles, locations = read_tables(spark, data_dir, RENTALS, VEHICLES, LOCATIONS)
     totals = fleet_figures.fleet_totals(rentals, vehicles, locations)
     return fleet_figures.location_performance(totals, locations, run_date)
 
 
 def rental_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rental with its times as timestamps and its duration in hours."""
+    """Every rental with its times as timestamps and its duration in hours.
+
+    No row is dropped. An unreadable time becomes null, and an end before the start gives a negative duration.
+    """
     return with_typed_times(read_table(spark, data_dir, RENTALS))
 
 
 def join_rentals_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rental and user pairs that the customer figures count."""
+    """The rental and user pairs that the customer figures count.
+
+    For tracing a figure back to its rows: each accepted rental appears once for every accepted row of its
+    user.
+    """
     return enrichment.with_users(*read_tables(spark, data_dir, RENTALS, USERS))
 
 
 def join_rentals_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete rentals with the type from every record of their vehicle."""
+    """Complete rentals with the type from every record of their vehicle.
+
+    These are the rentals that the fleet figures start from. A rental of an unknown vehicle is absent, and one
+    whose vehicle has several records appears that often.
+    """
     return enrichment.with_vehicles(*read_tables(spark, data_dir, RENTALS, VEHICLES))
 
 
 def join_pickup_dropoff_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rental with the name, city and state of its pickup and dropoff, where they are known."""
+    """Every rental with the name, city and state of its pickup and dropoff, where they are known.
+
+    Nothing is filtered. A location that the feed lists twice doubles the rentals that use it.
+    """
     return enrichment.with_locations(*read_tables(spark, data_dir, RENTALS, LOCATIONS))

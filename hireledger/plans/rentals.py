@@ -30,9 +30,14 @@ def trips(rentals: DataFrame, min_seconds: int = 1) -> DataFrame:
     return with_times(rentals).where(duration_seconds() >= min_seconds)
 
 
+def paid(rentals: DataFrame) -> DataFrame:
+    """The rentals with a finite, positive charge."""
+    return rentals.where(is_finite("total_amount") & (F.col("total_amount") > 0))
+
+
 def paid_trips(rentals: DataFrame) -> DataFrame:
-    """The trips with a finite, positive charge: those that say something about prices."""
-    return trips(rentals.where(is_finite("total_amount") & (F.col("total_amount") > 0)))
+    """The trips with such a charge: those that say something about prices."""
+    return trips(paid(rentals))
 
 
 def duration_seconds() -> Column:

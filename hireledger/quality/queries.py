@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hireledger.operators.rows import union_all
 from hireledger.operators.validation import accepted
-from hireledger.quality import inspection, integrity
+from hireledger.quality import inspection, integrity, monitoring
 from hireledger.quality.dead_letters import quarantine_rejects, rejection_summary
 from hireledger.quality.sampling import stratified_sample
 from hireledger.sources import feeds
@@ -15,27 +15,42 @@ from hireledger.storage.warehouse import Warehouse, dated
 
 
 def valid_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users rows that have an id, both names, an email and a signup date."""
+    """The users rows that have an id, both names, an email and a signup date.
+
+    These are the rows that the customer job joins. Repeats stay, and empty text counts as missing.
+    """
     return accepted(read_table(spark, data_dir, feeds.USERS), feeds.USERS_RULE)
 
 
 def valid_rentals_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rentals that the customer job accepts: those with all three ids and an amount."""
+    """The rentals that the customer job accepts: those with all three ids and an amount.
+
+    Repeats stay. Empty text and a NaN amount count as missing; times and locations do not matter.
+    """
     return accepted(read_table(spark, data_dir, RENTALS), feeds.USER_RENTALS_RULE)
 
 
 def valid_rentals_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rentals that the fleet job accepts: those that lack at most their user."""
+    """The rentals that the fleet job accepts: those that lack at most their user.
+
+    Repeats stay. Empty text and a NaN amount count as missing; a time must be there but need not be readable.
+    """
     return accepted(read_table(spark, data_dir, RENTALS), feeds.FLEET_RENTALS_RULE)
 
 
 def valid_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicle records that have an id and a type."""
+    """The vehicle records that have an id and a type.
+
+    The fleet job quarantines the others, but joins them too unless it is told to use valid dimensions only.
+    """
     return accepted(read_table(spark, data_dir, feeds.VEHICLES), feeds.VEHICLES_RULE)
 
 
 def valid_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The locations rows that have an id, a name, a city and a state."""
+    """The locations rows that have an id, a name, a city and a state.
+
+    The fleet job quarantines the others, but joins them too unless it is told to use valid dimensions only.
+    """
     return accepted(read_table(spark, data_dir, feeds.LOCATIONS), feeds.LOCATIONS_RULE)
 
 
@@ -59,69 +74,134 @@ def _dead_letters(
 def dead_letter_rentals(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Quarantine the rentals that each job rejects and read both dead letters back."""
+    """Quarantine the rentals that each job rejects and read both dead letters back.
+
+    One row per job and distinct rejected rental, with its values as they came. Each job has its own CSV
+    folder per run date, so neither can overwrite the other's.
+    """
     return _dead_letters(spark, data_dir, output, run_date, RENTALS)
 
 
 def dead_letter_users(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Quarantine the incomplete users rows and read the dead letter back."""
+    """Quarantine the incomplete users rows and read the dead letter back.
+
+    One row per distinct users row that lacks its id, a name, its email or its signup date.
+    """
     return _dead_letters(spark, data_dir, output, run_date, feeds.USERS)
 
 
 def dead_letter_vehicles(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Quarantine the vehicle records without id or type and read the dead letter back."""
+    """Quarantine the vehicle records without id or type and read the dead letter back.
+
+    One row per distinct rejected record, for the keeper of the register to complete.
+    """
     return _dead_letters(spark, data_dir, output, run_date, feeds.VEHICLES)
 
 
 def dead_letter_locations(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Quarantine the incomplete locations rows and read the dead letter back."""
+    """Quarantine the incomplete locations rows and read the dead letter back.
+
+    One row per distinct locations row that lacks its id, name, city or state.
+    """
     return _dead_letters(spark, data_dir, output, run_date, feeds.LOCATIONS)
 
 
 def dead_letter_summary(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Quarantine the bad rows of all feeds and count the rows of each check by the columns they lack."""
+    """Quarantine the bad rows of all feeds and count the rows of each check by the columns they lack.
+
+    This shows which source to chase. One row per job, feed and combination of missing columns; accepted rows
+    are listed under 'none', so that each check adds up to its feed.
+    """
     _quarantine(spark, data_dir, output, run_date, *RULES)
     return union_all(rejection_summary(feed, read_table(spark, data_dir, feed)) for feed in FEEDS)
 
 
 def rental_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count repeated rentals, unreadable times, impossible durations and odd amounts."""
+    """Count repeated rentals, unreadable times, impossible durations and odd amounts.
+
+    One row for the whole feed. Apart from a NaN amount, none of these flaws gets a rental rejected, so
+    they reach the published figures.
+    """
     return inspection.rental_anomalies(read_table(spark, data_dir, RENTALS))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, distinct values, padding and length for every column of the four feeds."""
+    """Missing values, distinct values, padding and length for every column of the four feeds.
+
+    One row per feed and column, even if the feed is empty. Distinct counts are exact. Padding and length
+    apply to text and are null for numbers.
+    """
     return union_all(inspection.column_profile(feed.name, read_table(spark, data_dir, feed)) for feed in FEEDS)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User, vehicle and location ids that rentals use but no feed knows."""
+    """User, vehicle and location ids that rentals use but no feed knows.
+
+    One row per rental column and unknown id, with its rentals and their finite amounts. The jobs drop rentals
+    of unknown users or vehicles without a trace in the dead letter; this is that trace.
+    """
     return integrity.orphans(*read_tables(spark, data_dir, *FEEDS))
 
 
 def misspelled_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unknown user and vehicle ids that are a known one but for case or spaces, and the revenue they hide."""
+    """Unknown user and vehicle ids that are a known one but for case or spaces, and the revenue they hide.
+
+    One row per unknown id that fits exactly one known id. Replacing it upstream brings its rentals into the
+    figures.
+    """
     return integrity.misspelled_references(*read_tables(spark, data_dir, RENTALS, feeds.USERS, feeds.VEHICLES))
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User, vehicle and location ids that repeat and so multiply rentals in the published figures."""
+    """User, vehicle and location ids that repeat and so multiply rentals in the published figures.
+
+    One row per feed and id with more than one row. `distinct_rows` tells plain copies from rows that
+    disagree.
+    """
     return integrity.repeated_keys(*read_tables(spark, data_dir, *FEEDS))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the two jobs publish different revenue: how often each drops or multiplies a rental."""
+    """Why the two jobs publish different revenue: how often each drops or multiplies a rental.
+
+    One row per combination of the times that the customer job and the fleet job count a rental. The rentals
+    add up to the feed and each job's column to the revenue that it publishes.
+    """
     return integrity.revenue_reconciliation(*read_tables(spark, data_dir, *FEEDS))
 
 
+def daily_volume_alerts(
+    spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE, threshold: float = 3.0
+) -> DataFrame:
+    """Days on which a branch reported far fewer or more pickups than usual, as a lost or doubled file would cause.
+
+    One row per location and day that misses the mean of its weekday in the eight weeks before by over half
+    and by more than `threshold` standard deviations. Days without any rows are judged too.
+    """
+    return monitoring.volume_alerts(read_table(spark, data_dir, RENTALS), run_date, threshold=threshold)
+
+
+def delivery_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether delivered rentals still look like the exported ones, which a change of unit or zone upstream would end.
+
+    One row each for amount, duration, weekday, hour, pickup location and one-way trips, with an index of
+    how far its distribution has moved. Over 0.25 deserves a look.
+    """
+    return monitoring.value_drift(*read_tables(spark, data_dir, RENTALS, feeds.DELIVERIES))
+
+
 def inspection_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of the rentals of every pickup location."""
+    """A repeatable random sample of the rentals of every pickup location.
+
+    Up to `size` distinct rows per location, so that small branches are inspected as closely as large ones;
+    rentals without a pickup form a group too. The same `seed` draws the same rows.
+    """
     return stratified_sample(read_table(spark, data_dir, RENTALS), "pickup_location", size, seed)

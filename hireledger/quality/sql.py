@@ -4,7 +4,7 @@ from pyspark.sql.types import StructField
 
 from hireledger.functions.sql import filled, finite, names_where, plain_spelling
 from hireledger.functions.values import is_fractional, is_text
-from hireledger.plans.sql import RENTAL_SUITS_FLEET_JOB, RENTAL_SUITS_USER_JOB, TIMED_RENTALS, USER_IS_VALID
+from hireledger.plans.sql import RENTAL_SUITS_FLEET_JOB, RENTAL_SUITS_USER_JOB, TIMED_RENTALS, USER_IS_VALID, timed
 from hireledger.sources import feeds
 from hireledger.sources.feeds import FEEDS, RULES, Feed, Rule
 
@@ -127,3 +127,44 @@ REVENUE_RECONCILIATION = f"""
     SELECT user_copies, fleet_copies, count(*) AS rentals, coalesce(sum(amount), 0) AS raw_revenue,
            raw_revenue * user_copies AS user_job_revenue, raw_revenue * fleet_copies AS fleet_job_revenue
     FROM weighed GROUP BY user_copies, fleet_copies"""
+
+VOLUME_ALERTS = f"""
+    WITH busy AS (
+        SELECT pickup_location, started::DATE AS day, count(*) AS starts FROM {TIMED_RENTALS}
+        WHERE pickup_location IS NOT NULL AND started IS NOT NULL GROUP BY ALL),
+    calendar AS (
+        SELECT pickup_location, min(day) AS opened,
+               unnest(generate_series(min(day), DATE '2023-12-31', INTERVAL 1 DAY))::DATE AS day
+        FROM busy GROUP BY pickup_location)
+    SELECT pickup_location, day, coalesce(starts, 0) AS pickups,
+           avg(pickups) OVER (
+               PARTITION BY pickup_location, isodow(day) ORDER BY day ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
+           ) AS usual_pickups,
+           2 * sqrt(pickups + 0.375) - 2 * sqrt(usual_pickups + 0.375) AS deviation
+    FROM calendar LEFT JOIN busy USING (pickup_location, day)
+    QUALIFY day >= opened + 56 AND abs(deviation) > 3 AND abs(pickups - usual_pickups) > usual_pickups / 2"""
+
+VALUE_DRIFT = f"""
+    WITH sides AS (
+        SELECT *, false AS is_recent FROM rental_transactions
+        UNION ALL BY NAME SELECT *, true AS is_recent FROM rental_deliveries),
+    features AS (
+        SELECT is_recent,
+               amount * 0 + len(list_filter([0, 25, 50, 100, 200, 400, 800, 1600], lambda b: amount > b)) AS amount,
+               seconds * 0 + len(list_filter([0, 3, 6, 12, 24, 48, 96, 168, 336], lambda b: seconds > 3600 * b))
+                   AS duration,
+               isodow(started) AS weekday, hour(started) AS hour_of_day, pickup_location,
+               pickup_location <> dropoff_location AS one_way
+        FROM {timed("sides")}),
+    bands AS (
+        SELECT feature, count(*) FILTER (NOT is_recent) AS baseline, count(*) FILTER (is_recent) AS recent
+        FROM (SELECT is_recent, COLUMNS(* EXCLUDE (is_recent))::VARCHAR FROM features)
+        UNPIVOT INCLUDE NULLS (band FOR feature IN (amount, duration, weekday, hour_of_day, pickup_location, one_way))
+        GROUP BY feature, band),
+    shares AS (
+        SELECT *, (baseline + 0.5) / sum(baseline + 0.5) OVER (PARTITION BY feature) AS before,
+               (recent + 0.5) / sum(recent + 0.5) OVER (PARTITION BY feature) AS after
+        FROM bands)
+    SELECT feature, sum(baseline)::BIGINT AS baseline_rentals, sum(recent)::BIGINT AS recent_rentals,
+           count(*) AS bands, sum((after - before) * ln(after / before)) AS stability_index
+    FROM shares GROUP BY feature"""

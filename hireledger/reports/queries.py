@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.reports import customers, estimates, fleet, locations, register
+from hireledger.reports import customers, estimates, fleet, growth, locations, register
 from hireledger.session import run_together
 from hireledger.sources.feeds import LOCATIONS, RENTALS, USERS, VEHICLES
 from hireledger.sources.tables import DEFAULT_RUN_DATE, read_table, read_tables
@@ -10,47 +10,83 @@ from hireledger.storage.warehouse import Warehouse
 
 
 def deduplicated_location_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location figures free of double counting."""
+    """Location figures free of double counting.
+
+    The counterpart to the published table: every rental id counts once, only for a vehicle with a type, and
+    every location has one row. Repeats in any feed have no effect.
+    """
     return locations.deduplicated_performance(*read_tables(spark, data_dir, RENTALS, VEHICLES, LOCATIONS))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rentals and revenue per location, with the trailing week and the same day a week before."""
+    """Daily rentals and revenue per location, with the trailing week and the same day a week before.
+
+    One row per pickup location and UTC day from its first rental to its last, with zeros on quiet days so
+    that the rows can be charted as they are.
+    """
     return locations.daily_revenue_trend(read_table(spark, data_dir, RENTALS))
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, rentals and distinct customers and vehicles by location, city, state and in total."""
+    """Revenue, rentals and distinct customers and vehicles by location, city, state and in total.
+
+    `level` tells which of the four a row is, since a null state or city can also mean unknown. Customers and
+    vehicles are counted exactly at each level, as they cannot be added up from the one below.
+    """
     return locations.geography_rollup(*read_tables(spark, data_dir, RENTALS, LOCATIONS))
 
 
 def top_vehicle_types_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most rented vehicle types of each city."""
+    """The three most rented vehicle types of each city.
+
+    For deciding what to station where. A vehicle has the type of its latest record, and rentals of vehicles
+    without one count towards no share.
+    """
     return locations.top_vehicle_types_by_city(*read_tables(spark, data_dir, RENTALS, VEHICLES, LOCATIONS))
 
 
 def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, revenue, median duration and distance of each pickup and dropoff pair."""
+    """Volume, revenue, median duration and distance of each pickup and dropoff pair.
+
+    Round trips are routes too. The median is exact and covers rentals that end after they start; the distance
+    is a straight line and null where coordinates are missing.
+    """
     return locations.route_performance(*read_tables(spark, data_dir, RENTALS, LOCATIONS))
 
 
 def location_fleet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily departures and returns, and the running gain or loss of vehicles, at each location."""
+    """Daily departures and returns, and the running gain or loss of vehicles, at each location.
+
+    One row per location and UTC day on which anything moved. A balance that keeps falling marks a branch that
+    one-way rentals are draining.
+    """
     return locations.fleet_balance(read_table(spark, data_dir, RENTALS))
 
 
 def location_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most rentals out at once from each location, for sizing its fleet."""
+    """The most rentals out at once from each location, for sizing its fleet.
+
+    One row per pickup location, with the first moment of its peak. A vehicle returned at an instant is free
+    for a rental that starts then.
+    """
     return locations.peak_load(read_table(spark, data_dir, RENTALS))
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's pickups by weekday and hour, for staffing."""
+    """Each location's pickups by weekday and hour, for staffing.
+
+    One row per slot with any pickup, in UTC and with Monday as 1, with its share of the location's pickups
+    and its mean amount.
+    """
     return locations.hourly_demand(read_table(spark, data_dir, RENTALS))
 
 
 def vehicle_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the register as periods of validity, and quarantine the records that cannot be placed."""
+    """Write the register as periods of validity, and quarantine the records that cannot be placed.
+
+    A new period begins when a vehicle's active flag, type or expiry changes. A vehicle's periods follow each
+    other without gaps, and the last one is open and marked as current.
+    """
     vehicles, warehouse = read_table(spark, data_dir, VEHICLES), Warehouse.at(spark, output)
     undatable = register.undatable_records(vehicles)
     history, _ = run_together(
@@ -62,86 +98,179 @@ def vehicle_history(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def rentals_on_inactive_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals that began while their vehicle was inactive or its registration had expired."""
+    """Rentals that began while their vehicle was inactive or its registration had expired.
+
+    A compliance list. Each start is judged by the register's record in force at that moment and not by
+    today's, so a rental before a vehicle's first record is not listed.
+    """
     return register.rentals_on_inactive_vehicles(*read_tables(spark, data_dir, RENTALS, VEHICLES))
 
 
 def vehicle_utilization(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
-    """The share of each month that every registered vehicle was rented out."""
+    """The share of each month that every registered vehicle was rented out.
+
+    Twelve rows per vehicle, idle months included. A rental is divided among the months that it covers, and
+    time covered by several rentals counts once.
+    """
     return fleet.utilization(*read_tables(spark, data_dir, RENTALS, VEHICLES), year)
 
 
 def vehicle_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of rentals that hold the same vehicle at the same time."""
+    """Pairs of rentals that hold the same vehicle at the same time.
+
+    One row per pair, with when and for how long they overlap. A rental that starts just as another ends is no
+    clash.
+    """
     return fleet.double_bookings(read_table(spark, data_dir, RENTALS))
 
 
 def vehicle_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Idle time between each vehicle's rentals, and how often it had to be moved."""
+    """Idle time between each vehicle's rentals, and how often it had to be moved.
+
+    One row per vehicle. A trip that starts elsewhere than the one before it ended implies a relocation; one
+    that starts before that end is counted as overlapping and adds no idle time.
+    """
     return fleet.turnaround(read_table(spark, data_dir, RENTALS))
 
 
 def brand_year_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per vehicle by brand and model year."""
+    """Revenue per vehicle by brand and model year.
+
+    For purchasing. Each vehicle counts once, as its latest record describes it, and those never rented lower
+    their group's revenue per vehicle.
+    """
     return fleet.brand_year_performance(*read_tables(spark, data_dir, RENTALS, VEHICLES))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals charged far above or below the usual daily rate of their vehicle type."""
+    """Rentals charged far above or below the usual daily rate of their vehicle type.
+
+    Usual is the exact median per day begun, and far is a factor of more than eight either way, which catches
+    amounts sent in cents. Refunds and free rentals are not judged.
+    """
     return fleet.price_outliers(*read_tables(spark, data_dir, RENTALS, VEHICLES))
 
 
 def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's grades for recency, frequency and spending."""
+    """Every customer's grades for recency, frequency and spending.
+
+    One row per user id that has rented. Each grade is the fifth of all customers that they fall in, with 5
+    the best; equal values get equal grades.
+    """
     return customers.rfm_scores(read_table(spark, data_dir, RENTALS))
 
 
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers ranked by spending, marking those who bring the first 80 percent of revenue."""
+    """All customers ranked by spending, marking those who bring the first 80 percent of revenue.
+
+    One row per user id whose charges exceed their refunds, with the share of revenue brought by everyone down
+    to their rank.
+    """
     return customers.spend_concentration(read_table(spark, data_dir, RENTALS))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new customers rent again in later months."""
+    """How many of each month's new customers rent again in later months.
+
+    One row per month of first rental and later month in which any of those customers rents, with their
+    number, share and revenue.
+    """
     return customers.cohort_retention(read_table(spark, data_dir, RENTALS))
 
 
 def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new accounts go on to rent, and how soon."""
+    """How many of each month's new accounts go on to rent, and how soon.
+
+    One row per signup month. The wait runs to the first rental on or after the signup day; rentals dated
+    before it do not count.
+    """
     return customers.signup_conversion(*read_tables(spark, data_dir, RENTALS, USERS))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and four-weekly numbers of active customers."""
+    """Daily, weekly and four-weekly numbers of active customers.
+
+    One row per UTC day, quiet ones included, with the exact distinct users who started a rental in the 1, 7
+    and 28 days up to it, and those who did so for the first time.
+    """
     return customers.rolling_active_users(read_table(spark, data_dir, RENTALS))
 
 
 def dormant_users(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Active accounts with no rental in the last 90 days."""
+    """Active accounts with no rental in the last 90 days.
+
+    A list for winning customers back, with each one's last rental and spending before the run date. Accounts
+    that never rented are on it too.
+    """
     return customers.dormant_users(*read_tables(spark, data_dir, RENTALS, USERS), run_date)
 
 
 def expired_license_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals that ran past the expiry of the customer's license."""
+    """Rentals that ran past the expiry of the customer's license.
+
+    A compliance list. It goes by the latest expiry on file for the user, and tells by how many days a rental
+    overran and whether the license had already expired at pickup.
+    """
     return customers.expired_license_rentals(*read_tables(spark, data_dir, RENTALS, USERS))
 
 
+def vehicle_type_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a vehicle type's monthly revenue moved with the number, the length or the price of its rentals.
+
+    One row per type and start month with paid trips. The three effects add up to `revenue_change`, and are
+    null if the type had no such trips in the month before.
+    """
+    return growth.revenue_bridge(*read_tables(spark, data_dir, RENTALS, VEHICLES))
+
+
+def customer_revenue_movement(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """How much of each month's growth comes from new, won back, growing, shrinking and lapsed customers.
+
+    One row per month and kind of movement. Only positive charges count, by the month of their start.
+    """
+    return growth.customer_movement(read_table(spark, data_dir, RENTALS), run_date)
+
+
+def repeat_rental_curve(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """How many weeks first-time customers take to rent again, for timing a follow-up offer.
+
+    One row per state of the first pickup and week in which somebody came back. `share_returned` is the
+    share back by the end of that week, allowing for customers who are too new to tell.
+    """
+    return growth.repeat_curve(*read_tables(spark, data_dir, RENTALS, LOCATIONS), run_date)
+
+
 def approx_unique_renters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch per location and month and estimate distinct customers and vehicles at every level."""
+    """Store a sketch per location and month and estimate distinct customers and vehicles at every level.
+
+    A null location or month stands for all of them. The totals come from the table `renter_sketches` alone,
+    without reading the rentals again, and are typically within one or two percent.
+    """
     sketches = estimates.renter_sketches(read_table(spark, data_dir, RENTALS))
     return estimates.unique_renters(Warehouse.at(spark, output).save("renter_sketches", sketches))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of the amount per location and overall."""
+    """Estimate the median and upper percentiles of the amount per location and overall.
+
+    The row with a null location covers all of them. Each value is an amount that occurs, within about a
+    thousandth of the wanted rank.
+    """
     return estimates.amount_quantiles(read_table(spark, data_dir, RENTALS))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts, vehicles and routes that hold at least a thousandth of all rentals."""
+    """Find the accounts, vehicles and routes that hold at least a thousandth of all rentals.
+
+    One row per kind and item with its estimated rentals. None that reaches the share is missed; one that
+    falls just short may be listed too.
+    """
     return estimates.heavy_hitters(read_table(spark, data_dir, RENTALS))
 
 
 def approx_renter_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many customers each two states have in common."""
+    """Estimate how many customers each two states have in common.
+
+    One row per pair of pickup states, with the customers of either and of both, from one sketch per state.
+    """
     return estimates.renter_overlap(*read_tables(spark, data_dir, RENTALS, LOCATIONS))

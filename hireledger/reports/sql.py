@@ -241,3 +241,46 @@ EXPIRED_LICENSE_RENTALS = f"""
           FROM users GROUP BY user_id) USING (user_id)
     WHERE rental_id IS NOT NULL AND seconds >= 0
     GROUP BY rental_id, user_id, license_expiry HAVING days_over > 0"""
+
+REVENUE_BRIDGE = f"""
+    WITH months AS (
+        SELECT vehicle_type, date_trunc('month', started)::DATE AS month, count(*) AS rentals,
+               sum(ceil(seconds / 86400))::BIGINT AS billed_days, sum({cents("amount")}) / 100 AS revenue
+        FROM {TIMED_RENTALS} JOIN {current_vehicles("vehicle_type")} USING (vehicle_id)
+        WHERE vehicle_type IS NOT NULL AND amount > 0 AND seconds > 0 GROUP BY ALL)
+    SELECT m.*, m.revenue - b.revenue AS revenue_change,
+           b.revenue * m.rentals / b.rentals - b.revenue AS volume_effect,
+           b.revenue * m.billed_days / b.billed_days - b.revenue * m.rentals / b.rentals AS length_effect,
+           m.revenue - b.revenue * m.billed_days / b.billed_days AS rate_effect
+    FROM months m LEFT JOIN months b ON b.vehicle_type = m.vehicle_type AND b.month + INTERVAL 1 MONTH = m.month"""
+
+CUSTOMER_MOVEMENT = f"""
+    WITH active AS (
+        SELECT user_id, date_trunc('month', started)::DATE AS month, sum({cents("amount")}) AS cents
+        FROM {TIMED_RENTALS} WHERE user_id IS NOT NULL AND amount > 0 AND started < DATE '2024-01-01' GROUP BY ALL),
+    earlier AS (SELECT user_id, (month + INTERVAL 1 MONTH)::DATE AS month, cents AS cents_before FROM active),
+    debuts AS (SELECT user_id, min(month) AS first_month FROM active GROUP BY user_id)
+    SELECT month,
+           CASE WHEN month = first_month THEN 'new' WHEN cents IS NULL THEN 'lapsed'
+                WHEN cents_before IS NULL THEN 'won_back' WHEN cents > cents_before THEN 'grew'
+                WHEN cents < cents_before THEN 'shrank' ELSE 'steady' END AS movement,
+           count(*) AS customers, coalesce(sum(cents), 0) / 100 AS revenue,
+           (coalesce(sum(cents), 0) - coalesce(sum(cents_before), 0)) / 100 AS revenue_change
+    FROM (SELECT * FROM active FULL JOIN earlier USING (user_id, month)) JOIN debuts USING (user_id)
+    WHERE month < DATE '2024-01-01' GROUP BY ALL"""
+
+REPEAT_CURVE = f"""
+    WITH visits AS (
+        SELECT user_id, started::DATE AS day, pickup_location AS location_id FROM {TIMED_RENTALS}
+        WHERE user_id IS NOT NULL AND pickup_location IS NOT NULL AND started < DATE '2024-01-01'),
+    debuts AS (
+        SELECT * FROM visits QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY day, location_id) = 1),
+    watched AS (
+        SELECT state, unnest(generate_series(1, (DATE '2023-12-31' - day) // 7)) AS week,
+               (SELECT min(v.day) FROM visits v WHERE v.user_id = d.user_id AND v.day > d.day) - day AS wait
+        FROM debuts d LEFT JOIN {PLACES} USING (location_id)),
+    weeks AS (
+        SELECT state, week, count(*) AS waiting, count(*) FILTER (wait <= 7 * week) AS returned
+        FROM watched WHERE wait IS NULL OR wait > 7 * (week - 1) GROUP BY state, week)
+    SELECT *, 1 - product(1 - returned / waiting) OVER (PARTITION BY state ORDER BY week) AS share_returned
+    FROM weeks WHERE returned > 0"""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireledger.functions.values import all_of, has
+from hireledger.functions.values import all_of
 from hireledger.operators.rows import first_per_key, greatest_first, literal_rows
 from hireledger.sources.feeds import BIGINT, BOOLEAN, schema_of
 from hireledger.storage.files import StoragePath, folder_name
@@ -118,7 +118,8 @@ class KeyedTable:
         """Only keys that have changes are sorted; the snapshot's other rows pass straight through."""
         changed_keys, rivals = changes.select(self.keys), changes
         if self._version:
-            rivals = rivals.unionByName(_filter(snapshot.where(has(*self._version)), changed_keys, "left_semi"))
+            versioned = snapshot.dropna(how="all", subset=self._version)
+            rivals = rivals.unionByName(_filter(versioned, changed_keys, "left_semi"))
         winners = first_per_key(rivals, self.keys, greatest_first(*self._version, "_sequence"))
         return _filter(snapshot, changed_keys, "left_anti").unionByName(winners)
 

@@ -18,7 +18,11 @@ from hireledger.streaming.sessions import keep_user_sessions
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Check, load and quarantine each uploaded rental file exactly once, and list what came of it."""
+    """Check, load and quarantine each uploaded rental file exactly once, and list what came of it.
+
+    One row per rental file: whether its header was accepted, its valid and rejected records, and the revenue
+    loaded. Valid rows are appended to `ingested_rentals`.
+    """
     files = stream_table(spark, data_dir, UPLOADS)
     return ingest_rental_files(files, Warehouse.at(spark, output), every).drop("missing_columns")
 
@@ -26,7 +30,11 @@ def stream_file_ingest(
 def stream_location_performance(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep revenue, transactions, amounts and distinct vehicles per location current as rentals arrive."""
+    """Keep revenue, transactions, amounts and distinct vehicles per location current as rentals arrive.
+
+    The stored figures always equal what the fleet job would publish for the rentals so far, exact distinct
+    vehicles included. Rejected rentals are quarantined.
+    """
     rentals = stream_table(spark, data_dir, RENTALS)
     vehicles, locations = read_tables(spark, data_dir, VEHICLES, LOCATIONS)
     figures = keep_location_performance(rentals, vehicles, locations, Warehouse.at(spark, output), every)
@@ -36,7 +44,11 @@ def stream_location_performance(
 def stream_user_spending(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the per-user spending summary current as rentals arrive."""
+    """Keep the per-user spending summary current as rentals arrive.
+
+    The stored rows always equal what the customer job would publish for the rentals so far. A batch rewrites
+    only the users that it touches, and rejected rentals are quarantined.
+    """
     rentals, users = stream_table(spark, data_dir, RENTALS), read_table(spark, data_dir, USERS)
     return keep_user_spending(rentals, users, Warehouse.at(spark, output), every)
 
@@ -44,14 +56,22 @@ def stream_user_spending(
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Group each customer's arriving rentals into spells separated by more than three days."""
+    """Group each customer's arriving rentals into spells separated by more than three days.
+
+    One row per spell, with its first and last start, rentals and spending. No spell is ever closed: a rental
+    that arrives months late may still extend one or join two.
+    """
     return keep_user_sessions(stream_table(spark, data_dir, RENTALS), Warehouse.at(spark, output), every)
 
 
 def stream_hourly_returns(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Count delivered returns and their revenue per location and hour, setting late deliveries aside."""
+    """Count delivered returns and their revenue per location and hour, setting late deliveries aside.
+
+    One row per dropoff location and UTC hour. A return received more than a day after it happened is counted
+    as late, adds no revenue and is kept in `late_deliveries`.
+    """
     deliveries = stream_table(spark, data_dir, DELIVERIES)
     return keep_hourly_returns(deliveries, Warehouse.at(spark, output), every)
 
@@ -59,7 +79,11 @@ def stream_hourly_returns(
 def stream_distinct_rentals(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Drop resent deliveries while passing corrections on."""
+    """Drop resent deliveries while passing corrections on.
+
+    Each version of a rental is appended to the table once, however much later it is sent again. Deliveries
+    without a rental id are quarantined.
+    """
     deliveries = stream_table(spark, data_dir, DELIVERIES)
     return keep_distinct_rentals(deliveries, Warehouse.at(spark, output), every)
 
@@ -67,6 +91,9 @@ def stream_distinct_rentals(
 def stream_vehicle_position(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Track where each vehicle was last returned."""
+    """Track where each vehicle was last returned.
+
+    One row per vehicle id, from the return that happened last and not the one that was reported last.
+    """
     deliveries = stream_table(spark, data_dir, DELIVERIES)
     return keep_vehicle_positions(deliveries, Warehouse.at(spark, output), every)

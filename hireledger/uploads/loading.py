@@ -1,20 +1,24 @@
-"""Load uploaded rental files into a table, and merge uploaded user files into the user table."""
+"""Load uploaded rental files into a table, and merge the other feeds' uploads into tables of current rows."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.operators.rows import cached, first_per_key, greatest_first, greatest_per_key
-from hireledger.operators.validation import accepted, is_accepted, rejected
+from hireledger.functions.times import epoch_seconds
+from hireledger.operators.rows import cached, first_per_key, greatest_first
+from hireledger.operators.validation import is_accepted, rejected
 from hireledger.session import run_together
-from hireledger.sources.feeds import INT, RENTALS, TEXT, TIMESTAMP, USERS, USERS_RULE, schema_of
+from hireledger.sources import feeds
+from hireledger.sources.feeds import BIGINT, INT, RENTALS, TEXT, TIMESTAMP, Rule, schema_of
 from hireledger.storage.batches import KeyedTable, fingerprint
 from hireledger.storage.warehouse import Warehouse
 from hireledger.uploads.records import check_headers, refusals, typed_records
 
 RENTAL_FILE_COLUMNS = ("rental_id", "vehicle_id", "total_amount")
-USER_MERGE_JOB = "user_merge"
 
 _ORIGIN = schema_of(uploaded_at=TIMESTAMP, file_path=TEXT, record_number=INT)
+_VERSION = ("recorded_at", *_ORIGIN.names)
 
 
 def load_rentals(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -32,36 +36,58 @@ def load_rentals(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return loaded
 
 
-def user_table(warehouse: Warehouse) -> KeyedTable:
-    """One valid row per user, with the upload that it came from, if any."""
-    schema = schema_of(*USERS.schema, *_ORIGIN)
-    return KeyedTable(warehouse.spark, warehouse.path("current_users"), schema, ["user_id"], _ORIGIN.names)
+@dataclass(frozen=True)
+class UploadMerge:
+    """Keeps the stored table `current_<subject>s`: one row per id that passes the `rule`.
 
+    An id's row is its last valid record of the latest upload or, without one, its greatest exported row.
+    If the feed dates its own records, in the column `dated_by`, the newest record wins wherever it came
+    from. A record never replaces a later one, so files can be merged in any order and any number of times.
+    """
 
-def merge_users(users: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge uploaded user files into the stored table, which starts from the valid `users` rows.
+    subject: str
+    rule: Rule
+    dated_by: str | None = None
 
-    The last valid record of the latest upload replaces a user's whole row. A record never replaces one
-    from a later upload, so files can be merged in any order and any number of times. Incomplete rows go
-    to the dead letter and files with an incomplete header are listed in `refused_user_files`.
-    """
-    table = user_table(warehouse)
-    checked = check_headers(files, USERS, USERS_RULE.required)
-    uploads = files.where(F.col("feed") == USERS.name)
-    batch = "files-" + uploads.agg(fingerprint("file_path", "uploaded_at")).first()[0]
-
-    no_origin = {field.name: F.lit(None) for field in _ORIGIN}
-    exported = greatest_per_key(users.where(is_accepted(USERS_RULE)), "user_id").withColumns(no_origin)
-    records = typed_records(checked, USERS)
-    latest = first_per_key(accepted(records, USERS_RULE), ["user_id"], greatest_first(*_ORIGIN.names))
-    bad_records = rejected(records.select(USERS.columns), USERS_RULE)
-    with cached(records):
-        run_together(
-            warehouse.spark,
-            lambda: table.initialize(exported),
-            lambda: warehouse.save("refused_user_files", refusals(checked)),
-            lambda: warehouse.quarantine(USER_MERGE_JOB, USERS, "export", rejected(users, USERS_RULE)),
-            lambda: warehouse.quarantine(USER_MERGE_JOB, USERS, batch, bad_records),
-        )
-        table.upsert(batch, latest)
-    return table.read().select(*USERS.columns, "file_path")
+    @property
+    def job(self) -> str:
+        return f"{self.subject}_merge"
+
+    def table(self, warehouse: Warehouse) -> KeyedTable:
+        feed = self.rule.feed
+        schema = schema_of(*feed.schema, *_ORIGIN, recorded_at=BIGINT)
+        return KeyedTable(warehouse.spark, warehouse.path(f"current_{self.subject}s"), schema, [feed.key], _VERSION)
+
+    def run(self, exported: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
+        """Merge the feed's files into the table, which starts from the `exported` rows, and return it.
+
+        Incomplete rows go to the dead letter, and files with an incomplete header are listed in
+        `refused_<subject>_files`. `file_path` tells where a row came from; it is null for an exported one.
+        """
+        rule, feed, table = self.rule, self.rule.feed, self.table(warehouse)
+        checked = check_headers(files, feed, rule.required)
+        uploads = files.where(F.col("feed") == feed.name)
+        batch = "files-" + uploads.agg(fingerprint("file_path", "uploaded_at")).first()[0]
+
+        starting_rows = self._winners(exported, *feed.columns).withColumns(dict.fromkeys(_ORIGIN.names, F.lit(None)))
+        records = typed_records(checked, feed)
+        with cached(records):
+            run_together(
+                warehouse.spark,
+                lambda: table.initialize(starting_rows),
+                lambda: warehouse.save(f"refused_{self.subject}_files", refusals(checked)),
+                lambda: warehouse.quarantine(self.job, feed, "export", rejected(exported, rule)),
+                lambda: warehouse.quarantine(self.job, feed, batch, rejected(records.select(feed.columns), rule)),
+            )
+            table.upsert(batch, self._winners(records, *_ORIGIN.names))
+        return table.read().select(*feed.columns, "file_path")
+
+    def _winners(self, rows: DataFrame, *tie_breakers: str) -> DataFrame:
+        recorded_at = epoch_seconds(self.dated_by) if self.dated_by else F.lit(None)
+        valid = rows.where(is_accepted(self.rule)).withColumn("recorded_at", recorded_at)
+        return first_per_key(valid, [self.rule.feed.key], greatest_first("recorded_at", *tie_breakers))
+
+
+USER_MERGE = UploadMerge("user", feeds.USERS_RULE)
+VEHICLE_MERGE = UploadMerge("vehicle", feeds.VEHICLES_RULE, dated_by="last_update_timestamp")
+LOCATION_MERGE = UploadMerge("location", feeds.LOCATIONS_RULE)

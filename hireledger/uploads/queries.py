@@ -2,37 +2,77 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.sources.feeds import UPLOADS, USERS
+from hireledger.sources.feeds import LOCATIONS, UPLOADS, USERS, VEHICLES
 from hireledger.sources.tables import read_table, read_tables
 from hireledger.storage.warehouse import Warehouse
 from hireledger.uploads import audits, loading
 
 
 def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each upload's header has the columns that each job requires."""
+    """Whether each upload's header has the columns that each job requires.
+
+    One row per file and job that reads its feed, naming everything that is absent. Names must match exactly;
+    their order and extra columns are of no concern.
+    """
     return audits.header_report(read_table(spark, data_dir, UPLOADS))
 
 
 def feed_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploaded records with too few or too many fields."""
+    """The uploaded records with too few or too many fields.
+
+    A load pads or cuts these without complaint. One row per record, with its number in the file and its text.
+    """
     return audits.malformed_records(read_table(spark, data_dir, UPLOADS))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns each feed's uploads carry, since when, and whether they hold numbers."""
+    """Which columns each feed's uploads carry, since when, and whether they hold numbers.
+
+    One row per feed and header name, so that a new or renamed column is noticed when it first appears. Files
+    whose header lacks the feed's id are left out.
+    """
     return audits.schema_drift(read_table(spark, data_dir, UPLOADS))
 
 
 def feed_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads that repeat an earlier file under another name, and the records they would double."""
+    """The uploads that repeat an earlier file under another name, and the records they would double.
+
+    One row per copy, with the path of the first upload of that text to the same feed.
+    """
     return audits.repeated_uploads(read_table(spark, data_dir, UPLOADS))
 
 
 def load_rental_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load rental uploads of differing layouts into one typed table."""
+    """Load rental uploads of differing layouts into one typed table.
+
+    Every record of a file whose header names the rental, the vehicle and the amount becomes a row, with null
+    for whatever is absent or malformed. Writes `loaded_rentals` and `refused_rental_files`.
+    """
     return loading.load_rentals(read_table(spark, data_dir, UPLOADS), Warehouse.at(spark, output))
 
 
 def merge_user_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge user uploads into a stored table with one current, valid row per user."""
-    return loading.merge_users(*read_tables(spark, data_dir, USERS, UPLOADS), Warehouse.at(spark, output))
+    """Merge user uploads into a stored table with one current, valid row per user.
+
+    The latest upload replaces a user's whole row, and merging a file again changes nothing. Writes
+    `current_users`, `refused_user_files` and a dead letter.
+    """
+    return loading.USER_MERGE.run(*read_tables(spark, data_dir, USERS, UPLOADS), Warehouse.at(spark, output))
+
+
+def merge_vehicle_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge vehicle uploads into a stored table with each vehicle's newest valid record.
+
+    The register resends old records, so `last_update_timestamp` decides and the time of upload only
+    breaks ties. Writes `current_vehicles`, `refused_vehicle_files` and a dead letter.
+    """
+    return loading.VEHICLE_MERGE.run(*read_tables(spark, data_dir, VEHICLES, UPLOADS), Warehouse.at(spark, output))
+
+
+def merge_location_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge location uploads into a stored table with one current, valid row per branch.
+
+    The latest upload that names a branch with its city and state wins. Writes `current_locations`,
+    `refused_location_files` and a dead letter.
+    """
+    return loading.LOCATION_MERGE.run(*read_tables(spark, data_dir, LOCATIONS, UPLOADS), Warehouse.at(spark, output))

@@ -2,10 +2,10 @@
 
 from pyspark.sql.types import StructField
 
-from hireledger.functions.sql import csv_fields, names_where
+from hireledger.functions.sql import csv_fields, filled, instant, names_where
 from hireledger.functions.values import is_fractional, is_text
-from hireledger.plans.sql import RENTAL_COLUMNS, USER_IS_VALID
-from hireledger.sources.feeds import RENTALS, RULES, USERS, USERS_RULE, Feed, Rule
+from hireledger.plans.sql import RENTAL_COLUMNS
+from hireledger.sources.feeds import LOCATIONS_RULE, RENTALS, RULES, USERS_RULE, VEHICLES_RULE, Feed, Rule
 
 FILES = rf"""(
     SELECT *, {csv_fields("coalesce(lines[1], '')")} AS header
@@ -76,11 +76,18 @@ LOADED_RENTALS = f"""
     SELECT file_path, {RENTAL_COLUMNS}
     FROM {typed_records(RENTALS, "rental_id", "vehicle_id", "total_amount")}"""
 
-MERGED_USERS = f"""
-    SELECT {", ".join(USERS.columns)}, file_path
-    FROM (SELECT * FROM users UNION ALL BY NAME SELECT * FROM {typed_records(USERS, *USERS_RULE.required)})
-    WHERE {USER_IS_VALID}
-    QUALIFY row_number() OVER (
-        PARTITION BY user_id
-        ORDER BY uploaded_at DESC NULLS LAST, file_path DESC, record_number DESC,
-                 {", ".join(f"{column} DESC NULLS LAST" for column in USERS.columns)}) = 1"""
+
+def _merged(rule: Rule, *recorded_at: str) -> str:
+    feed = rule.feed
+    order = (*recorded_at, "uploaded_at", "file_path", "record_number", *feed.columns)
+    return f"""
+        SELECT {", ".join(feed.columns)}, file_path
+        FROM (SELECT * FROM {feed.name} UNION ALL BY NAME SELECT * FROM {typed_records(feed, *rule.required)})
+        WHERE {filled(*rule.filled)}
+        QUALIFY row_number() OVER (
+            PARTITION BY {feed.key} ORDER BY {", ".join(f"{value} DESC NULLS LAST" for value in order)}) = 1"""
+
+
+MERGED_USERS = _merged(USERS_RULE)
+MERGED_VEHICLES = _merged(VEHICLES_RULE, instant("last_update_timestamp"))
+MERGED_LOCATIONS = _merged(LOCATIONS_RULE)

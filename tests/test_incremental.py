@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.sql import filled
 from hireledger.incremental import queries, sql
+from hireledger.incremental.changes import delivery_changes
 from hireledger.incremental.current_rentals import JOB, CurrentRentals
 from hireledger.incremental.deliveries import in_batches
 from hireledger.incremental.user_totals import UserTotals
 from hireledger.operators.rows import literal_rows
-from hireledger.sources.feeds import DELIVERIES, RENTALS, UPLOADS, USERS
+from hireledger.sources.feeds import DELIVERIES, RENTALS, UPLOADS, USERS, VEHICLES
 from hireledger.sources.tables import read_table, read_tables
 from hireledger.uploads import loading
 from hireledger.uploads.sql import HEADER_REPORT, MERGED_USERS
@@ -95,15 +96,38 @@ def test_user_files_merge_in_any_order_and_any_number_of_times(spark, awkward_di
     users, files = read_tables(spark, awkward_dir, USERS, UPLOADS)
     is_newest = F.col("uploaded_at") == F.lit(datetime(2024, 1, 3, tzinfo=UTC))
     for part in (files.where(is_newest), files.where(~is_newest), files):
-        merged = loading.merge_users(users, part, warehouse)
+        merged = loading.USER_MERGE.run(users, part, warehouse)
     assert_matches_sql(merged, awkward_dir, MERGED_USERS)
     assert_matches_sql(
         spark.read.parquet(warehouse.path("refused_user_files")).drop("uploaded_at"),
         awkward_dir,
         f"SELECT file_path, missing_columns FROM ({HEADER_REPORT}) WHERE feed = 'users' AND NOT accepted",
     )
-    quarantined = warehouse.dead_letters(loading.USER_MERGE_JOB, USERS)
-    assert quarantined.count() > warehouse.dead_letters(loading.USER_MERGE_JOB, USERS, "export").count() > 0
+    quarantined = warehouse.dead_letters(loading.USER_MERGE.job, USERS)
+    assert quarantined.count() > warehouse.dead_letters(loading.USER_MERGE.job, USERS, "export").count() > 0
+
+
+def test_an_old_vehicle_record_sent_again_does_not_replace_a_newer_one(spark, warehouse):
+    exported = [(*[None] * 10, vehicle, "2023-06-01", None, "suv") for vehicle in ("kept", "tied", "updated")]
+    # A made-up upload with an older, an equally old and a newer record.
+    lines = ["vehicle_id,vehicle_type,last_update_timestamp", "kept,van,2023-05-31", "tied,van,2023-06-01"]
+    upload = ("file", VEHICLES.name, datetime(2024, 1, 1, tzinfo=UTC), "\n".join([*lines, "updated,van,2023-06-02"]))
+    vehicles, files = literal_rows(spark, exported, VEHICLES.schema), literal_rows(spark, [upload], UPLOADS.schema)
+    merged = loading.VEHICLE_MERGE.run(vehicles, files, warehouse).select("vehicle_id", "vehicle_type", "file_path")
+    assert rows_of(merged) == [("kept", "suv", None), ("tied", "van", "file"), ("updated", "van", "file")]
+
+
+def test_each_delivery_is_compared_with_the_version_before_it(spark, as_if_huge):
+    exported = delivered(spark, (1, "r1", None, 10.0), (1, "untouched", "cy", 1.0)).select(RENTALS.columns)
+    versions = [(2, "r1", "ann", 10.0), (3, "r1", "ann", 10.0), (4, "r1", "bob", 7.5), (5, "r1", "bob", None)]
+    changes = delivery_changes(exported, delivered(spark, *versions, (6, "r2", "ann", 3.0), (7, None, "ann", 1.0)))
+    assert rows_of(changes.drop("received_at")) == [
+        (2, "r1", "completed", "user_id", 0.0),
+        (3, "r1", "resent", None, 0.0),
+        (4, "r1", "corrected", "total_amount,user_id", -2.5),
+        (5, "r1", "corrected", "total_amount", -7.5),
+        (6, "r2", "new", None, 3.0),
+    ]
 
 
 def test_loading_rentals_reports_the_files_that_it_refuses(spark, warehouse):

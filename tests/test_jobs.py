@@ -14,16 +14,19 @@ from hireledger.jobs.fleet_job import run_fleet_job
 from hireledger.jobs.gate import gate_report, gated_user_run
 from hireledger.jobs.history import RunRecord, run_history
 from hireledger.jobs.landing import Landing
+from hireledger.jobs.queries import preview_user_summary
 from hireledger.jobs.release import JobOptions
 from hireledger.jobs.user_job import run_user_job
 from hireledger.plans.dimensions import Cleaning
+from hireledger.plans.enrichment import USER_DETAILS
+from hireledger.plans.sql import USER_COLUMNS, USER_SUMMARY
 from hireledger.quality.published_checks import check_published, rows_per_run_date, schema_report, table_overview
 from hireledger.sources.feeds import RENTALS, RULES, USER_RENTALS_RULE, USERS, USERS_RULE
 from hireledger.sources.tables import read_tables
 from hireledger.storage import published
 from hireledger.storage.catalog import is_registered, registered
 from hireledger.storage.warehouse import Warehouse, dated
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, duckdb_rows, rows_of
 from tests.small_business import FEEDS, files_under, write_feeds
 
 DAY, NEXT_DAY = "2024-01-08", "2024-01-09"
@@ -120,6 +123,12 @@ def test_previews_are_saved(refreshed):
         assert len(pd.read_csv(preview)) == ROW_COUNTS[table.name]
 
 
+def test_a_preview_holds_ten_different_rows_of_its_table(spark, sample_dir):
+    preview = rows_of(preview_user_summary(spark, sample_dir).select(*USER_DETAILS))
+    assert len(set(preview)) == 10
+    assert set(preview) <= set(duckdb_rows(sample_dir, f"SELECT {USER_COLUMNS} FROM ({USER_SUMMARY})"))
+
+
 def test_the_standing_questions(spark, refreshed):
     answers = {name: analyst.ask(refreshed, sql, run_date=DAY).first() for name, sql in analyst.KPIS.items()}
     assert answers == {

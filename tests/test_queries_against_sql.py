@@ -36,6 +36,7 @@ STATEMENTS = {
     jobs.kpi_top_location: jobs_sql.HIGHEST_REVENUE_LOCATION,
     jobs.kpi_top_vehicle_type: jobs_sql.MOST_RENTED_VEHICLE_TYPE,
     jobs.kpi_top_spenders: jobs_sql.TEN_TOP_SPENDERS,
+    jobs.preview_overall_statistics: jobs_sql.STATISTICS_PREVIEW,
     jobs.analyst_query_export: jobs_sql.REVENUE_SHARE_PER_USER,
     jobs.published_content_check: jobs_sql.CONTENT_REPORT,
     quality.valid_users: quality_sql.VALID_USERS,
@@ -54,17 +55,22 @@ STATEMENTS = {
     quality.misspelled_references: quality_sql.MISSPELLED_REFERENCES,
     quality.repeated_key_report: quality_sql.REPEATED_KEYS,
     quality.revenue_reconciliation: quality_sql.REVENUE_RECONCILIATION,
+    quality.daily_volume_alerts: quality_sql.VOLUME_ALERTS,
+    quality.delivery_value_drift: quality_sql.VALUE_DRIFT,
     uploads.feed_header_check: uploads_sql.HEADER_REPORT,
     uploads.feed_malformed_records: uploads_sql.MALFORMED_RECORDS,
     uploads.feed_schema_drift: uploads_sql.SCHEMA_DRIFT,
     uploads.feed_repeated_uploads: uploads_sql.REPEATED_UPLOADS,
     uploads.load_rental_files: uploads_sql.LOADED_RENTALS,
     uploads.merge_user_files: uploads_sql.MERGED_USERS,
+    uploads.merge_vehicle_files: uploads_sql.MERGED_VEHICLES,
+    uploads.merge_location_files: uploads_sql.MERGED_LOCATIONS,
     incremental.upsert_rental_deliveries: incremental_sql.CURRENT_RENTALS,
     incremental.incremental_user_spending: incremental_sql.DELIVERED_USER_TOTALS,
     incremental.dead_letter_replay: incremental_sql.REPLAYED_DEAD_LETTERS,
     incremental.revenue_restatement: incremental_sql.REVENUE_RESTATEMENT,
     incremental.delivery_delays: incremental_sql.REPORTING_DELAYS,
+    incremental.delivery_changes: incremental_sql.DELIVERY_CHANGES,
     streaming.stream_file_ingest: streaming_sql.INGESTED_FILES,
     streaming.stream_location_performance: streaming_sql.LIVE_LOCATION_PERFORMANCE,
     streaming.stream_user_spending: streaming_sql.LIVE_USER_SPENDING,
@@ -94,6 +100,9 @@ STATEMENTS = {
     reports.rolling_active_users: reports_sql.ROLLING_ACTIVE_USERS,
     reports.dormant_users: reports_sql.DORMANT_USERS,
     reports.expired_license_rentals: reports_sql.EXPIRED_LICENSE_RENTALS,
+    reports.vehicle_type_revenue_bridge: reports_sql.REVENUE_BRIDGE,
+    reports.customer_revenue_movement: reports_sql.CUSTOMER_MOVEMENT,
+    reports.repeat_rental_curve: reports_sql.REPEAT_CURVE,
 }
 
 
