@@ -16,8 +16,7 @@ DAY = 86_400
 
 _DATE = r"\d\d\d\d-\d\d-\d\d"
 _CLOCK = r"[ T]\d\d:\d\d:\d\d"
-_PLAIN = rf"\A{_DATE}{_CLOCK}\z"
-_OTHER_UTC = rf"\A{_DATE}(?:{_CLOCK}(?:\.\d+)?Z?)?\z"
+_IN_UTC = rf"\A{_DATE}(?:{_CLOCK}(?:\.\d+)?Z?)?\z"
 _WITH_OFFSET = rf"\A{_DATE}{_CLOCK}(?:\.\d+)?[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
 
 
@@ -29,20 +28,30 @@ def _utc_seconds(text: str) -> str:
         bigint(try_cast({text} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01'))"""
 
 
+def _looks_plain(text: str) -> str:
+    """SQL that spots `yyyy-MM-dd HH:mm:ss` at half the cost of a pattern.
+
+    Of all that Spark's cast accepts, no other form has this length, these separators and a digit last.
+    """
+    dash, colon, next_colon, last = (f"substr(binary({text}), {position}, 1)" for position in (5, 14, 17, 19))
+    return f"""octet_length({text}) = 19 AND {dash} = binary('-') AND {colon} = binary(':')
+        AND {next_colon} = binary(':') AND {last} BETWEEN binary('0') AND binary('9')"""
+
+
 def epoch_seconds(column: str) -> Column:
     """A column of ISO 8601 text as seconds since 1970, or null where it is unreadable.
 
     Readable is a valid `yyyy-MM-dd`, alone or followed by a space or `T` and `HH:mm:ss`, with an
     optional fraction (dropped) and an optional `Z` or `±HH:mm` (otherwise UTC). The patterns keep out
     the looser forms that Spark's cast would accept, such as `2023` or a bare clock time. Nearly all
-    values have the first form, which is the cheapest to match.
+    values are plain and never reach them.
     """
     text = f"`{column}`"
     clock = _utc_seconds(f"left({text}, 19)")
     offset = f"60 * bigint(try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE))"
     return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{_PLAIN}' THEN {_utc_seconds(text)}
-             WHEN {text} RLIKE r'{_OTHER_UTC}' THEN {clock}
+        CASE WHEN {_looks_plain(text)} THEN {_utc_seconds(text)}
+             WHEN {text} RLIKE r'{_IN_UTC}' THEN {clock}
              WHEN {text} RLIKE r'{_WITH_OFFSET}' THEN {clock} - {offset}
         END""")
 

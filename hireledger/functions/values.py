@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
 def has(*columns: str) -> Column:
     """True where none of the columns is null."""
     return all_of(F.col(column).isNotNull() for column in columns)

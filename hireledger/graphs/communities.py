@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireledger.graphs.shrinking import both_ways, degrees, label_by_shrinking
 from hireledger.operators.skew import skewed_join
-from hireledger.session import ship_with_tasks
+from hireledger.session import EDGES_PER_TASK, ship_with_tasks
 from hireledger.storage.scratch import stage
 
 ship_with_tasks(__name__)
@@ -18,7 +18,8 @@ def communities(edges: DataFrame) -> DataFrame:
 
     Nodes merge into their best neighbour while the graph is large, and the Louvain method finishes.
     """
-    return label_by_shrinking(edges, _best_neighbours, _louvain, keep_loops=True)
+    finish_at = EDGES_PER_TASK.get(edges.sparkSession)
+    return label_by_shrinking(edges, _best_neighbours, _louvain, finish_at, keep_loops=True)
 
 
 def _best_neighbours(edges: DataFrame, level: int) -> DataFrame | None:

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.graphs.shrinking import both_ways, label_by_shrinking
-from hireledger.session import ship_with_tasks
+from hireledger.session import LINKS_PER_TASK, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """For each `node` linked to another in the pairs (`a`, `b`), a `label` that only its component has."""
-    return label_by_shrinking(pairs.withColumn("weight", F.lit(1)), _lowest_nearby, _union_find, keep_loops=False)
+    edges, finish_at = pairs.withColumn("weight", F.lit(1)), LINKS_PER_TASK.get(pairs.sparkSession)
+    return label_by_shrinking(edges, _lowest_nearby, _union_find, finish_at, keep_loops=False)
 
 
 def _lowest_nearby(edges: DataFrame, level: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Undirected graphs with edges (`a`, `b`, `weight`), and labelling their nodes by shrinking them.
 
-The graph shrinks in passes of joins, in which nodes merge into a neighbour. Once no more than
-`spark.hireledger.edgesPerTask` edges are left one task finishes them, which spares a long tail of tiny
-passes, and the merges are then traced back to the original nodes.
+The graph shrinks in passes of joins, in which nodes merge into a neighbour. Once no more than a set
+number of edges are left one task finishes them, which spares a long tail of tiny passes, and the merges
+are then traced back to the original nodes.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.operators.skew import skewed_join
-from hireledger.session import EDGES_PER_TASK
 from hireledger.storage.scratch import stage
 
 
@@ -36,12 +35,13 @@ def label_by_shrinking(
     edges: DataFrame,
     choose_leaders: Callable[[DataFrame, int], DataFrame | None],
     finish: Callable[[list[tuple]], dict],
+    finish_at: int,
     keep_loops: bool,
 ) -> DataFrame:
     """Give every `node` a `label` by merging nodes until none wants to or the rest fits a task.
 
     `choose_leaders` takes the edges and the number of the pass and names each node's `leader`. `finish`
-    labels the nodes of the last few edges. A loop is what remains of the edges inside a merged node.
+    labels the nodes of the last `finish_at` edges. A loop is what remains of the edges inside a merged node.
     """
 
     def finish_in_task(rest: pd.DataFrame) -> pd.DataFrame:
@@ -52,7 +52,7 @@ def label_by_shrinking(
     while True:
         edges = stage(undirected(edges if keep_loops else edges.where(F.col("a") != F.col("b"))))
         labels = degrees(edges).select("node", F.col("node").alias("label"))
-        if edges.count() <= EDGES_PER_TASK.get(edges.sparkSession):
+        if edges.count() <= finish_at:
             labels = stage(edges.groupBy().applyInPandas(finish_in_task, labels.schema))
             break
         leaders = choose_leaders(edges, len(merges))

@@ -27,8 +27,8 @@ def _endpoints(intervals: DataFrame) -> DataFrame:
 
 def disjoint_parts(intervals: DataFrame, hot: HotKeys) -> DataFrame:
     """Intervals that cover the same time per key and do not overlap."""
-    longest = intervals.groupBy(hot.column, "start").agg(F.max("end").alias("end"))
-    reached = running_per_key(longest, hot, ["start"], covered_until=Running(F.max, F.col("end")))
+    spans = hot.sliceable(intervals.select(hot.column, "start", "end"))
+    reached = running_per_key(spans, hot, ["start", "end"], covered_until=Running(F.max, F.col("end")))
     parts = reached.select(hot.column, F.greatest("start", "covered_until").alias("start"), "end")
     return parts.where(F.col("start") < F.col("end"))
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireledger.functions.values import any_of
 from hireledger.storage.scratch import stage
 
 # Neighbouring bins differ by about three percent.
@@ -45,8 +46,7 @@ def values_at(
     def holds(position: Callable[[Column], Column]) -> Column:
         return position(F.col("_size")).between(F.col("_before") + 1, F.col("_before") + count)
 
-    is_wanted = F.array_contains(F.array(*map(holds, positions.values())), True)
-    wanted = stage(histogram.where(is_wanted).drop("count"))
+    wanted = stage(histogram.where(any_of(map(holds, positions.values()))).drop("count"))
 
     # Few bins can sift the rows during the scan. Otherwise counting comes first, which evens out the join.
     if wanted.count() <= _MAX_BROADCAST_BINS:

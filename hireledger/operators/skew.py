@@ -53,6 +53,10 @@ class HotKeys:
         ordinary = step(rows.where(~self.is_hot).repartition(self.column), HotKeys(self.column))
         return ordinary.unionByName(step(rows.where(self.is_hot), self)) if self.values else ordinary
 
+    def sliceable(self, rows: DataFrame) -> DataFrame:
+        """For a step that copes with repeats: remove them only among hot rows, where no cut could part them."""
+        return rows.distinct() if self.values else rows
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left semi or left anti join on the key that spreads hot and null keys.
 
@@ -75,16 +79,17 @@ def skewed_join(
 ) -> DataFrame:
     """Join `rows`, of which one key may hold any share, to a `lookup` of any size.
 
-    A lookup within Spark's broadcast threshold needs no shuffle and is joined as it is. Beyond that the
-    hot keys are found and salted. If the rows are costly to compute, name in `keys_from` the table that
-    they come from, and it is sampled in their place.
+    A lookup within Spark's broadcast threshold is broadcast and needs no shuffle. Beyond that the hot
+    keys are found and salted. If the rows are costly to compute, name in `keys_from` the table that they
+    come from, and it is sampled in their place.
     """
-    if _is_broadcast_by_spark(lookup):
-        return _join_in_column_order(rows, lookup, [key], how)
+    if _fits_broadcast_threshold(lookup):
+        # Without the hint, adaptive execution may still choose a shuffle, for which no key was salted.
+        return _join_in_column_order(rows, F.broadcast(lookup), [key], how)
     return HotKeys.find(key, rows if keys_from is None else keys_from).join(rows, lookup, how)
 
 
-def _is_broadcast_by_spark(table: DataFrame) -> bool:
+def _fits_broadcast_threshold(table: DataFrame) -> bool:
     """Compare the planner's size estimate with its threshold, neither of which PySpark offers directly."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,21 +1,34 @@
 """A sample of rentals for people to look at."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.operators.rows import top_per_key
+from hireledger.operators.skew import skewed_join
+from hireledger.storage.scratch import stage
 
 
 def stratified_sample(rows: DataFrame, stratum: str, size: int = 20, seed: int = 0) -> DataFrame:
     """`size` distinct rows of every stratum, null included, with the stratum's number of distinct rows.
 
     A seeded hash of each row is its lottery ticket and the lowest tickets win, so every row is equally
-    likely and the draw depends on neither row order nor partitioning.
+    likely and the draw depends on neither row order nor partitioning. Counting the tickets by their order
+    of magnitude shows how high a winning one can be, so that only a few rows per stratum are sorted.
     """
     # A hash skips nulls, so it is also told where they are.
-    ticket = F.xxhash64(F.lit(seed), *rows.columns, *(F.col(column).isNull() for column in rows.columns))
-    tickets = rows.distinct().withColumn("_ticket", ticket)
-    order = [F.col(column) for column in ("_ticket", *rows.columns)]
-    drawn = top_per_key(tickets, [stratum], order, size, "_rank")
-    sizes = tickets.groupBy(F.col(stratum).alias("_stratum")).agg(F.count("*").alias("stratum_rows"))
-    return drawn.join(sizes, F.col(stratum).eqNullSafe(F.col("_stratum"))).select(*rows.columns, "stratum_rows")
+    hashed = F.xxhash64(F.lit(seed), *rows.columns, *(F.col(column).isNull() for column in rows.columns))
+    ticket = F.shiftrightunsigned(hashed, 1)
+    magnitude = F.floor(F.log1p(ticket)).alias("_magnitude")
+    never_null = F.coalesce(F.concat(F.lit("="), stratum), F.lit("")).alias("_stratum")
+
+    whole, count = Window.partitionBy("_stratum"), F.col("count")
+    counts = rows.distinct().groupBy(never_null, magnitude).count()
+    counts = counts.withColumn("_lower", F.sum(count).over(whole.orderBy("_magnitude")) - count)
+    strata = counts.groupBy("_stratum").agg(
+        F.sum(count).alias("stratum_rows"),
+        F.max(F.when(F.col("_lower") < size, F.col("_magnitude"))).alias("_highest"),
+    )
+    candidates = skewed_join(rows.select("*", never_null), stage(strata), "_stratum")
+    candidates = candidates.where(magnitude <= F.col("_highest")).distinct()
+    drawn = top_per_key(candidates, [stratum], [ticket, *map(F.col, rows.columns)], size, "_rank")
+    return drawn.select(*rows.columns, "stratum_rows")

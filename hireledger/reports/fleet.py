@@ -66,12 +66,13 @@ def double_bookings(rentals: DataFrame) -> DataFrame:
 def turnaround(rentals: DataFrame) -> DataFrame:
     """Per vehicle: idle time between consecutive trips, overlaps, and how often it was moved in between."""
     order = ["start", "end", *ROUTE]
-    gap = F.col("start") - F.col("previous.end")
+    trip, gap = F.struct(*order), F.col("start") - F.col("previous.end")
     idle = F.when(gap >= 0, gap)
 
     def gaps_per_vehicle(rows: DataFrame, hot: HotKeys) -> DataFrame:
-        chained = running_per_key(rows.distinct(), hot, order, previous=Running(F.max, F.struct(*order)))
-        return chained.groupBy("vehicle_id").agg(
+        chained = running_per_key(hot.sliceable(rows), hot, order, previous=Running(F.max, trip))
+        different = chained.where(~trip.eqNullSafe(F.col("previous")))
+        return different.groupBy("vehicle_id").agg(
             F.count("*").alias("trips"),
             F.count_if(gap < 0).alias("overlapping_trips"),
             (F.avg(idle) / HOUR).alias("avg_idle_hours"),

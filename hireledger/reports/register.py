@@ -53,19 +53,21 @@ def rentals_on_inactive_vehicles(rentals: DataFrame, vehicles: DataFrame) -> Dat
     Records and starts share one timeline per vehicle, along which the latest record is carried forward,
     so no rental is paired with all records of its vehicle.
     """
+    inactive = F.col("in_force.active") == 0
+    expired = day_number("in_force.expires") < day_number("at")
 
-    def with_record_in_force(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    def forbidden_starts(rows: DataFrame, hot: HotKeys) -> DataFrame:
         # A record has no rental id and nulls sort first, so it applies to starts at its own instant.
-        return running_per_key(rows.distinct(), hot, ["at", "rental_id"], in_force=Running(F.max, F.col("record")))
+        latest_record = Running(F.max, F.col("record"))
+        matched = running_per_key(hot.sliceable(rows), hot, ["at", "rental_id"], in_force=latest_record)
+        return matched.where(has("rental_id") & (inactive | expired)).distinct()
 
     record = F.struct("updated", "active", epoch_seconds("expiration_date").alias("expires")).alias("record")
     records = _dated_records(vehicles).select("vehicle_id", F.col("updated").alias("at"), record)
     starts = started(rentals.where(has("rental_id", "vehicle_id")))
     events = union_all([records, starts.select("vehicle_id", F.col("start").alias("at"), "rental_id")])
-    matched = HotKeys.find("vehicle_id", rentals, vehicles).apply(with_record_in_force, events)
-    inactive = F.col("in_force.active") == 0
-    expired = day_number("in_force.expires") < day_number("at")
-    return matched.where(has("rental_id") & (inactive | expired)).select(
+    forbidden = HotKeys.find("vehicle_id", rentals, vehicles).apply(forbidden_starts, events)
+    return forbidden.select(
         "rental_id",
         "vehicle_id",
         F.timestamp_seconds("at").alias("start_time"),

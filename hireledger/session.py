@@ -25,6 +25,7 @@ class Setting:
 HOT_KEY_ROWS = Setting("spark.hireledger.hotKeyRows", 20_000)
 LARGE_UPLOAD_BYTES = Setting("spark.hireledger.largeUploadBytes", 2**20)
 EDGES_PER_TASK = Setting("spark.hireledger.edgesPerTask", 250_000)
+LINKS_PER_TASK = Setting("spark.hireledger.linksPerTask", 10_000)
 LOCATIONS_PER_TASK = Setting("spark.hireledger.locationsPerTask", 1_000)
 
 

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from hireledger.session import HOT_KEY_ROWS, LARGE_UPLOAD_BYTES, configured
+from hireledger.session import HOT_KEY_ROWS, LARGE_UPLOAD_BYTES, LINKS_PER_TASK, configured
 from hireledger.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables, write_tables
 
@@ -45,8 +45,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def as_if_huge(spark):
     """Make small tables take the routes of large, skewed ones: hot keys, large files, no broadcasts."""
-    settings = {HOT_KEY_ROWS.key: 3, LARGE_UPLOAD_BYTES.key: 600, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with configured(spark, settings):
+    sizes = {HOT_KEY_ROWS.key: 3, LARGE_UPLOAD_BYTES.key: 600, LINKS_PER_TASK.key: 3}
+    with configured(spark, sizes | {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

@@ -1,8 +1,10 @@
 import csv
 import io
 import math
+import re
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -63,6 +65,21 @@ def test_anything_but_iso_8601_is_unreadable(spark, any_zone):
     assert set(evaluate(spark, times.epoch_seconds("value"), loose + impossible + other)) == {None}
 
 
+def test_text_that_only_has_the_length_of_a_plain_time_is_unreadable(spark, any_zone):
+    plain = "2021-01-01 01:01:01"
+    mistyped = {
+        plain[:first] + one + plain[first + 1 : second] + other + plain[second + 1 :]
+        for first, second in combinations(range(len(plain)), 2)
+        for one, other in product("1-+:.TZ \n", repeat=2)
+    }
+    short_or_long = [[f"{mark}1", f"{mark}01"] for mark in "-- ::"]
+    endings = ["", " ", ".", ".1", ".111", "Z", "+1", "+01", "+1:00", "UTC"]
+    abridged = {"".join(parts) for parts in product(["2021", " 2021", "+2021", "02021"], *short_or_long, endings)}
+    texts = [text for text in mistyped | abridged if len(text) == len(plain)]
+    texts = [text for text in texts if not re.fullmatch(r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d", text)]
+    assert set(evaluate(spark, times.epoch_seconds("value"), texts)) == {None}
+
+
 def test_calendar_values_are_in_utc_before_and_after_1970(spark):
     day = times.utc_day("value")
     parts = F.struct(day, times.utc_month("value"), times.iso_weekday(day), times.utc_hour_of_day("value"))

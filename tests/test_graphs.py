@@ -11,7 +11,7 @@ from hireledger.graphs.components import connected_components
 from hireledger.graphs.propagation import cheapest_paths, stationary_shares
 from hireledger.graphs.transport import cheapest_transfers
 from hireledger.operators.rows import literal_rows
-from hireledger.session import EDGES_PER_TASK, LOCATIONS_PER_TASK, configured
+from hireledger.session import EDGES_PER_TASK, LINKS_PER_TASK, LOCATIONS_PER_TASK, configured
 from hireledger.sources.feeds import BIGINT, DOUBLE, TEXT, schema_of
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
@@ -19,7 +19,7 @@ from tests.comparison import assert_same_rows, rows_of
 
 @pytest.fixture(params=[EDGES_PER_TASK.default, 25], ids=["one task", "split"])
 def any_task_size(spark, request):
-    with configured(spark, {EDGES_PER_TASK.key: request.param}):
+    with configured(spark, {EDGES_PER_TASK.key: request.param, LINKS_PER_TASK.key: request.param}):
         yield
 
 

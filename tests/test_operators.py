@@ -77,6 +77,15 @@ def test_a_lookup_within_the_broadcast_threshold_is_joined_without_a_sample_or_a
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_join_that_was_not_salted_does_not_turn_into_a_shuffle_while_it_runs(spark, lopsided, capsys):
+    larger_than_estimated = spark.range(1).select(F.expr("explode(sequence(id - 1, 5000)) AS key")).distinct()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": 1_000}):
+        counts = skewed_join(lopsided, larger_than_estimated, "key", "left_semi").groupBy("key").count()
+        assert dict(counts.collect())[-1] == 40_000
+    counts.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_a_step_sees_every_key_whole_and_only_hot_ones_unpartitioned(spark, lopsided):
     def placed(rows, hot):
         return rows.select("key", F.lit(bool(hot.values)).alias("as_hot"), F.spark_partition_id().alias("task"))
