@@ -23,7 +23,7 @@ class CurrentRentals:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         path = warehouse.path("current_rentals")
-        self._table = KeyedTable(warehouse.spark, path, DELIVERIES.schema, ["rental_id"], VERSION)
+        self._table = KeyedTable(warehouse.spark, path, DELIVERIES.schema, ["rental_id"], VERSION, bucketed=True)
 
     def start_from(self, rentals: DataFrame) -> None:
         """Store the export as the starting table, unless the table exists already."""

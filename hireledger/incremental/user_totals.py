@@ -33,8 +33,8 @@ class UserTotals:
 
     def __init__(self, warehouse: Warehouse):
         spark = warehouse.spark
-        self._ledger = KeyedTable(spark, warehouse.path("user_totals_ledger"), _LEDGER, ["rental_id"])
-        self._totals = KeyedTable(spark, warehouse.path("user_totals"), _TOTALS, ["user_id"])
+        self._ledger = KeyedTable(spark, warehouse.path("user_totals_ledger"), _LEDGER, ["rental_id"], bucketed=True)
+        self._totals = KeyedTable(spark, warehouse.path("user_totals"), _TOTALS, ["user_id"], bucketed=True)
 
     def apply(self, batch: str, deliveries: DataFrame) -> None:
         self.enter(batch, deliveries)

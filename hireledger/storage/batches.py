@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireledger.functions.values import all_of
+from hireledger.functions.values import all_of, any_of, has
 from hireledger.operators.rows import first_per_key, greatest_first, literal_rows
 from hireledger.sources.feeds import BIGINT, BOOLEAN, schema_of
+from hireledger.storage.buckets import Buckets
 from hireledger.storage.files import StoragePath, folder_name
 from hireledger.storage.scratch import stage
 
 _SNAPSHOT = "snapshot-"
+_BUCKETS = "-buckets-"
 
 
 class BatchTable:
@@ -31,12 +33,15 @@ class BatchTable:
     def folder(self, batch: str) -> str:
         return f"{self.path}/{folder_name(batch)}"
 
-    def append(self, batch: str, rows: DataFrame) -> None:
+    def append(self, batch: str, rows: DataFrame, buckets: Buckets | None = None) -> None:
         """Add the rows as `batch`, unless that batch is already in the table."""
         if batch in self.batches:
             return
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        typed.write.mode("overwrite").parquet(self.folder(batch))
+        if buckets:
+            buckets.write(typed, self.folder(batch))
+        else:
+            typed.write.mode("overwrite").parquet(self.folder(batch))
         StoragePath(self.spark, f"{self.path}/_committed/{len(self.batches):010d}-{batch}").create_marker()
         self.batches.append(batch)
 
@@ -55,6 +60,9 @@ class KeyedTable:
     greatest values, so that batches may come in any order and are written without reading the table.
     Reading lays the changes over the latest snapshot. After `max_changes` batches a new snapshot is
     written, which keeps reading cheap.
+
+    Null is a key like any other, unless the table is `bucketed`. Its keys must then never be null, and
+    its snapshots are divided by them, so that neither reads nor lookups shuffle the bulk of the table.
     """
 
     def __init__(
@@ -65,9 +73,10 @@ class KeyedTable:
         keys: Sequence[str],
         version: Sequence[str] = (),
         max_changes: int = 32,
+        bucketed: bool = False,
     ):
         self.columns, self.keys = schema.fieldNames(), list(keys)
-        self._version, self._max_changes = list(version), max_changes
+        self._version, self._max_changes, self._bucketed = list(version), max_changes, bucketed
         self._log = BatchTable(spark, path, schema_of(*schema, _sequence=BIGINT, _removed=BOOLEAN))
 
     @property
@@ -89,9 +98,9 @@ class KeyedTable:
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with `among`, only those that match one of its rows of key columns."""
         live = self._live_batches()
-        current, changes = self._log.read(live[:1]), self._log.read(live[1:])
+        current, changes = self._read_base(live), self._log.read(live[1:])
         if among is not None:
-            current, changes = _filter(current, among, "left_semi"), _filter(changes, among, "left_semi")
+            current, changes = self._filter(current, among, "left_semi"), self._filter(changes, among, "left_semi")
         if live[1:]:
             current = self._laid_over(current, changes)
         return current.where(~F.col("_removed")).select(self.columns)
@@ -104,7 +113,7 @@ class KeyedTable:
         if self._log.batches:
             rows = stage(rows)
         stored = self.read(among=rows.select(self.keys)).select(F.struct(*self.columns).alias("stored"))
-        return rows.join(stored, _same_key(self.keys, "stored"), "left")
+        return rows.join(stored, self._same_key(self.keys, "stored"), "left")
 
     def upserted_by(self, batch: str) -> DataFrame:
         """The rows that one batch inserted or replaced, as it wrote them."""
@@ -118,22 +127,41 @@ class KeyedTable:
         """Only keys that have changes are sorted; the snapshot's other rows pass straight through."""
         changed_keys, rivals = changes.select(self.keys), changes
         if self._version:
-            versioned = snapshot.dropna(how="all", subset=self._version)
-            rivals = rivals.unionByName(_filter(versioned, changed_keys, "left_semi"))
+            versioned = snapshot.where(any_of(map(has, self._version)))
+            rivals = rivals.unionByName(self._filter(versioned, changed_keys, "left_semi"))
         winners = first_per_key(rivals, self.keys, greatest_first(*self._version, "_sequence"))
-        return _filter(snapshot, changed_keys, "left_anti").unionByName(winners)
+        return self._filter(snapshot, changed_keys, "left_anti").unionByName(winners)
 
     def _live_batches(self) -> list[str]:
         batches = self._log.batches
         latest = max((at for at, batch in enumerate(batches) if batch.startswith(_SNAPSHOT)), default=0)
         return batches[latest:]
 
+    def _read_base(self, live: Sequence[str]) -> DataFrame:
+        """The latest snapshot or, before there is one, the first batch."""
+        if live and live[0].startswith(_SNAPSHOT) and _BUCKETS in live[0]:
+            buckets = Buckets(int(live[0].split(_BUCKETS)[1]), self.keys)
+            return buckets.read(self._log.spark, self._log.folder(live[0]), self._log.schema)
+        return self._log.read(live[:1])
+
     def _write_snapshot(self, rows: DataFrame) -> None:
-        self._write(f"{_SNAPSHOT}{len(self._log.batches)}", rows, F.lit(False))
+        name, buckets = f"{_SNAPSHOT}{len(self._log.batches)}", None
+        if self._bucketed:
+            buckets = Buckets(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.keys)
+            name += f"{_BUCKETS}{buckets.number}"
+        self._write(name, rows, F.lit(False), buckets)
 
-    def _write(self, batch: str, rows: DataFrame, removed: Column) -> None:
+    def _write(self, batch: str, rows: DataFrame, removed: Column, buckets: Buckets | None = None) -> None:
         bookkeeping = {"_sequence": F.lit(len(self._log.batches)), "_removed": removed}
-        self._log.append(batch, rows.withColumns(bookkeeping))
+        self._log.append(batch, rows.withColumns(bookkeeping), buckets)
+
+    def _same_key(self, keys: Sequence[str], struct: str) -> Column:
+        # Spark cannot use buckets for a null-safe comparison.
+        pairs = ((F.col(key), F.col(f"{struct}.{key}")) for key in keys)
+        return all_of(own == other if self._bucketed else own.eqNullSafe(other) for own, other in pairs)
+
+    def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys.select(F.struct(*keys.columns).alias("_key")), self._same_key(keys.columns, "_key"), how)
 
 
 def fingerprint(*ids: str) -> Column:
@@ -145,11 +173,3 @@ def is_newer(*version: str) -> Column:
     """After `with_stored`: true if the key is new or the version columns exceed the stored, nulls lowest."""
     stored = F.struct(*(F.col(f"stored.{column}") for column in version))
     return F.col("stored").isNull() | (F.struct(*version) > stored)
-
-
-def _same_key(keys: Sequence[str], struct: str) -> Column:
-    return all_of(F.col(key).eqNullSafe(F.col(f"{struct}.{key}")) for key in keys)
-
-
-def _filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return rows.join(keys.select(F.struct(*keys.columns).alias("_key")), _same_key(keys.columns, "_key"), how)

@@ -21,8 +21,7 @@ def _identifier(name: str) -> str:
 
 
 def _location(warehouse: Warehouse, name: str) -> str:
-    path = StoragePath(warehouse.spark, warehouse.path(name)).qualified()
-    return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"LOCATION {StoragePath(warehouse.spark, warehouse.path(name)).sql_literal()}"
 
 
 def _definitions(columns: dict[str, str]) -> str:

@@ -23,6 +23,9 @@ class StoragePath:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def sql_literal(self) -> str:
+        return "'" + self.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -54,9 +54,9 @@ class UploadMerge:
         return f"{self.subject}_merge"
 
     def table(self, warehouse: Warehouse) -> KeyedTable:
-        feed = self.rule.feed
+        feed, path = self.rule.feed, warehouse.path(f"current_{self.subject}s")
         schema = schema_of(*feed.schema, *_ORIGIN, recorded_at=BIGINT)
-        return KeyedTable(warehouse.spark, warehouse.path(f"current_{self.subject}s"), schema, [feed.key], _VERSION)
+        return KeyedTable(warehouse.spark, path, schema, [feed.key], _VERSION, bucketed=True)
 
     def run(self, exported: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Merge the feed's files into the table, which starts from the `exported` rows, and return it.

@@ -15,6 +15,7 @@ from hireledger.session import configured
 from hireledger.sources.feeds import BIGINT, RENTALS, TEXT, schema_of
 from hireledger.storage.batches import BatchTable, KeyedTable
 from hireledger.storage.catalog import register, registered, table_name
+from hireledger.storage.files import StoragePath
 from hireledger.storage.published import VEHICLE_TYPE_PERFORMANCE as TYPES
 from hireledger.storage.scratch import shared_root, stage
 from hireledger.storage.warehouse import Warehouse
@@ -148,6 +149,40 @@ def test_the_greatest_version_wins_in_any_order_and_across_snapshots(spark, tmp_
     assert reopened().superseded_folders()
 
 
+def test_a_bucketed_table_survives_snapshots_and_another_number_of_partitions(spark, tmp_path, as_if_huge):
+    def reopened():
+        return KeyedTable(spark, str(tmp_path / "it's 100%"), PAIRS, ["key"], max_changes=2, bucketed=True)
+
+    expected = {str(key): 1 for key in range(40)}
+    reopened().initialize(pairs(spark, *expected.items()))
+    for partitions in (3, 5, 16):
+        change = {str(key): key % partitions for key in range(0, 50, partitions - 1)}
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+            stored = reopened().with_stored(pairs(spark, *change.items())).select("key", "stored.value")
+            assert_same_rows(stored, [(key, expected.get(key)) for key in change])
+            reopened().upsert(f"change-{partitions}", pairs(spark, *change.items()), removed=F.col("value") == 0)
+            expected = {key: value for key, value in (expected | change).items() if value}
+            assert_same_rows(reopened().read(), list(expected.items()))
+    assert reopened().superseded_folders() and not spark.catalog.listTables("default")
+
+
+def test_a_bucketed_snapshot_replaces_the_remains_of_a_stopped_one(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as never_committed:
+        never_committed.setattr(StoragePath, "create_marker", lambda path: None)
+        KeyedTable(spark, str(tmp_path), PAIRS, ["key"], bucketed=True).initialize(pairs(spark, ("lost", 1)))
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], bucketed=True)
+    table.initialize(pairs(spark, ("a", 1)))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
+@pytest.mark.parametrize(("bucketed", "shuffles"), [(False, 2), (True, 1)])
+def test_a_lookup_in_a_bucketed_table_shuffles_only_the_keys(spark, tmp_path, as_if_huge, capsys, bucketed, shuffles):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], bucketed=bucketed)
+    table.initialize(pairs(spark, ("a", 1), ("b", 2)))
+    table.read(among=pairs(spark, ("b", 0)).select("key")).explain()
+    assert capsys.readouterr().out.count("Exchange") == shuffles
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../beside", "/", "a/b", "_hidden"])
 def test_no_name_can_make_a_write_replace_another_folder(spark, warehouse, name):
     with pytest.raises(ValueError, match="cannot name a folder"):
