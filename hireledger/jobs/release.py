@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from hireledger.errors import EmptyOutputError
-from hireledger.operators.rows import cached
 from hireledger.operators.validation import require_columns
 from hireledger.plans.dimensions import AS_DELIVERED, Cleaning
 from hireledger.quality.dead_letters import quarantine_rejects, require_few_rejects
 from hireledger.session import run_together
 from hireledger.sources.feeds import Rule
+from hireledger.storage.cache import cached
 from hireledger.storage.published import PublishedTable
 from hireledger.storage.warehouse import Warehouse
 

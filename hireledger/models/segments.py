@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.times import HOUR
 from hireledger.functions.values import has
-from hireledger.operators.rows import cached, literal_rows
+from hireledger.operators.rows import literal_rows
 from hireledger.plans.rentals import duration_seconds, paid_trips
 from hireledger.session import run_together
 from hireledger.sources.feeds import DOUBLE, INT, TEXT, schema_of
+from hireledger.storage.cache import cached
 from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse
 

@@ -1,7 +1,6 @@
 """Small operations on whole rows."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -24,28 +23,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-@contextmanager
-def cached(*tables: DataFrame) -> Iterator[None]:
-    """Keep the tables in memory or on disk inside the block. Parts lost with an executor are recomputed."""
-    try:
-        for table in tables:
-            table.persist()
-        yield
-    finally:
-        for table in reversed(tables):
-            table.unpersist()
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows inside the block and compute them all at once.
-
-    Spark then plans with their real size, and can broadcast a small batch instead of shuffling the
-    large table that it is joined to.
-    """
-    with cached(rows):
-        rows.count()
-        yield rows
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark's planner judges the rows, from their files or cache. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.values import has
-from hireledger.operators.rows import union_all
-from hireledger.session import HOT_KEY_ROWS
+from hireledger.operators.rows import estimated_bytes, union_all
+from hireledger.session import HOT_KEY_ROWS, shuffle_partitions
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _MAX_HOT_KEYS = 1_000
@@ -66,7 +66,7 @@ class HotKeys:
         drops_null_keys = how in ("inner", "left_semi")
         if drops_null_keys and not self.values:
             return _join_in_column_order(rows, lookup, [self.column], how)
-        salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
         crowded = self.is_hot | F.col(self.column).isNull()
         salt = F.when(crowded, F.spark_partition_id() % salts).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(self.is_hot, salts - 1).otherwise(0)))
@@ -90,9 +90,8 @@ def skewed_join(
 
 
 def _fits_broadcast_threshold(table: DataFrame) -> bool:
-    """Compare the planner's size estimate with its threshold, neither of which PySpark offers directly."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= threshold
 
 
 def _join_in_column_order(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -7,7 +7,7 @@ from hireledger.functions.times import DAY, day_number, midnight, utc_day, utc_m
 from hireledger.functions.values import cents, finite, has, is_finite, or_zero, sum_or_zero
 from hireledger.operators.ordered import Running, running_overall, sorted_slices
 from hireledger.operators.quantiles import values_at
-from hireledger.operators.rows import with_seconds
+from hireledger.operators.rows import union_all, with_seconds
 from hireledger.operators.skew import skewed_join
 from hireledger.plans.rentals import started, trips
 from hireledger.storage.scratch import stage
@@ -110,14 +110,18 @@ def signup_conversion(rentals: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.min("created").alias("created"))
     )
-    days_later = F.col("day") - day_number("created")
-    return (
-        signups.join(_active_days(rentals), "user_id", "left")
+    days_later = day_number("start") - day_number("created")
+    waits = (
+        started(skewed_join(rentals, signups, "user_id"))
+        .where(days_later >= 0)
         .groupBy("user_id", "created")
-        .agg(F.min(F.when(days_later >= 0, days_later)).alias("wait"))
+        .agg(F.min(days_later).alias("wait"))
+    )
+    return (
+        union_all([signups, waits.drop("user_id")])
         .groupBy(utc_month("created").alias("signup_month"))
         .agg(
-            F.count("*").alias("accounts"),
+            F.count("user_id").alias("accounts"),
             F.count("wait").alias("converted"),
             F.count_if(F.col("wait") <= 30).alias("converted_30d"),
             F.avg("wait").alias("avg_wait_days"),

@@ -147,7 +147,7 @@ class KeyedTable:
     def _write_snapshot(self, rows: DataFrame) -> None:
         name, buckets = f"{_SNAPSHOT}{len(self._log.batches)}", None
         if self._bucketed:
-            buckets = Buckets(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.keys)
+            buckets = Buckets.fitting(rows, self.keys)
             name += f"{_BUCKETS}{buckets.number}"
         self._write(name, rows, F.lit(False), buckets)
 

@@ -12,8 +12,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hireledger.operators.rows import estimated_bytes
+from hireledger.session import shuffle_partitions
 from hireledger.storage.files import StoragePath
 
+_SMALLEST_BUCKET_BYTES = 4 * 2**20
+
 
 class Buckets(NamedTuple):
     """A folder's division into `number` files by the hash of `keys`. Reading must name the same as writing."""
@@ -21,6 +25,13 @@ class Buckets(NamedTuple):
     number: int
     keys: Sequence[str]
 
+    @classmethod
+    def fitting(cls, rows: DataFrame, keys: Sequence[str]) -> "Buckets":
+        """A bucket per shuffle partition or, where those would be tiny files, down to one per core."""
+        spark = rows.sparkSession
+        worthwhile = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _SMALLEST_BUCKET_BYTES)
+        return cls(min(worthwhile, shuffle_partitions(spark)), keys)
+
     def write(self, rows: DataFrame, folder: str) -> None:
         location = StoragePath(rows.sparkSession, folder).qualified()
         writer = rows.repartition(self.number, *self.keys).write.bucketBy(self.number, *self.keys)

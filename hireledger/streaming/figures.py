@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.operators.rows import materialized, union_all
+from hireledger.operators.rows import union_all
 from hireledger.operators.validation import rejected
 from hireledger.plans import fleet_figures, user_figures
 from hireledger.plans.enrichment import USER_DETAILS
 from hireledger.sources import feeds
 from hireledger.sources.feeds import BIGINT, DOUBLE, FLOAT, RENTALS, TEXT, schema_of
 from hireledger.storage.batches import KeyedTable
+from hireledger.storage.cache import materialized
 from hireledger.storage.published import LOCATION_PERFORMANCE, USER_SUMMARY, PublishedTable
 from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse

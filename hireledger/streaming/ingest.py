@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.values import or_zero
-from hireledger.operators.rows import cached
 from hireledger.operators.validation import is_accepted
 from hireledger.session import run_together
 from hireledger.sources.feeds import BIGINT, BOOLEAN, DOUBLE, RENTALS, TEXT, USER_RENTALS_RULE, schema_of
 from hireledger.storage.batches import BatchTable
+from hireledger.storage.cache import cached
 from hireledger.storage.warehouse import Warehouse
 from hireledger.streaming.runner import Sink, run_streams
 from hireledger.uploads.records import check_headers, typed_records

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from hireledger.functions.times import HOUR
 from hireledger.functions.values import finite, has, sum_or_zero
 from hireledger.operators.intervals import with_session_start
-from hireledger.operators.rows import materialized
 from hireledger.plans.rentals import started
 from hireledger.sources.feeds import BIGINT, DOUBLE, TEXT, TIMESTAMP, schema_of
 from hireledger.storage.batches import KeyedTable
+from hireledger.storage.cache import materialized
 from hireledger.storage.warehouse import Warehouse
 from hireledger.streaming.runner import Sink, run_streams
 

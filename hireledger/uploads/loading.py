@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.times import epoch_seconds
-from hireledger.operators.rows import cached, first_per_key, greatest_first
+from hireledger.operators.rows import first_per_key, greatest_first
 from hireledger.operators.validation import is_accepted, rejected
 from hireledger.session import run_together
 from hireledger.sources import feeds
 from hireledger.sources.feeds import BIGINT, INT, RENTALS, TEXT, TIMESTAMP, Rule, schema_of
 from hireledger.storage.batches import KeyedTable, fingerprint
+from hireledger.storage.cache import cached
 from hireledger.storage.warehouse import Warehouse
 from hireledger.uploads.records import check_headers, refusals, typed_records
 

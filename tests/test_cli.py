@@ -54,3 +54,8 @@ def test_every_named_query_can_be_explained_in_full(capsys):
         assert main(["list", name]) == 0
         _, description = capsys.readouterr().out.split("\n", 1)
         assert description.split() == query.__doc__.split()
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in named_queries() if f"`{name}`" not in readme] == []

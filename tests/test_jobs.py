@@ -103,11 +103,12 @@ def test_each_job_keeps_its_own_dead_letters(refreshed):
 
 def test_the_tables_lie_in_their_folders_and_answer_through_the_catalog(refreshed):
     for folder in (
+        f"user_transaction_summary/date={DAY}",
         f"top_users_by_spending/date={DAY}",
         f"location_performance/execution_date={DAY}/pickup_state=CA/pickup_city=SF",
         f"vehicle_type_performance/execution_date={DAY}/vehicle_type=SUV",
     ):
-        assert list(Path(refreshed.root, folder).glob("*.parquet"))
+        assert len(list(Path(refreshed.root, folder).glob("*.parquet"))) == 1
     overview = rows_of(table_overview(refreshed, DAY))
     assert {name: count for name, count, _ in overview} == ROW_COUNTS
     assert {revenue for _, _, revenue in overview} == {315.0, 370.0}
