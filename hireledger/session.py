@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -28,6 +29,8 @@ EDGES_PER_TASK = Setting("spark.hireledger.edgesPerTask", 250_000)
 LINKS_PER_TASK = Setting("spark.hireledger.linksPerTask", 10_000)
 LOCATIONS_PER_TASK = Setting("spark.hireledger.locationsPerTask", 1_000)
 
+_changing_settings = Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session for a command line run. Master, memory and catalog come from `spark-submit`."""
@@ -69,6 +72,18 @@ def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one quick call, the settings that the session leaves unset.
+
+    Threads take turns, so that none undoes the settings of another.
+    """
+    with _changing_settings:
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with configured(spark, unset):
+            yield
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no copy of it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -2,15 +2,13 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from hireledger.session import configured
+from hireledger.session import with_defaults
 
 # Otherwise a cache keeps every shuffle partition however small, and each would be written as a file.
 _SIZED_BY_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-_changing_settings = Lock()
 
 
 @contextmanager
@@ -18,7 +16,7 @@ def cached(*tables: DataFrame) -> Iterator[None]:
     """Keep the tables in memory or on disk inside the block."""
     try:
         for table in tables:
-            with _changing_settings, configured(table.sparkSession, _SIZED_BY_DATA):
+            with with_defaults(table.sparkSession, _SIZED_BY_DATA):
                 table.persist()
         yield
     finally:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hireledger.session import configured
+from hireledger.session import with_defaults
 from hireledger.sources.feeds import Feed
 from hireledger.storage.batches import BatchTable, KeyedTable
 from hireledger.storage.warehouse import Warehouse
@@ -59,11 +59,9 @@ def run_streams(warehouse: Warehouse, job: str, every: str | None, **sinks: Sink
 
     If one stream fails, the others are stopped and its error is raised.
     """
-    spark = warehouse.spark
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     with ExitStack() as stop_all:
         running = []
-        with configured(spark, unset):
+        with with_defaults(warehouse.spark, _STATE_DEFAULTS):
             for name, sink in sinks.items():
                 running.append(_start(sink, warehouse.path(f"checkpoints/{job}/{name}"), every))
                 stop_all.callback(running[-1].stop)

@@ -12,8 +12,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hireledger.session import HOT_KEY_ROWS, LARGE_UPLOAD_BYTES, LINKS_PER_TASK
 from hireledger.sources.feeds import DELIVERIES, FEEDS, LOCATIONS, RENTALS, UPLOADS, USERS, VEHICLES, Feed
 
+# Settings under which small tables take the routes of large, skewed ones: hot keys, large files, no broadcasts.
+AS_IF_HUGE = {
+    HOT_KEY_ROWS.key: 3,
+    LARGE_UPLOAD_BYTES.key: 600,
+    LINKS_PER_TASK.key: 3,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 NAN = float("nan")
 
 USER_IDS = [*(f"u{n}" for n in range(14)), "U1", "u1 ", "", "ü", "￮", "𠮷", None]

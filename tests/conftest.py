@@ -3,9 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from hireledger.session import HOT_KEY_ROWS, LARGE_UPLOAD_BYTES, LINKS_PER_TASK, configured
+from hireledger.session import configured
 from hireledger.storage.warehouse import Warehouse
-from tests.awkward import awkward_tables, write_tables
+from tests.awkward import AS_IF_HUGE, awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,9 +44,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the routes of large, skewed ones: hot keys, large files, no broadcasts."""
-    sizes = {HOT_KEY_ROWS.key: 3, LARGE_UPLOAD_BYTES.key: 600, LINKS_PER_TASK.key: 3}
-    with configured(spark, sizes | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with configured(spark, AS_IF_HUGE):
         yield
 
 

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared row for row with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hireledger.incremental import queries as incremental
@@ -12,10 +14,12 @@ from hireledger.quality import queries as quality
 from hireledger.quality import sql as quality_sql
 from hireledger.reports import queries as reports
 from hireledger.reports import sql as reports_sql
+from hireledger.session import configured
 from hireledger.streaming import queries as streaming
 from hireledger.streaming import sql as streaming_sql
 from hireledger.uploads import queries as uploads
 from hireledger.uploads import sql as uploads_sql
+from tests.awkward import AS_IF_HUGE
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = {
@@ -106,6 +110,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark):
+    """The pending comparison of each selected query. They run side by side, as one alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+    with configured(spark, AS_IF_HUGE if request.param == "awkward" else {}), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in STATEMENTS if query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
