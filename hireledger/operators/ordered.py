@@ -11,9 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hireledger.operators.rows import estimated_bytes
 from hireledger.operators.skew import HotKeys
+from hireledger.session import shuffle_partitions
 from hireledger.storage.scratch import stage
 
+# Slices reach their tasks by hash, which loads the cores evenly only if each gets several.
+_SLICES_PER_CORE = 8
+_SMALLEST_SLICE_BYTES = 2**18
+
 
 class Running(NamedTuple):
     """A value folded over earlier rows by `F.sum`, `F.max` or `F.min`.
@@ -68,7 +74,13 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     Spark draws the bounds anew on every evaluation, so the result is fixed in a scratch table.
     """
-    return stage(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    spark = rows.sparkSession
+    fine = min(_SLICES_PER_CORE * spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _SMALLEST_SLICE_BYTES)
+    if fine > shuffle_partitions(spark):
+        ranges = rows.repartitionByRange(fine, *order)
+    else:
+        ranges = rows.repartitionByRange(*order)
+    return stage(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def running_overall(slices: DataFrame, order: Sequence[Column | str], **columns: Running) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from hireledger.operators import intervals, quantiles
+from hireledger.operators import intervals, ordered, quantiles
 from hireledger.operators.ordered import Running, running_overall, running_per_key, sorted_slices
 from hireledger.operators.rows import greatest_per_key, literal_rows
 from hireledger.operators.skew import HotKeys, skewed_join
@@ -124,7 +124,9 @@ def test_a_hot_key_is_scanned_by_many_tasks(spark, lopsided, instant):
         assert largest_share(scanned.where("last IS NOT NULL")) < 1 / 8
 
 
-def test_a_running_total_over_a_whole_table_splits_even_ties(spark):
+@pytest.mark.parametrize("smallest_slice", [2**30, 1], ids=["one per task", "several per core"])
+def test_a_running_total_over_a_whole_table_splits_even_ties(spark, monkeypatch, smallest_slice):
+    monkeypatch.setattr(ordered, "_SMALLEST_SLICE_BYTES", smallest_slice)
     order = [F.desc("score"), F.asc("id")]
     rows = spark.range(3_000).withColumn("score", (F.col("id") >= 2_500).cast("int"))
     with configured(spark, UNCOALESCED):
