@@ -35,10 +35,13 @@ def _before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _scan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: dict[str, Running]
+def running_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Running
 ) -> DataFrame:
-    """Scan rows that carry a `_slice`. What precedes a slice enters it as an extra, leading row."""
+    """Add each column, folded over the key's earlier rows, to rows that carry a `_slice` which rises with `order`.
+
+    What precedes a slice enters it as an extra, leading row.
+    """
 
     def folded(window: WindowSpec) -> dict[str, Column]:
         return {name: running.combine(name).over(window) for name, running in columns.items()}
@@ -64,7 +67,7 @@ def running_per_key(
     Rows without take an ordinary window; `HotKeys.apply` parts the two.
     """
     if hot.values:
-        return _scan_slices(sorted_slices(rows, [hot.column, *order]), [hot.column], order, columns)
+        return running_in_slices(sorted_slices(rows, [hot.column, *order]), [hot.column], order, **columns)
     window = _before([hot.column], order)
     return rows.withColumns({name: combine(value).over(window) for name, (combine, value) in columns.items()})
 
@@ -85,4 +88,4 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def running_overall(slices: DataFrame, order: Sequence[Column | str], **columns: Running) -> DataFrame:
     """Add to `sorted_slices` each column, folded over all earlier rows; null in the first row."""
-    return _scan_slices(slices, [], order, columns)
+    return running_in_slices(slices, [], order, **columns)

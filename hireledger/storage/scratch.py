@@ -3,8 +3,10 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from hireledger.session import configured
 from hireledger.storage.files import StoragePath
 
 
@@ -37,3 +39,23 @@ def stage(rows: DataFrame) -> DataFrame:
     StoragePath(spark, folder).create_temporary_folder()
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage the rows and count them as they are written."""
+    written = Observation()
+    staged = stage(rows.observe(written, F.count("*").alias("rows")))
+    return staged, written.get["rows"]
+
+
+def stage_compactly(rows: DataFrame) -> DataFrame:
+    """Stage the rows with little disk: the table is compressed harder and the shuffles behind it are freed at once.
+
+    Spark otherwise keeps shuffle files until it happens to collect its garbage.
+    """
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
+    with configured(rows.sparkSession, settings):
+        return stage(rows)
