@@ -133,10 +133,9 @@ def _distinct(rows: DataFrame) -> DataFrame:
 
 def _term_simhashes(texts: list[bytes]) -> pa.Array:
     words = Words(texts)
-    terms = pa.array(words.hashes()).dictionary_encode()
-    hashes, numbers = terms.dictionary.to_numpy(), terms.indices.to_numpy()
-    lengths = np.zeros(len(hashes))
-    lengths[numbers] = np.minimum(words.ends - words.starts, _FULL_WEIGHT_CHARS)
+    numbers, examples = words.kinds()
+    starts, ends = words.starts[examples], words.ends[examples]
+    hashes, lengths = words.span_hashes(starts, ends), np.minimum(ends - starts, _FULL_WEIGHT_CHARS)
 
     occurrences, frequency = np.unique(words.owners() << 32 | numbers, return_counts=True)
     owner, term = occurrences >> 32, occurrences & 0xFFFFFFFF

@@ -86,9 +86,7 @@ class LanguageModel:
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(first, words.offsets), pa.int32()), spans)
 
     def _marginals(self, words: Words) -> np.ndarray:
-        kinds = pa.array(words.hashes()).dictionary_encode()
-        kind, examples = kinds.indices.to_numpy(), np.empty(len(kinds.dictionary), np.int64)
-        examples[kind] = np.arange(len(kind))
+        kind, examples = words.kinds()
         emissions = self._emissions(*self._features(words, examples)).take(kind, axis=0)
         owner, number = unrolled(-(-words.counts // _CHAIN_WORDS))
         chains = np.minimum(words.counts[owner] - number * _CHAIN_WORDS, _CHAIN_WORDS)

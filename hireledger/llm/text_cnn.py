@@ -1,6 +1,6 @@
 """A convolutional classifier of texts (Kim 2014), trained and run in numpy.
 
-Each word is hashed three ways: whole, by its first and by its last characters. Its vector is the sum of the
+Each word is hashed in several ways: whole, by its first and by its last characters. Its vector is the sum of the
 learned embeddings of those hashes, beside a fixed channel per hash that says how strongly the training texts tie
 it to the positive class. Filters of several widths slide over the vectors, the maximum of each over the whole
 text is kept, and a logistic unit weighs the maxima. The fixed channels let a few dozen positive examples suffice.
@@ -8,7 +8,8 @@ text is kept, and a logistic unit weighs the maxima. The fixed channels let a fe
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,10 @@ import pandas as pd
 from hireledger.llm.arrays import offsets_of, run_offsets, unrolled
 from hireledger.llm.words import Words
 
-_AFFIX_CHARS = 4
-_HASHES_PER_WORD = 3
+_PREFIX_CHARS, _SUFFIX_CHARS = (3, 4, 5), (4,)
+_HASHES_PER_WORD = 1 + len(_PREFIX_CHARS) + len(_SUFFIX_CHARS)
 _WORDS_AT_ONCE = 2**13
+_MAX_EVIDENCE, _DEVIATIONS_OF_DOUBT = 4, 3
 
 # Weights end on this grid, where sums are exact, so a score does not depend on the texts computed beside it.
 _GRID = 2**-7
@@ -28,57 +30,63 @@ _GRID = 2**-7
 class CnnSettings:
     """The shape of the network and its training.
 
-    Hashes have 64 bits, and embeddings are stored only for the `max_hashes` most widespread of those in at
-    least `min_texts` training texts. Any other hash has the zero vector, so no word is taken for another.
+    Hashes have 64 bits, and embeddings are stored only for the `max_hashes` most widespread of those that the
+    training texts use at least `min_uses` times. Any other hash has the zero vector, so no word is taken for another.
     """
 
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
-    min_texts: int = 2
+    min_uses: int = 3
     max_hashes: int = 2**17
-    steps: int = 400
+    steps: int = 500
     texts_per_step: int = 16
-    learning_rate: float = 0.02
-    embedding_rate: float = 0.5
+    learning_rate: float = 0.01
+    embedding_rate: float = 0.1
     seed: int = 0
 
 
+class _Example(NamedTuple):
+    """A training text: its words' rows in the embeddings and their evidence, one line per way of hashing."""
+
+    rows: np.ndarray
+    evidence: np.ndarray
+    label: int
+
+
 class TextCnn:
     """Learns from texts and their labels, 0 or 1, to give other texts a probability of 1."""
 
     def __init__(self, texts: Sequence[bytes], labels: Sequence[int], settings: CnnSettings = CnnSettings()):
         self._settings, self._gap = settings, max(settings.widths) - 1
-        labels, random = np.array(labels, np.int64), np.random.default_rng(settings.seed)
-        hashed = [text for some in batched(texts, 256) for text in _split(*_hashed(some))]
-        hashes, spread = _spread_by_label(hashed, labels, settings)
-        self._index = pd.Index(hashes)
+        random, positives = np.random.default_rng(settings.seed), sum(labels)
+        hashes, uses = _uses_by_label(texts, labels, settings)
+        prior = (uses[1].sum() + 1) / (uses.sum() + 2)
 
         # The last row of each table is the zero vector, for unknown hashes and the gaps between texts.
+        self._index, self._evidence = pd.Index(hashes), _evidence(*uses, prior)
         self._embeddings = np.zeros((len(hashes) + 1, settings.dimensions), np.float32)
-        self._embeddings[:-1] = random.normal(0, 0.03, self._embeddings[:-1].shape)
-        prior = (spread[1].sum() + 1) / (spread.sum() + 2)
-        self._evidence = _evidence(*spread, prior)
         self._filters = [_initial_filters(width, settings, random) for width in settings.widths]
         self._thresholds = np.zeros(len(settings.widths) * settings.filters, np.float32)
         self._output = np.zeros_like(self._thresholds)
-        self._bias = np.array([np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))], np.float32)
+        self._bias = np.array([np.log((positives + 0.5) / (len(labels) - positives + 1))], np.float32)
 
-        if 0 < labels.sum() < len(labels):
-            # A training text sees the evidence of the other texts only, just as a new text will.
-            evidence = [_evidence(*np.maximum(spread - own[:, None], 0), prior) for own in np.eye(2)]
-            self._train([self._rows(text) for text in hashed], labels, np.array(evidence), random)
+        if 0 < positives < len(labels):
+            self._train([self._example(*pair, uses, prior) for pair in zip(texts, labels, strict=True)], random)
         for weights in (self._embeddings, self._evidence, *self._dense()):
             weights[...] = np.rint(weights / _GRID) * _GRID
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """Each text's probability of label 1, from all of its words. Without words no filter responds."""
-        hashes, counts = _hashed(texts)
-        rows, owner = self._laid_out(self._rows(hashes), counts)
+        words = Words(texts)
+        kind, examples = words.kinds()
+        rows = self._rows(words, examples)
+        vectors = np.pad(self._vectors(rows, self._evidence[rows]), ((0, 1), (0, 0)))
+        kind, owner = self._spaced(np.array([kind, words.owners()]), words.counts, -1)
+
         peaks = np.zeros((len(texts) + 1, len(self._thresholds)), np.float32)
         for start in range(0, len(owner) - self._gap, _WORDS_AT_ONCE):
-            some = rows[:, start : start + _WORDS_AT_ONCE + self._gap]
-            responses = self._responses(self._vectors(some, self._evidence[some]))
+            responses = self._responses(vectors.take(kind[start : start + _WORDS_AT_ONCE + self._gap], axis=0))
             owners = owner[start : start + responses.shape[1]]
             runs = run_offsets(owners)[:-1]
             np.maximum.at(peaks, owners[runs], np.maximum.reduceat(responses, runs, axis=1).T - self._thresholds)
@@ -87,41 +95,47 @@ class TextCnn:
     def _dense(self) -> list[np.ndarray]:
         return [*self._filters, self._thresholds, self._output, self._bias]
 
-    def _rows(self, hashes: np.ndarray) -> np.ndarray:
+    def _rows(self, words: Words, chosen: np.ndarray) -> np.ndarray:
+        hashes = _hashes(words, chosen)
         return self._index.get_indexer(hashes.ravel()).reshape(hashes.shape).astype(np.int32)
 
-    def _laid_out(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words with a gap after each text, so that no filter spans two, and the text of each; -1 in the gaps."""
+    def _spaced(self, lines: np.ndarray, counts: np.ndarray, filler: int) -> np.ndarray:
+        """Lines of a value per word, with a gap after each text, so that no filter spans two."""
         text = unrolled(counts)[0]
-        places = np.arange(len(text)) + self._gap * text
-        spaced = np.full((_HASHES_PER_WORD + 1, len(text) + self._gap * len(counts)), -1)
-        spaced[:-1, places], spaced[-1, places] = rows, text
-        return spaced[:-1], spaced[-1]
+        spaced = np.full((len(lines), len(text) + self._gap * len(counts)), filler, lines.dtype)
+        spaced[:, np.arange(len(text)) + self._gap * text] = lines
+        return spaced
 
     def _vectors(self, rows: np.ndarray, evidence: np.ndarray) -> np.ndarray:
         return np.hstack([evidence.T, self._embeddings.take(rows, axis=0).sum(axis=0)])
 
     def _responses(self, vectors: np.ndarray) -> np.ndarray:
         """Each filter's response to the window that starts at each word."""
-        windows = len(vectors) - self._gap
-        return np.vstack(
-            [
-                sum(tap @ vectors[shift : shift + windows].T for shift, tap in enumerate(filters))
-                for filters in self._filters
-            ]
-        )
-
-    def _train(self, texts: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray, random: np.random.Generator):
+        shifted = [vectors[shift : len(vectors) - self._gap + shift].T for shift in range(self._gap + 1)]
+        return np.vstack([sum(map(np.matmul, filters, shifted)) for filters in self._filters])
+
+    def _example(self, text: bytes, label: int, uses: np.ndarray, prior: float) -> _Example:
+        """A training text sees the evidence of the other texts only, just as a new text will."""
+        words = Words([text])
+        kind, examples = words.kinds()
+        rows = self._rows(words, examples)
+        _, hash_number, own_uses = np.unique(rows, return_inverse=True, return_counts=True)
+        others = uses[:, rows]
+        others[label] -= own_uses[hash_number] * (rows >= 0)
+        return _Example(rows[:, kind], _evidence(*others, prior).astype(np.float16)[:, kind], label)
+
+    def _train(self, examples: list[_Example], random: np.random.Generator) -> None:
         """Lower the log loss: by Adam for the filters and output, by plain descent for the sparse embeddings."""
-        settings = self._settings
-        self._output += 1 / len(self._output)
-        self._bias[:] = -1
+        settings, labels = self._settings, [example.label for example in examples]
+        self._thresholds[:] = random.uniform(-0.1, 1, len(self._thresholds))
+        self._output[:], self._bias[:] = 0.1, -2
         moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in self._dense()]
-        # The rare class is drawn more often, though not as often as the other.
-        odds = np.bincount(labels)[labels] ** -0.5
+        # Examples of the rare class are drawn more often, which the bias makes up for in the end.
+        favour = np.bincount(labels) ** -0.5
+        odds = favour[labels]
         for step in range(1, settings.steps + 1):
-            chosen = random.choice(len(texts), settings.texts_per_step, p=odds / odds.sum())
-            gradients, rows, by_row = self._gradients([texts[text] for text in chosen], labels[chosen], evidence)
+            chosen = random.choice(len(examples), settings.texts_per_step, p=odds / odds.sum())
+            gradients, rows, by_row = self._gradients([examples[number] for number in chosen])
             fading = min(1, 2 * (1 - step / (settings.steps + 1)))
             np.subtract.at(self._embeddings, rows, fading * settings.embedding_rate * by_row)
             self._embeddings[-1] = 0
@@ -130,30 +144,30 @@ class TextCnn:
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)
                 weights -= rate * mean / (np.sqrt(square) + 1e-8)
+        self._bias -= np.log(favour[1] / favour[0])
 
-    def _gradients(
-        self, texts: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray
-    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    def _gradients(self, examples: list[_Example]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The mean log loss's gradient for the dense weights, and for rows of the embeddings.
 
         It flows only through the window at which each filter peaks.
         """
-        counts = np.array([text.shape[1] for text in texts])
-        rows, owner = self._laid_out(np.hstack(texts), counts)
-        vectors = self._vectors(rows, evidence[labels[owner], rows])
+        rows, evidence, labels = zip(*examples, strict=True)
+        counts = np.array([text.shape[1] for text in rows])
+        rows = self._spaced(np.hstack(rows), counts, -1)
+        vectors = self._vectors(rows, self._spaced(np.hstack(evidence), counts, 0))
         responses = self._responses(vectors)
-        best, peaks = np.zeros((len(texts), len(responses)), np.int64), np.zeros((len(texts), len(responses)))
+        best, peaks = np.zeros((len(counts), len(responses)), np.int64), np.zeros((len(counts), len(responses)))
         for text, start in enumerate(offsets_of(counts + self._gap)[:-1]):
             if counts[text]:
                 best[text] = start + responses[:, start : start + counts[text]].argmax(axis=1)
                 peaks[text] = np.maximum(responses[np.arange(len(responses)), best[text]] - self._thresholds, 0)
 
-        error = (_sigmoid(peaks @ self._output + self._bias) - labels) / len(texts)
+        error = (_sigmoid(peaks @ self._output + self._bias) - labels) / len(counts)
         by_peak = error[:, None] * self._output * (peaks > 0)
         by_filters, places, by_place = [], [], []
         shares = zip(np.hsplit(best, len(self._filters)), np.hsplit(by_peak, len(self._filters)), strict=True)
         for filters, (starts, weights) in zip(self._filters, shares, strict=True):
-            window = starts + np.arange(len(filters))[:, None, None]
+            window = np.minimum(starts + np.arange(len(filters))[:, None, None], len(vectors) - 1)
             by_filters.append(np.einsum("tf,wtfc->wfc", weights, vectors[window]))
             places.append(window.ravel())
             by_vector = np.einsum("tf,wfc->wtfc", weights, filters[:, :, _HASHES_PER_WORD:])
@@ -163,39 +177,41 @@ class TextCnn:
         return gradients, rows[:, np.concatenate(places)].ravel(), by_row
 
 
-def _hashed(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words, one line per way of hashing, and the number of words of each text."""
-    words = Words(texts)
-    starts, ends = words.starts, words.ends
-    prefixes = words.span_hashes(starts, np.minimum(starts + _AFFIX_CHARS, ends), salt=1)
-    suffixes = words.span_hashes(np.maximum(ends - _AFFIX_CHARS, starts), ends, salt=2)
-    return np.array([words.hashes(), prefixes, suffixes]), words.counts
-
+def _hashes(words: Words, chosen: np.ndarray) -> np.ndarray:
+    """The hashes of the chosen words, one line per way of hashing."""
+    starts, ends = words.starts[chosen], words.ends[chosen]
+    prefixes = [(starts, np.minimum(starts + chars, ends)) for chars in _PREFIX_CHARS]
+    suffixes = [(np.maximum(ends - chars, starts), ends) for chars in _SUFFIX_CHARS]
+    spans = [(starts, ends), *prefixes, *suffixes]
+    return np.array([words.span_hashes(*span, salt) for salt, span in enumerate(spans)])
 
-def _split(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    return [hashes[:, start:end] for start, end in pairwise(offsets_of(counts))]
 
+def _uses_by_label(texts: Sequence[bytes], labels: Sequence[int], settings: CnnSettings) -> tuple[np.ndarray, ...]:
+    """The hashes that get an embedding, and how often the texts of each label use them, with zeros for all others.
 
-def _spread_by_label(texts: list[np.ndarray], labels: np.ndarray, settings: CnnSettings) -> tuple[np.ndarray, ...]:
-    """The hashes that get an embedding, and in how many texts of each label they occur."""
+    A text uses a hash once for each different word that has it.
+    """
     tallies = []
-    for label in (0, 1):
-        present = [pd.unique(texts[text].ravel()) for text in np.flatnonzero(labels == label)]
-        hashes, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *present]), return_counts=True)
-        tallies.append(pd.Series(counts, hashes))
-    spread = pd.concat(tallies, axis=1, sort=True).fillna(0)
-    totals = spread.sum(axis=1).to_numpy()
+    for wanted in (0, 1):
+        used = [np.empty(0, np.uint64)]
+        for some in batched((text for text, label in zip(texts, labels, strict=True) if label == wanted), 64):
+            words = Words(some)
+            _, firsts = np.unique(words.owners() << 32 | words.kinds()[0], return_index=True)
+            used.append(_hashes(words, firsts).ravel())
+        tallies.append(pd.Series(np.concatenate(used)).value_counts())
+    uses = pd.concat(tallies, axis=1, sort=True).fillna(0)
+    totals = uses.sum(axis=1).to_numpy()
     widest = np.argsort(-totals, kind="stable")[: settings.max_hashes]
-    spread = spread.iloc[widest[totals[widest] >= settings.min_texts]]
-    return spread.index.to_numpy(np.uint64), spread.to_numpy(np.float64).T
+    uses = uses.iloc[widest[totals[widest] >= settings.min_uses]]
+    return uses.index.to_numpy(np.uint64), np.pad(uses.to_numpy(np.float64).T, ((0, 0), (0, 1)))
 
 
 def _evidence(negative: np.ndarray, positive: np.ndarray, prior: float) -> np.ndarray:
-    """From 0 to 1, how far the lower Wilson bound of each hash's share of positive texts lies above the prior."""
-    texts, z_squared = negative + positive, 9
-    doubt = np.sqrt(z_squared * (positive * negative / np.maximum(texts, 1) + z_squared / 4))
-    bound = (positive + z_squared / 2 - doubt) / (texts + z_squared)
-    return np.append(4 * np.maximum(bound - prior, 0) / (1 - prior), 0).astype(np.float32)
+    """How far the lower Wilson bound of the positive share of a hash's uses lies above the prior."""
+    uses, z_squared = negative + positive, _DEVIATIONS_OF_DOUBT**2
+    doubt = np.sqrt(z_squared * (positive * negative / np.maximum(uses, 1) + z_squared / 4))
+    bound = (positive + z_squared / 2 - doubt) / (uses + z_squared)
+    return (_MAX_EVIDENCE * np.maximum(bound - prior, 0) / (1 - prior)).astype(np.float32)
 
 
 def _initial_filters(width: int, settings: CnnSettings, random: np.random.Generator) -> np.ndarray:

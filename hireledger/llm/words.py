@@ -4,6 +4,7 @@ import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
 from hireledger.llm.arrays import offsets_of, scrambled
 
@@ -48,6 +49,13 @@ class Words:
     def hashes(self) -> np.ndarray:
         return self.span_hashes(self.starts, self.ends)
 
+    def kinds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every word's number among the distinct words, and for each of those a word that is an example of it."""
+        coded = pa.array(self.hashes()).dictionary_encode()
+        kind, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+        examples[kind] = np.arange(len(kind))
+        return kind, examples
+
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray, salt: int = 0) -> np.ndarray:
         """64-bit hashes that depend on the characters of each span and the salt alone."""
         shifted = (self._sums[ends] - self._sums[starts]) * self._powers[::-1][starts]
