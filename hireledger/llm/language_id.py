@@ -27,7 +27,7 @@ _GRAM_CHARS = (1, 2, 3)
 _LEXICON_WORDS = 100
 _CHAIN_WORDS = 512
 
-_STEPS, _CHAINS_PER_STEP, _TRAINING_CHAIN_WORDS = 160, 64, 32
+_STEPS, _CHAINS_PER_STEP, _TRAINING_CHAIN_WORDS, _TRAINING_WORD_CHARS = 160, 64, 32, 64
 _SWITCH_RATE, _LEARNING_RATE = 0.08, 0.15
 
 
@@ -41,6 +41,8 @@ class LanguageModel:
     def __init__(self, texts: Sequence[bytes], languages: Sequence[str], seed: int = 0):
         """Learn from texts and their languages. Texts without words teach nothing."""
         words = Words(texts, LETTERS)
+        # A run of letters can be as long as its text, and training may draw it many times in one step.
+        words.ends = np.minimum(words.ends, words.starts + _TRAINING_WORD_CHARS)
         usable = np.flatnonzero(words.counts)
         self.languages = sorted({languages[text] for text in usable})
         self._weights = np.zeros((2**_FEATURE_BITS, len(self.languages)), np.float32)

@@ -30,7 +30,7 @@ def assign_shards(rows: DataFrame, shards: int, order: Sequence[str], size: Colu
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be between 1 and {MAX_SHARDS}")
-    hashable = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
+    hashable = [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind]
     wrapped = rows.select(
         F.struct("*").alias("row"),
         F.struct(*order).alias("rank"),
