@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from threading import Lock
 from typing import Any
@@ -14,7 +15,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
-    """A size that can be tuned with `--conf`. It decides how work is divided among tasks."""
+    """A size that can be tuned with `--conf`. It decides how work is divided among tasks, never a result."""
 
     key: str
     default: int
@@ -95,5 +96,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Every action runs to its end even if another fails; the first failure is then raised.
     """
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

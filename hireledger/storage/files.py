@@ -1,6 +1,8 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import re
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -39,9 +41,38 @@ class StoragePath:
         """Create an empty file here; fails if the path is taken."""
         self._files.create(self._path, False).close()
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder here that goes away with the application; fails if the path is taken."""
+    def total_bytes(self) -> int:
+        """The size of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def move_to(self, target: "StoragePath") -> None:
+        """Give this folder another name on the same file system; fails if that is taken."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.qualified()} to {target.qualified()}")
+
+    def create_temporary_folder(self) -> Callable[[], None]:
+        """Create a new folder here; fails if the path is taken.
+
+        The folder goes away with the application, or when the returned function is called.
+        """
         if self.exists():
             raise FileExistsError(self.qualified())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
+        return remove
+
+
+def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Move folders from source to target in order. If one cannot be moved, the earlier ones are moved back."""
+    with ExitStack() as undo:
+        for move in moves:
+            source, target = (StoragePath(spark, path) for path in move)
+            source.move_to(target)
+            undo.callback(target.move_to, source)
+        undo.pop_all()

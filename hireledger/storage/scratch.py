@@ -1,14 +1,19 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.session import configured
 from hireledger.storage.files import StoragePath
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -27,8 +32,16 @@ def fresh_folder(spark: SparkSession, purpose: str = "output") -> str:
     return f"{shared_root(spark)}/hireledger-{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are staged inside the block when it ends, so that a long session piles up none."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table that lasts as long as the application, and read that.
+    """Compute the rows once into a scratch table, and read that. It lasts for the `scratch_scope` or application.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a cache or checkpoint it
     lets later steps read only their columns, and it shows Spark the real size, by which Spark decides
@@ -36,15 +49,17 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
-    StoragePath(spark, folder).create_temporary_folder()
+    remove = StoragePath(spark, folder).create_temporary_folder()
+    if (cleanup := _scope.get()) is not None:
+        cleanup.callback(remove)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Stage the rows and count them as they are written."""
-    written = Observation()
-    staged = stage(rows.observe(written, F.count("*").alias("rows")))
+def stage_counted(rows: DataFrame, which: Column | None = None) -> tuple[DataFrame, int]:
+    """Stage the rows and count them, or those for `which` a condition holds, as they are written."""
+    written, counted = Observation(), F.count("*") if which is None else F.count_if(which)
+    staged = stage(rows.observe(written, counted.alias("rows")))
     return staged, written.get["rows"]
 
 
