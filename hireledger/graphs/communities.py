@@ -1,70 +1,61 @@
-"""Communities: groups of nodes with more weight among themselves than chance would give them."""
+"""Communities: groups of nodes with more weight among themselves than chance would give them.
 
-from collections import Counter, defaultdict
+This is the Louvain method (Blondel et al. 2008) with simultaneous moves. A sweep is a few joins, in which nodes
+move to the neighbouring community that gains most modularity. After some sweeps each community becomes a node,
+and the smaller graph is swept again until no node wants to move. Graphs of every size take the same steps.
+"""
+
+from collections.abc import Iterator
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.graphs.shrinking import both_ways, degrees, label_by_shrinking
+from hireledger.graphs.shrinking import both_ways, degrees, merged, traced_back, undirected
 from hireledger.operators.skew import skewed_join
-from hireledger.session import EDGES_PER_TASK, ship_with_tasks
-from hireledger.storage.scratch import stage
+from hireledger.storage.scratch import stage, stage_counted
 
-ship_with_tasks(__name__)
+_SWEEPS_PER_LEVEL = 10
 
 
 def communities(edges: DataFrame) -> DataFrame:
-    """For each `node` the `label` of its community, chosen for high modularity and the same on every run.
-
-    Nodes merge into their best neighbour while the graph is large, and the Louvain method finishes.
-    """
-    finish_at = EDGES_PER_TASK.get(edges.sparkSession)
-    return label_by_shrinking(edges, _best_neighbours, _louvain, finish_at, keep_loops=True)
-
-
-def _best_neighbours(edges: DataFrame, level: int) -> DataFrame | None:
-    """Each node's `leader`, or None if no merge would gain modularity.
-
-    A node follows the neighbour that gains most, provided that a hashed coin marks that neighbour as
-    staying and the node as free to move. That keeps two nodes from merely swapping places.
+    """For each `node` the `label` of its community, chosen for high modularity and the same on every run."""
+    edges, merges, sweeps = stage(undirected(edges)), [], count()
+    total = 2.0 * (edges.agg(F.sum("weight")).first()[0] or 1)
+    while (leaders := _settled(edges, total, sweeps)) is not None:
+        merges.append(leaders)
+        edges = stage(undirected(merged(edges, leaders)))
+    return traced_back(degrees(edges).select("node", F.col("node").alias("label")), merges)
+
+
+def _settled(edges: DataFrame, total: float, sweeps: Iterator[int]) -> DataFrame | None:
+    """Each `node` with the `leader` of its community after one level's sweeps; None if all are best off alone."""
+    links = both_ways(edges).where(F.col("node") != F.col("neighbour"))
+    alone = nodes = degrees(edges).withColumn("leader", F.col("node"))
+    for sweep in islice(sweeps, _SWEEPS_PER_LEVEL):
+        swept, restless = stage_counted(_swept(nodes, links, total, sweep), F.col("restless"))
+        if not restless:
+            break
+        nodes = swept
+    return None if nodes is alone else nodes.select("node", "leader")
+
+
+def _swept(nodes: DataFrame, links: DataFrame, total: float, sweep: int) -> DataFrame:
+    """Move half of the nodes to their best community, and mark all that have a better one as `restless`.
+
+    A hashed coin picks the half, and the next sweep takes the other. That keeps two nodes from swapping for ever.
     """
-    total = 2.0 * edges.agg(F.sum("weight")).first()[0]
-    links, sizes = both_ways(edges), degrees(edges)
-    for end in ("node", "neighbour"):
-        links = skewed_join(links, sizes.toDF(end, f"{end}_degree"), end, keys_from=both_ways(edges))
-    gain = F.col("weight") - F.col("node_degree") / total * F.col("neighbour_degree")
-    wish = F.when((F.col("node") != F.col("neighbour")) & (gain > 0), F.struct(gain, "neighbour"))
-    wishes = stage(links.groupBy("node").agg(F.max(wish).neighbour.alias("wish")))
-    if wishes.where(F.col("wish").isNotNull()).isEmpty():
-        return None
-    may_move = (F.xxhash64(F.lit(level), "node") < 0) & (F.xxhash64(F.lit(level), "wish") >= 0)
-    return wishes.select("node", F.coalesce(F.when(may_move, F.col("wish")), "node").alias("leader"))
-
-
-def _louvain(edges: list[tuple]) -> dict:
-    """Move nodes to their best neighbouring community while that helps, then repeat on the communities."""
-    degree, neighbours = Counter(), defaultdict(Counter)
-    for a, b, weight in edges:
-        for node, other in ((a, b), (b, a)):
-            degree[node] += weight
-            if node != other:
-                neighbours[node][other] += weight
-    home, volume, total = {node: node for node in sorted(degree)}, degree.copy(), degree.total()
-
-    moved = True
-    while moved:
-        moved = False
-        for node, current in home.items():
-            volume[current] -= degree[node]
-            ties = Counter({current: 0})
-            for other, weight in neighbours[node].items():
-                ties[home[other]] += weight
-            gains = {group: weight * total - volume[group] * degree[node] for group, weight in ties.items()}
-            home[node] = max(gains, key=gains.get)
-            volume[home[node]] += degree[node]
-            moved |= home[node] != current
-
-    if len(set(home.values())) == len(home):
-        return home
-    coarser = _louvain([(home[a], home[b], weight) for a, b, weight in edges])
-    return {node: coarser[group] for node, group in home.items()}
+    homes = nodes.select(F.col("node").alias("neighbour"), F.col("leader").alias("option"))
+    neighbouring = skewed_join(links, homes, "neighbour").select("node", "option", "weight")
+    ties = neighbouring.union(homes.select("*", F.lit(0))).groupBy("node", "option").agg(F.sum("weight").alias("tie"))
+    volumes = nodes.groupBy(F.col("leader").alias("option")).agg(F.sum("degree").alias("volume"))
+    options = skewed_join(ties, nodes, "node", keys_from=links)
+    options = skewed_join(options, volumes, "option", keys_from=neighbouring)
+
+    is_home = F.col("option") == F.col("leader")
+    others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
+    gain = F.col("tie") * total - others.cast("double") * F.col("degree")
+    wishes = options.groupBy("node", "degree", "leader").agg(F.max(F.struct(gain, is_home, "option")).option.alias("wish"))
+    has_turn = (F.xxhash64(F.lit(sweep // 2), "node") < 0) == bool(sweep % 2)
+    leader = F.when(has_turn, F.col("wish")).otherwise(F.col("leader"))
+    return wishes.select("node", "degree", leader.alias("leader"), (F.col("wish") != F.col("leader")).alias("restless"))

@@ -1,18 +1,31 @@
-"""Connected components: the nodes that chains of links of any length tie together."""
+"""Connected components: the nodes that chains of links of any length tie together.
 
+The graph shrinks in passes of joins, in which nodes merge into a neighbour. Once no more than
+`spark.hireledger.linksPerTask` edges are left one task finishes them, which spares a long tail of tiny passes
+and finds the same components.
+"""
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.graphs.shrinking import both_ways, label_by_shrinking
+from hireledger.graphs.shrinking import both_ways, merged, traced_back, undirected
 from hireledger.session import LINKS_PER_TASK, ship_with_tasks
+from hireledger.storage.scratch import stage, stage_counted
 
 ship_with_tasks(__name__)
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """For each `node` linked to another in the pairs (`a`, `b`), a `label` that only its component has."""
-    edges, finish_at = pairs.withColumn("weight", F.lit(1)), LINKS_PER_TASK.get(pairs.sparkSession)
-    return label_by_shrinking(edges, _lowest_nearby, _union_find, finish_at, keep_loops=False)
+    edges, merges = pairs.withColumn("weight", F.lit(1)), []
+    while True:
+        edges, left = stage_counted(undirected(edges.where(F.col("a") != F.col("b"))))
+        if left <= LINKS_PER_TASK.get(pairs.sparkSession):
+            labels = edges.groupBy().applyInPandas(_union_find, edges.select("a", "b").toDF("node", "label").schema)
+            return traced_back(stage(labels), merges)
+        merges.append(stage(_lowest_nearby(edges, len(merges))))
+        edges = merged(edges, merges[-1])
 
 
 def _lowest_nearby(edges: DataFrame, level: int) -> DataFrame:
@@ -30,7 +43,7 @@ def _lowest_nearby(edges: DataFrame, level: int) -> DataFrame:
     return both_ways(edges).groupBy("node").agg(lowest.id.alias("leader"))
 
 
-def _union_find(edges: list[tuple]) -> dict:
+def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
     parent = {}
 
     def root(node):
@@ -39,6 +52,6 @@ def _union_find(edges: list[tuple]) -> dict:
             node = parent[node]
         return node
 
-    for a, b, _ in edges:
+    for a, b in sorted(zip(edges.a, edges.b, strict=True)):
         parent[root(b)] = root(a)
-    return {node: root(node) for node in parent}
+    return pd.DataFrame({"node": list(parent), "label": list(map(root, parent))})

@@ -1,13 +1,7 @@
-"""Undirected graphs with edges (`a`, `b`, `weight`), and labelling their nodes by shrinking them.
+"""Undirected graphs with edges (`a`, `b`, `weight`), and shrinking them by merging nodes into leaders."""
 
-The graph shrinks in passes of joins, in which nodes merge into a neighbour. Once no more than a set
-number of edges are left one task finishes them, which spares a long tail of tiny passes, and the merges
-are then traced back to the original nodes.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,39 +25,17 @@ def degrees(edges: DataFrame) -> DataFrame:
     return both_ways(edges).groupBy("node").agg(F.sum("weight").alias("degree"))
 
 
-def label_by_shrinking(
-    edges: DataFrame,
-    choose_leaders: Callable[[DataFrame, int], DataFrame | None],
-    finish: Callable[[list[tuple]], dict],
-    finish_at: int,
-    keep_loops: bool,
-) -> DataFrame:
-    """Give every `node` a `label` by merging nodes until none wants to or the rest fits a task.
-
-    `choose_leaders` takes the edges and the number of the pass and names each node's `leader`. `finish`
-    labels the nodes of the last `finish_at` edges. A loop is what remains of the edges inside a merged node.
-    """
-
-    def finish_in_task(rest: pd.DataFrame) -> pd.DataFrame:
-        labels = finish(sorted(zip(rest.a, rest.b, rest.weight, strict=True)))
-        return pd.DataFrame({"node": list(labels), "label": list(labels.values())})
+def merged(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges with every `node` replaced by its `leader`. An edge inside a merged node becomes a loop."""
+    led = edges
+    for end in ("a", "b"):
+        led = skewed_join(led, leaders.toDF(end, "leader"), end, keys_from=edges)
+        led = led.withColumn(end, F.col("leader")).drop("leader")
+    return led
 
-    merges = []
-    while True:
-        edges = stage(undirected(edges if keep_loops else edges.where(F.col("a") != F.col("b"))))
-        labels = degrees(edges).select("node", F.col("node").alias("label"))
-        if edges.count() <= finish_at:
-            labels = stage(edges.groupBy().applyInPandas(finish_in_task, labels.schema))
-            break
-        leaders = choose_leaders(edges, len(merges))
-        if leaders is None:
-            break
-        merges.append(stage(leaders))
-        unmerged = edges
-        for end in ("a", "b"):
-            led = skewed_join(edges, merges[-1].toDF(end, "leader"), end, keys_from=unmerged)
-            edges = led.withColumn(end, F.col("leader")).drop("leader")
 
+def traced_back(labels: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
+    """Hand each `label` of the last graph down through the `merges` that led to it, to the nodes of the first."""
     for leaders in reversed(merges):
         labelled = skewed_join(leaders, labels.toDF("leader", "label"), "leader", "left")
         labels = stage(labelled.select("node", F.coalesce("label", "leader").alias("label")))

@@ -1,12 +1,16 @@
 """Even out surpluses and shortages between sites on the globe over the least total distance.
 
-One task solves up to `spark.hireledger.locationsPerTask` sites exactly. More sites are cut into strips
-of that size, which are solved side by side until no surplus is left. The transfers are then cut into
-strips in ever new directions and solved again, as long as that shortens the plan.
+The method is column generation. A plan needs only a few routes per site, and the cheapest plan over a short list
+of routes gives every site a price. Tasks then search all routes, a block at a time, for those shorter than the
+difference in price between their ends, and each site's best join the list. When there are none, no plan over any
+routes is shorter. The size of the blocks, `spark.hireledger.locationsPerTask`, has no bearing on the result.
+
+The search, which grows with the square of the sites, is spread over the cluster. The short list grows only
+with their number, and is solved in one task.
 """
 
-import math
-from itertools import count
+import heapq
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -14,19 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.geo import EARTH_RADIUS_KM
-from hireledger.functions.values import or_zero
-from hireledger.operators.ordered import Running, running_overall, sorted_slices
-from hireledger.operators.rows import union_all
+from hireledger.operators.rows import top_per_key
 from hireledger.session import LOCATIONS_PER_TASK, ship_with_tasks
-from hireledger.storage.scratch import stage
+from hireledger.storage.scratch import stage, stage_counted
 
 ship_with_tasks(__name__)
 
-_PLAN = "source long, target long, units long, metres long"
-_FAR = 2**60
-_GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
-_WORTHWHILE_GAIN = 0.002
-_PATIENCE = 3
+_NEW_ROUTES_PER_SITE = 16
+# Longer than any route. Until the list has enough routes, units may go through an imaginary depot this far away.
+_DEPOT_METRES = 10**8
 
 
 def cheapest_transfers(sites: DataFrame) -> DataFrame:
@@ -34,89 +34,92 @@ def cheapest_transfers(sites: DataFrame) -> DataFrame:
 
     Sites have a `latitude` and a `longitude`, and their surpluses add up to zero.
     """
-    size, directions = max(LOCATIONS_PER_TASK.get(sites.sparkSession), 4), count()
-    sites = open_sites = stage(sites.where(F.col("surplus") != 0))
-    positions, parts = sites.drop("surplus"), []
-
-    while open_sites.count() > size:
-        # Givers and takers are cut separately, so the first strip has both and something always moves.
-        direction, gives = next(directions), F.col("surplus") > 0
-        strips = union_all(_in_strips(open_sites.where(side), direction, size // 2) for side in (gives, ~gives))
-        parts.append(stage(_solve_strips(strips)))
-        settled = _ends(parts[-1]).withColumn("surplus", -F.col("surplus"))
-        left = _net(union_all([open_sites, settled])).where(F.col("surplus") != 0)
-        open_sites = stage(left.join(positions, "site"))
-    plan = union_all([*parts, _solve_strips(open_sites.withColumn("strip", F.lit(0)))])
-
-    lengths = []
-    while parts and (len(lengths) <= _PATIENCE or lengths[-1] < lengths[-1 - _PATIENCE] * (1 - _WORTHWHILE_GAIN)):
-        direction = next(directions)
-        anchored = plan.join(positions, F.col("site") == F.col("source" if direction % 2 else "target"))
-        strips = _in_strips(anchored.drop("site"), direction, size // 2)
-        plan = stage(_solve_strips(_net(_ends(strips, "strip"), "strip").join(positions, "site")))
-        lengths.append(plan.agg(F.sum(F.col("units").cast("double") * F.col("metres"))).first()[0])
-    return plan.groupBy("source", "target").agg(F.sum("units").alias("units"))
-
-
-def _ends(plan: DataFrame, *keep: str) -> DataFrame:
-    """The surplus that each transfer settles at either of its sites."""
-    given = plan.select(*keep, F.col("source").alias("site"), F.col("units").alias("surplus"))
-    return given.union(plan.select(*keep, "target", -F.col("units")))
-
-
-def _net(surpluses: DataFrame, *within: str) -> DataFrame:
-    return surpluses.groupBy(*within, "site").agg(F.sum("surplus").alias("surplus"))
-
-
-def _in_strips(rows: DataFrame, direction: int, size: int) -> DataFrame:
-    """Add `strip`, shared by up to `size` rows that follow each other in the numbered direction."""
-    angle = direction * _GOLDEN_ANGLE
-    along = rows.withColumn("along", F.col("longitude") * math.cos(angle) + F.col("latitude") * math.sin(angle))
-    ranked = running_overall(sorted_slices(along, ["along"]), ["along"], ahead=Running(F.sum, F.lit(1)))
-    return ranked.withColumn("strip", F.floor(or_zero("ahead") / size))
-
-
-def _solve_strips(sites: DataFrame) -> DataFrame:
-    columns = sites.select("strip", "site", "surplus", "latitude", "longitude")
-    return columns.groupBy("strip").applyInPandas(_solve, _PLAN)
-
-
-def _solve(sites: pd.DataFrame) -> pd.DataFrame:
+    sites, count = stage_counted(sites.where(F.col("surplus") != 0))
+    blocks = count // LOCATIONS_PER_TASK.get(sites.sparkSession) + 1
+    # In the solver's table a site is a row from itself to itself, with its surplus going in and its price coming out.
+    site = F.col("site")
+    problem = sites.select(site.alias("source"), site.alias("target"), F.col("surplus").alias("amount"))
+    solution = problem.withColumn("amount", F.when(F.col("amount") > 0, 0).otherwise(_DEPOT_METRES))
+    while True:
+        prices = solution.where("source = target").select(F.col("source").alias("site"), F.col("amount").alias("price"))
+        routes, found = stage_counted(_bargains(sites.join(prices, "site"), blocks))
+        if not found:
+            return solution.where("source != target").withColumnRenamed("amount", "units")
+        problem = problem.union(routes)
+        solution = stage(problem.groupBy().applyInPandas(_solve, "source long, target long, amount long"))
+
+
+def _bargains(sites: DataFrame, blocks: int) -> DataFrame:
+    """The routes (`source`, `target`, `metres`) on which either site saves most against the current prices."""
+    own, other, gives = F.pmod(F.xxhash64("site"), F.lit(blocks)), F.col("other"), F.col("surplus") > 0
+    tile = F.when(gives, own * blocks + other).otherwise(other * blocks + own)
+    tiles = sites.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy(tile)
+    found = tiles.applyInPandas(_bargains_in_tile, "site long, source long, target long, metres long, saving long")
+    best = top_per_key(found, ["site"], [F.desc("saving"), F.asc("source"), F.asc("target")], _NEW_ROUTES_PER_SITE, "rank")
+    return best.select("source", "target", "metres").distinct()
+
+
+def _bargains_in_tile(sites: pd.DataFrame) -> pd.DataFrame:
     sites = sites.sort_values("site")
     north, east = np.radians(sites.latitude.to_numpy()), np.radians(sites.longitude.to_numpy())
     points = np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
-    names, surplus = sites.site.to_numpy(), sites.surplus.to_numpy()
-    gives, takes = surplus > 0, surplus < 0
-    chords = np.linalg.norm(points[gives][:, None] - points[takes][None], axis=2)
+    names, prices, gives = sites.site.to_numpy(), sites.price.to_numpy(), sites.surplus.to_numpy() > 0
+    source, target = (grid.ravel() for grid in np.meshgrid(np.flatnonzero(gives), np.flatnonzero(~gives)))
+    chords = np.linalg.norm(points[source] - points[target], axis=1)
     metres = np.rint(2_000 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chords / 2, 1))).astype(np.int64)
-    flow = _least_cost_flow(surplus[gives], -surplus[takes], metres)
-    used = np.nonzero(flow)
-    ends = {"source": names[gives][used[0]], "target": names[takes][used[1]]}
-    return pd.DataFrame(ends | {"units": flow[used], "metres": metres[used]})
-
-
-def _least_cost_flow(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """Successive shortest paths: keep serving the cheapest open demand, rerouting earlier flow on the way."""
-    flow = np.zeros_like(cost)
-    while supply.any() and demand.any():
-        to_source, via_target = np.where(supply > 0, 0, _FAR), np.full(len(supply), -1)
-        to_target, via_source = np.full(len(demand), _FAR), np.full(len(demand), -1)
-        closer = supply > 0
-        while closer.any():
-            onward = to_source[:, None] + cost
-            via_source = np.where(onward.min(0) < to_target, onward.argmin(0), via_source)
-            to_target = onward.min(0)
-            back = np.where(flow > 0, to_target - cost, _FAR)
-            closer = back.min(1) < to_source
-            to_source[closer], via_target[closer] = back.min(1)[closer], back.argmin(1)[closer]
-
-        targets = [np.where(demand > 0, to_target, _FAR).argmin()]
-        while via_target[via_source[targets[-1]]] >= 0:
-            targets.append(via_target[via_source[targets[-1]]])
-        sources = via_source[targets]
-        units = min(supply[sources[-1]], demand[targets[0]], *flow[sources[:-1], targets[1:]])
-        flow[sources, targets] += units
-        flow[sources[:-1], targets[1:]] -= units
-        supply[sources[-1]] -= units
-        demand[targets[0]] -= units
-    return flow
+    saving = prices[target] - prices[source] - metres
+    routes = pd.DataFrame({"source": names[source], "target": names[target], "metres": metres, "saving": saving})
+    routes = routes[saving > 0].sort_values(["saving", "source", "target"], ascending=[False, True, True])
+    ends = pd.concat(routes.assign(site=routes[end]) for end in ("source", "target"))
+    return ends.groupby("site").head(_NEW_ROUTES_PER_SITE)
+
+
+def _solve(problem: pd.DataFrame) -> pd.DataFrame:
+    """Successive shortest paths: serve the nearest shortage of each surplus, rerouting earlier units on the way."""
+    excess, length = Counter(), defaultdict(dict)
+    for source, target, amount in sorted(problem.itertuples(index=False)):
+        if source == target:
+            excess[source] = amount
+            source, target, amount = (source, None, _DEPOT_METRES) if amount > 0 else (None, target, _DEPOT_METRES)
+        length[source][target] = amount
+
+    price, arriving = Counter(), defaultdict(Counter)
+    for giver in excess:
+        while excess[giver] > 0:
+            taker, steps = _nearest_shortage(giver, excess, length, arriving, price)
+            undone = [arriving[start][end] for start, end in steps if end not in length[start]]
+            units = min(excess[giver], -excess[taker], *undone)
+            excess.update({giver: -units, taker: units})
+            for start, end in steps:
+                if end in length[start]:
+                    arriving[end][start] += units
+                else:
+                    arriving[start][end] -= units
+
+    flows = [(source, target, units) for target in excess for source, units in arriving[target].items()]
+    transfers = [flow for flow in flows if flow[0] is not None and flow[2]]
+    return pd.DataFrame(transfers + [(site, site, price[site]) for site in excess], columns=problem.columns)
+
+
+def _nearest_shortage(giver: int, excess: Counter, length: dict, arriving: dict, price: Counter) -> tuple[int, list]:
+    """Dijkstra's search on lengths net of prices, which it then adjusts so that no net length is negative."""
+    reached, came_from, frontier, pushed = {}, {}, [(0, 0, giver, giver)], 0
+    while True:
+        distance, _, site, previous = heapq.heappop(frontier)
+        if site in reached:
+            continue
+        reached[site], came_from[site] = distance, previous
+        if excess[site] < 0:
+            break
+        backwards = ((source, -length[source][site]) for source, units in arriving[site].items() if units)
+        for other, metres in (*length[site].items(), *backwards):
+            if other not in reached:
+                pushed += 1
+                heapq.heappush(frontier, (distance + metres + price[site] - price[other], pushed, other, site))
+
+    price.update({nearer: own - distance for nearer, own in reached.items()})
+    taker, steps = site, []
+    while site != giver:
+        steps.append((came_from[site], site))
+        site = came_from[site]
+    return taker, steps

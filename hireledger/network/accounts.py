@@ -28,7 +28,7 @@ def identifiers(users: DataFrame) -> DataFrame:
 
 def account_links(users: DataFrame) -> DataFrame:
     """Pairs (`a`, `b`) tying each holder of a shared identifier to its lowest holder, and not to all."""
-    held = identifiers(users)
+    held = stage(identifiers(users))
     holders = held.groupBy("identifier").agg(F.min("user_id").alias("a"), F.max("user_id").alias("highest"))
     shared = stage(holders.where(F.col("a") != F.col("highest")).drop("highest"))
     return skewed_join(held, shared, "identifier").select("a", F.col("user_id").alias("b"))

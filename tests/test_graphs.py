@@ -61,7 +61,7 @@ def test_components_of_long_chains_stars_and_pairs(spark, any_task_size):
     assert len({(labels[node], expected[node]) for node in labels}) == len(set(labels.values())) == 4
 
 
-def test_communities_recover_tight_groups_in_any_row_order(spark, any_task_size):
+def test_communities_recover_tight_groups_in_any_row_order(spark):
     groups = [range(start, start + 6) for start in range(0, 24, 6)]
     edges = [(a, b, 9) for group in groups for a, b in combinations(group, 2)]
     edges += [(node, (node + 7) % 24, 1) for node in range(0, 24, 3)]
@@ -89,14 +89,13 @@ def test_transfers_settle_every_site_over_the_least_distance(sites):
     assert not brute_force.can_be_shortened(plan, position)
 
 
-def test_transfers_between_more_sites_than_a_task_takes_come_close_to_the_least_distance(spark, sites):
-    table, position, surplus = sites
+def test_transfers_are_the_same_however_few_sites_a_task_takes(spark, sites):
+    table, _, _ = sites
+    with configured(spark, {LOCATIONS_PER_TASK.key: 5}):
+        plan = rows_of(cheapest_transfers(table))
+    assert plan == rows_of(cheapest_transfers(table))
 
-    def length(plan):
-        return sum(units * brute_force.distance_km(position[a], position[b]) for a, b, units in plan)
 
-    with configured(spark, {LOCATIONS_PER_TASK.key: 30}):
-        plan = rows_of(cheapest_transfers(table))
-    assert brute_force.settled_by(plan) == surplus
-    assert all(surplus[source] > 0 > surplus[target] and units > 0 for source, target, units in plan)
-    assert length(plan) <= 1.1 * length(rows_of(cheapest_transfers(table)))
+def test_empty_graphs_need_no_communities_or_transfers(spark, sites):
+    assert communities(literal_rows(spark, [], schema_of(a=BIGINT, b=BIGINT, weight=BIGINT))).collect() == []
+    assert cheapest_transfers(sites[0].limit(0)).collect() == []

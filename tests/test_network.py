@@ -9,6 +9,7 @@ import pytest
 from hireledger.functions.sql import finite
 from hireledger.network import queries
 from hireledger.plans.sql import PLACES, POSITIONS, TIMED_RENTALS
+from hireledger.session import EDGES_PER_TASK, LOCATIONS_PER_TASK, configured
 from tests import brute_force
 from tests.comparison import assert_same_rows, duckdb_rows, rows_of
 
@@ -90,3 +91,10 @@ def test_fleet_rebalancing_plan_is_complete_and_shortest(spark, data_dir):
         assert surplus[source] > 0 > surplus[target] and vehicles > 0
         assert distance == pytest.approx(brute_force.distance_km(position[source], position[target]), abs=1e-6)
     assert not brute_force.can_be_shortened(plan, position)
+
+
+@pytest.mark.parametrize("query", [queries.location_communities, queries.fleet_rebalancing_plan], ids=["regions", "plan"])
+def test_smaller_tasks_give_the_same_rows(spark, sample_dir, query):
+    with configured(spark, {EDGES_PER_TASK.key: 500, LOCATIONS_PER_TASK.key: 100, "spark.sql.shuffle.partitions": 3}):
+        rows = rows_of(query(spark, sample_dir))
+    assert_same_rows(query(spark, sample_dir), rows)
