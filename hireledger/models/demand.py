@@ -4,7 +4,7 @@ A single location's last weeks are too noisy to repeat, but its share of the bus
 pattern are steady. So the whole network's recent weekly volume is split by those long-run shares.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.functions.times import DAY, day_number, midnight
@@ -20,8 +20,20 @@ _VOLUME_WEEKS = 2
 _SHARE_HALF_LIFE_WEEKS = 16
 # A location's weekday pattern leans on the network's as if that were this many pickups of its own.
 _PATTERN_PRIOR = 20
-# A day teaches no more than this many typical days of its location, so that a bulk import is not forecast.
-_SPIKE_FACTOR = 5
+_NEIGHBOURING_WEEKS = 3
+# The square root of a Poisson count has a deviation of a half, so chance hardly ever moves it this far.
+_ONE_OFF_DISTANCE = 3.0
+
+
+def _recurring(pickups: Column, ahead: Column) -> Column:
+    """What a day teaches: its pickups, drawn to the median of its location and weekday the more they stand alone.
+
+    A peak that comes every week is that median and is learned in full. A single bulk import counts for next to nothing.
+    """
+    weekday = Window.partitionBy("pickup_location", F.pmod(ahead, F.lit(7)), ahead < 0).orderBy(ahead)
+    nearby = F.array_sort(F.collect_list(pickups).over(weekday.rowsBetween(-_NEIGHBOURING_WEEKS, _NEIGHBOURING_WEEKS)))
+    median = nearby[F.shiftright(F.size(nearby) - 1, 1)]
+    return median + (pickups - median) / (1 + ((F.sqrt(pickups) - F.sqrt(median)) / _ONE_OFF_DISTANCE) ** 4)
 
 
 def _history(rentals: DataFrame, first_day: int, days: int) -> DataFrame:
@@ -30,7 +42,6 @@ def _history(rentals: DataFrame, first_day: int, days: int) -> DataFrame:
     `counts` begins one week before `first_day`, and so does the week in `pattern`.
     """
     ahead, pickups = F.col("ahead"), F.col("count")
-    typical = F.exp(F.avg(F.when(ahead < 0, F.log(pickups))).over(Window.partitionBy("pickup_location")))
     learned = F.col("learned")
     faded = F.when(ahead < 0, learned * F.pow(2.0, F.floor(ahead / 7) / _SHARE_HALF_LIFE_WEEKS))
     pattern = (sum_or_zero(F.when(F.pmod(ahead, F.lit(7)) == weekday, faded)) for weekday in range(7))
@@ -38,7 +49,7 @@ def _history(rentals: DataFrame, first_day: int, days: int) -> DataFrame:
         started(rentals.where(has("pickup_location")))
         .groupBy("pickup_location", (day_number("start") - first_day).alias("ahead"))
         .count()
-        .withColumn("learned", F.least(pickups, typical * _SPIKE_FACTOR))
+        .withColumn("learned", _recurring(pickups, ahead))
         .groupBy("pickup_location")
         .agg(
             F.array(*pattern).alias("pattern"),

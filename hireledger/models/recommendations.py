@@ -12,6 +12,7 @@ from hireledger.functions.times import midnight
 from hireledger.functions.values import has
 from hireledger.models.reporting import report_quality
 from hireledger.operators.rows import top_per_key, union_all, with_copies
+from hireledger.operators.skew import skewed_join
 from hireledger.plans.rentals import started
 from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse
@@ -46,9 +47,10 @@ def _offers(users: DataFrame, charts: DataFrame, known: DataFrame, count: int) -
     wanted = users.withColumn("chart", F.explode(F.array_distinct(F.array("home", F.lit(None))))).select(
         "user_id", "chart", F.explode(F.sequence(F.lit(1), F.col("used").cast("int") + count)).alias("entry")
     )
-    in_chart = F.col("chart").eqNullSafe(F.col("home")) & (F.col("entry") == F.col("position"))
+    wanted = wanted.select("user_id", F.concat_ws(":", "entry", "chart").alias("place"))
+    offered = skewed_join(wanted, charts.withColumn("place", F.concat_ws(":", "position", "home")), "place")
     unused = (
-        union_all([wanted.join(charts, in_chart), known])
+        union_all([offered.drop("place"), known])
         .repartition("user_id")
         .groupBy(*_VISIT)
         .agg(
@@ -76,7 +78,7 @@ def recommend_locations(rentals: DataFrame, warehouse: Warehouse, cutoff: str, c
     offers = warehouse.save(NAME, _offers(users, charts, known, count))
 
     candidates = charts.where(~has("home")).select("location_id")
-    tried = visits.where(F.col("pickups") == 0).join(candidates, "location_id").join(users, "user_id")
+    tried = skewed_join(visits.where(F.col("pickups") == 0), candidates, "location_id").join(users, "user_id")
     explorers = tried.select("user_id", "used", F.lit(None).cast("long").alias("home")).distinct()
     popular = _offers(explorers, charts, known, count).withColumnRenamed("list_rank", "popular_rank")
     measures = (

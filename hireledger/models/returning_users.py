@@ -1,9 +1,12 @@
 """Which customers will rent again.
 
-The model learns from the past by stepping back one horizon: it describes each user as of that earlier
-day and sees who came back before the cutoff. The same description as of the cutoff is then scored.
+The model learns from the past by stepping back one horizon, or less if the history is short. It describes each
+user as of that earlier day and sees who came back before the cutoff. The same description as of the cutoff is
+then scored.
 """
 
+from itertools import accumulate
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.times import DAY, midnight
 from hireledger.functions.values import has
-from hireledger.models.reporting import report_quality, require_examples
+from hireledger.models.reporting import report_quality
 from hireledger.plans.rentals import started
 from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse
@@ -20,11 +23,11 @@ from hireledger.storage.warehouse import Warehouse
 NAME = "return_model"
 
 
-def _as_of(moment: int, horizon: int) -> Column:
+def _as_of(moment: int, lately: int, horizon: int) -> Column:
     """An aggregate of a user's starts: their habits before `moment`, and whether they `returned` after it."""
     start = F.col("start")
     earlier = F.when(start < moment, start)
-    past, recent = F.count(earlier), F.count_if(earlier >= moment - horizon)
+    past, recent = F.count(earlier), F.count_if(earlier >= moment - lately)
     days_idle, days_known = (moment - F.max(earlier)) / DAY, (moment - F.min(earlier)) / DAY
     return F.struct(
         past.alias("past_rentals"),
@@ -38,18 +41,24 @@ def _examples(users: DataFrame, moment: str) -> DataFrame:
     return known.withColumns({"features": array_to_vector("habits"), "label": F.col("returned").cast("double")})
 
 
+def _step_back(starts: DataFrame, now: int, horizon_days: int) -> int:
+    """The most seconds, in whole days up to the horizon, that leave half of the past rentals further back."""
+    age = F.least(F.floor((now - 1 - F.col("start")) / DAY), F.lit(horizon_days))
+    per_age = sorted(starts.where(F.col("start") < now).groupBy(age).count().collect(), reverse=True)
+    half, older = sum(rentals for _, rentals in per_age) / 2, accumulate(rentals for _, rentals in per_age)
+    return next((days * DAY for (days, _), rentals in zip(per_age, older, strict=True) if rentals >= half), 0)
+
+
 def predict_returns(rentals: DataFrame, warehouse: Warehouse, cutoff: str, horizon_days: int = 90) -> DataFrame:
     """For everyone who rented before `cutoff`: the chance of a rental within the horizon, and the outcome."""
-    now, horizon = midnight(cutoff), horizon_days * DAY
-    users = stage(
-        started(rentals.where(has("user_id")))
-        .groupBy("user_id")
-        .agg(_as_of(now - horizon, horizon).alias("earlier"), _as_of(now, horizon).alias("current"))
-    )
+    now, starts = midnight(cutoff), stage(started(rentals.where(has("user_id"))).select("user_id", "start"))
+    step = _step_back(starts, now, horizon_days)
+    moments = _as_of(now - step, step, step).alias("earlier"), _as_of(now, step, horizon_days * DAY).alias("current")
+    users = stage(starts.groupBy("user_id").agg(*moments))
     current, shown = _examples(users, "current"), ("user_id", "past_rentals", "returned")
     if current.isEmpty():
         return current.select(*shown, F.lit(0.0).alias("return_probability"))
-    earlier = require_examples(_examples(users, "earlier"), NAME)
+    earlier = _examples(users, "earlier")
     LogisticRegression(regParam=1e-3, tol=1e-4).fit(earlier).write().overwrite().save(warehouse.path(NAME))
 
     scored = LogisticRegressionModel.load(warehouse.path(NAME)).transform(current)

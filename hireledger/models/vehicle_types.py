@@ -1,16 +1,16 @@
 """A vehicle's type, told from its brand and from what it rents for.
 
 The model is naive Bayes: a brand's frequency within each type, and a normal curve per type for the
-logarithm of the daily rate. Vehicles are dealt into folds by id and each fold is predicted from the
-others, so a recorded type is questioned by a model that never saw it. The model consists of sums,
-so all folds are trained in a single aggregation.
+logarithm of the daily rate. The model consists of sums. Each vehicle's own share is taken out of them before
+it is predicted, so a recorded type is questioned by a model that never saw it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.functions.values import blank_to_null, has, or_zero, plain_spelling
+from hireledger.functions.values import blank_to_null, has, or_zero, plain_spelling, sum_or_zero
 from hireledger.models.reporting import report_quality
+from hireledger.operators.skew import skewed_join
 from hireledger.plans.rentals import daily_rate, paid_trips
 from hireledger.session import run_together
 from hireledger.storage.scratch import stage
@@ -18,7 +18,8 @@ from hireledger.storage.warehouse import Warehouse
 
 NAME = "proposed_vehicle_types"
 
-_FOLDS = 10
+# Types are free text, so there is no end to their misspellings. Only this many of the most common are proposed.
+_PROPOSED_TYPES = 100
 _UNSEEN_BRAND_WEIGHT = 0.1
 _MIN_VARIANCE = 1e-3
 # A rate further from a type than this many squared deviations says no more against it.
@@ -38,48 +39,56 @@ def vehicle_evidence(vehicles: DataFrame, rentals: DataFrame) -> DataFrame:
     return register.join(rates, "vehicle_id", "left")
 
 
-def _sums_of_other_folds(folded: DataFrame) -> DataFrame:
-    """For each fold, type and brand: the count and the rate sums of the typed vehicles outside the fold."""
-    rate = F.col("log_rate")
-    sums = {"vehicles": F.count("*"), "rated": F.count(rate), "rates": F.sum(rate), "squares": F.sum(rate * rate)}
-    return (
-        folded.where(has("recorded_type"))
-        .groupBy("fold", F.col("recorded_type").alias("type"), "brand")
-        .agg(*(total.alias(name) for name, total in sums.items()))
-        .withColumn("fold", F.explode(F.array_remove(F.lit(list(range(_FOLDS))), F.col("fold"))))
-        .groupBy("fold", "type", "brand")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+def _without_own_share(sums: Column) -> Column:
+    """What the other vehicles say of a type. Its `rarity` is minus their number, so that common types sort first."""
+    own = sums["type"].eqNullSafe(F.col("recorded_type")).cast("int")
+    rate = own * or_zero("log_rate")
+    rated, rates = sums.rated - own * has("log_rate").cast("int"), sums.rates - rate
+    mean = F.try_divide(rates, rated)
+    return F.struct(
+        (own - sums.vehicles).alias("rarity"),
+        sums["type"].alias("type"),
+        (or_zero(F.col("brand_types")[sums["type"]]) - own).alias("brand_fellows"),
+        rated.alias("rated"),
+        mean.alias("mean"),
+        or_zero(sums.squares - rate * rate - mean * rates).alias("scatter"),
     )
 
 
-def _rate_curves(sums: DataFrame) -> DataFrame:
-    """Per fold and type: the mean log rate, and the variance around such means that all types share."""
-    mean = F.try_divide(F.sum("rates"), F.sum("rated"))
-    types = sums.groupBy("fold", "type").agg(
-        mean.alias("mean"),
-        F.sum("rated").alias("rated"),
-        (F.sum("squares") - mean * F.sum("rates")).alias("scatter"),
-    )
-    fold = Window.partitionBy("fold")
-    variance = F.try_divide(F.sum("scatter").over(fold), F.sum("rated").over(fold))
-    return types.select("fold", "type", "mean", F.greatest(variance, F.lit(_MIN_VARIANCE)).alias("variance"))
+def _total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def predict_types(evidence: DataFrame) -> DataFrame:
-    """Each vehicle's likeliest type and its probability; null and 0 if no other fold has a typed vehicle."""
-    folded = evidence.withColumn("fold", F.pmod(F.hash("vehicle_id"), F.lit(_FOLDS)))
-    sums = stage(_sums_of_other_folds(folded))
-    surprise = F.least((F.col("log_rate") - F.col("mean")) ** 2 / F.col("variance"), F.lit(_MAX_SURPRISE))
+def _weighed(model: Column) -> Column:
+    surprise = F.least((F.col("log_rate") - model.mean) ** 2 / F.col("variance"), F.lit(_MAX_SURPRISE))
     rate_fit = F.when(has("log_rate"), F.exp(-surprise / 2)).otherwise(1.0)
-    weight = F.when(has("type"), (or_zero("vehicles") + _UNSEEN_BRAND_WEIGHT) * rate_fit)
-    return (
-        folded.join(_rate_curves(sums), "fold", "left")
-        .join(sums.select("fold", "type", "brand", "vehicles"), ["fold", "type", "brand"], "left")
-        .groupBy("vehicle_id", "recorded_type")
-        .agg(
-            F.min(F.struct(-weight, "type"))["type"].alias("predicted_type"),
-            or_zero(F.max(weight) / F.sum(weight)).alias("confidence"),
-        )
+    return F.when(model.rarity < 0, (model.brand_fellows + _UNSEEN_BRAND_WEIGHT) * rate_fit).otherwise(0.0)
+
+
+def predict_types(evidence: DataFrame) -> DataFrame:
+    """Each vehicle's likeliest type and its probability.
+
+    The only typed vehicle of a fleet gets the only type there is, with a probability of 0. Without any typed
+    vehicle the type is null.
+    """
+    typed, rate = evidence.where(has("recorded_type")).withColumnRenamed("recorded_type", "type"), F.col("log_rate")
+    sums = {"vehicles": F.count("*"), "rated": F.count(rate), "rates": sum_or_zero(rate), "squares": sum_or_zero(rate**2)}
+    types = typed.groupBy("type").agg(*(total.alias(name) for name, total in sums.items()))
+    types = stage(types.orderBy(F.desc("vehicles"), "type").limit(_PROPOSED_TYPES + 1))
+    per_brand = typed.groupBy("brand", "type").count().join(F.broadcast(types), "type", "left_semi")
+    brands = per_brand.groupBy("brand").agg(F.map_from_entries(F.collect_list(F.struct("type", "count"))).alias("brand_types"))
+
+    vehicles = skewed_join(evidence, stage(brands), "brand", "left")
+    vehicles = vehicles.withColumn("types", types.agg(F.collect_list(F.struct("*"))).scalar())
+    vehicles = vehicles.withColumn("models", F.slice(F.array_sort(F.transform("types", _without_own_share)), 1, _PROPOSED_TYPES))
+    variance = F.try_divide(_total("models.scatter"), _total("models.rated"))
+    vehicles = vehicles.withColumn("variance", F.greatest(variance, F.lit(_MIN_VARIANCE)))
+    vehicles, best = vehicles.withColumn("weights", F.transform("models", _weighed)), F.array_max("weights")
+    return vehicles.select(
+        "vehicle_id",
+        "recorded_type",
+        F.get("models.type", F.array_position("weights", best).cast("int") - 1).alias("predicted_type"),
+        or_zero(F.try_divide(best, _total("weights"))).alias("confidence"),
     )
 
 

@@ -15,7 +15,7 @@ from hireledger.functions.times import epoch_seconds, midnight
 from hireledger.models import demand, prices, queries, recommendations, returning_users, segments, vehicle_types
 from hireledger.operators.rows import literal_rows
 from hireledger.plans.sql import TIMED_RENTALS
-from hireledger.sources.feeds import FEEDS, LOCATIONS, RENTALS, VEHICLES
+from hireledger.sources.feeds import DOUBLE, FEEDS, LOCATIONS, RENTALS, TEXT, VEHICLES, schema_of
 from hireledger.sources.tables import read_table, read_tables
 from hireledger.storage.warehouse import Warehouse
 from tests.awkward import write_tables
@@ -83,6 +83,22 @@ def test_a_bulk_import_is_not_forecast_to_recur(spark, sample_dir, warehouse):
     assert report.forecast_squared_error <= 0.8 * report.baseline_squared_error
 
 
+def test_a_weekly_peak_is_forecast_in_full(spark):
+    days = [date(2023, 9, 4) + timedelta(ahead) for ahead in range(119)]
+    starts = [str(day) for day in days for _ in range(100 if day.weekday() == 5 else 2)]
+    rentals = literal_rows(spark, [(None, None, None, start, None, 1, 1, None) for start in starts], RENTALS.schema)
+    rows = rows_of(demand.forecast(rentals, "2023-12-04").drop("baseline_pickups"))
+    assert sum(abs(forecast - actual) for _, _, actual, forecast in rows) <= 0.01 * sum(row[2] for row in rows)
+
+
+@pytest.mark.parametrize("first_day", ["2023-07-13", "2023-09-30"])
+def test_a_history_shorter_than_the_horizon_still_scores_every_user(spark, sample_dir, warehouse, first_day):
+    rentals = read_table(spark, sample_dir, RENTALS).where(~starts_before(first_day))
+    users = returning_users.predict_returns(rentals, warehouse, "2023-10-01").toPandas()
+    assert len(users) == rentals.where(starts_before("2023-10-01")).select("user_id").dropna().distinct().count() > 0
+    assert users.return_probability.between(0, 1).all()
+
+
 @pytest.mark.parametrize(("starts", "chance"), [(["2023-01-01"], 0.0), (["2023-01-01", "2023-09-01"], 1.0)])
 def test_return_chances_where_the_past_knows_one_outcome(spark, warehouse, starts, chance):
     rows = [(None, user, None, start, None, None, None, None) for user in "ab" for start in starts]
@@ -233,6 +249,17 @@ def test_vehicle_types(spark, data_dir, has_patterns, warehouse):
     assert spark.read.parquet(warehouse.path(vehicle_types.NAME)).count() == len(vehicles) - len(typed)
 
 
+@pytest.mark.parametrize(
+    ("recorded", "predicted"),
+    [(["suv", "van", None], ["van", "suv", "suv"]), (["suv", None], ["suv", "suv"]), ([None], [None])],
+    ids=["two typed", "one typed", "none typed"],
+)
+def test_a_tiny_fleet_gets_a_type_wherever_there_is_one(spark, recorded, predicted):
+    rows = [(f"v{number}", kind, "", None) for number, kind in enumerate(recorded)]
+    evidence = literal_rows(spark, rows, schema_of(vehicle_id=TEXT, recorded_type=TEXT, brand=TEXT, log_rate=DOUBLE))
+    assert [row[2] for row in rows_of(vehicle_types.predict_types(evidence))] == predicted
+
+
 def test_a_vehicle_s_own_type_does_not_sway_its_prediction(spark, awkward_dir):
     vehicles, rentals = read_tables(spark, awkward_dir, VEHICLES, RENTALS)
     is_it = F.col("vehicle_id") == "v1"
