@@ -1,6 +1,6 @@
 """Failures that halt a run."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 
 class DataQualityError(Exception):
@@ -10,10 +10,15 @@ class DataQualityError(Exception):
 
 
 class MissingColumnsError(DataQualityError):
-    """A feed lacks columns that a job requires."""
+    """The feed `dataset` lacks `columns` that a job requires."""
 
     reason = "missing_column"
 
+    def __init__(self, dataset: str, columns: Sequence[str], file: str | None = None):
+        self.dataset, self.columns = dataset, tuple(columns)
+        where = f"{dataset} ({file})" if file else dataset
+        super().__init__(f"{where} lacks the required columns {', '.join(columns)}")
+
 
 class TooManyRejectsError(DataQualityError):
     """So much of a feed was rejected that figures from the rest would mislead."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +13,17 @@ from hireledger.storage.scratch import stage
 
 
 class Landing:
-    """CSV paths by feed name. Each feed is parsed once, however many jobs and tables draw on it."""
+    """CSV paths by feed name. Each feed is parsed once, however many jobs and tables draw on it.
+
+    Headers and records always come from the same files. If those cannot be parsed, the next try lists and
+    checks the feed again.
+    """
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str], dialect: Dialect = STANDARD):
         self._spark = spark
         self._paths = dict(paths)
         self._dialect = dialect
-        self._locks = {name: Lock() for name in paths}
+        self._locks = {name: RLock() for name in paths}
         self._files: dict[str, CsvFeed] = {}
         self._rows: dict[str, DataFrame] = {}
 
@@ -28,20 +32,31 @@ class Landing:
         """The four feeds in the folders of their names."""
         return cls(spark, {feed.name: f"{raw_root.rstrip('/')}/{feed.name}" for feed in FEEDS}, dialect)
 
+    def afresh(self) -> "Landing":
+        """The same paths, to be listed, checked and parsed anew."""
+        return Landing(self._spark, self._paths, self._dialect)
+
     def load(self, *rules: Rule) -> list[DataFrame]:
         """All rows of each rule's feed. Every header is checked before any record is read."""
-        run_together(self._spark, *(partial(self._check_header, rule) for rule in rules))
-        return run_together(self._spark, *(partial(self._parsed, rule.feed) for rule in rules))
+        run_together(self._spark, *(partial(self._checked, rule) for rule in rules))
+        return run_together(self._spark, *(partial(self._parsed, rule) for rule in rules))
 
-    def _check_header(self, rule: Rule) -> None:
+    def _checked(self, rule: Rule) -> CsvFeed:
         name = rule.feed.name
         with self._locks[name]:
             if name not in self._files:
                 self._files[name] = CsvFeed.open(self._spark, rule.feed, self._paths[name], self._dialect)
-        self._files[name].require(rule.required)
+            self._files[name].require(rule.required)
+            return self._files[name]
 
-    def _parsed(self, feed: Feed) -> DataFrame:
-        with self._locks[feed.name]:
-            if feed.name not in self._rows:
-                self._rows[feed.name] = stage(self._files[feed.name].read())
-            return self._rows[feed.name]
+    def _parsed(self, rule: Rule) -> DataFrame:
+        name = rule.feed.name
+        with self._locks[name]:
+            files = self._checked(rule)
+            if name not in self._rows:
+                try:
+                    self._rows[name] = stage(files.read())
+                except Exception:
+                    del self._files[name]
+                    raise
+            return self._rows[name]

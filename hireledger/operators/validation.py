@@ -9,11 +9,11 @@ from hireledger.functions.values import all_of, blank_to_null, is_filled, is_tex
 from hireledger.sources.feeds import Rule
 
 
-def require_columns(found: Iterable[str], required: Iterable[str], dataset: str) -> None:
+def require_columns(found: Iterable[str], required: Iterable[str], dataset: str, file: str | None = None) -> None:
     """Fail, naming all of them, if required columns are absent. Names must match exactly."""
     missing = sorted(set(required) - set(found))
     if missing:
-        raise MissingColumnsError(f"{dataset} lacks the required columns {', '.join(missing)}")
+        raise MissingColumnsError(dataset, missing, file)
 
 
 def is_accepted(rule: Rule) -> Column:

@@ -1,20 +1,28 @@
 """Headered CSV files: feeds read by column name, and a writer whose output reads back unchanged."""
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from hireledger.operators.rows import union_all
+from hireledger.operators.rows import literal_rows, union_all
 from hireledger.operators.validation import require_columns
 from hireledger.session import sibling_session
 from hireledger.sources.feeds import TEXT, Feed
 
 _ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True)
@@ -42,41 +50,47 @@ STANDARD = Dialect()
 MULTILINE = Dialect(multiline=True)
 
 
-def file_headers(spark: SparkSession, path: str, dialect: Dialect = STANDARD) -> dict[tuple[str, ...], list[str]]:
-    """The files under `path`, grouped by the column names in their first line.
-
-    Each file is opened by a task of its own that stops at that line, so the cost follows the number of
-    files and not their size. Files without any text have no header and are left out.
-    """
-    text = sibling_session(spark, _ONE_TASK_PER_FILE).read.text(path, recursiveFileLookup=True)
-    lines = text.select("_metadata.file_path", "value").where(F.trim("value") != "")
-    # A limit ends every task after one row before it keeps one of them all; the observation sees each.
-    seen = Observation()
-    lines.observe(seen, F.collect_list(F.struct(*lines.columns)).alias("lines")).limit(1).count()
-    files = defaultdict(list)
-    for file, line in sorted(set(seen.get["lines"])):
-        files[dialect.names(line)].append(file)
-    return dict(files)
-
-
 @dataclass(frozen=True)
 class CsvFeed:
-    """A feed's CSV file or folder whose headers are known but whose records have not been read."""
+    """A feed's CSV files whose headers are known but whose records have not been read.
+
+    `headers` lists the files by the column names in their first line. These files and no others are read, so
+    one that lands later waits for the next run, and one that is rewritten after `newest` fails the read.
+    """
 
     spark: SparkSession
     feed: Feed
     path: str
     dialect: Dialect
     headers: dict[tuple[str, ...], list[str]]
+    newest: int | None
 
     @classmethod
     def open(cls, spark: SparkSession, feed: Feed, path: str, dialect: Dialect = STANDARD) -> "CsvFeed":
-        return cls(spark, feed, path, dialect, file_headers(spark, path, dialect) or {(): [path]})
+        """List the files at or under `path` and read the first line of each.
+
+        The tasks report each distinct header once. Only where there are several do they also name the files
+        that depart from the usual one.
+        """
+        text = sibling_session(spark, _ONE_TASK_PER_FILE).read.text(path, recursiveFileLookup=True)
+        modified = F.unix_micros("_metadata.file_modification_time").alias("modified")
+        lines = text.select("_metadata.file_path", modified, "value").where(F.trim("value") != "")
+        usual, distinct, newest = _over_first_lines(lines, F.mode("value"), F.collect_set("value"), F.max("modified"))
+
+        headers, rest = defaultdict(list), set(map(_plain_path, text.inputFiles()))
+        if unusual := sorted(set(distinct) - {usual}):
+            listings = (F.collect_set(F.when(F.col("value") == line, F.col("file_path"))) for line in unusual)
+            for line, files in zip(unusual, _over_first_lines(lines, *listings), strict=True):
+                headers[dialect.names(line)] += sorted(map(_plain_path, files))
+                rest.difference_update(map(_plain_path, files))
+        if usual:
+            headers[dialect.names(usual)] += sorted(rest)
+        return cls(spark, feed, path, dialect, dict(headers), newest)
 
     def require(self, columns: Iterable[str]) -> None:
-        """Fail unless every file's header names all the columns."""
-        for header, files in self.headers.items():
-            require_columns(header, columns, f"{self.feed.name} ({files[0]})")
+        """Fail unless there is a header, and every file's header names all the columns."""
+        for header, files in (self.headers or {(): [self.path]}).items():
+            require_columns(header, columns, self.feed.name, files[0])
 
     def read(self) -> DataFrame:
         """The records under the declared schema, bound by header name.
@@ -84,28 +98,36 @@ class CsvFeed:
         Files may order their columns differently. Unknown columns and surplus fields are ignored;
         absent columns, empty fields and malformed numbers are null.
         """
+        if not self.headers:
+            return literal_rows(self.spark, [], self.feed.schema)
         return union_all(self._read_layout(header) for header in self.headers)
 
     def _read_layout(self, header: tuple[str, ...]) -> DataFrame:
         declared = {header.index(field.name): field for field in self.feed.schema if field.name in header}
-        layout = [declared.get(at, StructField(f"_ignored_{at}", TEXT)) for at in range(len(header) or 1)]
+        layout = [declared.get(at, StructField(f"_ignored_{at}", TEXT)) for at in range(len(header))]
+        files = [_PATTERN_CHARACTER.sub(r"\\\g<0>", file) for file in self.headers[header]]
         reader = self.spark.read.options(**self.dialect.options, recursiveFileLookup=True)
-        records = reader.csv(self.path, StructType(layout))
-        if len(self.headers) > 1:
-            records = records.where(self._has_header(header))
+        complaint = F.concat("_metadata.file_path", F.lit(" has changed since its header was checked"))
+        unchanged = F.assert_true(F.unix_micros("_metadata.file_modification_time") <= self.newest, complaint).isNull()
         absent = {f.name: F.lit(None).cast(f.dataType) for f in self.feed.schema if f.name not in header}
-        return records.withColumns(absent).select(self.feed.columns)
+        return reader.csv(files, StructType(layout)).where(unchanged).withColumns(absent).select(self.feed.columns)
+
+
+def _over_first_lines(lines: DataFrame, *aggregates: Column) -> list:
+    """Aggregate the first line of each file, which a task of its own opens and then leaves unread."""
+    seen, named = Observation(), (aggregate.alias(str(number)) for number, aggregate in enumerate(aggregates))
+    # A limit ends every task after one row before it keeps one of them all; the observation sees each.
+    lines.observe(seen, *named).limit(1).count()
+    return [seen.get[str(number)] for number in range(len(aggregates))]
+
 
-    def _has_header(self, header: tuple[str, ...]) -> Column:
-        """Picks files while they are listed. The usual layout is named by its few exceptions."""
-        own, file = self.headers[header], F.col("_metadata.file_path")
-        others = [path for other, paths in self.headers.items() if other != header for path in paths]
-        return file.isin(own) if len(own) <= len(others) else ~file.isin(others)
+def _plain_path(uri: str) -> str:
+    return unquote(uri.replace(":///", ":/", 1))
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Make the rows the content of `folder`, keeping quotes, commas, line breaks and outer spaces."""
-    rows.write.mode("overwrite").options(**STANDARD.options).csv(
+    """Make the rows the content of `folder`, keeping quotes, commas, line breaks, outer spaces and microseconds."""
+    rows.write.mode("overwrite").options(**STANDARD.options, **MICROSECONDS).csv(
         folder,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -114,6 +136,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_written_csv(spark: SparkSession, folder: str | list[str], schema: StructType) -> DataFrame:
     """Read back what `write_csv` wrote in or below `folder`. Empty text comes back as null."""
-    return spark.read.options(**MULTILINE.options).csv(folder, schema, lineSep="\n", recursiveFileLookup=True)
+    reader = spark.read.options(**MULTILINE.options, **MICROSECONDS)
+    return reader.csv(folder, schema, lineSep="\n", recursiveFileLookup=True)

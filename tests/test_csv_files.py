@@ -7,10 +7,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from hireledger.errors import MissingColumnsError
+from hireledger.jobs.landing import Landing
 from hireledger.operators.rows import literal_rows
 from hireledger.operators.validation import accepted, rejected
 from hireledger.sources.csv_files import MULTILINE, CsvFeed, Dialect, read_written_csv, write_csv
-from hireledger.sources.feeds import FLOAT, RENTALS, TEXT, USER_RENTALS_RULE, schema_of
+from hireledger.sources.feeds import FLEET_RENTALS_RULE, FLOAT, RENTALS, TEXT, USER_RENTALS_RULE, schema_of
 from tests.comparison import assert_same_rows
 
 SHOWN = ("rental_id", "user_id", "vehicle_id", "total_amount")
@@ -53,6 +54,25 @@ def test_most_files_may_share_one_layout(spark, tmp_path):
     assert_same_rows(rows.select("rental_id", "user_id"), [(f"r{n}", f"u{n}") for n in range(13)])
 
 
+def test_a_file_that_lands_after_the_check_is_not_read(spark, tmp_path):
+    feed = rentals_in(spark, tmp_path, **{"[a]{b}*?+": "rental_id,user_id\nr1,u1\n"})
+    (tmp_path / "abcd+.csv").write_text("user_id,rental_id\nu2,r2\n")
+    assert_same_rows(feed.read().select("rental_id", "user_id"), [("r1", "u1")])
+
+
+def test_a_file_rewritten_after_the_check_fails_the_load_and_is_checked_again_on_the_retry(spark, tmp_path):
+    file = tmp_path / "feed.csv"
+    file.write_text("rental_id,user_id,vehicle_id,total_amount\nr1,u1,v,1\n")
+    landing = Landing(spark, {RENTALS.name: str(tmp_path)})
+    with pytest.raises(MissingColumnsError):
+        landing.load(FLEET_RENTALS_RULE)
+
+    file.write_text("user_id,rental_id,vehicle_id,total_amount\nu2,r2,v,1\n")
+    with pytest.raises(Exception, match="feed.csv has changed"):
+        landing.load(USER_RENTALS_RULE)
+    assert_same_rows(landing.load(USER_RENTALS_RULE)[0].select("rental_id", "user_id"), [("r2", "u2")])
+
+
 def test_the_header_check_reads_only_the_beginning_of_a_file(spark, tmp_path):
     text = "\n".join([",".join(SHOWN), *(f"r{n},u{n},v,1" for n in range(200_000))])
     (tmp_path / "cut short.csv.gz").write_bytes(gzip.compress(text.encode())[:300_000])
