@@ -3,6 +3,8 @@
 import argparse
 import inspect
 import logging
+import shlex
+import subprocess
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from textwrap import indent
@@ -11,23 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.functions.times import run_date_or_today
 from hireledger.jobs import analyst
-from hireledger.jobs.daily_refresh import Retry, run_daily_refresh
+from hireledger.jobs.daily_refresh import run_daily_refresh
 from hireledger.jobs.fleet_job import run_fleet_job
-from hireledger.jobs.history import run_history
+from hireledger.jobs.history import job_outcomes, run_history
 from hireledger.jobs.landing import Landing
 from hireledger.jobs.release import JobOptions
+from hireledger.jobs.runs import FailureReceiver, Retry
 from hireledger.jobs.user_job import run_user_job
 from hireledger.plans.dimensions import Cleaning
 from hireledger.session import build_session
 from hireledger.sources.csv_files import Dialect
 from hireledger.sources.feeds import LOCATIONS, RENTALS, USERS, VEHICLES, Feed
-from hireledger.storage.catalog import register_all
-from hireledger.storage.files import StoragePath
-from hireledger.storage.published import TABLES
+from hireledger.storage.catalog import reopen
 from hireledger.storage.warehouse import DEFAULT_DATABASE, Warehouse
 
 log = logging.getLogger(__name__)
 
+_NOTICE_SECONDS = 60
 _QUERY_PACKAGES = (
     "plans",
     "jobs",
@@ -66,15 +68,24 @@ def _dialect(args: argparse.Namespace) -> Dialect:
     return Dialect(args.separator, args.escape, args.multiline)
 
 
+def _notifier(args: argparse.Namespace) -> FailureReceiver | None:
+    def notify(stage: str, error: Exception) -> None:
+        command = [*shlex.split(args.on_failure), stage]
+        subprocess.run(command, input=str(error), text=True, check=True, timeout=_NOTICE_SECONDS)
+
+    return notify if args.on_failure else None
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     landing = Landing(spark, {feed.name: getattr(args, feed.name) for feed in args.feeds}, _dialect(args))
-    args.job(landing, Warehouse(spark, args.output), args.run_date, _options(args))
+    warehouse, retry = Warehouse(spark, args.output), Retry(args.retries)
+    args.job(landing, warehouse, args.run_date, _options(args), retry, _notifier(args))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     landing = Landing.under(spark, args.raw, _dialect(args))
     warehouse, retry = Warehouse(spark, args.output, args.database), Retry(args.retries)
-    run_daily_refresh(landing, warehouse, args.run_date, _options(args), retry).show(truncate=False)
+    run_daily_refresh(landing, warehouse, args.run_date, _options(args), retry, _notifier(args)).show(truncate=False)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -86,13 +97,14 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.output, args.database)
-    register_all(warehouse, [table for table in TABLES if StoragePath(spark, warehouse.path(table.name)).exists()])
+    reopen(warehouse)
     statement = analyst.KPIS.get(args.statement, args.statement)
     _deliver(analyst.ask(warehouse, statement, run_date=run_date_or_today(args.run_date)), args)
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(run_history(Warehouse(spark, args.output)), args)
+    report = job_outcomes if args.jobs else run_history
+    _deliver(report(Warehouse(spark, args.output)), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,6 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--separator", default=Dialect.separator, help="the character between CSV fields")
     job.add_argument("--escape", default=Dialect.escape, help="the character before a quote inside a quoted field")
     job.add_argument("--max-rejected-share", type=float, metavar="0..1", help="halt if more of any feed is rejected")
+    job.add_argument("--retries", type=int, default=Retry.times, help="retries of a failed stage")
+    job.add_argument("--on-failure", metavar="COMMAND", help="run with a failed stage's name, and the reason as input")
     catalog.add_argument("--database", default=DEFAULT_DATABASE, help="the catalog database for the tables")
     result.add_argument("--save", metavar="FOLDER", help="save the whole result as CSV in FOLDER/result")
     result.add_argument("--rows", type=int, default=20, help="how many rows to print if it is not saved")
@@ -143,7 +157,6 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[dated, job, catalog], help="the whole daily run")
     refresh.add_argument("raw", help="the folder that holds one folder of CSV files per feed")
     refresh.add_argument("output", help="the folder for tables, dead letters and previews")
-    refresh.add_argument("--retries", type=int, default=Retry.times, help="retries of a failed stage")
     refresh.set_defaults(run=_refresh)
 
     sql = commands.add_parser("sql", parents=[dated, catalog, result], help="query the published tables")
@@ -151,8 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement", help=f"SQL, which may use :run_date, or one of {', '.join(analyst.KPIS)}")
     sql.set_defaults(run=_sql)
 
-    history = commands.add_parser("history", parents=[result], help="the stages of past daily runs, latest first")
-    history.add_argument("output", help="the folder that the daily runs published to")
+    history = commands.add_parser("history", parents=[result], help="the stages of past runs, latest first")
+    history.add_argument("output", help="the folder that the runs published to")
+    history.add_argument("--jobs", action="store_true", help="show only how each job ended on each run date")
     history.set_defaults(run=_history)
 
     query = commands.add_parser("query", parents=[result], help="run a named query over Parquet tables")

@@ -1,11 +1,25 @@
 """SQL over the registered tables: the standing questions of the business, and any other statement."""
 
+from itertools import count
 from threading import Lock
 
-from pyspark.sql import DataFrame
-
-from hireledger.sources.csv_files import read_written_csv, write_csv
-from hireledger.storage.catalog import registered
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    CalendarIntervalType,
+    DataType,
+    MapType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from hireledger.sources.csv_files import MICROSECONDS, read_written_csv, write_csv
+from hireledger.storage.catalog import identifier, registered
 from hireledger.storage.published import PublishedTable
 from hireledger.storage.warehouse import Warehouse
 
@@ -35,6 +49,8 @@ TOP_SPENDERS = """
 
 KPIS = {"top-location": TOP_LOCATION, "top-vehicle-type": TOP_VEHICLE_TYPE, "top-spenders": TOP_SPENDERS}
 
+_NESTED = ArrayType | MapType | StructType | VariantType
+
 _current_database = Lock()
 
 
@@ -53,11 +69,51 @@ def ask(warehouse: Warehouse, statement: str, **parameters: str) -> DataFrame:
 def save_result(result: DataFrame, result_folder: str) -> DataFrame:
     """Save a whole result as headered CSV in `<result_folder>/result`, and return it read back.
 
-    An earlier result is replaced. Whatever else lies in `result_folder` stays.
+    Nested values are saved as JSON and bytes in Base64. A name that occurs again gets a number, as in
+    `execution_date_2`. An earlier result is replaced, and whatever else lies in `result_folder` stays.
     """
-    folder = f"{result_folder.rstrip('/')}/result"
-    write_csv(result, folder)
-    return read_written_csv(result.sparkSession, folder, result.schema)
+    folder, result = f"{result_folder.rstrip('/')}/result", result.toDF(*_unique(result.columns))
+    columns = {f.name: (F.col(identifier(f.name)), f.dataType) for f in result.schema}
+    flat = result.select(*(_as_field(*column).alias(name) for name, column in columns.items()))
+    write_csv(flat, folder)
+    saved = read_written_csv(result.sparkSession, folder, flat.schema)
+    return saved.select(*(_from_field(*column).alias(name) for name, column in columns.items()))
+
+
+def _unique(names: list[str]) -> list[str]:
+    given, unique = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in unique:
+            numbered = (f"{name}_{number}" for number in count(2))
+            name = next(other for other in numbered if other.lower() not in given | unique.keys())
+        unique[name.lower()] = name
+    return list(unique.values())
+
+
+def _as_field(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, _NESTED):
+        return F.to_json(value.cast(_with_text_keys(kind)), MICROSECONDS)
+    if isinstance(kind, BinaryType):
+        return F.base64(value)
+    return value.cast("string") if isinstance(kind, NullType | CalendarIntervalType) else value
+
+
+def _from_field(field: Column, kind: DataType) -> Column:
+    if isinstance(kind, _NESTED):
+        return F.from_json(field, _with_text_keys(kind), MICROSECONDS).cast(kind.toNullable())
+    return F.unbase64(field) if isinstance(kind, BinaryType) else field
+
+
+def _with_text_keys(kind: DataType) -> DataType:
+    """The nearest type that JSON can hold."""
+    match kind:
+        case MapType():
+            return MapType(StringType(), _with_text_keys(kind.valueType))
+        case ArrayType():
+            return ArrayType(_with_text_keys(kind.elementType))
+        case StructType():
+            return StructType([StructField(field.name, _with_text_keys(field.dataType)) for field in kind])
+    return kind
 
 
 def export_query(warehouse: Warehouse, statement: str, result_folder: str, **parameters: str) -> DataFrame:

@@ -4,55 +4,23 @@ Every stage replaces what it wrote before for the same run date, so a run that s
 repaired by starting it again.
 """
 
-import logging
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
-from time import sleep
 
 from pyspark.sql import DataFrame
 
-from hireledger.errors import DataQualityError, StageFailedError
 from hireledger.functions.times import run_date_or_today
 from hireledger.jobs.analyst import save_preview
-from hireledger.jobs.fleet_job import run_fleet_job
-from hireledger.jobs.history import RunRecord
+from hireledger.jobs.fleet_job import fleet_stage
+from hireledger.jobs.history import FLEET_STAGE, USER_STAGE
 from hireledger.jobs.landing import Landing
 from hireledger.jobs.release import DEFAULT_OPTIONS, JobOptions
-from hireledger.jobs.user_job import run_user_job
+from hireledger.jobs.runs import DEFAULT_RETRY, FailureReceiver, Retry, recorded_run
+from hireledger.jobs.user_job import user_stage
 from hireledger.quality.published_checks import check_published, table_overview
-from hireledger.session import run_together
 from hireledger.storage.catalog import register_all
 from hireledger.storage.published import OVERALL_STATISTICS, TABLES, USER_SUMMARY
 from hireledger.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Retry:
-    """How often a failed stage is tried again. The pause doubles each time; bad data is not retried."""
-
-    times: int = 3
-    first_pause_seconds: float = 5.0
-
-    def final_error(self, name: str, stage: Callable[[], object]) -> Exception | None:
-        """Run the stage until it succeeds or the retries are used up, and return what stopped it."""
-        for attempt in range(self.times + 1):
-            try:
-                stage()
-                break
-            except Exception as error:
-                if isinstance(error, DataQualityError) or attempt == self.times:
-                    log.error("stage '%s' failed: %s", name, error)
-                    return error
-                log.warning("stage '%s' failed and will be tried again: %s", name, error)
-                sleep(self.first_pause_seconds * 2**attempt)
-        return None
-
-
-DEFAULT_RETRY = Retry()
-
 
 def run_daily_refresh(
     landing: Landing,
@@ -60,32 +28,20 @@ def run_daily_refresh(
     run_date: str | None = None,
     options: JobOptions = DEFAULT_OPTIONS,
     retry: Retry = DEFAULT_RETRY,
+    on_failure: FailureReceiver | None = None,
 ) -> DataFrame:
     """Publish, register and check the five tables for one run date; returns their sizes and revenue.
 
     The two jobs run side by side and one's failure does not stop the other, but nothing after them
-    starts unless both succeed. Raises `StageFailedError` with the names of the failed stages. Every
-    attempt at a stage is added to the warehouse's `run_history`.
+    starts unless both succeed. `on_failure(stage, error)` is called as soon as a stage has failed for good,
+    and `StageFailedError` then names all that did. Every attempt is added to the warehouse's `run_history`.
     """
     run_date = run_date_or_today(run_date)
-    record = RunRecord(warehouse, run_date)
-
-    def complete(**stages: Callable[[], object]) -> None:
-        attempts = (partial(retry.final_error, name, partial(record.attempt, name, stages[name])) for name in stages)
-        errors = run_together(warehouse.spark, *attempts)
-        failures = {name: error for name, error in zip(stages, errors, strict=True) if error is not None}
-        if failures:
-            raise StageFailedError(failures) from next(iter(failures.values()))
-
-    with record:
-        complete(
-            user_job=partial(run_user_job, landing, warehouse, run_date, options),
-            fleet_job=partial(run_fleet_job, landing, warehouse, run_date, options),
-        )
-        complete(register=partial(register_all, warehouse, TABLES, run_date))
-        complete(check=partial(check_published, warehouse, run_date, options.allow_empty))
-        complete(
-            statistics_preview=partial(save_preview, warehouse, OVERALL_STATISTICS, run_date),
-            summary_preview=partial(save_preview, warehouse, USER_SUMMARY, run_date),
-        )
+    job = (landing.afresh(), warehouse, run_date, options)
+    previews = {"statistics_preview": OVERALL_STATISTICS, "summary_preview": USER_SUMMARY}
+    with recorded_run(warehouse, run_date, retry, on_failure) as run:
+        run.side_by_side({USER_STAGE: partial(user_stage, *job), FLEET_STAGE: partial(fleet_stage, *job)})
+        run.side_by_side({"register": partial(register_all, warehouse, TABLES, run_date)})
+        run.side_by_side({"check": partial(check_published, warehouse, run_date, options.allow_empty)})
+        run.side_by_side({name: partial(save_preview, warehouse, table, run_date) for name, table in previews.items()})
     return table_overview(warehouse, run_date)

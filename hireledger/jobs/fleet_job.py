@@ -1,10 +1,14 @@
 """The fleet job: performance per pickup location and per vehicle type."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from hireledger.functions.times import run_date_or_today
+from hireledger.jobs.history import FLEET_STAGE
 from hireledger.jobs.landing import Landing
-from hireledger.jobs.release import DEFAULT_OPTIONS, JobOptions, Results, release
+from hireledger.jobs.release import DEFAULT_OPTIONS, JobOptions, Release, Results, release
+from hireledger.jobs.runs import NO_RETRY, FailureReceiver, Retry, recorded_run
 from hireledger.plans.fleet_figures import fleet_totals, location_performance, vehicle_type_performance
 from hireledger.sources.feeds import FLEET_RENTALS_RULE, LOCATIONS_RULE, VEHICLES_RULE
 from hireledger.storage.published import LOCATION_PERFORMANCE, VEHICLE_TYPE_PERFORMANCE
@@ -13,10 +17,24 @@ from hireledger.storage.warehouse import Warehouse
 
 
 def run_fleet_job(
-    landing: Landing, warehouse: Warehouse, run_date: str | None = None, options: JobOptions = DEFAULT_OPTIONS
+    landing: Landing,
+    warehouse: Warehouse,
+    run_date: str | None = None,
+    options: JobOptions = DEFAULT_OPTIONS,
+    retry: Retry = NO_RETRY,
+    on_failure: FailureReceiver | None = None,
 ) -> dict[str, int]:
-    """Run the job on the rentals, vehicles and locations CSV feeds. The run date defaults to the UTC day."""
+    """Run the job alone and return each table's number of rows. The run date defaults to the UTC day.
+
+    The run is added to the warehouse's `run_history`. A failure goes to `on_failure(stage, error)` and is raised.
+    """
     run_date = run_date_or_today(run_date)
+    with recorded_run(warehouse, run_date, retry, on_failure) as run:
+        return run.alone(FLEET_STAGE, partial(fleet_stage, landing.afresh(), warehouse, run_date, options)).row_counts
+
+
+def fleet_stage(landing: Landing, warehouse: Warehouse, run_date: str, options: JobOptions) -> Release:
+    """The job's work on the rentals, vehicles and locations CSV feeds."""
     rentals, vehicles, locations = landing.load(FLEET_RENTALS_RULE, VEHICLES_RULE, LOCATIONS_RULE)
     return publish_fleet_tables(rentals, vehicles, locations, warehouse, run_date, options)
 
@@ -28,8 +46,8 @@ def publish_fleet_tables(
     warehouse: Warehouse,
     run_date: str,
     options: JobOptions = DEFAULT_OPTIONS,
-) -> dict[str, int]:
-    """Run the job on feeds that are already tables. Returns the row count of each published table."""
+) -> Release:
+    """The job's work on feeds that are already tables."""
 
     def compute() -> Results:
         branches = options.cleaning.apply(locations, LOCATIONS_RULE)

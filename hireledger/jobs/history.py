@@ -1,62 +1,80 @@
-"""A record of daily runs that outlives the cluster and its logs: which stages ran, how long, and why they failed."""
+"""A record of runs that outlives the cluster and its logs: which stages ran, how long, and why they failed."""
 
-import logging
-from collections import Counter
-from collections.abc import Callable
-from datetime import UTC, datetime
-from time import monotonic
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hireledger.errors import DataQualityError
 from hireledger.operators.rows import literal_rows
-from hireledger.sources.feeds import DOUBLE, INT, TEXT, TIMESTAMP, schema_of
-from hireledger.storage.warehouse import Warehouse
+from hireledger.sources.feeds import BIGINT, BOOLEAN, DOUBLE, FLEET_JOB, INT, TEXT, TIMESTAMP, USER_JOB, schema_of
+from hireledger.storage.warehouse import Warehouse, dated
 
-log = logging.getLogger(__name__)
+SUCCEEDED, FAILED = "succeeded", "failed"
+USER_STAGE, FLEET_STAGE = "user_job", "fleet_job"
 
 _TABLE = "run_history"
 _ATTEMPTS = schema_of(
-    execution_date=TEXT, stage=TEXT, attempt=INT, started_at=TIMESTAMP, seconds=DOUBLE, outcome=TEXT, message=TEXT
+    stage=TEXT,
+    attempt=INT,
+    started_at=TIMESTAMP,
+    seconds=DOUBLE,
+    outcome=TEXT,
+    message=TEXT,
+    failed_dataset=TEXT,
+    missing_column=TEXT,
+    notified=BOOLEAN,
+    rentals_read=BIGINT,
+    rentals_rejected=BIGINT,
 )
 
 
-class RunRecord:
-    """Notes the attempts of one run, and adds them to the history when its `with` block ends in any way."""
-
-    def __init__(self, warehouse: Warehouse, run_date: str):
-        self._warehouse, self._run_date = warehouse, run_date
-        self._attempts: list[tuple] = []
-        self._tries: Counter[str] = Counter()
-
-    def attempt(self, name: str, stage: Callable[[], object]) -> None:
-        """Run a stage once. Its outcome is 'succeeded', the reason why the data is unfit, or 'failed'."""
-        self._tries[name] += 1
-        started_at, clock = datetime.now(UTC), monotonic()
-        outcome, message = "succeeded", None
-        try:
-            stage()
-        except BaseException as error:
-            outcome = error.reason if isinstance(error, DataQualityError) else "failed"
-            message = f"{type(error).__name__}: {error}"
-            raise
-        finally:
-            seconds = monotonic() - clock
-            self._attempts.append((self._run_date, name, self._tries[name], started_at, seconds, outcome, message))
-
-    def __enter__(self) -> "RunRecord":
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        # A history that cannot be written must neither fail a good run nor hide why a bad one failed.
-        try:
-            attempts = literal_rows(self._warehouse.spark, self._attempts, _ATTEMPTS)
-            attempts.hint("rebalance").write.mode("append").parquet(self._warehouse.path(_TABLE))
-        except Exception:
-            log.exception("the history of run %s was not saved", self._run_date)
+@dataclass
+class Attempt:
+    """One try at a stage. Its `outcome` is 'succeeded', the reason why the data is unfit, or 'failed'."""
+
+    stage: str
+    attempt: int
+    started_at: datetime
+    seconds: float | None = None
+    outcome: str = SUCCEEDED
+    message: str | None = None
+    failed_dataset: str | None = None
+    missing_column: str | None = None
+    notified: bool = False
+    rentals_read: int | None = None
+    rentals_rejected: int | None = None
+
+
+def save_attempts(warehouse: Warehouse, run_date: str, attempts: Sequence[Attempt]) -> None:
+    """Add one run to the history. Each run has a folder of its own, so runs may end at the same time."""
+    rows = literal_rows(warehouse.spark, map(astuple, attempts), _ATTEMPTS)
+    rows.coalesce(1).write.parquet(warehouse.path(f"{_TABLE}/{dated(run_date)}/run={uuid4().hex}"))
 
 
 def run_history(warehouse: Warehouse) -> DataFrame:
-    """One row per attempt at a stage in any daily run so far, the latest first."""
-    attempts = warehouse.spark.read.schema(_ATTEMPTS).parquet(warehouse.path(_TABLE))
-    return attempts.orderBy("started_at", ascending=False)
+    """One row per attempt at a stage in any run so far, the latest first."""
+    schema = schema_of(*_ATTEMPTS, execution_date=TEXT, run=TEXT)
+    attempts = warehouse.spark.read.schema(schema).parquet(warehouse.path(_TABLE))
+    return attempts.select("execution_date", *_ATTEMPTS.names, "run").orderBy("started_at", ascending=False)
+
+
+def job_outcomes(warehouse: Warehouse) -> DataFrame:
+    """For each run date and job, how its last attempt ended, whether alone or in the daily run.
+
+    A failure names the feed and columns that were missing, if that was the reason, and counts the `notices`
+    sent. A success counts the rentals read and rejected.
+    """
+    job = F.when(F.col("stage") == USER_STAGE, USER_JOB).when(F.col("stage") == FLEET_STAGE, FLEET_JOB)
+    ending = F.struct(
+        F.when(F.col("outcome") == SUCCEEDED, SUCCEEDED).otherwise(FAILED).alias("status"),
+        "failed_dataset",
+        "missing_column",
+        F.col("notified").cast("long").alias("notices"),
+        "rentals_read",
+        "rentals_rejected",
+    )
+    jobs = run_history(warehouse).withColumn("job", job).dropna(subset="job").groupBy("execution_date", "job")
+    return jobs.agg(F.max_by(ending, "started_at").alias("last")).select("execution_date", "job", "last.*")

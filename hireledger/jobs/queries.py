@@ -3,10 +3,13 @@
 They write under `output`, by default a fresh folder in the session's shared checkpoint folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.jobs import analyst
 from hireledger.jobs.backfill import backfill_statistics
+from hireledger.jobs.consolidation import consolidate_rentals
 from hireledger.jobs.fleet_job import publish_fleet_tables
 from hireledger.jobs.release import JobOptions
 from hireledger.jobs.user_job import publish_user_tables
@@ -14,10 +17,10 @@ from hireledger.plans import enrichment, fleet_figures, user_figures
 from hireledger.plans.queries import location_performance, user_transaction_summary
 from hireledger.quality import published_checks
 from hireledger.session import run_together
-from hireledger.sources.feeds import LOCATIONS, RENTALS, USERS, VEHICLES
+from hireledger.sources.feeds import DELIVERIES, LOCATIONS, RENTALS, UPLOADS, USERS, VEHICLES
 from hireledger.sources.tables import DEFAULT_RUN_DATE, read_tables
 from hireledger.storage import published
-from hireledger.storage.catalog import register, register_all
+from hireledger.storage.catalog import register, register_all, reopen
 from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse
 
@@ -205,15 +208,20 @@ def analyst_query_export(
     return analyst.export_query(warehouse, REVENUE_SHARES, warehouse.path("revenue_shares"), run_date=run_date)
 
 
-def _with_all_tables(spark: SparkSession, data_dir: str, output: str | None, run_date: str) -> Warehouse:
-    """A warehouse in which both jobs have run and the five tables are registered, empty or not."""
-    warehouse, options = Warehouse.at(spark, output), JobOptions(allow_empty=True)
+def _run_both_jobs(data_dir: str, warehouse: Warehouse, run_date: str) -> None:
+    spark, options = warehouse.spark, JobOptions(allow_empty=True)
     rentals, users, vehicles, locations = read_tables(spark, data_dir, RENTALS, USERS, VEHICLES, LOCATIONS)
     run_together(
         spark,
         lambda: publish_user_tables(rentals, users, warehouse, run_date, options),
         lambda: publish_fleet_tables(rentals, vehicles, locations, warehouse, run_date, options),
     )
+
+
+def _with_all_tables(spark: SparkSession, data_dir: str, output: str | None, run_date: str) -> Warehouse:
+    """A warehouse in which both jobs have run and the five tables are registered, empty or not."""
+    warehouse = Warehouse.at(spark, output)
+    _run_both_jobs(data_dir, warehouse, run_date)
     register_all(warehouse, published.TABLES, run_date)
     return warehouse
 
@@ -237,3 +245,34 @@ def published_content_check(
     One row per table. An empty table is flagged here, whereas the daily run would halt on it.
     """
     return published_checks.content_report(_with_all_tables(spark, data_dir, output, run_date), run_date)
+
+
+def catalog_reopen(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    previous_date: str = "2023-12-31",
+    run_date: str = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Publish two run dates, then count each table's rows and partitions as a later, separate reader finds them.
+
+    The publisher registers nothing. The reader is a new session that is told only the output folder, from
+    which it rebuilds the catalog, as the command `sql` does.
+    """
+    warehouse = Warehouse.at(spark, output)
+    run_together(spark, *(partial(_run_both_jobs, data_dir, warehouse, day) for day in {previous_date, run_date}))
+    reader = Warehouse.at(spark.newSession(), warehouse.root)
+    return published_checks.catalog_inventory(reader, reopen(reader))
+
+
+def rental_consolidation_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: str = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Count every rental of the export, the uploads and the deliveries once, and publish the totals by month.
+
+    A rental's latest version with a user, a vehicle and a finite amount counts. One row per UTC month of the
+    start, and one for unreadable starts. Writes `consolidated_rentals`, `refused_consolidation_files` and a
+    dead letter per source, and registers `monthly_rental_totals`.
+    """
+    sources = read_tables(spark, data_dir, RENTALS, UPLOADS, DELIVERIES)
+    return consolidate_rentals(*sources, Warehouse.at(spark, output), run_date)

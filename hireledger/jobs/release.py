@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from hireledger.errors import EmptyOutputError
 from hireledger.operators.validation import require_columns
 from hireledger.plans.dimensions import AS_DELIVERED, Cleaning
-from hireledger.quality.dead_letters import quarantine_rejects, require_few_rejects
+from hireledger.quality.dead_letters import Intake, quarantine_rejects
 from hireledger.session import run_together
-from hireledger.sources.feeds import Rule
+from hireledger.sources.feeds import RENTALS, Rule
 from hireledger.storage.cache import cached
 from hireledger.storage.published import PublishedTable
 from hireledger.storage.warehouse import Warehouse
@@ -40,26 +40,36 @@ class JobOptions:
 DEFAULT_OPTIONS = JobOptions()
 
 
+@dataclass(frozen=True)
+class Release:
+    """What a job did: the number of rows that it published in each table, and what became of its `rentals`."""
+
+    row_counts: dict[str, int]
+    rentals: Intake
+
+
 def release(
     warehouse: Warehouse,
     run_date: str,
     inputs: Sequence[tuple[Rule, DataFrame]],
     compute: Callable[[], Results],
     options: JobOptions,
-) -> dict[str, int]:
-    """Write the inputs' dead letters and publish the tables that `compute` gives. Returns their row counts.
+) -> Release:
+    """Write the inputs' dead letters and publish the tables that `compute` gives.
 
-    All tables are computed before the first is written, so that a failure in the data or the
-    computation leaves what readers see as it was.
+    All tables are computed, checked and written before the first is shown, so that a failure at any
+    of these steps leaves what readers see as it was.
     """
     spark = warehouse.spark
     for rule, rows in inputs:
         require_columns(rows.columns, rule.required, rule.feed.name)
     quarantine = partial(quarantine_rejects, warehouse, run_date, inputs, options.distinct_rejects)
-    results, _ = run_together(spark, compute, quarantine)
-    if options.max_rejected_share is not None:
-        for rule, rows in inputs:
-            require_few_rejects(rule, rows, options.max_rejected_share)
+    limited = options.max_rejected_share is not None
+    tallies = (partial(Intake.of, rule, rows) for rule, rows in inputs if limited or rule.feed is RENTALS)
+    results, _, *intakes = run_together(spark, compute, quarantine, *tallies)
+    if limited:
+        for intake in intakes:
+            intake.require_few_rejects(options.max_rejected_share)
 
     with cached(*results.values()):
         counts = run_together(spark, *(rows.count for rows in results.values()))
@@ -67,6 +77,6 @@ def release(
         empty = [name for name, count in row_counts.items() if count == 0]
         if empty and not options.allow_empty:
             raise EmptyOutputError(f"nothing published for {run_date}: no rows in {', '.join(empty)}")
-        run_together(spark, *(partial(warehouse.publish, table, rows, run_date) for table, rows in results.items()))
+        warehouse.publish_together(results, run_date)
     log.info("published %s for %s under %s", row_counts, run_date, warehouse.root)
-    return row_counts
+    return Release(row_counts, next(intake for intake in intakes if intake.rule.feed is RENTALS))

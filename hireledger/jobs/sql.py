@@ -1,5 +1,6 @@
 """What the questions over the published tables should answer, stated for DuckDB over the raw tables."""
 
+from hireledger.functions.sql import filled, instant
 from hireledger.plans.sql import (
     LOCATION_PERFORMANCE,
     OVERALL_STATISTICS,
@@ -8,6 +9,8 @@ from hireledger.plans.sql import (
     USER_SUMMARY,
     VEHICLE_TYPE_PERFORMANCE,
 )
+from hireledger.sources.feeds import RENTALS, USER_RENTALS_RULE
+from hireledger.uploads.sql import typed_records
 
 HIGHEST_REVENUE_LOCATION = f"""
     SELECT location_name, pickup_city AS city, pickup_state AS state, total_revenue_at_location
@@ -43,3 +46,26 @@ TABLE_OVERVIEW = f"""
 CONTENT_REPORT = f"SELECT table_name, row_count, row_count > 0 AS is_non_empty FROM ({TABLE_OVERVIEW})"
 
 STATISTICS_PREVIEW = f"SELECT *, execution_date::DATE AS date FROM ({OVERALL_STATISTICS})"
+
+TABLES_AFTER_TWO_RUNS = f"""
+    SELECT table_name, 2 * row_count AS row_count, 2 * CASE table_name
+        WHEN 'location_performance' THEN (SELECT count(DISTINCT [pickup_state, pickup_city]) FROM ({LOCATION_PERFORMANCE}))
+        WHEN 'vehicle_type_performance' THEN row_count
+        ELSE least(row_count, 1) END AS partition_count
+    FROM ({TABLE_OVERVIEW})"""
+
+_NEWEST_FIRST = ("received_at", "delivery_id", "file_path", "record_number", *RENTALS.columns)
+
+CONSOLIDATED_MONTHS = f"""
+    WITH versions AS (
+        FROM rental_transactions
+        UNION ALL BY NAME FROM rental_deliveries
+        UNION ALL BY NAME SELECT *, uploaded_at AS received_at FROM {typed_records(RENTALS, *USER_RENTALS_RULE.required)}),
+    kept AS (
+        FROM versions WHERE {filled(*USER_RENTALS_RULE.required)} AND isfinite(total_amount)
+        QUALIFY row_number() OVER (
+            PARTITION BY rental_id ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in _NEWEST_FIRST)}) = 1)
+    SELECT date_trunc('month', {instant("rental_start_time")})::DATE AS month, sum(total_amount) AS total_revenue,
+           avg(total_amount) AS avg_transaction_value, count(*) AS rentals,
+           count(DISTINCT user_id) AS unique_users, count(DISTINCT vehicle_id) AS unique_vehicles
+    FROM kept GROUP BY month"""

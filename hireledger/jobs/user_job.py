@@ -1,10 +1,14 @@
 """The customer job: spending per user, overall statistics and the top spenders."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from hireledger.functions.times import run_date_or_today
+from hireledger.jobs.history import USER_STAGE
 from hireledger.jobs.landing import Landing
-from hireledger.jobs.release import DEFAULT_OPTIONS, JobOptions, Results, release
+from hireledger.jobs.release import DEFAULT_OPTIONS, JobOptions, Release, Results, release
+from hireledger.jobs.runs import NO_RETRY, FailureReceiver, Retry, recorded_run
 from hireledger.operators.validation import accepted
 from hireledger.plans import user_figures
 from hireledger.sources.feeds import USER_RENTALS_RULE, USERS_RULE
@@ -14,18 +18,32 @@ from hireledger.storage.warehouse import Warehouse
 
 
 def run_user_job(
-    landing: Landing, warehouse: Warehouse, run_date: str | None = None, options: JobOptions = DEFAULT_OPTIONS
+    landing: Landing,
+    warehouse: Warehouse,
+    run_date: str | None = None,
+    options: JobOptions = DEFAULT_OPTIONS,
+    retry: Retry = NO_RETRY,
+    on_failure: FailureReceiver | None = None,
 ) -> dict[str, int]:
-    """Run the job on the users and rentals CSV feeds. The run date defaults to the UTC day."""
+    """Run the job alone and return each table's number of rows. The run date defaults to the UTC day.
+
+    The run is added to the warehouse's `run_history`. A failure goes to `on_failure(stage, error)` and is raised.
+    """
     run_date = run_date_or_today(run_date)
+    with recorded_run(warehouse, run_date, retry, on_failure) as run:
+        return run.alone(USER_STAGE, partial(user_stage, landing.afresh(), warehouse, run_date, options)).row_counts
+
+
+def user_stage(landing: Landing, warehouse: Warehouse, run_date: str, options: JobOptions) -> Release:
+    """The job's work on the users and rentals CSV feeds."""
     rentals, users = landing.load(USER_RENTALS_RULE, USERS_RULE)
     return publish_user_tables(rentals, users, warehouse, run_date, options)
 
 
 def publish_user_tables(
     rentals: DataFrame, users: DataFrame, warehouse: Warehouse, run_date: str, options: JobOptions = DEFAULT_OPTIONS
-) -> dict[str, int]:
-    """Run the job on feeds that are already tables. Returns the row count of each published table."""
+) -> Release:
+    """The job's work on feeds that are already tables."""
 
     def compute() -> Results:
         customers = options.cleaning.apply(accepted(users, USERS_RULE), USERS_RULE)

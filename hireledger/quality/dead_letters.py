@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,21 @@ def quarantine_rejects(
     run_together(warehouse.spark, *writes)
 
 
-def require_few_rejects(rule: Rule, rows: DataFrame, max_share: float) -> None:
-    """Fail if the rule rejects more than that share of the rows, repeats included."""
-    (share,) = rows.agg(F.avg((~is_accepted(rule)).cast("int"))).first()
-    if share is not None and share > max_share:
-        raise TooManyRejectsError(f"job '{rule.job}' rejects {share:.1%} of {rule.feed.name}, over {max_share:.1%}")
+class Intake(NamedTuple):
+    """How many rows of a feed a rule has `read` and `rejected`, repeats included."""
+
+    rule: Rule
+    read: int
+    rejected: int
+
+    @classmethod
+    def of(cls, rule: Rule, rows: DataFrame) -> "Intake":
+        return cls(rule, *rows.agg(F.count("*"), F.count_if(~is_accepted(rule))).first())
+
+    def require_few_rejects(self, max_share: float) -> None:
+        if (share := self.rejected / max(self.read, 1)) > max_share:
+            job, feed = self.rule.job, self.rule.feed.name
+            raise TooManyRejectsError(f"job '{job}' rejects {share:.1%} of {feed}, over {max_share:.1%}")
 
 
 def rejection_summary(feed: Feed, rows: DataFrame) -> DataFrame:

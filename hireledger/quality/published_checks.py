@@ -11,7 +11,7 @@ from hireledger.errors import EmptyOutputError, SchemaMismatchError
 from hireledger.operators.rows import literal_rows, union_all
 from hireledger.session import run_together
 from hireledger.sources.feeds import BOOLEAN, TEXT, schema_of
-from hireledger.storage.catalog import description, registered
+from hireledger.storage.catalog import description, registered, table_name
 from hireledger.storage.published import LOCATION_PERFORMANCE, TABLES, PublishedTable
 from hireledger.storage.warehouse import Warehouse
 
@@ -45,6 +45,18 @@ def rows_per_run_date(warehouse: Warehouse, tables: Sequence[PublishedTable] = T
     return rows.groupBy("execution_date", "table_name").agg(F.count("*").alias("row_count"))
 
 
+def catalog_inventory(warehouse: Warehouse, tables: Sequence[PublishedTable] = TABLES) -> DataFrame:
+    """Each table's rows over all run dates, and the number of partitions that hold them."""
+    return union_all(
+        warehouse.spark.sql(
+            f"""SELECT '{table.name}' AS table_name, count(*) AS row_count,
+                       count(DISTINCT struct({", ".join(table.partitions.names)})) AS partition_count
+                FROM {table_name(warehouse, table)}"""
+        )
+        for table in tables
+    )
+
+
 def location_partitions(warehouse: Warehouse) -> DataFrame:
     """The rows and transactions in each partition that the catalog lists for the location table."""
     partitions = registered(warehouse, LOCATION_PERFORMANCE).groupBy(*LOCATION_PERFORMANCE.partitions.names)

@@ -12,11 +12,12 @@ from pyspark.sql.types import StructField
 from hireledger.errors import SchemaMismatchError
 from hireledger.session import run_together
 from hireledger.storage.files import StoragePath
-from hireledger.storage.published import TABLES, PublishedTable
+from hireledger.storage.published import MONTHLY_TOTALS, TABLES, PublishedTable
 from hireledger.storage.warehouse import Warehouse
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
+    """Any name, quoted for SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -25,7 +26,7 @@ def _location(warehouse: Warehouse, name: str) -> str:
 
 
 def _definitions(columns: dict[str, str]) -> str:
-    return ", ".join(f"{_identifier(name)} {kind}" for name, kind in columns.items())
+    return ", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items())
 
 
 def _types(fields: Iterable[StructField], without: Iterable[str] = ()) -> dict[str, str]:
@@ -34,7 +35,7 @@ def _types(fields: Iterable[StructField], without: Iterable[str] = ()) -> dict[s
 
 def table_name(warehouse: Warehouse, table: PublishedTable) -> str:
     """The table's quoted name in SQL."""
-    return f"{_identifier(warehouse.database)}.{_identifier(table.name)}"
+    return f"{identifier(warehouse.database)}.{identifier(table.name)}"
 
 
 def is_registered(warehouse: Warehouse, table: PublishedTable) -> bool:
@@ -81,8 +82,20 @@ def register_all(
     run_together(warehouse.spark, *(partial(register, warehouse, table, run_date) for table in tables))
 
 
+def reopen(warehouse: Warehouse) -> list[PublishedTable]:
+    """Make every table that lies in the output folder queryable by name, with all its run dates, and list them.
+
+    The folders are the only record that this needs, so a later session sees what an earlier one published
+    without a metastore. Columns come from the footers of each table's latest date. No published file is touched.
+    """
+    latest = {table: dates[-1] for table in (*TABLES, MONTHLY_TOTALS) if (dates := warehouse.run_dates(table))}
+    _create_database(warehouse)
+    run_together(warehouse.spark, *(partial(register, warehouse, table, day) for table, day in latest.items()))
+    return list(latest)
+
+
 def _create_database(warehouse: Warehouse) -> None:
-    database = _identifier(warehouse.database)
+    database = identifier(warehouse.database)
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {_location(warehouse, 'catalog')}")
 
 

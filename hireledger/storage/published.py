@@ -1,4 +1,4 @@
-"""The five published tables: their columns, and the folders that their rows are filed under."""
+"""The published tables: their columns, and the folders that their rows are filed under."""
 
 from dataclasses import dataclass
 
@@ -94,6 +94,19 @@ VEHICLE_TYPE_PERFORMANCE = PublishedTable(
     schema_of(execution_date=TEXT, vehicle_type=TEXT),
     "total_revenue_by_vehicle_type",
 )
+MONTHLY_TOTALS = PublishedTable(
+    "monthly_rental_totals",
+    schema_of(
+        month=DATE,
+        total_revenue=DOUBLE,
+        avg_transaction_value=DOUBLE,
+        rentals=BIGINT,
+        unique_users=BIGINT,
+        unique_vehicles=BIGINT,
+    ),
+    _BY_DATE,
+    "total_revenue",
+)
 
 USER_TABLES = (USER_SUMMARY, OVERALL_STATISTICS, TOP_USERS)
 FLEET_TABLES = (LOCATION_PERFORMANCE, VEHICLE_TYPE_PERFORMANCE)

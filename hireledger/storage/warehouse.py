@@ -3,21 +3,27 @@
     <root>/<table>/<run date folder>/...            published tables
     <root>/<name>/                                  other result tables and saved models
     <root>/dead_letter/<job>/<dataset>/<run>/       rejected rows, as CSV
+    <root>/drafts/                                  tables that are still being written
+    <root>/superseded/<table>/<run date>-<id>/      what a rerun replaced
 
 A write replaces one of these folders and never the root, so reruns neither double rows nor touch
 another date, job or table.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.functions.times import run_date_or_today
+from hireledger.session import run_together
 from hireledger.sources.csv_files import read_written_csv, write_csv
 from hireledger.sources.feeds import Feed
-from hireledger.storage.files import folder_name
+from hireledger.storage.files import StoragePath, folder_name, move_all
 from hireledger.storage.published import PublishedTable
 from hireledger.storage.scratch import fresh_folder
 
@@ -51,15 +57,44 @@ class Warehouse:
     def date_path(self, table: PublishedTable, run_date: str) -> str:
         return self.path(f"{table.name}/{table.date_column}={run_date_or_today(run_date)}")
 
+    def run_dates(self, table: PublishedTable) -> list[str]:
+        """The dates for which a table has been published, oldest first."""
+        prefix, folders = f"{table.date_column}=", StoragePath(self.spark, self.path(table.name)).children()
+        return [folder.removeprefix(prefix) for folder in folders if folder.startswith(prefix)]
+
     def publish(self, table: PublishedTable, rows: DataFrame, run_date: str) -> None:
         """Replace one run date of a table, including any of its folders that no longer get rows."""
+        self.publish_together({table: rows}, run_date)
+
+    def publish_together(self, tables: Mapping[PublishedTable, DataFrame], run_date: str) -> None:
+        """Replace one run date of several tables, or leave all of them as they were.
+
+        The tables are written as drafts first. Only when all are complete do they take the place of the
+        date's folders, which are kept under `superseded`.
+        """
+        release, moves = uuid4().hex, []
+        drafts = {table: self.path(f"drafts/{release}/{table.name}") for table in tables}
+        for table, draft in drafts.items():
+            live = self.date_path(table, run_date)
+            if StoragePath(self.spark, live).exists():
+                moves.append((live, self.path(f"superseded/{table.name}/{run_date}-{release}")))
+            moves.append((draft, live))
+
+        remove_drafts = StoragePath(self.spark, self.path(f"drafts/{release}")).create_temporary_folder()
+        try:
+            run_together(self.spark, *(partial(self.write_draft, table, tables[table], drafts[table]) for table in tables))
+            move_all(self.spark, moves)
+        finally:
+            remove_drafts()
+
+    def write_draft(self, table: PublishedTable, rows: DataFrame, folder: str) -> None:
+        """Write one run date of a table to a new folder that no reader looks at."""
         folders = table.partitions.names[1:]
         rows = rows.drop(table.date_column)
         if folders:
             writers = min(self.spark.sparkContext.defaultParallelism, _MAX_FOLDER_WRITERS)
             rows = rows.repartition(writers, *folders)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*folders).parquet(self.date_path(table, run_date))
+        rows.write.partitionBy(*folders).parquet(folder)
 
     def publish_dates(self, table: PublishedTable, rows: DataFrame) -> None:
         """Replace every run date that occurs in `execution_date`, of a table filed by date alone."""
@@ -89,6 +124,7 @@ class Warehouse:
         folder = self.path(f"dead_letter/{folder_name(job)}/{feed.name}/{folder_name(run)}")
         write_csv(rows.select(feed.columns), folder)
 
-    def dead_letters(self, job: str, feed: Feed, run: str = "") -> DataFrame:
-        """The rows of a feed that a job rejected in one run, or in all of them."""
-        return read_written_csv(self.spark, self.path(f"dead_letter/{job}/{feed.name}/{run}"), feed.schema)
+    def dead_letters(self, job: str, feed: Feed, *runs: str) -> DataFrame:
+        """The rows of a feed that a job rejected in the given runs, by default in all."""
+        folders = [self.path(f"dead_letter/{job}/{feed.name}/{run}") for run in runs or [""]]
+        return read_written_csv(self.spark, folders, feed.schema)

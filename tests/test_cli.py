@@ -32,8 +32,11 @@ def test_the_daily_run_prints_its_overview_and_leaves_a_history(spark, tmp_path,
 
 def test_a_failure_is_logged_and_gives_status_one(spark, tmp_path, caplog):
     raw = write_feeds(tmp_path / "raw", users="user_id\nu1\n")
-    assert main(["user-job", f"{raw}/users", f"{raw}/rental_transactions", str(tmp_path / "output")]) == 1
+    notifier = f"sh -c 'cat > {tmp_path}/$0'"
+    paths = [f"{raw}/users", f"{raw}/rental_transactions", str(tmp_path / "output")]
+    assert main(["user-job", *paths, "--on-failure", notifier]) == 1
     assert "lacks the required columns" in caplog.text
+    assert "lacks the required columns" in (tmp_path / "user_job").read_text()
 
 
 def test_a_named_query_takes_parameters(spark, awkward_dir, capsys):

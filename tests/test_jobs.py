@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, field
 from pathlib import Path
+from threading import Event
 
 import pandas as pd
 import pytest
@@ -9,22 +10,23 @@ import pytest
 from hireledger.errors import EmptyOutputError, MissingColumnsError, StageFailedError, TooManyRejectsError
 from hireledger.jobs import analyst
 from hireledger.jobs.backfill import backfill_statistics
-from hireledger.jobs.daily_refresh import Retry, run_daily_refresh
+from hireledger.jobs.daily_refresh import run_daily_refresh
 from hireledger.jobs.fleet_job import run_fleet_job
 from hireledger.jobs.gate import gate_report, gated_user_run
-from hireledger.jobs.history import RunRecord, run_history
+from hireledger.jobs.history import job_outcomes, run_history
 from hireledger.jobs.landing import Landing
-from hireledger.jobs.queries import preview_user_summary
+from hireledger.jobs.queries import preview_user_summary, rental_consolidation_job
 from hireledger.jobs.release import JobOptions
+from hireledger.jobs.runs import Retry, recorded_run
 from hireledger.jobs.user_job import run_user_job
 from hireledger.plans.dimensions import Cleaning
 from hireledger.plans.enrichment import USER_DETAILS
 from hireledger.plans.sql import USER_COLUMNS, USER_SUMMARY
 from hireledger.quality.published_checks import check_published, rows_per_run_date, schema_report, table_overview
-from hireledger.sources.feeds import RENTALS, RULES, USER_RENTALS_RULE, USERS, USERS_RULE
+from hireledger.sources.feeds import DELIVERIES, RENTALS, RULES, USER_RENTALS_RULE, USERS, USERS_RULE
 from hireledger.sources.tables import read_tables
 from hireledger.storage import published
-from hireledger.storage.catalog import is_registered, registered
+from hireledger.storage.catalog import is_registered, registered, reopen
 from hireledger.storage.warehouse import Warehouse, dated
 from tests.comparison import assert_same_rows, duckdb_rows, rows_of
 from tests.small_business import FEEDS, files_under, write_feeds
@@ -58,11 +60,11 @@ class FlakyWarehouse(Warehouse):
 
     outages: list = field(default_factory=list)
 
-    def publish(self, table, rows, run_date):
+    def write_draft(self, table, rows, folder):
         if table is published.LOCATION_PERFORMANCE and self.outages:
-            super().publish(table, rows.where("location_id > 2"), run_date)
+            super().write_draft(table, rows.where("location_id > 2"), folder)
             raise OSError(self.outages.pop())
-        super().publish(table, rows, run_date)
+        super().write_draft(table, rows, folder)
 
 
 def test_the_customer_tables(refreshed):
@@ -149,11 +151,87 @@ def test_an_export_replaces_its_result_and_nothing_else(refreshed, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_join_with_repeated_names_is_saved_whole(refreshed, tmp_path):
+    statement = "SELECT * FROM user_transaction_summary s JOIN overall_transaction_statistics o ON s.date = o.date"
+    saved = analyst.export_query(refreshed, statement, str(tmp_path))
+    assert saved.columns[-2:] == ["execution_date_2", "date_2"]
+    assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, analyst.ask(refreshed, statement).collect()))
+
+
+def test_nested_values_bytes_and_microseconds_are_saved_and_read_back(spark, tmp_path):
+    result = spark.sql(
+        """SELECT timestamp'2024-01-08 10:00:00.123456Z' AS a, timestamp_ntz'2024-01-08 10:00:00.000001' AS A, 1 AS a_2,
+                  array('x, "y"', NULL) AS `b.c`, map(7, named_struct('at', timestamp'2024-01-08 00:00:00.654321')),
+                  x'00ff0a', NULL, 1.50, interval 3 days"""
+    )
+    saved = analyst.save_result(result, str(tmp_path))
+    assert saved.columns[:4] == ["a", "A_3", "a_2", "b.c"] and tuple(saved.first()) == tuple(result.first())
+
+
 def test_a_missing_column_stops_a_job_before_it_writes(spark, tmp_path, warehouse):
     raw = write_feeds(tmp_path / "raw", users="user_id,first_name,last_name,creation_date\n")
     with pytest.raises(MissingColumnsError, match="email, is_active"):
         run_user_job(Landing.under(spark, raw), warehouse, DAY)
-    assert not Path(warehouse.root).exists()
+    assert [folder.name for folder in Path(warehouse.root).iterdir()] == ["run_history"]
+
+
+def test_a_job_started_alone_is_logged_and_sends_one_notice_however_often_it_is_retried(spark, landing, tmp_path):
+    warehouse, notices = FlakyWarehouse(spark, str(tmp_path), outages=["disk full"] * 2), []
+    with pytest.raises(OSError, match="disk full") as failure:
+        run_fleet_job(landing, warehouse, DAY, retry=Retry(1, 0), on_failure=lambda *notice: notices.append(notice))
+    assert notices == [("fleet_job", failure.value)]
+    first_log = files_under(tmp_path, "run_history")
+
+    run_user_job(landing, warehouse, NEXT_DAY, on_failure=lambda *notice: notices.append(notice))
+    assert rows_of(job_outcomes(warehouse)) == [
+        (DAY, "vehicle", "failed", None, None, 1, None, None),
+        (NEXT_DAY, "user", "succeeded", None, None, 0, 13, 4),
+    ]
+    assert len(notices) == 1 and files_under(tmp_path, f"run_history/{dated(DAY)}") == first_log
+
+
+def test_a_notice_does_not_wait_for_the_other_stage_and_cannot_hide_the_failure(warehouse, caplog):
+    noticed, waits = Event(), []
+
+    def broken_receiver(stage, error):
+        noticed.set()
+        raise ConnectionError
+
+    with pytest.raises(StageFailedError, match="quick"), recorded_run(warehouse, DAY, on_failure=broken_receiver) as run:
+        run.side_by_side({"slow": lambda: waits.append(noticed.wait(60)), "quick": lambda: 1 / 0})
+    assert waits == [True] and "was not sent" in caplog.text
+    assert rows_of(run_history(warehouse).select("stage", "notified")) == [("quick", False), ("slow", False)]
+
+
+def test_a_rerun_that_fails_while_writing_leaves_the_last_good_tables(spark, refreshed, tmp_path, monkeypatch):
+    before = [rows_of(registered(refreshed, table)) for table in published.FLEET_TABLES]
+    changed = Landing.under(spark, write_feeds(tmp_path / "raw", vehicles=FEEDS["vehicles"] + "Van,v1\n"))
+    monkeypatch.setattr("hireledger.storage.scratch.shared_root", lambda spark: str(tmp_path / "scratch"))
+    with pytest.raises(OSError, match="disk full"):
+        run_fleet_job(changed, FlakyWarehouse(spark, refreshed.root, refreshed.database, ["disk full"]), DAY)
+    for table, rows in zip(published.FLEET_TABLES, before, strict=True):
+        assert_same_rows(registered(refreshed, table), rows)
+        assert refreshed.published(table, DAY).count() == len(rows)
+    assert not any(Path(refreshed.root, "drafts").iterdir()) and not any((tmp_path / "scratch").iterdir())
+
+
+def test_a_later_reader_needs_only_the_output_folder(spark, refreshed):
+    files, reader = files_under(refreshed.root), Warehouse(spark.newSession(), refreshed.root, "another_reader")
+    assert reopen(reader) == list(published.TABLES)
+    assert analyst.ask(reader, analyst.TOP_VEHICLE_TYPE, run_date=DAY).first() == ("SUV", 4)
+    assert files_under(refreshed.root) == files
+
+
+def test_consolidation_accounts_for_every_source_and_can_be_repeated(spark, awkward_dir, warehouse):
+    def stored():
+        rental_consolidation_job(spark, awkward_dir, warehouse.root)
+        tables = [spark.read.parquet(warehouse.path(name)) for name in ("consolidated_rentals", "monthly_rental_totals")]
+        letters = [(RENTALS, "export"), (RENTALS, "uploads"), (DELIVERIES, "deliveries")]
+        return [rows_of(rows) for rows in (*tables, *(warehouse.dead_letters("consolidation", *of) for of in letters))]
+
+    for first, second in zip(stored(), stored(), strict=True):
+        assert first
+        assert_same_rows(second, first)
 
 
 def test_a_failed_job_is_named_and_halts_the_run_but_not_the_other_job(spark, tmp_path, warehouse):
@@ -169,15 +247,15 @@ def test_a_failed_job_is_named_and_halts_the_run_but_not_the_other_job(spark, tm
 
 def test_a_history_that_cannot_be_saved_does_not_hide_the_failure(spark, tmp_path, caplog):
     (tmp_path / "a file").write_text("")
-    with pytest.raises(ZeroDivisionError), RunRecord(Warehouse(spark, str(tmp_path / "a file")), DAY) as record:
-        record.attempt("stage", lambda: 1 / 0)
+    with pytest.raises(ZeroDivisionError), recorded_run(Warehouse(spark, str(tmp_path / "a file")), DAY) as run:
+        run.alone("stage", lambda: 1 / 0)
     assert "was not saved" in caplog.text
 
 
 def test_too_many_rejects_are_quarantined_and_halt_the_job(landing, warehouse):
     with pytest.raises(TooManyRejectsError, match=r"30\.8% of rental_transactions"):
         run_user_job(landing, warehouse, DAY, JobOptions(max_rejected_share=0.2))
-    assert [folder.name for folder in Path(warehouse.root).iterdir()] == ["dead_letter"]
+    assert {folder.name for folder in Path(warehouse.root).iterdir()} == {"dead_letter", "run_history"}
     assert run_user_job(landing, warehouse, DAY, JobOptions(max_rejected_share=0.35)).items() <= ROW_COUNTS.items()
 
 
@@ -204,7 +282,7 @@ def test_a_broken_run_is_repaired_by_a_restart_and_spares_the_day_before(spark,
 @pytest.mark.parametrize(("error", "expected_pauses"), [(OSError(), [5, 10, 20]), (EmptyOutputError(), [])])
 def test_retries_back_off_and_skip_bad_data(monkeypatch, error, expected_pauses):
     pauses = []
-    monkeypatch.setattr("hireledger.jobs.daily_refresh.sleep", pauses.append)
+    monkeypatch.setattr("hireledger.jobs.runs.sleep", pauses.append)
 
     def stage():
         raise error

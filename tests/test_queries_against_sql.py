@@ -43,6 +43,8 @@ STATEMENTS = {
     jobs.preview_overall_statistics: jobs_sql.STATISTICS_PREVIEW,
     jobs.analyst_query_export: jobs_sql.REVENUE_SHARE_PER_USER,
     jobs.published_content_check: jobs_sql.CONTENT_REPORT,
+    jobs.catalog_reopen: jobs_sql.TABLES_AFTER_TWO_RUNS,
+    jobs.rental_consolidation_job: jobs_sql.CONSOLIDATED_MONTHS,
     quality.valid_users: quality_sql.VALID_USERS,
     quality.valid_rentals_user: quality_sql.VALID_USER_RENTALS,
     quality.valid_rentals_vehicle: quality_sql.VALID_FLEET_RENTALS,
