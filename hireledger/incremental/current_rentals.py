@@ -1,13 +1,16 @@
 """A stored table with the current version of every rental."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.values import has
-from hireledger.incremental.deliveries import VERSION, exported_rentals, latest_deliveries
+from hireledger.incremental.deliveries import DAYS_PER_BATCH, VERSION, exported_rentals, in_batches, latest_deliveries
 from hireledger.session import run_together
-from hireledger.sources.feeds import DELIVERIES, RENTALS
-from hireledger.storage.batches import KeyedTable
+from hireledger.sources.feeds import BIGINT, DELIVERIES, RENTALS, schema_of
+from hireledger.storage.batches import AppliedInputs
+from hireledger.storage.keyed import KeyedTable
 from hireledger.storage.warehouse import Warehouse
 
 JOB = "rental_merge"
@@ -16,17 +19,20 @@ JOB = "rental_merge"
 class CurrentRentals:
     """Starts from the export and takes deliveries in any batches, order and number of repeats.
 
-    A merge writes only its batch's latest versions, so its cost does not depend on the size of the
-    table. Rows without a `rental_id` belong to no rental and go to the dead letter.
+    A merge writes only the latest versions among the deliveries that it has not seen before. Rows without a
+    `rental_id` belong to no rental and go to the dead letter, once.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        path = warehouse.path("current_rentals")
-        self._table = KeyedTable(warehouse.spark, path, DELIVERIES.schema, ["rental_id"], VERSION, bucketed=True)
+        spark, path = warehouse.spark, warehouse.path("current_rentals")
+        self._table = KeyedTable(spark, path, DELIVERIES.schema, ["rental_id"], VERSION, bucketed=True)
+        self._applied = AppliedInputs(spark, warehouse.path("merged_deliveries"), schema_of(delivery_id=BIGINT))
 
     def start_from(self, rentals: DataFrame) -> None:
         """Store the export as the starting table, unless the table exists already."""
+        if self._table.batches:
+            return
         undelivered = exported_rentals(rentals).withColumns({column: F.lit(None) for column in VERSION})
         run_together(
             self._warehouse.spark,
@@ -34,11 +40,16 @@ class CurrentRentals:
             lambda: self._table.initialize(undelivered),
         )
 
-    def merge(self, batch: str, deliveries: DataFrame) -> None:
+    def merge(self, deliveries: DataFrame, days_per_batch: int = DAYS_PER_BATCH) -> None:
         """Insert new rentals and replace, nulls included, those of which a later version has arrived."""
-        if batch not in self._table.batches:
-            self._warehouse.quarantine(JOB, DELIVERIES, batch, deliveries.where(~has("rental_id")))
-            self._table.upsert(batch, latest_deliveries(deliveries))
+        for _, rows in in_batches(self._applied.others(deliveries), days_per_batch):
+            rejects = rows.where(~has("rental_id"))
+            run_together(
+                self._warehouse.spark,
+                partial(self._warehouse.quarantine, JOB, DELIVERIES, self._applied.next_batch, rejects),
+                partial(self._table.upsert, f"batch-{len(self._table.batches)}", latest_deliveries(rows)),
+            )
+            self._applied.record(rows)
 
     def read(self) -> DataFrame:
         """One row per rental, with the `delivery_id` that brought it or null for an exported row."""

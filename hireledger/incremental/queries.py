@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hireledger.incremental import changes, restatement
 from hireledger.incremental.current_rentals import CurrentRentals
 from hireledger.incremental.delays import reporting_delays
-from hireledger.incremental.deliveries import DAYS_PER_BATCH, in_batches
+from hireledger.incremental.deliveries import DAYS_PER_BATCH
 from hireledger.incremental.replay import replay_dead_letters
 from hireledger.incremental.user_totals import UserTotals
 from hireledger.sources.feeds import DELIVERIES, RENTALS
@@ -23,8 +23,7 @@ def upsert_rental_deliveries(
     """
     table = CurrentRentals(Warehouse.at(spark, output))
     table.start_from(read_table(spark, data_dir, RENTALS))
-    for batch, deliveries in in_batches(read_table(spark, data_dir, DELIVERIES), days_per_batch):
-        table.merge(batch, deliveries)
+    table.merge(read_table(spark, data_dir, DELIVERIES), days_per_batch)
     return table.read()
 
 
@@ -37,8 +36,7 @@ def incremental_user_spending(
     are added in whole cents, so the totals do not depend on how the batches were cut.
     """
     totals = UserTotals(Warehouse.at(spark, output))
-    for batch, deliveries in in_batches(read_table(spark, data_dir, DELIVERIES), days_per_batch):
-        totals.apply(batch, deliveries)
+    totals.catch_up(read_table(spark, data_dir, DELIVERIES), days_per_batch)
     return totals.read()
 
 

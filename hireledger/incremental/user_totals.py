@@ -5,23 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from hireledger.functions.values import cents, has, is_finite, or_zero, sum_or_zero
-from hireledger.incremental.deliveries import VERSION, latest_deliveries
+from hireledger.incremental.deliveries import DAYS_PER_BATCH, VERSION, in_batches, latest_deliveries
 from hireledger.sources.feeds import BIGINT, TEXT, TIMESTAMP, schema_of
-from hireledger.storage.batches import KeyedTable, is_newer
+from hireledger.storage.batches import AppliedInputs
+from hireledger.storage.keyed import KeyedTable, is_newer
 from hireledger.storage.warehouse import Warehouse
 
 # Exact, so that taking back even an absurd amount leaves the rest of a total as it was.
 _CENTS = DecimalType(38, 0)
+# The cents of the largest amounts outgrow any decimal, so whole multiples of this are counted apart, as `heaps`.
+_HEAP = 2.0**64
 _LEDGER = schema_of(
     rental_id=TEXT,
     received_at=TIMESTAMP,
     delivery_id=BIGINT,
     user_id=TEXT,
     cents=_CENTS,
+    heaps=_CENTS,
     replaced_user_id=TEXT,
     replaced_cents=_CENTS,
+    replaced_heaps=_CENTS,
 )
-_TOTALS = schema_of(user_id=TEXT, rentals=BIGINT, cents=_CENTS)
+_TOTALS = schema_of(user_id=TEXT, rentals=BIGINT, cents=_CENTS, heaps=_CENTS)
 
 
 class UserTotals:
@@ -35,6 +40,13 @@ class UserTotals:
         spark = warehouse.spark
         self._ledger = KeyedTable(spark, warehouse.path("user_totals_ledger"), _LEDGER, ["rental_id"], bucketed=True)
         self._totals = KeyedTable(spark, warehouse.path("user_totals"), _TOTALS, ["user_id"], bucketed=True)
+        self._applied = AppliedInputs(spark, warehouse.path("user_totals_deliveries"), schema_of(delivery_id=BIGINT))
+
+    def catch_up(self, deliveries: DataFrame, days_per_batch: int = DAYS_PER_BATCH) -> None:
+        """Apply, period by period, those of the deliveries that have not been applied yet."""
+        for batch, rows in in_batches(self._applied.others(deliveries), days_per_batch):
+            self.apply(batch, rows)
+            self._applied.record(rows)
 
     def apply(self, batch: str, deliveries: DataFrame) -> None:
         self.enter(batch, deliveries)
@@ -45,14 +57,15 @@ class UserTotals:
         if batch in self._ledger.batches:
             return
         counts = has("user_id", "vehicle_id") & is_finite("total_amount")
+        amount = F.when(counts, cents("total_amount"))
         newer = self._ledger.with_stored(latest_deliveries(deliveries)).where(is_newer(*VERSION))
         entries = newer.select(
             "rental_id",
             *VERSION,
             F.when(counts, F.col("user_id")).alias("user_id"),
-            F.when(counts, cents("total_amount").try_cast(_CENTS)).alias("cents"),
-            F.col("stored.user_id").alias("replaced_user_id"),
-            F.col("stored.cents").alias("replaced_cents"),
+            (amount % _HEAP).alias("cents"),
+            ((amount - amount % _HEAP) / _HEAP).alias("heaps"),
+            *(F.col(f"stored.{name}").alias(f"replaced_{name}") for name in ("user_id", "cents", "heaps")),
         )
         self._ledger.upsert(batch, entries)
 
@@ -60,11 +73,11 @@ class UserTotals:
         """Bring the totals up to the ledger; users left without a rental are removed."""
         for batch in self._ledger.batches[len(self._totals.batches) :]:
             changed = self._totals.with_stored(_differences(self._ledger.upserted_by(batch)))
-            added_up = {name: F.col(name) + or_zero(f"stored.{name}") for name in ("rentals", "cents")}
+            added_up = {name: F.col(name) + or_zero(f"stored.{name}") for name in _TOTALS.names[1:]}
             self._totals.upsert(batch, changed.withColumns(added_up), removed=F.col("rentals") == 0)
 
     def read(self) -> DataFrame:
-        spending = F.col("cents").cast("double") / 100
+        spending = (F.col("cents").cast("double") + F.col("heaps") * _HEAP) / 100
         return self._totals.read().select(
             "user_id",
             "rentals",
@@ -75,7 +88,7 @@ class UserTotals:
 
 def _differences(entries: DataFrame) -> DataFrame:
     """What ledger entries add to and take from each user."""
-    added = entries.select("user_id", F.lit(1).alias("rentals"), "cents")
-    taken_back = entries.select("replaced_user_id", F.lit(-1), -F.col("replaced_cents"))
+    added = entries.select("user_id", F.lit(1).alias("rentals"), "cents", "heaps")
+    taken_back = entries.select("replaced_user_id", F.lit(-1), -F.col("replaced_cents"), -F.col("replaced_heaps"))
     postings = added.union(taken_back).where(has("user_id"))
-    return postings.groupBy("user_id").agg(*(sum_or_zero(name).alias(name) for name in ("rentals", "cents")))
+    return postings.groupBy("user_id").agg(*(sum_or_zero(name).alias(name) for name in _TOTALS.names[1:]))

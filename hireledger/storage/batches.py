@@ -11,165 +11,84 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireledger.functions.values import all_of, any_of, has
-from hireledger.operators.rows import first_per_key, greatest_first, literal_rows
-from hireledger.sources.feeds import BIGINT, BOOLEAN, schema_of
+from hireledger.operators.rows import literal_rows, union_all
 from hireledger.storage.buckets import Buckets
 from hireledger.storage.files import StoragePath, folder_name
 from hireledger.storage.scratch import stage
 
-_SNAPSHOT = "snapshot-"
-_BUCKETS = "-buckets-"
-
 
 class BatchTable:
     """An append-only table in which every named batch appears whole and once, or not at all."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket_key: str | None = None):
+        self.spark, self.path, self.schema, self._bucket_key = spark, path, schema, bucket_key
+        # A marker is named <sequence>-<batch>, followed by +<buckets> if the batch is divided into those.
         markers = StoragePath(spark, f"{path}/_committed").children()
-        self.batches = [marker.split("-", 1)[1] for marker in markers if marker[0].isdigit()]
+        parts = (marker.split("-", 1)[1].partition("+") for marker in markers if marker[0].isdigit())
+        self._buckets = {batch: int(buckets or 0) for batch, _, buckets in parts}
+
+    @property
+    def batches(self) -> list[str]:
+        return list(self._buckets)
 
     def folder(self, batch: str) -> str:
         return f"{self.path}/{folder_name(batch)}"
 
-    def append(self, batch: str, rows: DataFrame, buckets: Buckets | None = None) -> None:
-        """Add the rows as `batch`, unless that batch is already in the table."""
-        if batch in self.batches:
+    def total_bytes(self, batch: str) -> int:
+        return StoragePath(self.spark, self.folder(batch)).total_bytes()
+
+    def append(self, batch: str, rows: DataFrame, buckets: int | None = None) -> None:
+        """Add the rows as `batch`, in so many `buckets` of the bucket key, unless that batch is already there."""
+        if batch in self._buckets:
             return
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        marker = f"{len(self._buckets):010d}-{batch}"
         if buckets:
-            buckets.write(typed, self.folder(batch))
+            Buckets(buckets, self._bucket_key).write(typed, self.folder(batch))
+            marker += f"+{buckets}"
         else:
             typed.write.mode("overwrite").parquet(self.folder(batch))
-        StoragePath(self.spark, f"{self.path}/_committed/{len(self.batches):010d}-{batch}").create_marker()
-        self.batches.append(batch)
+        StoragePath(self.spark, f"{self.path}/_committed/{marker}").create_marker()
+        self._buckets[batch] = buckets
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
-        folders = [self.folder(batch) for batch in (self.batches if batches is None else batches)]
-        if not folders:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-
-class KeyedTable:
-    """A table with one current row per key, of which a batch writes only the rows that it brings.
-
-    The row of the latest batch is the current one. With `version` columns it is the row with their
-    greatest values, so that batches may come in any order and are written without reading the table.
-    Reading lays the changes over the latest snapshot. After `max_changes` batches a new snapshot is
-    written, which keeps reading cheap.
-
-    Null is a key like any other, unless the table is `bucketed`. Its keys must then never be null, and
-    its snapshots are divided by them, so that neither reads nor lookups shuffle the bulk of the table.
+        plain, parts = [], []
+        for batch in self.batches if batches is None else batches:
+            if buckets := self._buckets[batch]:
+                parts.append(Buckets(buckets, self._bucket_key).read(self.spark, self.folder(batch), self.schema))
+            else:
+                plain.append(self.folder(batch))
+        if plain:
+            parts.append(self.spark.read.schema(self.schema).parquet(*plain))
+        return union_all(parts) if parts else literal_rows(self.spark, [], self.schema)
+
+
+class AppliedInputs:
+    """The inputs that a job has dealt with, known by the first column of `schema`, so that it takes none twice.
+
+    A job names what it writes after `next_batch`, and records the inputs last. If it stops in between, its
+    next try has the same name and replaces the remains.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        version: Sequence[str] = (),
-        max_changes: int = 32,
-        bucketed: bool = False,
-    ):
-        self.columns, self.keys = schema.fieldNames(), list(keys)
-        self._version, self._max_changes, self._bucketed = list(version), max_changes, bucketed
-        self._log = BatchTable(spark, path, schema_of(*schema, _sequence=BIGINT, _removed=BOOLEAN))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.table, self._key = BatchTable(spark, path, schema), schema.names[0]
 
     @property
-    def batches(self) -> list[str]:
-        """The names of the applied upserts, oldest first."""
-        return [batch for batch in self._log.batches if not batch.startswith(_SNAPSHOT)]
-
-    def initialize(self, rows: DataFrame) -> None:
-        """Give a new table its starting rows; a table that has any history is left alone."""
-        if not self._log.batches:
-            self._write_snapshot(rows)
-
-    def upsert(self, batch: str, rows: DataFrame, removed: Column | None = None) -> None:
-        """Insert or replace rows, one per key, and remove the keys of those for which `removed` holds."""
-        self._write(batch, rows, F.lit(False) if removed is None else removed)
-        if len(self._live_batches()) > self._max_changes:
-            self._write_snapshot(self.read())
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, only those that match one of its rows of key columns."""
-        live = self._live_batches()
-        current, changes = self._read_base(live), self._log.read(live[1:])
-        if among is not None:
-            current, changes = self._filter(current, among, "left_semi"), self._filter(changes, among, "left_semi")
-        if live[1:]:
-            current = self._laid_over(current, changes)
-        return current.where(~F.col("_removed")).select(self.columns)
-
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """Add the struct `stored`: the current row of the same key, or null for a new key.
-
-        The rows are staged, so that Spark sifts the table through their keys if they are few enough.
-        """
-        if self._log.batches:
-            rows = stage(rows)
-        stored = self.read(among=rows.select(self.keys)).select(F.struct(*self.columns).alias("stored"))
-        return rows.join(stored, self._same_key(self.keys, "stored"), "left")
-
-    def upserted_by(self, batch: str) -> DataFrame:
-        """The rows that one batch inserted or replaced, as it wrote them."""
-        return self._log.read([batch]).where(~F.col("_removed")).select(self.columns)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders from before the latest snapshot, which a retention policy may clear away."""
-        return [self._log.folder(batch) for batch in self._log.batches[: -len(self._live_batches())]]
-
-    def _laid_over(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """Only keys that have changes are sorted; the snapshot's other rows pass straight through."""
-        changed_keys, rivals = changes.select(self.keys), changes
-        if self._version:
-            versioned = snapshot.where(any_of(map(has, self._version)))
-            rivals = rivals.unionByName(self._filter(versioned, changed_keys, "left_semi"))
-        winners = first_per_key(rivals, self.keys, greatest_first(*self._version, "_sequence"))
-        return self._filter(snapshot, changed_keys, "left_anti").unionByName(winners)
-
-    def _live_batches(self) -> list[str]:
-        batches = self._log.batches
-        latest = max((at for at, batch in enumerate(batches) if batch.startswith(_SNAPSHOT)), default=0)
-        return batches[latest:]
-
-    def _read_base(self, live: Sequence[str]) -> DataFrame:
-        """The latest snapshot or, before there is one, the first batch."""
-        if live and live[0].startswith(_SNAPSHOT) and _BUCKETS in live[0]:
-            buckets = Buckets(int(live[0].split(_BUCKETS)[1]), self.keys)
-            return buckets.read(self._log.spark, self._log.folder(live[0]), self._log.schema)
-        return self._log.read(live[:1])
-
-    def _write_snapshot(self, rows: DataFrame) -> None:
-        name, buckets = f"{_SNAPSHOT}{len(self._log.batches)}", None
-        if self._bucketed:
-            buckets = Buckets.fitting(rows, self.keys)
-            name += f"{_BUCKETS}{buckets.number}"
-        self._write(name, rows, F.lit(False), buckets)
-
-    def _write(self, batch: str, rows: DataFrame, removed: Column, buckets: Buckets | None = None) -> None:
-        bookkeeping = {"_sequence": F.lit(len(self._log.batches)), "_removed": removed}
-        self._log.append(batch, rows.withColumns(bookkeeping), buckets)
-
-    def _same_key(self, keys: Sequence[str], struct: str) -> Column:
-        # Spark cannot use buckets for a null-safe comparison.
-        pairs = ((F.col(key), F.col(f"{struct}.{key}")) for key in keys)
-        return all_of(own == other if self._bucketed else own.eqNullSafe(other) for own, other in pairs)
-
-    def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return rows.join(keys.select(F.struct(*keys.columns).alias("_key")), self._same_key(keys.columns, "_key"), how)
+    def next_batch(self) -> str:
+        return f"batch-{len(self.table.batches)}"
+
+    def others(self, inputs: DataFrame) -> DataFrame:
+        """The inputs that are still to be applied. Only their ids are compared, so the rest is not shuffled."""
+        if not self.table.batches:
+            return inputs
+        new = stage(inputs.select(self._key).join(self.table.read(), self._key, "left_anti"))
+        return stage(inputs.join(new, self._key, "left_semi"))
+
+    def record(self, inputs: DataFrame) -> None:
+        self.table.append(self.next_batch, inputs)
 
 
 def fingerprint(*ids: str) -> Column:
     """An aggregate that names a batch by its unique ids, so that one with other rows gets another name."""
     return F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*ids))))
-
-
-def is_newer(*version: str) -> Column:
-    """After `with_stored`: true if the key is new or the version columns exceed the stored, nulls lowest."""
-    stored = F.struct(*(F.col(f"stored.{column}") for column in version))
-    return F.col("stored").isNull() | (F.struct(*version) > stored)

@@ -19,22 +19,25 @@ from hireledger.storage.files import StoragePath
 _SMALLEST_BUCKET_BYTES = 4 * 2**20
 
 
+def fitting_buckets(rows: DataFrame) -> int:
+    """A bucket per shuffle partition or, where those would be tiny files, down to one per core."""
+    spark = rows.sparkSession
+    worthwhile = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _SMALLEST_BUCKET_BYTES)
+    return min(worthwhile, shuffle_partitions(spark))
+
+
 class Buckets(NamedTuple):
-    """A folder's division into `number` files by the hash of `keys`. Reading must name the same as writing."""
+    """A folder's division into `number` files by the hash of `key`. Reading must name the same as writing.
 
-    number: int
-    keys: Sequence[str]
+    Each file is sorted by the key, so that a filter on it also skips most of the file.
+    """
 
-    @classmethod
-    def fitting(cls, rows: DataFrame, keys: Sequence[str]) -> "Buckets":
-        """A bucket per shuffle partition or, where those would be tiny files, down to one per core."""
-        spark = rows.sparkSession
-        worthwhile = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _SMALLEST_BUCKET_BYTES)
-        return cls(min(worthwhile, shuffle_partitions(spark)), keys)
+    number: int
+    key: str
 
     def write(self, rows: DataFrame, folder: str) -> None:
         location = StoragePath(rows.sparkSession, folder).qualified()
-        writer = rows.repartition(self.number, *self.keys).write.bucketBy(self.number, *self.keys)
+        writer = rows.repartition(self.number, self.key).write.bucketBy(self.number, self.key).sortBy(self.key)
         with _passing_table(rows.sparkSession) as table:
             writer.saveAsTable(table, "parquet", "overwrite", path=location)
 
@@ -42,7 +45,7 @@ class Buckets(NamedTuple):
         with _passing_table(spark) as table:
             spark.sql(
                 f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self.number} BUCKETS "
+                f"CLUSTERED BY ({self.key}) INTO {self.number} BUCKETS "
                 f"LOCATION {StoragePath(spark, folder).sql_literal()}"
             )
             return spark.table(table)

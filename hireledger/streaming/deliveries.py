@@ -7,7 +7,8 @@ from hireledger.functions.times import DAY, HOUR
 from hireledger.functions.values import finite, has, sum_or_zero
 from hireledger.plans.rentals import ended
 from hireledger.sources.feeds import DELIVERIES, RENTALS
-from hireledger.storage.batches import BatchTable, KeyedTable
+from hireledger.storage.batches import BatchTable
+from hireledger.storage.keyed import KeyedTable
 from hireledger.storage.warehouse import Warehouse
 from hireledger.streaming.runner import Sink, aggregate_sink, dead_letter_sink, run_streams
 

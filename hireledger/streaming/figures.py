@@ -9,8 +9,8 @@ from hireledger.plans import fleet_figures, user_figures
 from hireledger.plans.enrichment import USER_DETAILS
 from hireledger.sources import feeds
 from hireledger.sources.feeds import BIGINT, DOUBLE, FLOAT, RENTALS, TEXT, schema_of
-from hireledger.storage.batches import KeyedTable
 from hireledger.storage.cache import materialized
+from hireledger.storage.keyed import KeyedTable
 from hireledger.storage.published import LOCATION_PERFORMANCE, USER_SUMMARY, PublishedTable
 from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse
@@ -20,7 +20,7 @@ USER_SPENDING_JOB = "live_user_spending"
 LOCATION_JOB = "live_location_performance"
 
 _LOCATION_KEYS = ("pickup_state", "pickup_city", "location_id", "location_name")
-_VISITS = schema_of(pickup_location=BIGINT, vehicle_id=TEXT)
+_VISITS = schema_of(vehicle_id=TEXT, pickup_location=BIGINT)
 _PICKUP_TOTALS = schema_of(
     pickup_location=BIGINT,
     rentals=BIGINT,
@@ -38,6 +38,12 @@ def _live_table(warehouse: Warehouse, job: str, like: PublishedTable, keys: tupl
     return KeyedTable(warehouse.spark, warehouse.path(job), schema, keys)
 
 
+def stored_visits(warehouse: Warehouse) -> KeyedTable:
+    """The pairs of vehicle and pickup location seen so far, in buckets by vehicle."""
+    path = warehouse.path(f"{LOCATION_JOB}_vehicles")
+    return KeyedTable(warehouse.spark, path, _VISITS, _VISITS.names, bucketed=True)
+
+
 def keep_user_spending(
     rentals: DataFrame, users: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> DataFrame:
@@ -79,14 +85,14 @@ def keep_location_performance(
     spark = warehouse.spark
     figures = _live_table(warehouse, LOCATION_JOB, LOCATION_PERFORMANCE, _LOCATION_KEYS)
     totals = KeyedTable(spark, warehouse.path(f"{LOCATION_JOB}_totals"), _PICKUP_TOTALS, ["pickup_location"])
-    seen = KeyedTable(spark, warehouse.path(f"{LOCATION_JOB}_vehicles"), _VISITS, _VISITS.names)
+    seen = stored_visits(warehouse)
     register = stage(fleet_figures.vehicle_copies(vehicles))
 
     # Each table takes a batch once and the next one reads it from there, so a stop between them is safe.
     def add_batch(batch: str, rows: DataFrame) -> None:
         with materialized(fleet_figures.vehicle_totals(rows, locations)) as arrived:
             registered = arrived.join(register, "vehicle_id")
-            seen_before = seen.read(among=arrived.select(_VISITS.names))
+            seen_before = seen.read(among=arrived.select("vehicle_id"))
             seen.upsert(batch, registered.join(seen_before, _VISITS.names, "left_anti"))
 
             newcomers = seen.upserted_by(batch).select("pickup_location", F.lit(1).alias("vehicles"))

@@ -13,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hireledger.session import with_defaults
 from hireledger.sources.feeds import Feed
-from hireledger.storage.batches import BatchTable, KeyedTable
+from hireledger.storage.batches import BatchTable
+from hireledger.storage.keyed import KeyedTable
+from hireledger.storage.scratch import scratch_scope
 from hireledger.storage.warehouse import Warehouse
 
 # State grows with the data, so unless the session says otherwise it is kept on disk and not on the heap.
@@ -70,6 +72,10 @@ def run_streams(warehouse: Warehouse, job: str, every: str | None, **sinks: Sink
 
 
 def _start(sink: Sink, checkpoint: str, every: str | None) -> StreamingQuery:
+    def write(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            sink.write(f"batch-{number}", rows)
+
     writer = sink.rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda rows, number: sink.write(f"batch-{number}", rows)).start()
+    return writer.foreachBatch(write).start()

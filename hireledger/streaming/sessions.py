@@ -8,8 +8,8 @@ from hireledger.functions.values import finite, has, sum_or_zero
 from hireledger.operators.intervals import with_session_start
 from hireledger.plans.rentals import started
 from hireledger.sources.feeds import BIGINT, DOUBLE, TEXT, TIMESTAMP, schema_of
-from hireledger.storage.batches import KeyedTable
 from hireledger.storage.cache import materialized
+from hireledger.storage.keyed import KeyedTable
 from hireledger.storage.warehouse import Warehouse
 from hireledger.streaming.runner import Sink, run_streams
 
@@ -20,16 +20,21 @@ _SESSIONS = schema_of(
 )
 
 
+def stored_sessions(warehouse: Warehouse) -> KeyedTable:
+    """The sessions so far, in buckets by user."""
+    return KeyedTable(warehouse.spark, warehouse.path(JOB), _SESSIONS, ["user_id", "first_start"], bucketed=True)
+
+
 def keep_user_sessions(
     rentals: DataFrame, warehouse: Warehouse, every: str | None = None, max_gap_seconds: int = 72 * HOUR
 ) -> DataFrame:
     """Group each user's rentals into sessions whose starts lie at most `max_gap_seconds` apart.
 
     Spark's session windows can only close sessions behind a watermark or emit all of them every time.
-    Here the stored table is the state: a batch reads its users' sessions and rewrites those it touches,
+    Here the stored table is the state: a batch reads its users' buckets and rewrites the sessions it touches,
     so a rental of any age can still extend a session or fuse two.
     """
-    table = KeyedTable(warehouse.spark, warehouse.path(JOB), _SESSIONS, ["user_id", "first_start"])
+    table = stored_sessions(warehouse)
 
     def add_batch(batch: str, rows: DataFrame) -> None:
         with materialized(_spans(rows, max_gap_seconds)) as arrived:

@@ -10,15 +10,17 @@ from hireledger.operators.rows import first_per_key, greatest_first
 from hireledger.operators.validation import is_accepted, rejected
 from hireledger.session import run_together
 from hireledger.sources import feeds
-from hireledger.sources.feeds import BIGINT, INT, RENTALS, TEXT, TIMESTAMP, Rule, schema_of
-from hireledger.storage.batches import KeyedTable, fingerprint
-from hireledger.storage.cache import cached
+from hireledger.sources.feeds import BIGINT, BOOLEAN, INT, RENTALS, TEXT, TIMESTAMP, Rule, schema_of
+from hireledger.storage.batches import AppliedInputs
+from hireledger.storage.keyed import KeyedTable
+from hireledger.storage.scratch import scratch_scope, stage
 from hireledger.storage.warehouse import Warehouse
 from hireledger.uploads.records import check_headers, refusals, typed_records
 
 RENTAL_FILE_COLUMNS = ("rental_id", "vehicle_id", "total_amount")
 
 _ORIGIN = schema_of(uploaded_at=TIMESTAMP, file_path=TEXT, record_number=INT)
+_FILE_LOG = schema_of(file_path=TEXT, uploaded_at=TIMESTAMP, accepted=BOOLEAN, missing_columns=TEXT)
 _VERSION = ("recorded_at", *_ORIGIN.names)
 
 
@@ -62,27 +64,39 @@ class UploadMerge:
     def run(self, exported: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Merge the feed's files into the table, which starts from the `exported` rows, and return it.
 
-        Incomplete rows go to the dead letter, and files with an incomplete header are listed in
-        `refused_<subject>_files`. `file_path` tells where a row came from; it is null for an exported one.
+        Only files that have not been merged before are parsed. Incomplete rows go to the dead letter, each
+        once, and files with an incomplete header are listed in `refused_<subject>_files`. `file_path` tells
+        where a row came from; it is null for an exported one.
         """
-        rule, feed, table = self.rule, self.rule.feed, self.table(warehouse)
-        checked = check_headers(files, feed, rule.required)
-        uploads = files.where(F.col("feed") == feed.name)
-        batch = "files-" + uploads.agg(fingerprint("file_path", "uploaded_at")).first()[0]
-
-        starting_rows = self._winners(exported, *feed.columns).withColumns(dict.fromkeys(_ORIGIN.names, F.lit(None)))
-        records = typed_records(checked, feed)
-        with cached(records):
+        spark, feed, table = warehouse.spark, self.rule.feed, self.table(warehouse)
+        applied = AppliedInputs(spark, warehouse.path(f"merged_{self.subject}_files"), _FILE_LOG)
+        if not table.batches:
+            unsourced = dict.fromkeys(_ORIGIN.names, F.lit(None))
             run_together(
-                warehouse.spark,
-                lambda: table.initialize(starting_rows),
-                lambda: warehouse.save(f"refused_{self.subject}_files", refusals(checked)),
-                lambda: warehouse.quarantine(self.job, feed, "export", rejected(exported, rule)),
-                lambda: warehouse.quarantine(self.job, feed, batch, rejected(records.select(feed.columns), rule)),
+                spark,
+                lambda: table.initialize(self._winners(exported, *feed.columns).withColumns(unsourced)),
+                lambda: warehouse.quarantine(self.job, feed, "export", rejected(exported, self.rule)),
             )
-            table.upsert(batch, self._winners(records, *_ORIGIN.names))
+        with scratch_scope():
+            new = applied.others(files.where(F.col("feed") == feed.name))
+            if not new.isEmpty():
+                self._merge(check_headers(new, feed, self.rule.required), table, applied, warehouse)
+        warehouse.save(f"refused_{self.subject}_files", refusals(applied.table.read()))
         return table.read().select(*feed.columns, "file_path")
 
+    def _merge(self, checked: DataFrame, table: KeyedTable, applied: AppliedInputs, warehouse: Warehouse) -> None:
+        feed = self.rule.feed
+        records = stage(typed_records(checked, feed))
+        rejects = rejected(records.select(feed.columns), self.rule)
+        if earlier := applied.table.batches:
+            rejects = rejects.subtract(warehouse.dead_letters(self.job, feed, *earlier))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.quarantine(self.job, feed, applied.next_batch, rejects),
+            lambda: table.upsert(f"batch-{len(table.batches)}", self._winners(records, *_ORIGIN.names)),
+        )
+        applied.record(checked)
+
     def _winners(self, rows: DataFrame, *tie_breakers: str) -> DataFrame:
         recorded_at = epoch_seconds(self.dated_by) if self.dated_by else F.lit(None)
         valid = rows.where(is_accepted(self.rule)).withColumn("recorded_at", recorded_at)

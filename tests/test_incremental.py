@@ -44,20 +44,35 @@ def test_merging_survives_a_stop_a_reversed_order_and_repeats(spark, awkward_dir
     table.start_from(rentals)
     exported = rows_of(table.read())
 
-    batches = list(in_batches(deliveries))[::-1]
+    batches = [rows for _, rows in in_batches(deliveries)][::-1]
     failing = F.when(F.col("rental_id").isNotNull(), F.raise_error("stopped")).cast("string")
     with pytest.raises(PySparkException, match="stopped"):
-        table.merge(batches[0][0], batches[0][1].withColumn("user_id", failing))
+        table.merge(batches[1].withColumn("user_id", failing))
     assert_same_rows(CurrentRentals(warehouse).read(), exported)
 
-    for batch, rows in [*batches, batches[0]]:
-        CurrentRentals(warehouse).merge(batch, rows)
+    for rows in [*batches, batches[0], deliveries]:
+        CurrentRentals(warehouse).merge(rows)
     for feed, rows in ((RENTALS, rentals), (DELIVERIES, deliveries)):
         assert warehouse.dead_letters(JOB, feed).count() == rows.where("rental_id IS NULL").count() > 0
-    CurrentRentals(warehouse).merge("oldest-again", batches[-1][1])
     assert_matches_sql(CurrentRentals(warehouse).read(), awkward_dir, sql.CURRENT_RENTALS)
 
 
+def test_one_more_delivery_is_all_that_a_merge_writes(spark, warehouse):
+    earlier = [(1, "r1", "ann", 1.0), (2, None, "bob", 2.0)]
+    for rows in (earlier, [*earlier, (3, "r2", "cy", 3.0)]):
+        CurrentRentals(warehouse).merge(delivered(spark, *rows))
+    assert rows_of(spark.read.parquet(warehouse.path("current_rentals/batch-1")).select("delivery_id")) == [(3,)]
+    assert warehouse.dead_letters(JOB, DELIVERIES).count() == 1
+
+
+def test_the_largest_finite_amount_counts_and_can_be_taken_back(spark, warehouse):
+    totals = UserTotals(warehouse)
+    totals.apply("first", delivered(spark, (1, "r1", "ann", 2.0**127), (2, "r2", "ann", 0.5)))
+    assert_same_rows(totals.read(), [("ann", 2, 2.0**127, 2.0**126)])
+    totals.apply("second", delivered(spark, (3, "r1", "ann", 1.0)))
+    assert_same_rows(totals.read(), [("ann", 2, 1.5, 0.75)])
+
+
 def test_a_correction_takes_back_what_the_rental_contributed(spark, warehouse):
     totals = UserTotals(warehouse)
     totals.apply("first", delivered(spark, (2, "r1", "ann", 1e30), (3, "r2", "ann", 0.125), (4, "r3", "bob", 7.0)))
@@ -107,6 +122,20 @@ def test_user_files_merge_in_any_order_and_any_number_of_times(spark, awkward_di
     assert quarantined.count() > warehouse.dead_letters(loading.USER_MERGE.job, USERS, "export").count() > 0
 
 
+def test_one_more_file_is_all_that_a_merge_parses_and_no_reject_is_kept_twice(spark, warehouse):
+    def upload(name, *records):
+        return name, VEHICLES.name, datetime(2024, 1, 1, tzinfo=UTC), "\n".join(["vehicle_id,vehicle_type", *records])
+
+    # Made-up uploads. The first is spoiled once it has been merged, which shows whether it is parsed again.
+    rounds = [[upload("a", "v1,van", "v2,")], [upload("a", "v1,spoiled"), upload("b", "v2,", "v3,", "v4,suv")]]
+    for uploads in rounds:
+        files = literal_rows(spark, uploads, UPLOADS.schema)
+        merged = loading.VEHICLE_MERGE.run(literal_rows(spark, [], VEHICLES.schema), files, warehouse)
+    assert rows_of(merged.select("vehicle_id", "vehicle_type")) == [("v1", "van"), ("v4", "suv")]
+    assert loading.VEHICLE_MERGE.table(warehouse).upserted_by("batch-1").count() == 1
+    assert rows_of(warehouse.dead_letters("vehicle_merge", VEHICLES).select("vehicle_id")) == [("v2",), ("v3",)]
+
+
 def test_an_old_vehicle_record_sent_again_does_not_replace_a_newer_one(spark, warehouse):
     exported = [(*[None] * 10, vehicle, "2023-06-01", None, "suv") for vehicle in ("kept", "tied", "updated")]
     # A made-up upload with an older, an equally old and a newer record.

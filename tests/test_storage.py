@@ -11,13 +11,14 @@ from hireledger.errors import SchemaMismatchError
 from hireledger.jobs.queries import published_schema_check
 from hireledger.operators.rows import literal_rows
 from hireledger.quality.published_checks import check_schemas, schema_report
-from hireledger.session import configured
+from hireledger.session import configured, run_together
 from hireledger.sources.feeds import BIGINT, RENTALS, TEXT, schema_of
-from hireledger.storage.batches import BatchTable, KeyedTable
+from hireledger.storage.batches import BatchTable
 from hireledger.storage.catalog import register, registered, table_name
-from hireledger.storage.files import StoragePath
+from hireledger.storage.files import StoragePath, move_all
+from hireledger.storage.keyed import KeyedTable
 from hireledger.storage.published import VEHICLE_TYPE_PERFORMANCE as TYPES
-from hireledger.storage.scratch import shared_root, stage
+from hireledger.storage.scratch import scratch_scope, shared_root, stage
 from hireledger.storage.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.small_business import files_under
@@ -166,6 +167,32 @@ def test_a_bucketed_table_survives_snapshots_and_another_number_of_partitions(sp
     assert reopened().superseded_folders() and not spark.catalog.listTables("default")
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], bucketed=True)
+    table.initialize(spark.range(50_000).select(F.col("id").cast("string").alias("key"), F.lit(1).alias("value")))
+    large = set(table.read().inputFiles())
+    for number in range(33):
+        table.upsert(f"tiny-{number}", pairs(spark, (str(number), number % 3)), removed=F.col("value") == 0)
+    assert len(table.superseded_folders()) == 32 and large < set(table.read().inputFiles())
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 50_000 + 33 + 32
+    assert rows_of(table.read().groupBy("value").count()) == [(1, 50_000 - 22), (2, 11)]
+
+
+def test_folders_are_moved_back_if_one_of_them_cannot_move(spark, tmp_path):
+    (tmp_path / "live").mkdir()
+    (tmp_path / "taken").mkdir()
+    with pytest.raises(OSError, match="cannot move"):
+        move_all(spark, [(f"{tmp_path}/live", f"{tmp_path}/old"), (f"{tmp_path}/old", f"{tmp_path}/taken")])
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["live", "taken"]
+
+
+def test_a_scope_removes_what_any_of_its_threads_staged_and_nothing_else(spark):
+    outside = stage(spark.range(3))
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: stage(spark.range(3)))
+    assert outside.count() == 3 and not any(StoragePath(spark, file).exists() for file in inside.inputFiles())
+
+
 def test_a_bucketed_snapshot_replaces_the_remains_of_a_stopped_one(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as never_committed:
         never_committed.setattr(StoragePath, "create_marker", lambda path: None)

@@ -1,6 +1,7 @@
 """Every stream is fed in parts, stopped between them and made to fail midway, and must still add up."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -105,3 +106,31 @@ def test_a_backlog_is_taken_in_batches_and_a_late_rental_fuses_two_sessions(spar
     found = sessions.keep_user_sessions(stream_table(spark, str(tmp_path), RENTALS, bytes_per_batch=1), warehouse)
     assert [(first.day, last.day, n) for _, first, last, n, _ in rows_of(found)] == [(1, 7, 3), (10, 10, 1)]
     assert BatchTable(spark, warehouse.path(sessions.JOB), found.schema).batches == ["batch-0", "batch-1"]
+
+
+@pytest.mark.parametrize(
+    ("query", "state"),
+    [
+        (queries.stream_user_sessions, sessions.stored_sessions),
+        (queries.stream_location_performance, figures.stored_visits),
+    ],
+    ids=["sessions", "locations"],
+)
+def test_a_batch_of_one_row_reads_only_its_bucket_of_the_state(spark, sample_dir, tmp_path, warehouse, query, state):
+    arriving = tmp_path / f"{RENTALS.name}.parquet"
+    arriving.mkdir()
+    (arriving / "0.parquet").symlink_to(Path(sample_dir, arriving.name))
+    for still in (VEHICLES, LOCATIONS):
+        (tmp_path / f"{still.name}.parquet").symlink_to(Path(sample_dir, f"{still.name}.parquet"))
+    query(spark, str(tmp_path), warehouse.root)
+
+    table, rental = state(warehouse), pq.read_table(arriving / "0.parquet").drop_null()[:1]
+    files = [Path(urlparse(file).path) for file in table.read().inputFiles()]
+    others = [file for file in files if rental[table.keys[0]][0] not in pq.read_table(file)[table.keys[0]]]
+    assert len(others) == len(files) - 1 > 0
+    for file in others:
+        # Made up for the test: spoiled files, which would fail the batch if it opened them.
+        file.write_text("not a table")
+    pq.write_table(rental, arriving / "1.parquet")
+    query(spark, str(tmp_path), warehouse.root)
+    assert state(warehouse).batches == ["batch-0", "batch-1"]
