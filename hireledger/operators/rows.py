@@ -28,6 +28,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the tables that the rows are computed from. No job is run."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

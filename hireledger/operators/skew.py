@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.values import has
-from hireledger.operators.rows import estimated_bytes, union_all
+from hireledger.operators.rows import estimated_bytes, input_bytes, union_all
 from hireledger.session import HOT_KEY_ROWS, shuffle_partitions
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-_MAX_HOT_KEYS = 1_000
+_MIN_HOT_SHARE = 1e-4
+_LARGE_INPUT_BYTES = 2**30
 _MIN_SALTS = 64
 
 
@@ -24,7 +25,7 @@ class HotKeys:
     """The most frequent `values` of a key `column`.
 
     They only choose the route that a row takes. Results are the same whichever keys are listed, and a
-    key that is too rare for the list holds less than a thousandth of the rows or fits a task.
+    key that is too rare for the list holds less than a ten-thousandth of the rows or fits a task.
     """
 
     column: str
@@ -32,13 +33,19 @@ class HotKeys:
 
     @classmethod
     def find(cls, column: str, *tables: DataFrame) -> "HotKeys":
-        """Estimate from a sample of the one column which keys exceed `spark.hireledger.hotKeyRows`."""
-        threshold = HOT_KEY_ROWS.get(tables[0].sparkSession)
+        """Estimate from a sample of the one column which keys exceed `spark.hireledger.hotKeyRows`.
+
+        In a large table a hot key must also fill half a shuffle partition and a ten-thousandth of the table.
+        That bounds both the sample and the list, whatever the size of the table.
+        """
+        spark, keys = tables[0].sparkSession, union_all(table.select(column) for table in tables)
+        threshold = HOT_KEY_ROWS.get(spark)
+        if input_bytes(keys) > _LARGE_INPUT_BYTES:
+            threshold = max(threshold, max(0.5 / shuffle_partitions(spark), _MIN_HOT_SHARE) * keys.count())
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-        keys = union_all(table.select(column) for table in tables).where(has(column))
-        counts = keys.sample(fraction, seed=0).groupBy(column).count()
+        counts = keys.sample(fraction, seed=0).where(has(column)).groupBy(column).count()
         hottest = counts.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-        return cls(column, tuple(row[column] for row in hottest.take(_MAX_HOT_KEYS)))
+        return cls(column, tuple(row[column] for row in hottest.take(round(1 / _MIN_HOT_SHARE))))
 
     @property
     def is_hot(self) -> Column:
@@ -83,13 +90,14 @@ def skewed_join(
     keys are found and salted. If the rows are costly to compute, name in `keys_from` the table that they
     come from, and it is sampled in their place.
     """
-    if _fits_broadcast_threshold(lookup):
+    if fits_broadcast_threshold(lookup):
         # Without the hint, adaptive execution may still choose a shuffle, for which no key was salted.
         return _join_in_column_order(rows, F.broadcast(lookup), [key], how)
     return HotKeys.find(key, rows if keys_from is None else keys_from).join(rows, lookup, how)
 
 
-def _fits_broadcast_threshold(table: DataFrame) -> bool:
+def fits_broadcast_threshold(table: DataFrame) -> bool:
+    """Whether the planner's estimate of the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(table) <= threshold
 

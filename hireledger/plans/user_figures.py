@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.times import midnight, utc_month
 from hireledger.functions.values import has, sum_or_zero
-from hireledger.operators.rows import lowest_first, top_per_key, with_copies
-from hireledger.operators.skew import skewed_join
+from hireledger.operators.rows import lowest_first, top_per_key, union_all, with_copies
+from hireledger.operators.skew import fits_broadcast_threshold, skewed_join
 from hireledger.operators.validation import accepted
 from hireledger.plans.enrichment import USER_DETAILS, user_details
 from hireledger.plans.rentals import started
 from hireledger.sources.feeds import USER_RENTALS_RULE
+from hireledger.storage.scratch import stage, stage_counted
 
 TOP_USER_COUNT = 100
 
@@ -47,12 +48,28 @@ def spending_per_user(rentals: DataFrame) -> DataFrame:
 def spending_per_user_and_per_vehicle(rentals: DataFrame, users: DataFrame) -> DataFrame:
     """A row for each accepted user who rents, with their `copies`, and one for each vehicle that they rent.
 
-    A row has a `user_id` or a `vehicle_id`, never both. All three customer tables follow from these rows,
-    so a job reads the rentals once.
+    A row has a `user_id` or a `vehicle_id`, never both. All three customer tables follow from these rows.
+    No rental is shuffled: users that fit a broadcast go to the rentals, and others meet only their totals.
     """
-    per_user, per_vehicle = ["user_id", "copies"], ["vehicle_id"]
-    groups = _with_user_copies(rentals, users).groupingSets([per_user, per_vehicle], *per_user, *per_vehicle)
-    return groups.agg(*_rentals_and_spending())
+    rentals, copies = accepted(rentals, USER_RENTALS_RULE), user_copies(users)
+    if fits_broadcast_threshold(copies):
+        per_user, per_vehicle = ["user_id", "copies"], ["vehicle_id"]
+        groups = skewed_join(rentals, copies, "user_id").groupingSets([per_user, per_vehicle], *per_user, *per_vehicle)
+        return groups.agg(*_rentals_and_spending())
+
+    # A vehicle counts if any of its renters does, so one is tried first. A hash picks it, lest one id take them all.
+    groups = rentals.withColumn("draw", F.struct(F.xxhash64("user_id", "vehicle_id"), "user_id"))
+    groups = groups.groupingSets([["user_id"], ["vehicle_id"]], "user_id", "vehicle_id")
+    totals, copies = stage(groups.agg(*_rentals_and_spending(), F.min("draw").user_id.alias("renter"))), stage(copies)
+    totals = skewed_join(totals, copies.withColumnRenamed("user_id", "renter"), "renter", "left").drop("renter")
+    is_doubtful = has("vehicle_id") & ~has("copies")
+    totals, doubtful = stage_counted(totals, is_doubtful)
+    counted = totals.where(has("copies")).withColumn("copies", F.when(has("user_id"), F.col("copies")))
+    if not doubtful:
+        return counted
+    renters = skewed_join(rentals, stage(totals.where(is_doubtful).select("vehicle_id")), "vehicle_id", "left_semi")
+    renters = skewed_join(stage(renters.select("vehicle_id", "user_id").distinct()), copies, "user_id", "left_semi")
+    return union_all([counted, renters.select("vehicle_id").distinct()])
 
 
 def spending_per_profile(spending: DataFrame, profiles: DataFrame, users: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hireledger.functions import csv_text
 from hireledger.functions.values import names_where
 from hireledger.operators.rows import computed_once
-from hireledger.session import LARGE_UPLOAD_BYTES
+from hireledger.session import LARGE_UPLOAD_BYTES, shuffle_partitions
 from hireledger.sources.feeds import Feed
 
 
@@ -37,16 +37,21 @@ def refusals(checked: DataFrame) -> DataFrame:
 def split_lines(files: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per non-empty line with `record_number` (0 for the header), `record_text` and raw `fields`.
 
-    Ordinary files are parsed in the task that reads them. The lines of a large one are shuffled first,
-    so that it does not leave one task with most of the parsing.
+    The contents are scanned once and dealt out among the tasks, since parsing costs far more than moving them.
+    A large file is dealt out in several parts, so that it does not leave one task with most of the work.
     """
-    numbered = F.posexplode(csv_text.lines("content")).alias("record_number", "record_text")
-    is_large = F.octet_length("content") > LARGE_UPLOAD_BYTES.get(files.sparkSession)
-    described = files.select("file_path", *keep, "content")
-    in_place, spread = (
-        described.where(which).select("*", numbered).drop("content") for which in (~is_large, is_large)
+    spark = files.sparkSession
+    parts = F.ceil(F.octet_length("content") / LARGE_UPLOAD_BYTES.get(spark))
+    split = computed_once(files.select("file_path", *keep, "content"), lines=csv_text.lines("content"))
+    split = split.where(F.size("lines") > 0).withColumn("step", F.ceil(F.size("lines") / parts).cast("int"))
+    dealt = (
+        split.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.size("lines") - 1, "step")))
+        .withColumn("lines", F.slice("lines", F.col("skipped") + 1, "step"))
+        .drop("content", "step")
+        .repartition(shuffle_partitions(spark), "file_path", "skipped")
     )
-    lines = in_place.unionByName(spread.repartition("file_path", "record_number"))
+    lines = dealt.select("*", F.posexplode("lines").alias("record_number", "record_text"))
+    lines = lines.withColumn("record_number", F.col("skipped") + F.col("record_number")).drop("lines", "skipped")
     return computed_once(lines, fields=csv_text.raw_fields("record_text"))
 
 

@@ -3,7 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from hireledger.jobs import queries as jobs
+from hireledger.models import queries as models
 from hireledger.plans import queries as plans
 from hireledger.reports import queries as reports
 from hireledger.session import configured
@@ -46,6 +49,43 @@ def test_the_user_summary_aggregates_rentals_before_it_joins_them(spark, plan_of
     assert "_salt" not in plan
 
 
+@pytest.fixture
+def plans_written(monkeypatch, capsys):
+    """Gives the plans of all Parquet tables written so far, staged ones included."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda: capsys.readouterr().out.split("== Physical Plan ==")
+
+
+def test_the_statistics_never_join_single_rentals_to_users(spark, sample_dir, plans_written):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        jobs.overall_transaction_statistics(spark, sample_dir)
+    reading_rentals = [plan for plan in plans_written() if "FileScan parquet [rental_id" in plan]
+    assert "partial_sum(total_amount" in reading_rentals[0]
+    assert not any(re.search(r"Join \[(user_id|renter)", plan) for plan in reading_rentals)
+
+
+@pytest.mark.parametrize(
+    ("query", "keys"),
+    [(models.vehicle_type_imputation, ["brand"]), (models.location_recommendations, ["place", "location_id"])],
+    ids=["vehicle types", "recommendations"],
+)
+def test_the_models_salt_their_joins_on_few_values(spark, awkward_dir, as_if_huge, plans_written, query, keys):
+    query(spark, awkward_dir)
+    written = "".join(plans_written())
+    assert all(re.search(rf"Join \[{key}#\w+, [^\]]*_salt", written) for key in keys)
+
+
+@pytest.mark.parametrize("query", [uploads.feed_malformed_records, uploads.feed_schema_drift])
+def test_uploaded_contents_are_scanned_once(plan_of, query):
+    assert plan_of(query).count("FileScan") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
