@@ -54,7 +54,8 @@ def value_drift(baseline: DataFrame, recent: DataFrame) -> DataFrame:
     """How differently two sets of rentals spread over each feature's bands; missing is a band of its own.
 
     `stability_index` is the population stability index: by custom, under 0.1 is stable and over 0.25 a
-    real shift. Every band gets half a rental extra, so that one seen on a single side keeps it finite.
+    real shift. Chance alone adds about `noise_level` to it, which matters where many bands share few rentals.
+    Every band gets half a rental extra, so that one seen on a single side keeps the index finite.
     """
     features = {
         "amount": _band(finite("total_amount"), _AMOUNT_BANDS),
@@ -80,6 +81,7 @@ def value_drift(baseline: DataFrame, recent: DataFrame) -> DataFrame:
             *(F.sum(side).alias(f"{side}_rentals") for side in sides),
             F.count("*").alias("bands"),
             F.sum("shift").alias("stability_index"),
+            sum((F.count("*") - 1) / F.sum(F.col(side) + 0.5) for side in sides).alias("noise_level"),
         )
     )
 

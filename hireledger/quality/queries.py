@@ -193,7 +193,7 @@ def delivery_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether delivered rentals still look like the exported ones, which a change of unit or zone upstream would end.
 
     One row each for amount, duration, weekday, hour, pickup location and one-way trips, with an index of
-    how far its distribution has moved. Over 0.25 deserves a look.
+    how far its distribution has moved. Over 0.25 more than its `noise_level` deserves a look.
     """
     return monitoring.value_drift(*read_tables(spark, data_dir, RENTALS, feeds.DELIVERIES))
 

@@ -166,5 +166,6 @@ VALUE_DRIFT = f"""
                (recent + 0.5) / sum(recent + 0.5) OVER (PARTITION BY feature) AS after
         FROM bands)
     SELECT feature, sum(baseline)::BIGINT AS baseline_rentals, sum(recent)::BIGINT AS recent_rentals,
-           count(*) AS bands, sum((after - before) * ln(after / before)) AS stability_index
+           count(*) AS bands, sum((after - before) * ln(after / before)) AS stability_index,
+           (count(*) - 1) / sum(baseline + 0.5) + (count(*) - 1) / sum(recent + 0.5) AS noise_level
     FROM shares GROUP BY feature"""
