@@ -55,7 +55,8 @@ def _swept(nodes: DataFrame, links: DataFrame, total: float, sweep: int) -> Data
     is_home = F.col("option") == F.col("leader")
     others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
     gain = F.col("tie") * total - others.cast("double") * F.col("degree")
-    wishes = options.groupBy("node", "degree", "leader").agg(F.max(F.struct(gain, is_home, "option")).option.alias("wish"))
+    best = F.max(F.struct(gain, is_home, "option"))
+    wishes = options.groupBy("node", "degree", "leader").agg(best.option.alias("wish"))
     has_turn = (F.xxhash64(F.lit(sweep // 2), "node") < 0) == bool(sweep % 2)
     leader = F.when(has_turn, F.col("wish")).otherwise(F.col("leader"))
     return wishes.select("node", "degree", leader.alias("leader"), (F.col("wish") != F.col("leader")).alias("restless"))

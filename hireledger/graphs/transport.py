@@ -55,7 +55,8 @@ def _bargains(sites: DataFrame, blocks: int) -> DataFrame:
     tile = F.when(gives, own * blocks + other).otherwise(other * blocks + own)
     tiles = sites.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy(tile)
     found = tiles.applyInPandas(_bargains_in_tile, "site long, source long, target long, metres long, saving long")
-    best = top_per_key(found, ["site"], [F.desc("saving"), F.asc("source"), F.asc("target")], _NEW_ROUTES_PER_SITE, "rank")
+    order = [F.desc("saving"), F.asc("source"), F.asc("target")]
+    best = top_per_key(found, ["site"], order, _NEW_ROUTES_PER_SITE, "rank")
     return best.select("source", "target", "metres").distinct()
 
 

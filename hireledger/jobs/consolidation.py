@@ -55,7 +55,11 @@ def consolidate_rentals(
     checked = check_headers(files, RENTALS, USER_RENTALS_RULE.required)
     with scratch_scope():
         uploaded = stage(typed_records(checked, RENTALS))
-        sources = [("export", RENTALS, exported), ("uploads", RENTALS, uploaded), ("deliveries", DELIVERIES, deliveries)]
+        sources = [
+            ("export", RENTALS, exported),
+            ("uploads", RENTALS, uploaded),
+            ("deliveries", DELIVERIES, deliveries),
+        ]
         latest = latest_versions(*(rows.where(usable) for _, _, rows in sources))
         kept, *_ = run_together(
             warehouse.spark,

@@ -49,7 +49,8 @@ STATISTICS_PREVIEW = f"SELECT *, execution_date::DATE AS date FROM ({OVERALL_STA
 
 TABLES_AFTER_TWO_RUNS = f"""
     SELECT table_name, 2 * row_count AS row_count, 2 * CASE table_name
-        WHEN 'location_performance' THEN (SELECT count(DISTINCT [pickup_state, pickup_city]) FROM ({LOCATION_PERFORMANCE}))
+        WHEN 'location_performance'
+            THEN (SELECT count(DISTINCT [pickup_state, pickup_city]) FROM ({LOCATION_PERFORMANCE}))
         WHEN 'vehicle_type_performance' THEN row_count
         ELSE least(row_count, 1) END AS partition_count
     FROM ({TABLE_OVERVIEW})"""
@@ -60,7 +61,8 @@ CONSOLIDATED_MONTHS = f"""
     WITH versions AS (
         FROM rental_transactions
         UNION ALL BY NAME FROM rental_deliveries
-        UNION ALL BY NAME SELECT *, uploaded_at AS received_at FROM {typed_records(RENTALS, *USER_RENTALS_RULE.required)}),
+        UNION ALL BY NAME
+        SELECT *, uploaded_at AS received_at FROM {typed_records(RENTALS, *USER_RENTALS_RULE.required)}),
     kept AS (
         FROM versions WHERE {filled(*USER_RENTALS_RULE.required)} AND isfinite(total_amount)
         QUALIFY row_number() OVER (

@@ -65,30 +65,41 @@ def _weighed(model: Column) -> Column:
     return F.when(model.rarity < 0, (model.brand_fellows + _UNSEEN_BRAND_WEIGHT) * rate_fit).otherwise(0.0)
 
 
+def _with_sums(evidence: DataFrame) -> DataFrame:
+    """Add the counts and rate sums of the common `types`, and their counts in the vehicle's brand, `brand_types`."""
+    typed, rate = evidence.where(has("recorded_type")).withColumnRenamed("recorded_type", "type"), F.col("log_rate")
+    types = typed.groupBy("type").agg(
+        F.count("*").alias("vehicles"),
+        F.count(rate).alias("rated"),
+        sum_or_zero(rate).alias("rates"),
+        sum_or_zero(rate * rate).alias("squares"),
+    )
+    # One type more is kept, which moves up for a vehicle whose own type is among the common ones only thanks to it.
+    types = stage(types.orderBy(F.desc("vehicles"), "type").limit(_PROPOSED_TYPES + 1))
+    per_brand = typed.groupBy("brand", "type").count().join(F.broadcast(types), "type", "left_semi").groupBy("brand")
+    brands = stage(per_brand.agg(F.map_from_entries(F.collect_list(F.struct("type", "count"))).alias("brand_types")))
+    vehicles = skewed_join(evidence, brands, "brand", "left")
+    return vehicles.withColumn("types", types.agg(F.collect_list(F.struct("*"))).scalar())
+
+
 def predict_types(evidence: DataFrame) -> DataFrame:
     """Each vehicle's likeliest type and its probability.
 
     The only typed vehicle of a fleet gets the only type there is, with a probability of 0. Without any typed
     vehicle the type is null.
     """
-    typed, rate = evidence.where(has("recorded_type")).withColumnRenamed("recorded_type", "type"), F.col("log_rate")
-    sums = {"vehicles": F.count("*"), "rated": F.count(rate), "rates": sum_or_zero(rate), "squares": sum_or_zero(rate**2)}
-    types = typed.groupBy("type").agg(*(total.alias(name) for name, total in sums.items()))
-    types = stage(types.orderBy(F.desc("vehicles"), "type").limit(_PROPOSED_TYPES + 1))
-    per_brand = typed.groupBy("brand", "type").count().join(F.broadcast(types), "type", "left_semi")
-    brands = per_brand.groupBy("brand").agg(F.map_from_entries(F.collect_list(F.struct("type", "count"))).alias("brand_types"))
-
-    vehicles = skewed_join(evidence, stage(brands), "brand", "left")
-    vehicles = vehicles.withColumn("types", types.agg(F.collect_list(F.struct("*"))).scalar())
-    vehicles = vehicles.withColumn("models", F.slice(F.array_sort(F.transform("types", _without_own_share)), 1, _PROPOSED_TYPES))
-    variance = F.try_divide(_total("models.scatter"), _total("models.rated"))
-    vehicles = vehicles.withColumn("variance", F.greatest(variance, F.lit(_MIN_VARIANCE)))
-    vehicles, best = vehicles.withColumn("weights", F.transform("models", _weighed)), F.array_max("weights")
-    return vehicles.select(
-        "vehicle_id",
-        "recorded_type",
-        F.get("models.type", F.array_position("weights", best).cast("int") - 1).alias("predicted_type"),
-        or_zero(F.try_divide(best, _total("weights"))).alias("confidence"),
+    variance, best = F.try_divide(_total("models.scatter"), _total("models.rated")), F.array_max("weights")
+    return (
+        _with_sums(evidence)
+        .withColumn("models", F.slice(F.array_sort(F.transform("types", _without_own_share)), 1, _PROPOSED_TYPES))
+        .withColumn("variance", F.greatest(variance, F.lit(_MIN_VARIANCE)))
+        .withColumn("weights", F.transform("models", _weighed))
+        .select(
+            "vehicle_id",
+            "recorded_type",
+            F.get("models.type", F.array_position("weights", best).cast("int") - 1).alias("predicted_type"),
+            or_zero(F.try_divide(best, _total("weights"))).alias("confidence"),
+        )
     )
 
 

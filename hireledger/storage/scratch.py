@@ -1,9 +1,9 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -74,3 +74,10 @@ def stage_compactly(rows: DataFrame) -> DataFrame:
     }
     with configured(rows.sparkSession, settings):
         return stage(rows)
+
+
+def stage_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage, compactly, the rows that `compute` gives, and remove the tables that it staged on the way to them."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stage_compactly, compute())

@@ -80,9 +80,10 @@ class Warehouse:
                 moves.append((live, self.path(f"superseded/{table.name}/{run_date}-{release}")))
             moves.append((draft, live))
 
+        writes = (partial(self.write_draft, table, rows, drafts[table]) for table, rows in tables.items())
         remove_drafts = StoragePath(self.spark, self.path(f"drafts/{release}")).create_temporary_folder()
         try:
-            run_together(self.spark, *(partial(self.write_draft, table, tables[table], drafts[table]) for table in tables))
+            run_together(self.spark, *writes)
             move_all(self.spark, moves)
         finally:
             remove_drafts()

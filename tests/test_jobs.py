@@ -197,7 +197,8 @@ def test_a_notice_does_not_wait_for_the_other_stage_and_cannot_hide_the_failure(
         noticed.set()
         raise ConnectionError
 
-    with pytest.raises(StageFailedError, match="quick"), recorded_run(warehouse, DAY, on_failure=broken_receiver) as run:
+    recorded = recorded_run(warehouse, DAY, on_failure=broken_receiver)
+    with pytest.raises(StageFailedError, match="quick"), recorded as run:
         run.side_by_side({"slow": lambda: waits.append(noticed.wait(60)), "quick": lambda: 1 / 0})
     assert waits == [True] and "was not sent" in caplog.text
     assert rows_of(run_history(warehouse).select("stage", "notified")) == [("quick", False), ("slow", False)]
@@ -225,7 +226,7 @@ def test_a_later_reader_needs_only_the_output_folder(spark, refreshed):
 def test_consolidation_accounts_for_every_source_and_can_be_repeated(spark, awkward_dir, warehouse):
     def stored():
         rental_consolidation_job(spark, awkward_dir, warehouse.root)
-        tables = [spark.read.parquet(warehouse.path(name)) for name in ("consolidated_rentals", "monthly_rental_totals")]
+        tables = map(spark.read.parquet, map(warehouse.path, ["consolidated_rentals", "monthly_rental_totals"]))
         letters = [(RENTALS, "export"), (RENTALS, "uploads"), (DELIVERIES, "deliveries")]
         return [rows_of(rows) for rows in (*tables, *(warehouse.dead_letters("consolidation", *of) for of in letters))]
 

@@ -93,7 +93,7 @@ def test_fleet_rebalancing_plan_is_complete_and_shortest(spark, data_dir):
     assert not brute_force.can_be_shortened(plan, position)
 
 
-@pytest.mark.parametrize("query", [queries.location_communities, queries.fleet_rebalancing_plan], ids=["regions", "plan"])
+@pytest.mark.parametrize("query", [queries.location_communities, queries.fleet_rebalancing_plan])
 def test_smaller_tasks_give_the_same_rows(spark, sample_dir, query):
     with configured(spark, {EDGES_PER_TASK.key: 500, LOCATIONS_PER_TASK.key: 100, "spark.sql.shuffle.partitions": 3}):
         rows = rows_of(query(spark, sample_dir))
