@@ -1,4 +1,4 @@
-"""SimHash fingerprints of weighted terms (Charikar 2002), searched through permuted block tables (Manku et al. 2007)."""
+"""SimHash of weighted terms (Charikar 2002), searched through permuted block tables (Manku et al. 2007)."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass

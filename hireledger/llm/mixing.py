@@ -9,6 +9,7 @@ to the target proportions. A source's k-th slot then takes its k-th block.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import gcd, isqrt
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ class Inventory:
     sources: DataFrame
 
     @classmethod
-    def of(cls, documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> "Inventory":
+    def of(cls, documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> Self:
         """Count the words of every document, in the only pass over the texts that planning a mix takes."""
         key = content_key(doc_id, source, text)
         named = [F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), _queue(source)]
@@ -90,7 +91,8 @@ class Mix:
 
         block_begin = F.col("block") * self.block_words
         begin, end = F.greatest("begin", block_begin), F.least("end", block_begin + self.block_words)
-        return joined.withColumns({"offset": begin - block_begin, "start": begin - F.col("begin"), "length": end - begin})
+        stretch = {"offset": begin - block_begin, "start": begin - F.col("begin"), "length": end - begin}
+        return joined.withColumns(stretch)
 
 
 def mix_sources(
@@ -111,9 +113,11 @@ def mix_sources(
     blocks. Rows that repeat an id, or repeat entirely, are documents of their own. No documents give an
     empty mix. No column but the three named for the inventory is looked at.
     """
+    if block_words < 1 or max_epochs < 0:
+        raise ValueError("block_words must be positive, and max_epochs not negative")
     targets = _targets(inventory.sources, weights, total_words, max_epochs)
-    quotas = targets.withColumn("quota", F.round("target").cast("long"))
-    plan = sorted_slices(quotas.withColumn("blocks", F.expr(f"(quota + {block_words - 1}) div {block_words}")), ["queue"])
+    quota, blocks = F.round("target").cast("long"), F.expr(f"(quota + {block_words - 1}) div {block_words}")
+    plan = sorted_slices(targets.withColumn("quota", quota).withColumn("blocks", blocks), ["queue"])
     figures = plan.select("queue", "source_size", "target", "quota")
     placed = skewed_join(queued(inventory.sizes, seed), figures, "queue", keys_from=inventory.sizes)
     return Mix(inventory, stage_compactly(placed), _schedule(plan), block_words)

@@ -15,7 +15,12 @@ from hireledger.llm.simhash_dedup import simhash_groups
 from hireledger.llm.toxicity import DEFAULT_THRESHOLD, toxicity_scores
 from hireledger.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -67,13 +72,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where the pieces of all documents lie in sequences of 2,048 tokens, with a checksum of their ids."""
-    return piece_checksums(pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer, 2_048, end_id=1))
+    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer, window=2_048, end_id=1)
+    return with_checksums(pieces).drop("ids")
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces of `pack_documents` with the CRC-32 of their ids in place of the ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "copy")
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """The pieces of `pack_documents` with the CRC-32 of their ids."""
+    described = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"]
+    return pieces.select(*described, "source", "copy", "ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

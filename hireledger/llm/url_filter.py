@@ -1,11 +1,11 @@
 """Allow and block lists of hosts and paths, applied through Bloom filter cascades instead of joins."""
 
 from collections.abc import Iterable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireledger.functions.values import ascii_lower
 from hireledger.llm.bloom_cascade import BloomCascade
 
 ALLOW, BLOCK = "allow", "block"
@@ -16,7 +16,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 def url_host(url: Column | str) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case; empty if there is none."""
-    return _lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
+    return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
 
 
 def url_path(url: Column | str) -> Column:
@@ -66,10 +66,6 @@ def judge_urls(
     return parsed.withColumn("rule", rule).withColumn("verdict", verdict)
 
 
-def _lower(text: Column | str) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def _capped_length(path: str) -> Column:
     return F.least(F.length(path), F.lit(MAX_RULE_PATH + 1))
 
@@ -77,7 +73,7 @@ def _capped_length(path: str) -> Column:
 def _normalised(rules: DataFrame) -> DataFrame:
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     rooted = F.regexp_replace(F.coalesce("path", F.lit("")), "^(?=[^/])", "/")
-    plain = usable.select(_lower("host").alias("host"), rooted.alias("path"), "verdict")
+    plain = usable.select(ascii_lower("host").alias("host"), rooted.alias("path"), "verdict")
     return plain.withColumn("key", F.concat("host", "path"))
 
 

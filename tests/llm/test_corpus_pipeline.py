@@ -7,6 +7,10 @@ from hireledger.storage.scratch import stage
 from tests.llm.corpus import Writer, table, with_clashing_columns
 
 
+def ids_of(rows):
+    return Counter(row.doc_id for row in rows.collect())
+
+
 def each_stage(spark, docs, folder):
     for _, apply in corpus_pipeline.STAGES:
         yield (docs := stage(apply(spark, docs, str(folder))))
@@ -27,12 +31,12 @@ def test_every_stage_s_decisions_take_effect_on_odd_documents(spark, odd_rows, f
     *filtered, pieces = each_stage(spark, docs, folder)
     assert all(rows.columns == docs.columns for rows in filtered)
 
-    given, worded, clean, distinct, mixed = (Counter(row.doc_id for row in rows.collect()) for rows in [docs, *filtered])
+    given, worded, clean, distinct, mixed = map(ids_of, [docs, *filtered])
     assert given - worded == Counter([None, None, 100, 101, 102, 103])
     assert worded - clean == Counter(range(1_000, 1_025))
     assert clean - distinct == Counter([0, 0, 0, 0, 0, 105, near_copy[0]])
     assert mixed.keys() <= distinct.keys() and mixed[0] == 3
-    assert Counter(row.doc_id for row in pieces.where("start = 0").collect()) == mixed
+    assert ids_of(pieces.where("start = 0")) == mixed
 
 
 def test_no_documents_pass_through_every_stage(spark, no_documents, folder):

@@ -44,7 +44,8 @@ def test_odd_texts_have_one_fingerprint_each(odd):
 def test_block_tables_find_every_pair_once(spark, tables):
     draw = random.Random(1)
     centres = [draw.getrandbits(64) for _ in range(30)]
-    flipped = [(draw.choice(centres + centres[:1] * 30), draw.sample(range(64), draw.randint(0, 3))) for _ in range(400)]
+    centres += centres[:1] * 30
+    flipped = [(draw.choice(centres), draw.sample(range(64), draw.randint(0, 3))) for _ in range(400)]
     prints = [(centre ^ sum(2**bit for bit in bits)) - 2**63 for centre, bits in flipped]
     rows = with_clashing_columns(table(spark, zip([*prints, None]), "fingerprint long"))
 

@@ -34,7 +34,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
             for move in pairwise(path):
                 moves[move] += chance
     posterior = Posterior(emissions, lengths, transitions)
-    assert posterior.marginals() == pytest.approx(marginals) and posterior.expected_transitions() == pytest.approx(moves)
+    assert posterior.marginals() == pytest.approx(marginals)
+    assert posterior.expected_transitions() == pytest.approx(moves)
 
 
 def test_code_switched_text_is_cut_where_the_language_changes(spark, model):

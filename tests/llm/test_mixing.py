@@ -24,8 +24,9 @@ def reshared_targets(sizes):
     weights = {source: at % 3 + 1 for at, source in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
     capped = {}
     while True:
-        level = (sizes.total() - sum(capped.values())) / sum(weights[name] for name in sizes.keys() - capped.keys())
-        over = {name: 3 * sizes[name] for name in sizes.keys() - capped.keys() if weights[name] * level > 3 * sizes[name]}
+        free = sizes.keys() - capped.keys()
+        level = (sizes.total() - sum(capped.values())) / sum(weights[name] for name in free)
+        over = {name: 3 * sizes[name] for name in free if weights[name] * level > 3 * sizes[name]}
         if not over:
             return {name: float(capped.get(name, weights[name] * level)) for name in sizes}
         capped |= over

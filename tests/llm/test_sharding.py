@@ -41,7 +41,8 @@ def test_identical_rows_are_spread_like_any_others(spark):
 
 def test_rows_without_a_size_and_no_rows(spark, no_documents):
     sizeless = table(spark, [(1, None), (2, -5), (3, 0)], "id long, size long")
-    assert rows_of(assign_shards(sizeless, 3, ["id"], F.col("size")).select("shard", "slot")) == [(0, 0), (0, 1), (0, 2)]
+    assigned = assign_shards(sizeless, 3, ["id"], F.col("size"))
+    assert rows_of(assigned.select("shard", "slot")) == [(0, 0), (0, 1), (0, 2)]
     assert assign_shards(no_documents, 3, ["doc_id"], line_bytes("text")).collect() == []
     with pytest.raises(ValueError):
         assign_shards(sizeless, 0, ["id"], F.col("size"))

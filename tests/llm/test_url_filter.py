@@ -44,7 +44,7 @@ def test_odd_urls_repeats_and_clashing_columns(spark):
 
 
 def test_a_cascade_of_crowded_filters_is_still_exact(spark):
-    universe = spark.range(3_000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 7 == 0).alias("listed"))
+    universe = spark.range(3_000).selectExpr("string(id) AS key", "id % 7 = 0 AS listed")
     cascade = BloomCascade.build(universe.where("listed"), universe, bits_per_key=4)
     assert len(cascade.filters) >= 4
     assert universe.where(cascade.contains(F.col("key")) != F.col("listed")).isEmpty()
