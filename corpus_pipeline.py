@@ -5,15 +5,20 @@ Parquet tables `documents` and `labels`. All but the last return documents with
 whatever those are named. No documents give no rows in every stage, and long texts are always read in full.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.llm.language_id import fit_language_model, keep_languages
 from hireledger.llm.mixing import Inventory, cycling_weights, mix_sources
-from hireledger.llm.packing import pack_documents
-from hireledger.llm.queries import SOURCE_WEIGHTS, piece_checksums, read_corpus_table
+from hireledger.llm.packing import assemble_sequences, pack_documents
+from hireledger.llm.queries import SOURCE_WEIGHTS, read_corpus_table, with_checksums
 from hireledger.llm.simhash_dedup import drop_simhash_duplicates
 from hireledger.llm.toxicity import drop_toxic
-from hireledger.storage.scratch import stage_compactly
+from hireledger.session import build_session
+from hireledger.storage.scratch import stage_result
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +61,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null texts count as empty, a null source is a source, and the repeats of a document are numbered in `copy`.
     """
-    return piece_checksums(pack_documents(docs, window=2_048, end_id=1))
+    return with_checksums(pack_documents(docs, window=2_048, end_id=1))
 
 
 STAGES = [
@@ -72,5 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read back."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage_compactly(apply(spark, docs, sf_dir))
+        docs = stage_result(partial(apply, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, one per row of Parquet")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session("corpus pipeline"), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
