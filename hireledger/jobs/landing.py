@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.session import run_together
 from hireledger.sources.csv_files import STANDARD, CsvFeed, Dialect
-from hireledger.sources.feeds import FEEDS, Feed, Rule
+from hireledger.sources.feeds import FEEDS, Rule
 from hireledger.storage.scratch import stage
 
 

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructField
 
 from hireledger.errors import SchemaMismatchError
 from hireledger.session import run_together
-from hireledger.storage.files import StoragePath
+from hireledger.storage.files import StoragePath, sql_text
 from hireledger.storage.published import MONTHLY_TOTALS, TABLES, PublishedTable
 from hireledger.storage.warehouse import Warehouse
 
@@ -54,18 +55,23 @@ def description(warehouse: Warehouse, table: PublishedTable) -> dict:
     return json.loads(entry.json_metadata)
 
 
-def register(warehouse: Warehouse, table: PublishedTable, run_date: str | None = None) -> None:
+def register(
+    warehouse: Warehouse, table: PublishedTable, run_date: str | None = None, every_date: bool = False
+) -> None:
     """Create or update a table's definition from its files, and add and drop partitions to match.
 
     The columns come from the footers of `run_date`'s files, or of all files, so an unreadable file fails
     here and not under an analyst. A run may add columns, which read as null on earlier dates; it may not
-    drop or retype any.
+    drop or retype any. Of a registered table only the run date's folders are listed, unless `every_date` is set.
     """
     _create_database(warehouse)
     spark, name = warehouse.spark, table_name(warehouse, table)
     found = _columns_in_files(warehouse, table, run_date)
     if is_registered(warehouse, table):
         _update_definition(warehouse, table, found)
+        if run_date is not None and not every_date:
+            _sync_run_date(warehouse, table, run_date)
+            return
     else:
         columns = _definitions((found or _types(table.file_schema)) | _types(table.partitions))
         spark.sql(
@@ -90,7 +96,7 @@ def reopen(warehouse: Warehouse) -> list[PublishedTable]:
     """
     latest = {table: dates[-1] for table in (*TABLES, MONTHLY_TOTALS) if (dates := warehouse.run_dates(table))}
     _create_database(warehouse)
-    run_together(warehouse.spark, *(partial(register, warehouse, table, day) for table, day in latest.items()))
+    run_together(warehouse.spark, *(partial(register, warehouse, *pair, every_date=True) for pair in latest.items()))
     return list(latest)
 
 
@@ -111,6 +117,26 @@ def _columns_in_files(warehouse: Warehouse, table: PublishedTable, run_date: str
         raise
 
 
+def _sync_run_date(warehouse: Warehouse, table: PublishedTable, run_date: str) -> None:
+    """Add and drop partitions until those of one date are its folders that hold files."""
+    spark, name, depth = warehouse.spark, table_name(warehouse, table), len(table.partitions)
+    files = warehouse.published(table, run_date).inputFiles()
+    present = {"/".join(unquote(file).split("/")[-depth - 1 : -1]) for file in files}
+    of_date = _partition(f"{table.date_column}={run_date}")
+    listed = {folder for (folder,) in spark.sql(f"SHOW PARTITIONS {name} {of_date}").collect()}
+    if stale := listed - present:
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, stale))}")
+    if new := present - listed:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition, new))}")
+    spark.catalog.refreshTable(name)
+
+
+def _partition(folder: str) -> str:
+    """The SQL clause for a folder like `date=2024-01-01/city=N%2FY`."""
+    pairs = (level.split("=", 1) for level in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {sql_text(unquote(value))}' for column, value in pairs)})"
+
+
 def _update_definition(warehouse: Warehouse, table: PublishedTable, found: dict[str, str]) -> None:
     spark, name = warehouse.spark, table_name(warehouse, table)
     location = description(warehouse, table)["location"]

@@ -14,6 +14,11 @@ def folder_name(name: str) -> str:
     return name
 
 
+def sql_text(text: str) -> str:
+    """Any text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class StoragePath:
     """A path on the file system that its scheme names, reached with the session's credentials."""
 
@@ -26,7 +31,7 @@ class StoragePath:
         return self._files.makeQualified(self._path).toString()
 
     def sql_literal(self) -> str:
-        return "'" + self.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return sql_text(self.qualified())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

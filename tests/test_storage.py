@@ -14,7 +14,7 @@ from hireledger.quality.published_checks import check_schemas, schema_report
 from hireledger.session import configured, run_together
 from hireledger.sources.feeds import BIGINT, RENTALS, TEXT, schema_of
 from hireledger.storage.batches import BatchTable
-from hireledger.storage.catalog import register, registered, table_name
+from hireledger.storage.catalog import register, registered, reopen, table_name
 from hireledger.storage.files import StoragePath, move_all
 from hireledger.storage.keyed import KeyedTable
 from hireledger.storage.published import VEHICLE_TYPE_PERFORMANCE as TYPES
@@ -25,6 +25,7 @@ from tests.small_business import files_under
 
 FIRST, SECOND = "2024-01-01", "2024-01-02"
 REVENUE = "total_revenue_by_vehicle_type"
+UNUSUAL_TYPES = ["007", "van/cargo", "a=b", "50%25", "suv", "SUV", "suv ", " ", "it's", "a:b*", "sédan", "..", None]
 PAIRS = schema_of(key=TEXT, value=BIGINT)
 
 
@@ -42,7 +43,7 @@ def pairs(spark, *rows):
 
 
 def test_unusual_folder_values_come_back_unchanged(spark, warehouse):
-    types = ["007", "van/cargo", "a=b", "50%25", "suv", "SUV", "suv ", " ", "it's", "a:b*", "sédan", "..", None]
+    types = UNUSUAL_TYPES
     release(warehouse, figures(spark, *types), FIRST)
     for rows in (warehouse.published(TYPES, FIRST), warehouse.history(TYPES), registered(warehouse, TYPES)):
         assert_same_rows(rows.select("vehicle_type", "execution_date"), [(name, FIRST) for name in types])
@@ -58,6 +59,17 @@ def test_a_rerun_drops_its_stale_partitions_and_no_others(spark, warehouse):
     assert len(list(Path(warehouse.date_path(TYPES, SECOND)).glob("vehicle_type=*"))) == 1
 
 
+def test_a_daily_update_registers_unusual_folders_and_looks_at_no_other_date(spark, warehouse):
+    release(warehouse, figures(spark, "suv"), FIRST)
+    warehouse.publish(TYPES, figures(spark, "never registered"), "2023-12-31")
+    for types in (UNUSUAL_TYPES, ["van"]):
+        release(warehouse, figures(spark, *types), SECOND)
+        shown = registered(warehouse, TYPES).select("execution_date", "vehicle_type")
+        assert_same_rows(shown, [(FIRST, "suv"), *((SECOND, name) for name in types)])
+    assert spark.sql(f"SHOW PARTITIONS {table_name(warehouse, TYPES)}").count() == 2
+    assert reopen(warehouse) == [TYPES] and registered(warehouse, TYPES).count() == 3
+
+
 def test_a_later_run_may_add_columns(spark, warehouse):
     release(warehouse, figures(spark, "suv").drop(REVENUE), FIRST)
     older = files_under(warehouse.root, FIRST)
