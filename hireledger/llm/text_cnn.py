@@ -2,13 +2,14 @@
 
 Each word is hashed in several ways: whole, by its first and by its last characters. Its vector is the sum of the
 learned embeddings of those hashes, beside a fixed channel per hash that says how strongly the training texts tie
-it to the positive class. Filters of several widths slide over the vectors, the maximum of each over the whole
-text is kept, and a logistic unit weighs the maxima. The fixed channels let a few dozen positive examples suffice.
+it to the positive class. Filters of several widths slide over the vectors, max pooling keeps the strongest
+few responses of each over the whole text, and a logistic unit weighs those. The fixed channels let a few dozen
+positive examples suffice, and the runners-up tell a stray word from a pattern.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,7 @@ class CnnSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
+    maxima: int = 3
     min_uses: int = 3
     max_hashes: int = 2**17
     steps: int = 500
@@ -68,7 +70,7 @@ class TextCnn:
         self._embeddings = np.zeros((len(hashes) + 1, settings.dimensions), np.float32)
         self._filters = [_initial_filters(width, settings, random) for width in settings.widths]
         self._thresholds = np.zeros(len(settings.widths) * settings.filters, np.float32)
-        self._output = np.zeros_like(self._thresholds)
+        self._output = np.zeros((len(self._thresholds), settings.maxima), np.float32)
         self._bias = np.array([np.log((positives + 0.5) / (len(labels) - positives + 1))], np.float32)
 
         if 0 < positives < len(labels):
@@ -84,13 +86,17 @@ class TextCnn:
         vectors = np.pad(self._vectors(rows, self._evidence[rows]), ((0, 1), (0, 0)))
         kind, owner = self._spaced(np.array([kind, words.owners()]), words.counts, -1)
 
-        peaks = np.zeros((len(texts) + 1, len(self._thresholds)), np.float32)
+        peaks = np.zeros((len(texts), *self._output.shape), np.float32)
         for start in range(0, len(owner) - self._gap, _WORDS_AT_ONCE):
             responses = self._responses(vectors.take(kind[start : start + _WORDS_AT_ONCE + self._gap], axis=0))
-            owners = owner[start : start + responses.shape[1]]
-            runs = run_offsets(owners)[:-1]
-            np.maximum.at(peaks, owners[runs], np.maximum.reduceat(responses, runs, axis=1).T - self._thresholds)
-        return _sigmoid(peaks[:-1].astype(np.float64) @ self._output + self._bias)
+            for begin, end in pairwise(run_offsets(owner[start : start + responses.shape[1]]).tolist()):
+                if (text := owner[start + begin]) >= 0:
+                    peaks[text] = np.sort(np.hstack([peaks[text], responses[:, begin:end]]))[:, -peaks.shape[2] :]
+        return self._probabilities(peaks)
+
+    def _probabilities(self, peaks: np.ndarray) -> np.ndarray:
+        logits = (peaks.astype(np.float64) * self._output).sum(axis=(1, 2)) + self._bias
+        return np.exp(-np.logaddexp(0, -logits))
 
     def _dense(self) -> list[np.ndarray]:
         return [*self._filters, self._thresholds, self._output, self._bias]
@@ -112,7 +118,8 @@ class TextCnn:
     def _responses(self, vectors: np.ndarray) -> np.ndarray:
         """Each filter's response to the window that starts at each word."""
         shifted = [vectors[shift : len(vectors) - self._gap + shift].T for shift in range(self._gap + 1)]
-        return np.vstack([sum(map(np.matmul, filters, shifted)) for filters in self._filters])
+        responses = np.vstack([sum(map(np.matmul, filters, shifted)) for filters in self._filters])
+        return responses - self._thresholds[:, None]
 
     def _example(self, text: bytes, label: int, uses: np.ndarray, prior: float) -> _Example:
         """A training text sees the evidence of the other texts only, just as a new text will."""
@@ -128,7 +135,7 @@ class TextCnn:
         """Lower the log loss: by Adam for the filters and output, by plain descent for the sparse embeddings."""
         settings, labels = self._settings, [example.label for example in examples]
         self._thresholds[:] = random.uniform(-0.1, 1, len(self._thresholds))
-        self._output[:], self._bias[:] = 0.1, -2
+        self._output[:], self._bias[:] = 0.1 / settings.maxima, -2
         moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in self._dense()]
         # Examples of the rare class are drawn more often, which the bias makes up for in the end.
         favour = np.bincount(labels) ** -0.5
@@ -149,34 +156,44 @@ class TextCnn:
     def _gradients(self, examples: list[_Example]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The mean log loss's gradient for the dense weights, and for rows of the embeddings.
 
-        It flows only through the window at which each filter peaks.
+        It flows only through the windows at which a filter peaks.
         """
         rows, evidence, labels = zip(*examples, strict=True)
         counts = np.array([text.shape[1] for text in rows])
         rows = self._spaced(np.hstack(rows), counts, -1)
         vectors = self._vectors(rows, self._spaced(np.hstack(evidence), counts, 0))
         responses = self._responses(vectors)
-        best, peaks = np.zeros((len(counts), len(responses)), np.int64), np.zeros((len(counts), len(responses)))
+        shape = (len(counts), *self._output.shape)
+        best, peaks = np.zeros(shape, np.int64), np.zeros(shape)
         for text, start in enumerate(offsets_of(counts + self._gap)[:-1]):
-            if counts[text]:
-                best[text] = start + responses[:, start : start + counts[text]].argmax(axis=1)
-                peaks[text] = np.maximum(responses[np.arange(len(responses)), best[text]] - self._thresholds, 0)
+            if kept := min(counts[text], shape[2]):
+                best[text, :, -kept:] = start + _largest(responses[:, start : start + counts[text]], kept)
+                peaks[text, :, -kept:] = np.take_along_axis(responses, best[text, :, -kept:], axis=1).clip(0)
 
-        error = (_sigmoid(peaks @ self._output + self._bias) - labels) / len(counts)
-        by_peak = error[:, None] * self._output * (peaks > 0)
+        error = (self._probabilities(peaks) - labels) / len(counts)
+        by_peak = error[:, None, None] * self._output * (peaks > 0)
         by_filters, places, by_place = [], [], []
         shares = zip(np.hsplit(best, len(self._filters)), np.hsplit(by_peak, len(self._filters)), strict=True)
         for filters, (starts, weights) in zip(self._filters, shares, strict=True):
-            window = np.minimum(starts + np.arange(len(filters))[:, None, None], len(vectors) - 1)
-            by_filters.append(np.einsum("tf,wtfc->wfc", weights, vectors[window]))
+            window = np.minimum(np.add.outer(np.arange(len(filters)), starts), len(vectors) - 1)
+            by_filters.append(np.einsum("tfk,wtfkc->wfc", weights, vectors[window]))
             places.append(window.ravel())
-            by_vector = np.einsum("tf,wfc->wtfc", weights, filters[:, :, _HASHES_PER_WORD:])
+            by_vector = np.einsum("tfk,wfc->wtfkc", weights, filters[:, :, _HASHES_PER_WORD:])
             by_place.append(by_vector.reshape(window.size, -1))
-        gradients = [*by_filters, -by_peak.sum(axis=0), error @ peaks, error.sum(keepdims=True)]
+        gradients = [*by_filters, -by_peak.sum(axis=(0, 2)), np.tensordot(error, peaks, 1), error.sum(keepdims=True)]
         by_row = np.tile(np.vstack(by_place), (_HASHES_PER_WORD, 1)).astype(np.float32)
         return gradients, rows[:, np.concatenate(places)].ravel(), by_row
 
 
+def _largest(lines: np.ndarray, count: int) -> np.ndarray:
+    """The places of each line's `count` largest values, the very largest last."""
+    lines, places = lines.copy(), []
+    for _ in range(count):
+        places.append(lines.argmax(axis=1))
+        lines[np.arange(len(lines)), places[-1]] = -np.inf
+    return np.column_stack(places[::-1])
+
+
 def _hashes(words: Words, chosen: np.ndarray) -> np.ndarray:
     """The hashes of the chosen words, one line per way of hashing."""
     starts, ends = words.starts[chosen], words.ends[chosen]
@@ -218,7 +235,3 @@ def _initial_filters(width: int, settings: CnnSettings, random: np.random.Genera
     filters = random.normal(0, 0.3 / np.sqrt(width), (width, settings.filters, _HASHES_PER_WORD + settings.dimensions))
     filters[:, :, :_HASHES_PER_WORD] = np.abs(filters[:, :, :_HASHES_PER_WORD])
     return filters.astype(np.float32)
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
