@@ -5,57 +5,81 @@ committed batches only and a committed batch is never applied again, so a writer
 start over. A table has one writer at a time. Committed folders are never changed or deleted here.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireledger.operators.rows import literal_rows, union_all
-from hireledger.storage.buckets import Buckets
+from hireledger.storage.buckets import Buckets, fitting_buckets
 from hireledger.storage.files import StoragePath, folder_name
 from hireledger.storage.scratch import stage
 
+# A merge stands for all the live batches before it, but for the oldest few that it spares.
+_MERGE = re.compile(r"merge-\d+-spares-(\d+)")
+
 
 class BatchTable:
-    """An append-only table in which every named batch appears whole and once, or not at all."""
+    """An append-only table in which every named batch appears whole and once, or not at all.
+
+    Beyond `max_live` batches, the latest are merged into one. An older batch joins a merge only once as many
+    bytes have come after it, so a row is rewritten a logarithmic number of times, and small batches never
+    cause a large table to be rewritten. With a `bucket_key`, the first batch and the merges are divided by it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket_key: str | None = None):
-        self.spark, self.path, self.schema, self._bucket_key = spark, path, schema, bucket_key
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, bucket_key: str | None = None, max_live: int = 32
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._bucket_key, self._max_live = bucket_key, max_live
         # A marker is named <sequence>-<batch>, followed by +<buckets> if the batch is divided into those.
         markers = StoragePath(spark, f"{path}/_committed").children()
         parts = (marker.split("-", 1)[1].partition("+") for marker in markers if marker[0].isdigit())
-        self._buckets = {batch: int(buckets or 0) for batch, _, buckets in parts}
+        self.commits = {batch: int(buckets or 0) for batch, _, buckets in parts}
 
     @property
     def batches(self) -> list[str]:
-        return list(self._buckets)
+        """The names of the appended batches, oldest first."""
+        return [batch for batch in self.commits if not _MERGE.fullmatch(batch)]
+
+    @property
+    def live(self) -> list[str]:
+        """The batches and merges that together hold the table, oldest first."""
+        live = []
+        for batch in self.commits:
+            if merge := _MERGE.fullmatch(batch):
+                del live[int(merge[1]) :]
+            live.append(batch)
+        return live
 
     def folder(self, batch: str) -> str:
         return f"{self.path}/{folder_name(batch)}"
 
-    def total_bytes(self, batch: str) -> int:
-        return StoragePath(self.spark, self.folder(batch)).total_bytes()
+    def superseded_folders(self) -> list[str]:
+        """The folders that a merge stands for, which a retention policy may clear away."""
+        live = self.live
+        return [self.folder(batch) for batch in self.commits if batch not in live]
 
-    def append(self, batch: str, rows: DataFrame, buckets: int | None = None) -> None:
-        """Add the rows as `batch`, in so many `buckets` of the bucket key, unless that batch is already there."""
-        if batch in self._buckets:
-            return
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        marker = f"{len(self._buckets):010d}-{batch}"
-        if buckets:
-            Buckets(buckets, self._bucket_key).write(typed, self.folder(batch))
-            marker += f"+{buckets}"
-        else:
-            typed.write.mode("overwrite").parquet(self.folder(batch))
-        StoragePath(self.spark, f"{self.path}/_committed/{marker}").create_marker()
-        self._buckets[batch] = buckets
+    def append(self, batch: str, rows: DataFrame, combine: Callable[[list[str]], DataFrame] | None = None) -> None:
+        """Add the rows as `batch`, unless it is there already. A merge holds what `combine` makes of its batches."""
+        if batch not in self.commits:
+            self._commit(batch, rows, divided=not self.commits)
+        if len(live := self.live) > self._max_live:
+            sizes = [StoragePath(self.spark, self.folder(name)).total_bytes() for name in live]
+            spared = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(live) - 2)
+            self.replace((combine or self.read)(live[spared:]), spared)
+
+    def replace(self, rows: DataFrame, spared: int = 0) -> None:
+        """Let the rows stand for all live batches but the oldest `spared`."""
+        self._commit(f"merge-{len(self.commits)}-spares-{spared}", rows, divided=True)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
+        """The rows of the given batches, by default of the whole table."""
         plain, parts = [], []
-        for batch in self.batches if batches is None else batches:
-            if buckets := self._buckets[batch]:
+        for batch in self.live if batches is None else batches:
+            if buckets := self.commits[batch]:
                 parts.append(Buckets(buckets, self._bucket_key).read(self.spark, self.folder(batch), self.schema))
             else:
                 plain.append(self.folder(batch))
@@ -63,6 +87,18 @@ class BatchTable:
             parts.append(self.spark.read.schema(self.schema).parquet(*plain))
         return union_all(parts) if parts else literal_rows(self.spark, [], self.schema)
 
+    def _commit(self, batch: str, rows: DataFrame, divided: bool) -> None:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        marker, buckets = f"{len(self.commits):010d}-{batch}", 0
+        if divided and self._bucket_key:
+            buckets = fitting_buckets(typed)
+            Buckets(buckets, self._bucket_key).write(typed, self.folder(batch))
+            marker += f"+{buckets}"
+        else:
+            typed.write.mode("overwrite").parquet(self.folder(batch))
+        StoragePath(self.spark, f"{self.path}/_committed/{marker}").create_marker()
+        self.commits[batch] = buckets
+
 
 class AppliedInputs:
     """The inputs that a job has dealt with, known by the first column of `schema`, so that it takes none twice.

@@ -1,6 +1,5 @@
 """Tables with one current row per key, whose upkeep costs in proportion to the batches and not to the table."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +10,8 @@ from hireledger.functions.values import all_of, any_of, has
 from hireledger.operators.rows import first_per_key, greatest_first
 from hireledger.sources.feeds import BIGINT, BOOLEAN, schema_of
 from hireledger.storage.batches import BatchTable
-from hireledger.storage.buckets import fitting_buckets
 from hireledger.storage.scratch import stage
 
-# A merge stands for all the live batches before it, but for the oldest few that it spares.
-_MERGE = re.compile(r"merge-\d+-spares-(\d+)")
 # More keys than this touch most buckets, so that listing them would not spare much reading.
 _LISTED_KEYS = 1_000
 
@@ -26,9 +22,7 @@ class KeyedTable:
     The row of the latest batch is the current one. With `version` columns it is the row with their
     greatest values, so that batches may come in any order and are written without reading the table.
 
-    Reading lays the later batches over the oldest. Beyond `max_changes` of them, the latest are merged into one.
-    An older batch joins a merge only once as many bytes have come after it, so a row is rewritten a
-    logarithmic number of times, and small batches never cause a large table to be rewritten.
+    Reading lays the later batches over the oldest. Beyond `max_changes` of them, the latest are merged.
 
     Null is a key like any other, unless the table is `bucketed`. Its keys must then never be null, and its
     first and merged batches are divided by the first key. A lookup of a few keys reads only their buckets,
@@ -46,40 +40,35 @@ class KeyedTable:
         bucketed: bool = False,
     ):
         self.columns, self.keys = schema.fieldNames(), list(keys)
-        self._version, self._max_changes, self._bucketed = list(version), max_changes, bucketed
-        self._log = BatchTable(spark, path, schema_of(*schema, _sequence=BIGINT, _removed=BOOLEAN), self.keys[0])
+        self._version, self._bucketed = list(version), bucketed
+        logged = schema_of(*schema, _sequence=BIGINT, _removed=BOOLEAN)
+        self._log = BatchTable(spark, path, logged, self.keys[0] if bucketed else None, max_changes)
 
     @property
     def batches(self) -> list[str]:
         """The names of the applied upserts, oldest first."""
-        return [batch for batch in self._log.batches if not _MERGE.fullmatch(batch)]
+        return self._log.batches
 
     def initialize(self, rows: DataFrame) -> None:
         """Give a new table its starting rows; a table that has any history is left alone."""
-        if not self._log.batches:
-            self._write_merge(rows.withColumn("_removed", F.lit(False)), spared=0)
+        if not self._log.commits:
+            self._log.replace(self._numbered(rows.withColumn("_removed", F.lit(False))))
 
     def upsert(self, batch: str, rows: DataFrame, removed: Column | None = None) -> None:
         """Insert or replace rows, one per key, and remove the keys of those for which `removed` holds."""
-        rows = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
-        self._write(batch, rows, divided=not self._log.batches)
-        if len(live := self._live_batches()) > self._max_changes:
-            sizes = [self._log.total_bytes(batch) for batch in live]
-            spared = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(live) - 2)
-            merged = self._combined(live[spared:])
-            # A removal must be remembered for as long as an older batch may hold its key.
-            self._write_merge(merged if spared else merged.where(~F.col("_removed")), spared)
+        marked = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
+        self._log.append(batch, self._numbered(marked), self._merged)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with `among`, only those that match one of its rows of key columns."""
-        return self._combined(self._live_batches(), among).where(~F.col("_removed")).select(self.columns)
+        return self._combined(self._log.live, among).where(~F.col("_removed")).select(self.columns)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add the struct `stored`: the current row of the same key, or null for a new key.
 
         The rows are staged, so that Spark sifts the table through their keys if they are few enough.
         """
-        if self._log.batches:
+        if self._log.commits:
             rows = stage(rows)
         stored = self.read(among=rows.select(self.keys)).select(F.struct(*self.columns).alias("stored"))
         return rows.join(stored, self._same_key(self.keys, "stored"), "left")
@@ -90,8 +79,15 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that a merge stands for, which a retention policy may clear away."""
-        live = self._live_batches()
-        return [self._log.folder(batch) for batch in self._log.batches if batch not in live]
+        return self._log.superseded_folders()
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_sequence", F.lit(len(self._log.commits)))
+
+    def _merged(self, batches: list[str]) -> DataFrame:
+        """What is left of the batches. A removal is remembered for as long as an older batch may hold its key."""
+        merged = self._numbered(self._combined(batches))
+        return merged.where(~F.col("_removed")) if batches == self._log.live else merged
 
     def _combined(self, batches: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         """The winning row of each key in these batches, removals included."""
@@ -118,21 +114,6 @@ class KeyedTable:
         winners = first_per_key(rivals, self.keys, greatest_first(*self._version, "_sequence"))
         return self._filter(oldest, changed_keys, "left_anti").unionByName(winners)
 
-    def _live_batches(self) -> list[str]:
-        live = []
-        for batch in self._log.batches:
-            if merge := _MERGE.fullmatch(batch):
-                del live[int(merge[1]) :]
-            live.append(batch)
-        return live
-
-    def _write_merge(self, rows: DataFrame, spared: int) -> None:
-        self._write(f"merge-{len(self._log.batches)}-spares-{spared}", rows, divided=True)
-
-    def _write(self, batch: str, rows: DataFrame, divided: bool) -> None:
-        buckets = fitting_buckets(rows) if divided and self._bucketed else None
-        self._log.append(batch, rows.withColumn("_sequence", F.lit(len(self._log.batches))), buckets)
-
     def _same_key(self, keys: Sequence[str], struct: str) -> Column:
         # Spark cannot use buckets for a null-safe comparison.
         pairs = ((F.col(key), F.col(f"{struct}.{key}")) for key in keys)

@@ -132,6 +132,14 @@ def test_a_batch_appears_whole_and_once(spark, tmp_path):
         reopened.append("../elsewhere", pairs(spark))
 
 
+def test_readers_of_an_appended_table_open_a_bounded_number_of_folders(spark, tmp_path):
+    for number in [*range(7), 0]:
+        table = BatchTable(spark, str(tmp_path), PAIRS, max_live=3)
+        table.append(f"batch-{number}", pairs(spark, ("a", number)))
+    assert rows_of(table.read()) == [("a", number) for number in range(7)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+
+
 def test_a_keyed_table_upserts_and_removes_across_snapshots(spark, tmp_path):
     expected = {"a": 1, "b": 1, None: 1}
     KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).initialize(pairs(spark, *expected.items()))
