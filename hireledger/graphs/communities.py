@@ -15,7 +15,7 @@ from hireledger.graphs.shrinking import both_ways, degrees, merged, traced_back,
 from hireledger.operators.skew import skewed_join
 from hireledger.storage.scratch import stage, stage_counted
 
-_SWEEPS_PER_LEVEL = 10
+_SWEEPS_PER_LEVEL = 4
 
 
 def communities(edges: DataFrame) -> DataFrame:
