@@ -35,13 +35,15 @@ def chunks(cells: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(run_offsets(ends // size).tolist()))
 
 
-def per_text(compute: Callable[[list[bytes]], pa.Array], returns: str, text: Column | str) -> Column:
-    """A column of the type `returns`, which `compute` makes from about a megabyte of whole texts at a time."""
+def per_text(
+    compute: Callable[[list[bytes]], pa.Array], returns: str, text: Column | str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
+    """A column of the type `returns`, which `compute` makes from about `chunk_bytes` of whole texts at a time."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def computed(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts[chunk].to_pylist()).cast(arrow_type) for chunk in chunks(texts)]
+        parts = [compute(texts[chunk].to_pylist()).cast(arrow_type) for chunk in chunks(texts, chunk_bytes)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # Spark would copy a deterministic function into every filter on its result and run it once more there.

@@ -2,18 +2,18 @@
 
 import json
 import os
-import re
-from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hireledger.llm.arrays import as_cells, offsets_of
+from hireledger.llm.arrays import as_cells, from_cells, offsets_of, run_offsets
 from hireledger.llm.columns import per_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -22,37 +22,56 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-# That split always parts a visible character from white space after it, so a text may be cut there.
-_SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
-_SEGMENT_CHARS = 2**15
+_SEGMENT_BYTES = 2**15
+_BYTES_AT_ONCE = 2**24
 
 
 class Encoder:
     """Gives the ids that `tokenizers` gives without added special tokens, truncation or padding.
 
-    A plain byte-level BPE vocabulary is loaded into `tiktoken` as well, which applies the same merges
-    several times faster. Texts that spell a special token or have no place to be cut stay with `tokenizers`.
+    Plain byte-level BPE never merges across the start of a word, so each distinct word is encoded only once,
+    and by `tiktoken`, which applies the same merges several times faster. Other kinds of tokenizer, stretches
+    that spell a special token and enormous words are left to `tokenizers`.
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
+        self._definition, self._fast = definition, None
         parsed = json.loads(definition)
-        self._special = [token["content"] for token in parsed["added_tokens"]]
-        self._fast = _as_tiktoken(parsed) if _is_plain_byte_bpe(parsed) else None
-
-    def encode(self, text: str) -> Iterator[np.ndarray]:
-        """The ids, in one or more runs."""
-        if self._fast is None or any(token in text for token in self._special):
-            yield self._encode_slowly(text)
-            return
-        for segment in _segments(text):
-            if len(segment) > 2 * _SEGMENT_CHARS:
-                yield self._encode_slowly(segment)
-            else:
-                yield self._fast.encode_to_numpy(segment, disallowed_special=())
-
-    def _encode_slowly(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        if _is_plain_byte_bpe(parsed):
+            ranks = _ranks(parsed)
+            self._fast = tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+            self._special = {token["content"].encode(): token["id"] for token in parsed["added_tokens"]}
+            tokens = ranks | self._special
+            self._token_bytes = np.bincount(list(tokens.values()), list(map(len, tokens))).astype(np.int32)
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 texts end to end, and the offsets of the texts among them."""
+        if self._fast is None:
+            ids = [self._encode_slowly(text) for text in texts]
+            return np.concatenate(ids), offsets_of([len(own) for own in ids])
+        data, bounds = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
+        is_cut = _word_starts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = as_cells(data, cuts).dictionary_encode()
+        ids, offsets = from_cells(self._encode_words(*from_cells(words.dictionary, "u1")).take(words.indices), "u4")
+        return ids, offsets[np.searchsorted(cuts, bounds)]
+
+    def _encode_words(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """A cell of ids per word. Words are encoded in runs wherever the split parts them anyway."""
+        is_break = ~_word_starts(data)[bounds]
+        is_break[run_offsets(bounds // _SEGMENT_BYTES)[:-1]] = True
+        runs = (self._encode_run(data[start:end].tobytes()) for start, end in pairwise(bounds[is_break].tolist()))
+        ids = np.concatenate([np.empty(0, np.uint32), *runs])
+        return as_cells(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+
+    def _encode_run(self, run: bytes) -> np.ndarray:
+        if len(run) > 2 * _SEGMENT_BYTES or any(token in run for token in self._special):
+            return self._encode_slowly(run)
+        return self._fast.encode_to_numpy(run.decode(), disallowed_special=())
+
+    def _encode_slowly(self, text: bytes) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -77,20 +96,22 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer: str | None, en
         # A worker keeps a broadcast value from task to task, and with it the encoder.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        encoder, end = shared.value["encoder"], np.array([end_id], np.uint32)
-        documents = [np.concatenate([*encoder.encode(text.decode(errors="replace")), end]) for text in texts]
-        return as_cells(np.concatenate(documents).astype(dtype), offsets_of([len(ids) for ids in documents]))
+        ids, offsets = shared.value["encoder"].encode(texts)
+        return as_cells(np.insert(ids.astype(dtype), offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
-    return per_text(encode, "binary", text), dtype
+    return per_text(encode, "binary", F.make_valid_utf8(text), _BYTES_AT_ONCE), dtype
 
 
-def _segments(text: str) -> Iterator[str]:
-    start = 0
-    while start < len(text):
-        cut = _SAFE_CUT.search(text, start + _SEGMENT_CHARS)
-        end = cut.start() if cut else len(text)
-        yield text[start:end]
-        start = end
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each offset in UTF-8, whether a space or line break follows there on what is surely no white space.
+
+    That is a visible ASCII character or a character from U+00C0 to U+07FF.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    starts[2:-1] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    starts[:-1] &= (data == ord(" ")) | (data == ord("\n"))
+    return starts
 
 
 def _is_plain_byte_bpe(parsed: dict) -> bool:
@@ -98,6 +119,8 @@ def _is_plain_byte_bpe(parsed: dict) -> bool:
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
         return False
     extras = [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    for token in parsed["added_tokens"]:
+        extras += [token["lstrip"], token["rstrip"], token["single_word"], set(token["content"]) & set(" \n")]
     if parsed["normalizer"] or splitter["add_prefix_space"] or any(extras):
         return False
     merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
@@ -105,10 +128,9 @@ def _is_plain_byte_bpe(parsed: dict) -> bool:
     return merged == sorted(set(merged)) and len(ordinary) == 256 + len(merged)
 
 
-def _as_tiktoken(parsed: dict) -> tiktoken.Encoding:
+def _ranks(parsed: dict) -> dict[bytes, int]:
     escaped = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
     unescape = {256 + number: byte for number, byte in enumerate(escaped)}
     special = {token["content"] for token in parsed["added_tokens"]}
     vocabulary = parsed["model"]["vocab"].items()
-    ranks = {token.translate(unescape).encode("latin-1"): rank for token, rank in vocabulary if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return {token.translate(unescape).encode("latin-1"): rank for token, rank in vocabulary if token not in special}

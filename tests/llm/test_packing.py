@@ -42,21 +42,22 @@ def assert_full_and_gapless(pieces, window):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text() | st.text("ab'stl1 \n\t\u00a0\x1c\x85.é𠮷"))
-def test_the_fast_encoder_gives_the_tokenizer_s_ids(encoder, ids_of, text):
-    assert (*(token for run in encoder.encode(text) for token in run), 1) == ids_of(text)
+@given(st.lists(st.text() | st.text("ab'stl1 \n\t\u00a0\u2003\x1c\x85.é𠮷"), min_size=1, max_size=4))
+def test_the_fast_encoder_gives_the_tokenizer_s_ids(encoder, ids_of, texts):
+    ids, offsets = encoder.encode([text.encode() for text in texts])
+    assert [(*own, 1) for own in np.split(ids, offsets[1:-1])] == [ids_of(text) for text in texts]
 
 
 def test_long_texts_are_cut_where_it_changes_no_id(encoder, ids_of):
     writer = Writer(5)
     text = "".join(word + writer.choice([" ", "  ", "\n", " \n\n ", "'s ", "\u00a0 "]) for word in writer.words(90_000))
     for long_text in (text, " " * 200_000 + "a"):
-        assert (*np.concatenate(list(encoder.encode(long_text))), 1) == ids_of(long_text)
+        assert (*encoder.encode([long_text.encode()])[0], 1) == ids_of(long_text)
 
 
 def test_other_kinds_of_tokenizer_work_too():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
-    (ids,) = Encoder(definition).encode("Two  WORDS")
+    ids, _ = Encoder(definition).encode([b"Two  WORDS"])
     assert ids.tolist() == Tokenizer.from_str(definition).encode("Two  WORDS", add_special_tokens=False).ids
 
 
