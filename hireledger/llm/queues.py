@@ -8,7 +8,6 @@ from hireledger.operators.rows import with_copies
 from hireledger.session import shuffle_partitions
 
 _COPIES_PER_TASK = 2**16
-_SLICES_PER_PARTITION = 4
 
 
 def queued(rows: DataFrame, seed: int) -> DataFrame:
@@ -23,7 +22,7 @@ def queued(rows: DataFrame, seed: int) -> DataFrame:
     numbers = F.sequence("lot", F.least(F.col("lot") + _COPIES_PER_TASK - 1, last))
     copies = lots.repartition("key", "lot").select(*rows.columns, F.explode(numbers).alias("copy"))
 
-    slice_bits = (_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
+    slice_bits = shuffle_partitions(rows.sparkSession).bit_length()
     drawn = copies.withColumn("draw", F.xxhash64(F.lit(seed), "key", "copy"))
     sliced = drawn.withColumn("_slice", F.shiftright("draw", 64 - slice_bits))
     placed = running_in_slices(sliced, ["queue"], ["draw", "key", "copy"], position=Running(F.sum, F.col("size")))
