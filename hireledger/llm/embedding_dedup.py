@@ -8,7 +8,7 @@ a pair counts only in the first leaf that holds both, so that links are counted
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise, product
 from math import erf, log, sqrt
 
 import numpy as np
@@ -23,12 +23,13 @@ from hireledger.llm.linking import DisjointSets, with_component_ids
 from hireledger.llm.tiles import tiled, whole_tiles
 from hireledger.operators.rows import union_all
 from hireledger.operators.skew import skewed_join
-from hireledger.storage.scratch import stage, stage_compactly
+from hireledger.storage.scratch import stage, stage_compactly, stage_counted
 
 _DIRECTIONS = 1_024
 _LEVELS_PER_ROUND = 12
 _MAX_ROUNDS = 6
 _NUMBERS_AT_ONCE = 2**18
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class Forest:
     trees: int = 8
     spill: float = 0.5
     leaf_rows: int = 256
-    chunk_rows: int = 512
+    chunk_rows: int = 4_096
     seed: int = 0
 
 
@@ -119,17 +120,17 @@ def _grow(points: DataFrame, threshold: float, forest: Forest) -> tuple[DataFram
     roots = F.array(*(F.xxhash64("root", F.lit(forest.seed), F.lit(tree)) for tree in range(forest.trees)))
     moving = skewed_join(points, stage(points.groupBy("root").count().select("root", levels)), "root")
     moving = moving.withColumn("bucket", F.explode(roots))
-    leaves, sizes = [], []
+    leaves, sizes, is_open = [], [], (F.col("count") > forest.leaf_rows) & (F.col("spread") > reach**2)
     while True:
-        reached = stage(
-            moving.select("node", "bucket", "levels", "vector").mapInArrow(descend, "node long, bucket long, next float")
-        )
-        sizes.append(stage(reached.groupBy("bucket").agg(F.count("*").alias("count"), F.var_pop("next").alias("spread"))))
-        still_open = sizes[-1].where((F.col("count") > forest.leaf_rows) & (F.col("spread") > reach**2))
-        reached = reached.drop("next")
-        if len(sizes) == _MAX_ROUNDS or still_open.isEmpty():
-            return union_all([*leaves, reached]), union_all(sizes)
-        reached = skewed_join(reached, stage(still_open.select("bucket", levels)), "bucket", "left")
+        moving = moving.select("node", "bucket", "levels", "vector")
+        reached = stage(moving.mapInArrow(descend, "node long, bucket long, next float"))
+        measured = reached.groupBy("bucket").agg(F.count("*").alias("count"), F.var_pop("next").alias("spread"))
+        measured, still_open = stage_counted(measured, is_open)
+        sizes.append(measured)
+        if not still_open or len(sizes) == _MAX_ROUNDS:
+            return union_all([*leaves, reached.drop("next")]), union_all(sizes)
+        further = stage(measured.where(is_open).select("bucket", levels))
+        reached = skewed_join(reached.drop("next"), further, "bucket", "left")
         leaves.append(reached.where(F.isnull("levels")).drop("levels"))
         moving = reached.dropna().join(points, "node")
 
@@ -176,23 +177,33 @@ def _compare_in_leaves(
 
 
 def _new_links(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch | None:
-    units, side = _unit_vectors(tile["vector"]), tile["side"].to_numpy()
-    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    linked = (units[left] @ units[right].T >= threshold) & (left[:, None] < right)
-    if not linked.any():
+    units, copies = _unit_vectors(tile["vector"]), tile["copies"].to_numpy()
+    sets, links = DisjointSets(len(tile)), np.zeros(len(tile), np.int64)
+    for left, right in _meetings(tile["side"].to_numpy()):
+        linked = (units[left] @ units[right].T >= threshold) & (left[:, None] < right)
+        if linked.any():
+            for members in _shared_leaves(tile["earlier"].take(np.concatenate([left, right]))):
+                linked &= members[: len(left)] @ members[len(left) :].T == 0
+            in_left, in_right = np.nonzero(linked)
+            sets.unite(left[in_left], right[in_right])
+            links[left] += linked @ copies[right]
+            links[right] += copies[left] @ linked
+    if not links.any():
         return None
-    for members in _shared_leaves(tile["earlier"]):
-        linked &= members[left] @ members[right].T == 0
-    in_left, in_right = np.nonzero(linked)
-
-    sets, copies, links = DisjointSets(len(tile)), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    sets.unite(left[in_left], right[in_right])
-    links[left] += linked @ copies[right]
-    links[right] += copies[left] @ linked
     found = pa.record_batch({"node": tile["node"], "hub": tile["node"].take(sets.roots()), "links": links})
     return found.filter(pa.array(links > 0))
 
 
+def _meetings(side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of small blocks of a tile's rows that must be compared."""
+
+    def blocks(wanted: int) -> list[np.ndarray]:
+        rows = np.flatnonzero(side == wanted)
+        return [rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE)]
+
+    return product(blocks(-1), blocks(1)) if side.any() else combinations_with_replacement(blocks(0), 2)
+
+
 def _shared_leaves(leaves: pa.Array) -> Iterator[np.ndarray]:
     """Which rows lie in which of the leaves that several of them list, as matrices of a bounded size."""
     rows = np.repeat(np.arange(len(leaves)), pc.list_value_length(leaves).to_numpy())
@@ -201,6 +212,7 @@ def _shared_leaves(leaves: pa.Array) -> Iterator[np.ndarray]:
     rows, column = rows[shared[leaf]], (np.cumsum(shared) - 1)[leaf[shared[leaf]]]
     columns, step = int(shared.sum()), _NUMBERS_AT_ONCE // len(leaves) + 1
     for start in range(0, columns, step):
-        members, inside = np.zeros((len(leaves), min(step, columns - start)), np.float32), column // step == start // step
+        members = np.zeros((len(leaves), min(step, columns - start)), np.float32)
+        inside = (column >= start) & (column < start + step)
         members[rows[inside], column[inside] - start] = 1
         yield members

@@ -33,15 +33,16 @@ def numbered(spark, vectors, labels):
     return table(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True), VECTORS)
 
 
-def test_chains_copies_and_a_hot_cluster_against_brute_force(spark):
+@pytest.mark.parametrize("forest", [Forest(), Forest(leaf_rows=24, chunk_rows=200)], ids=["default", "small tasks"])
+def test_chains_copies_and_a_hot_cluster_against_brute_force(spark, forest):
     random = np.random.default_rng(1)
     chains = [units(random.standard_normal((60, 32)))]
     for _ in range(5):
         chains.append(at_cosine(chains[-1], random.uniform(0.975, 0.99, (60, 1)), random))
-    cluster = at_cosine(np.repeat(chains[0][:1], 300, axis=0), 0.99, random)
+    cluster = at_cosine(np.repeat(chains[0][:1], 1_200, axis=0), 0.99, random)
     vectors = np.vstack([*chains, cluster, np.repeat(cluster[:2], 40, axis=0), 7 * cluster[:5]])
     labels = (random.random(len(vectors)) < 0.2).astype(int)
-    groups = embedding_groups(numbered(spark, vectors, labels), 0.98, Forest(leaf_rows=24, chunk_rows=60), within="label")
+    groups = embedding_groups(numbered(spark, vectors, labels), 0.98, forest, within="label")
     assert_same_rows(groups, all_pairs(vectors, labels))
 
 
