@@ -1,16 +1,15 @@
 """The bounded samples on which classifiers are fitted."""
 
+from collections import Counter
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.llm.columns import utf8
-from hireledger.operators.rows import literal_rows, top_per_key
-
-# Spark applies a limit per key ahead of the shuffle only up to this many rows.
-_LANE_ROWS = 1_000
+from hireledger.operators.rows import literal_rows
+from hireledger.operators.skew import skewed_join
+from hireledger.storage.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -35,15 +34,17 @@ def balanced_sample(candidates: DataFrame, texts: DataFrame, bound: SampleSize)
     once. A text that does not fit into the bytes left is passed over. The choice depends only on the
     texts and labels, not on ids or on how the rows are partitioned.
     """
-    distinct = candidates.where(F.col("label").isNotNull() & (F.col("size") > 0)).select("label", "digest", "size")
-    lanes = ceil(bound.per_label / _LANE_ROWS)
-    in_lanes = distinct.distinct().withColumn("lane", F.pmod("digest", F.lit(lanes)))
-    ranked = top_per_key(in_lanes, ["label", "lane"], [F.col("digest")], bound.per_label // lanes, "turn")
-
-    chosen, room = [], bound.total_bytes
-    for row in ranked.orderBy("turn", "digest", "label").take(bound.texts):
-        if row.size <= room:
+    usable = candidates.where(F.col("label").isNotNull() & (F.col("size") > 0))
+    distinct = stage(usable.select("label", "digest", "size").distinct())
+    # Digests are uniform, so a text's rank among those of its label can be estimated without sorting them.
+    counted = skewed_join(distinct, stage(distinct.groupBy("label").count()), "label")
+    ranked = counted.withColumn("turn", (F.col("digest") / 2.0**64 + 0.5) * F.col("count"))
+
+    chosen, taken, room = [], Counter(), bound.total_bytes
+    for row in ranked.where(F.col("turn") < 2 * bound.per_label).orderBy("turn", "digest", "label").take(bound.texts):
+        if row.size <= room and taken[row.label] < bound.per_label:
             chosen.append(row)
+            taken[row.label] += 1
             room -= row.size
 
     digests = literal_rows(texts.sparkSession, [(row.digest,) for row in chosen], distinct.select("digest").schema)
