@@ -4,8 +4,8 @@ Documents are labelled only as a whole, so the model learns from chains that are
 of documents in different languages. That teaches it both what words look like and how often languages switch.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from hireledger.llm.words import LETTERS, Words
 
 UNDETERMINED = "und"
 SAMPLE_SIZE = SampleSize(per_label=400, total_bytes=4 * 2**20)
+TRAINING_STEPS = 160
 
 _FEATURE_BITS = 17
 _AFFIX_CHARS = (2, 3, 4)
@@ -27,7 +28,7 @@ _GRAM_CHARS = (1, 2, 3)
 _LEXICON_WORDS = 100
 _CHAIN_WORDS = 512
 
-_STEPS, _CHAINS_PER_STEP, _TRAINING_CHAIN_WORDS, _TRAINING_WORD_CHARS = 160, 64, 32, 64
+_CHAINS_PER_STEP, _TRAINING_CHAIN_WORDS, _TRAINING_WORD_CHARS = 64, 32, 64
 _SWITCH_RATE, _LEARNING_RATE = 0.08, 0.15
 
 
@@ -38,7 +39,7 @@ class LanguageModel:
     and nothing but the text enters a prediction.
     """
 
-    def __init__(self, texts: Sequence[bytes], languages: Sequence[str], seed: int = 0):
+    def __init__(self, texts: Sequence[bytes], languages: Sequence[str], steps: int = TRAINING_STEPS, seed: int = 0):
         """Learn from texts and their languages. Texts without words teach nothing."""
         words = Words(texts, LETTERS)
         # A run of letters can be as long as its text, and training may draw it many times in one step.
@@ -51,7 +52,7 @@ class LanguageModel:
             labels = np.full(len(texts), -1)
             labels[usable] = [self.languages.index(languages[text]) for text in usable]
             self._lexicon, self._listings = _lexicon(words, labels)
-            self._train(words, labels, np.random.default_rng(seed))
+            self._train(words, islice(_spliced_chains(words, labels, np.random.default_rng(seed)), steps))
 
     def predict(self, text: Column | str) -> Column:
         """A struct of `lang`, which most words are expected to be in, and `score`, their expected share.
@@ -113,12 +114,12 @@ class LanguageModel:
         from_chars = np.add.reduceat(self._weights.take(of_chars, axis=0).sum(axis=0), offsets_of(lengths)[:-1])
         return self._weights.take(of_words, axis=0).sum(axis=0) + from_chars
 
-    def _train(self, words: Words, labels: np.ndarray, random: np.random.Generator) -> None:
+    def _train(self, words: Words, steps: Iterable[tuple[np.ndarray, np.ndarray]]) -> None:
         """Raise the conditional likelihood of spliced chains by AdaGrad."""
         chains = np.full(_CHAINS_PER_STEP, _TRAINING_CHAIN_WORDS)
         followers = np.flatnonzero(unrolled(chains)[1])
         squares, transition_squares = np.ones_like(self._weights), np.ones_like(self._transitions)
-        for chosen, truth in _spliced_chains(words, labels, random):
+        for chosen, truth in steps:
             of_words, of_chars, lengths = self._features(words, chosen)
             posterior = Posterior(self._emissions(of_words, of_chars, lengths), chains, self._transitions)
             observed = np.eye(len(self.languages))[truth]
@@ -136,14 +137,19 @@ class LanguageModel:
 
 
 def fit_language_model(
-    documents: DataFrame, sample: SampleSize = SAMPLE_SIZE, text: str = "text", language: str = "lang"
+    documents: DataFrame,
+    sample: SampleSize = SAMPLE_SIZE,
+    steps: int = TRAINING_STEPS,
+    text: str = "text",
+    language: str = "lang",
 ) -> LanguageModel:
     """Learn from a sample, bounded by `sample`, of the documents that have a text and a language.
 
+    The defaults suit a handful of languages; many or closely related ones want a larger sample and more `steps`.
     Copies count once, and other columns are ignored. Without such documents the model knows no language.
     """
     labelled = documents.select(F.col(text).alias("text"), F.col(language).cast("string").alias("label"))
-    return LanguageModel(*balanced_sample(described(labelled), labelled, sample))
+    return LanguageModel(*balanced_sample(described(labelled), labelled, sample), steps)
 
 
 def keep_languages(
@@ -182,7 +188,7 @@ def _spliced_chains(
     """For each training step, the words of its chains and their languages. All languages are drawn equally often."""
     texts = np.argsort(labels, kind="stable")
     bounds = np.array(list(pairwise(np.searchsorted(labels[texts], np.arange(labels.max() + 2)))))
-    for _ in range(_STEPS):
+    while True:
         switches = random.random(_CHAINS_PER_STEP * _TRAINING_CHAIN_WORDS) < _SWITCH_RATE
         lengths = np.diff(run_offsets(np.cumsum(switches)))
         text = texts[random.integers(*random.choice(bounds, len(lengths)).T)]

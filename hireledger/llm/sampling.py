@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from hireledger.llm.columns import utf8
 from hireledger.operators.rows import literal_rows
-from hireledger.operators.skew import skewed_join
 from hireledger.storage.scratch import stage
 
 
 @dataclass(frozen=True)
 class SampleSize:
-    """Upper bounds on a training sample: texts of one label, texts in all, and bytes in all."""
+    """Upper bounds on a training sample: texts of one label, texts and bytes in all, and the commonest labels."""
 
     per_label: int
     texts: int = 20_000
     total_bytes: int = 8 * 2**20
+    labels: int = 200
 
 
 def described(texts: DataFrame) -> DataFrame:
@@ -36,8 +36,9 @@ def balanced_sample(candidates: DataFrame, texts: DataFrame, bound: SampleSize)
     """
     usable = candidates.where(F.col("label").isNotNull() & (F.col("size") > 0))
     distinct = stage(usable.select("label", "digest", "size").distinct())
+    counts = distinct.groupBy("label").count().orderBy(F.desc("count"), "label").limit(bound.labels)
     # Digests are uniform, so a text's rank among those of its label can be estimated without sorting them.
-    counted = skewed_join(distinct, stage(distinct.groupBy("label").count()), "label")
+    counted = distinct.join(F.broadcast(counts), "label")
     ranked = counted.withColumn("turn", (F.col("digest") / 2.0**64 + 0.5) * F.col("count"))
 
     chosen, taken, room = [], Counter(), bound.total_bytes
