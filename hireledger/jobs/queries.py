@@ -13,6 +13,7 @@ from hireledger.jobs.consolidation import consolidate_rentals
 from hireledger.jobs.fleet_job import publish_fleet_tables
 from hireledger.jobs.release import JobOptions
 from hireledger.jobs.user_job import publish_user_tables
+from hireledger.operators.rows import literal_rows
 from hireledger.plans import enrichment, fleet_figures, user_figures
 from hireledger.plans.queries import location_performance, user_transaction_summary
 from hireledger.quality import published_checks
@@ -262,7 +263,8 @@ def catalog_reopen(
     warehouse = Warehouse.at(spark, output)
     run_together(spark, *(partial(_run_both_jobs, data_dir, warehouse, day) for day in {previous_date, run_date}))
     reader = Warehouse.at(spark.newSession(), warehouse.root)
-    return published_checks.catalog_inventory(reader, reopen(reader))
+    per_table = published_checks.catalog_inventory(reader, reopen(reader))
+    return literal_rows(spark, per_table.collect(), per_table.schema)
 
 
 def rental_consolidation_job(

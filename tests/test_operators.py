@@ -190,3 +190,10 @@ def test_the_greatest_row_puts_nulls_lowest_and_nan_highest(spark):
     rows = [("a", None, 9.0), ("a", "", None), ("b", "x", 1e30), ("b", "x", nan), (None, "z", 1.0)]
     table = literal_rows(spark, rows, schema_of(key=TEXT, text=TEXT, number=DOUBLE))
     assert_same_rows(greatest_per_key(table, "key"), [("a", "", None), ("b", "x", nan)])
+
+
+def test_in_a_large_table_a_hot_key_must_fill_half_a_partition(spark, as_if_huge, monkeypatch):
+    rows = spark.range(1_500).selectExpr("if(id < 500, -1, id % 100) AS key")
+    assert len(HotKeys.find("key", rows).values) == 101
+    monkeypatch.setattr("hireledger.operators.skew._LARGE_INPUT_BYTES", 1_000)
+    assert HotKeys.find("key", rows).values == (-1,)

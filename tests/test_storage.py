@@ -18,7 +18,7 @@ from hireledger.storage.catalog import register, registered, reopen, table_name
 from hireledger.storage.files import StoragePath, move_all
 from hireledger.storage.keyed import KeyedTable
 from hireledger.storage.published import VEHICLE_TYPE_PERFORMANCE as TYPES
-from hireledger.storage.scratch import scratch_scope, shared_root, stage
+from hireledger.storage.scratch import scratch_scope, shared_root, stage, stage_result
 from hireledger.storage.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.small_business import files_under
@@ -213,6 +213,12 @@ def test_a_scope_removes_what_any_of_its_threads_staged_and_nothing_else(spark):
     assert outside.count() == 3 and not any(StoragePath(spark, file).exists() for file in inside.inputFiles())
 
 
+def test_a_staged_result_outlives_the_tables_that_led_to_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hireledger.storage.scratch.shared_root", lambda spark: str(tmp_path))
+    result = stage_result(lambda: stage(spark.range(5)).where("id > 1"))
+    assert result.count() == 3 and len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_bucketed_snapshot_replaces_the_remains_of_a_stopped_one(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as never_committed:
         never_committed.setattr(StoragePath, "create_marker", lambda path: None)
