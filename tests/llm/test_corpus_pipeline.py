@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -42,3 +43,10 @@ def test_every_stage_s_decisions_take_effect_on_odd_documents(spark, odd_rows, f
 def test_no_documents_pass_through_every_stage(spark, no_documents, folder):
     no_documents.write.parquet(str(folder / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(folder)).collect() == []
+
+
+def test_the_command_line_writes_full_sequences_of_the_sample(spark, sample_dir, tmp_path):
+    corpus_pipeline.main([sample_dir, str(tmp_path / "sequences")])
+    sequences = pd.read_parquet(tmp_path / "sequences").sort_values("sequence_id")
+    assert len(sequences) > 100 and sequences.sequence_id.tolist() == list(range(len(sequences)))
+    assert set(sequences.tokens[:-1]) == {2_048} and set(sequences.ids[:-1].map(len)) == {4 * 2_048}
