@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hireledger.llm.arrays import scrambled
 from hireledger.llm.columns import content_key
 from hireledger.llm.linking import DisjointSets, with_component_ids
-from hireledger.llm.tiles import tiled, whole_tiles
+from hireledger.llm.tiles import crowded_buckets, tiled, whole_tiles
 from hireledger.operators.rows import union_all
 from hireledger.operators.skew import skewed_join
 from hireledger.storage.scratch import stage, stage_compactly, stage_counted
@@ -39,13 +39,15 @@ class Forest:
     A vector goes to both children if it lies within `spill` times the largest distance of a link from the
     split. With the defaults, a tree parts a pair at cosine 0.98 at 1.3% of its splits, and a forest 25
     levels deep misses one such pair in 20,000. Nodes are split until they hold `leaf_rows` or are so tight
-    that no split would part them. Beyond `chunk_rows`, such a leaf is compared in several tasks.
+    that no split would part them. Beyond `chunk_rows`, such a leaf is compared in several tasks. The leaves
+    are compared in `passes`, and only the vectors of one pass are shuffled at a time.
     """
 
     trees: int = 8
     spill: float = 0.5
     leaf_rows: int = 256
     chunk_rows: int = 4_096
+    passes: int = 8
     seed: int = 0
 
 
@@ -77,9 +79,9 @@ def embedding_groups(
     merged = [F.first(column).alias(column) for column in ("root", "vector")]
     points = rows.dropna(subset="key").groupBy("key")
     points = points.agg(*merged, F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
-    points = stage(points.withColumn("node", F.monotonically_increasing_id()))
+    points = stage_compactly(points.withColumn("node", F.monotonically_increasing_id()))
 
-    found = stage_compactly(_compare_in_leaves(points, *_grow(points, threshold, forest), threshold, forest))
+    found = _compare_in_leaves(points, *_grow(points, threshold, forest), threshold, forest)
     grouped = with_component_ids(points.drop("vector"), found.select(F.col("node").alias("a"), F.col("hub").alias("b")))
     grouped = grouped.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
@@ -170,10 +172,13 @@ def _compare_in_leaves(
                 yield pa.concat_batches(found)
 
     homes = leaves.groupBy("node").agg(F.collect_list("bucket").alias("leaves"))
-    entries = points.join(homes, "node").withColumn("bucket", F.explode("leaves"))
-    earlier = F.filter("leaves", lambda leaf: leaf < F.col("bucket")).alias("earlier")
-    entries = entries.select("node", "copies", "vector", "bucket", earlier)
-    return tiled(entries, "node", forest.chunk_rows, sizes).mapInArrow(compare, "node long, hub long, links long")
+    homed = stage_compactly(points.select("node", "copies", "vector").join(homes, "node"))
+    earlier = F.filter("leaves", lambda leaf: leaf < F.col("bucket"))
+    entries = homed.withColumn("bucket", F.explode("leaves")).withColumn("earlier", earlier).drop("leaves")
+    crowded = crowded_buckets(sizes, forest.chunk_rows)
+    passes = (entries.where(F.pmod("bucket", F.lit(forest.passes)) == number) for number in range(forest.passes))
+    found = (tiled(rows, "node", crowded).mapInArrow(compare, "node long, hub long, links long") for rows in passes)
+    return union_all(map(stage_compactly, found))
 
 
 def _new_links(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch | None:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.llm.columns import per_text
-from hireledger.llm.tiles import tiled, whole_tiles
+from hireledger.llm.tiles import crowded_buckets, tiled, whole_tiles
 from hireledger.llm.words import Words
 from hireledger.operators.rows import with_copies
 from hireledger.storage.scratch import stage
@@ -105,7 +105,7 @@ class BlockTables:
         leading = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in self._masks().view(np.int64).tolist()))
         entries = distinct.select("*", F.posexplode(leading).alias("table", "leading"))
         entries = entries.withColumn("bucket", F.xxhash64("table", "leading")).drop("leading")
-        return tiled(entries, "fingerprint", self.chunk_rows)
+        return tiled(entries, "fingerprint", crowded_buckets(entries.groupBy("bucket").count(), self.chunk_rows))
 
 
 def _matches(

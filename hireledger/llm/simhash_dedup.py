@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from hireledger.llm.columns import content_key, per_text
 from hireledger.llm.linking import DisjointSets, with_component_ids
-from hireledger.llm.tiles import tiled, whole_tiles
+from hireledger.llm.tiles import crowded_buckets, tiled, whole_tiles
 from hireledger.operators.skew import skewed_join
 from hireledger.storage.scratch import stage, stage_compactly, stage_counted
 
@@ -114,7 +114,8 @@ def pivot_links(nodes: DataFrame, count: int, max_distance: int, cell_rows: int)
 
     pivots = F.lit(PIVOTS[:dealing].view(np.int64).tolist()).cast("array<long>")
     cells = nodes.select("node", F.explode(F.aggregate(pivots, F.lit([0]).cast("array<long>"), deal)).alias("bucket"))
-    return tiled(cells, "node", cell_rows).mapInArrow(link, "a long, b long")
+    crowded = crowded_buckets(cells.groupBy("bucket").count(), cell_rows)
+    return tiled(cells, "node", crowded).mapInArrow(link, "a long, b long")
 
 
 def _components(members: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:

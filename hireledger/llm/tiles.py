@@ -17,16 +17,18 @@ from hireledger.session import shuffle_partitions
 from hireledger.storage.scratch import stage_compactly
 
 
-def tiled(rows: DataFrame, member: str, chunk_rows: int, sizes: DataFrame | None = None) -> DataFrame:
+def crowded_buckets(sizes: DataFrame, chunk_rows: int) -> DataFrame:
+    """Each `bucket` whose `count` exceeds `chunk_rows`, with the number of `chunks` that it needs."""
+    chunks = F.ceil(F.col("count") / chunk_rows).alias("chunks")
+    return stage_compactly(sizes.where(F.col("count") > chunk_rows).select("bucket", chunks))
+
+
+def tiled(rows: DataFrame, member: str, crowded: DataFrame) -> DataFrame:
     """Shuffle rows with a `bucket`, in which `member` is unique, into sorted tiles for `whole_tiles`.
 
     A row's `side` is 0 in a tile of one chunk, whose rows all meet each other. In a tile of two chunks it
     is -1 or 1, and only rows of opposite sides meet. So two rows meet where their sides add up to zero.
-    Pass `sizes` (`bucket`, `count`) if they are known already.
     """
-    sizes = rows.groupBy("bucket").count() if sizes is None else sizes
-    chunks = F.ceil(F.col("count") / chunk_rows).alias("chunks")
-    crowded = stage_compactly(sizes.where(F.col("count") > chunk_rows).select("bucket", chunks))
     dealt = skewed_join(rows, crowded, "bucket", "left").fillna({"chunks": 1})
     dealt = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     own, partner = F.pmod(F.xxhash64(member), "chunks"), F.col("partner")

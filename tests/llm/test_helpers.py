@@ -19,7 +19,7 @@ from hireledger.llm.language_id import LanguageModel
 from hireledger.llm.linking import DisjointSets
 from hireledger.llm.sampling import SampleSize, balanced_sample, described
 from hireledger.llm.text_cnn import TextCnn
-from hireledger.llm.tiles import tiled, whole_tiles
+from hireledger.llm.tiles import crowded_buckets, tiled, whole_tiles
 from hireledger.llm.words import Words
 from tests import brute_force
 from tests.llm.corpus import table
@@ -68,7 +68,8 @@ def test_no_tile_is_divided_by_the_batches_it_arrives_in(rows, size):
 
 def test_any_two_rows_of_a_crowded_bucket_meet_once_in_a_bounded_tile(spark, as_if_huge):
     rows = spark.range(120).select("id", F.when(F.col("id") < 100, 0).otherwise(F.col("id") % 5 + 1).alias("bucket"))
-    tiles = [tile for _, tile in tiled(rows, "id", 10).toPandas().groupby(["bucket", "tile"])]
+    crowded = crowded_buckets(rows.groupBy("bucket").count(), 10)
+    tiles = [tile for _, tile in tiled(rows, "id", crowded).toPandas().groupby(["bucket", "tile"])]
     pairs = (combinations(sorted(zip(tile.id, tile.side, strict=True)), 2) for tile in tiles)
     met = sorted((a, b) for tile in pairs for (a, a_side), (b, b_side) in tile if a_side + b_side == 0)
     assert met == [(a, b) for a, b in combinations(range(120), 2) if b < 100 or a >= 100 and a % 5 == b % 5]
@@ -82,9 +83,10 @@ def test_a_content_key_tells_which_column_is_null(spark):
 
 def test_a_sample_is_balanced_bounded_and_independent_of_row_order(spark):
     rows = [(f"common {n}", "common") for n in range(200)] + [("rare", "rare")] * 50
-    rows += [("huge" * 1_000, "rare"), ("unlabelled", None), (None, "rare"), ("", "rare")]
+    rows += [("huge" * 1_000, "rare"), ("unlabelled", None), (None, "rare"), ("", "rare"), ("stray", "typo")]
     tables = (table(spark, order, "text string, label string") for order in (rows, rows[::-1]))
-    first, second = (balanced_sample(described(texts), texts, SampleSize(20, total_bytes=1_000)) for texts in tables)
+    bound = SampleSize(20, total_bytes=1_000, labels=2)
+    first, second = (balanced_sample(described(texts), texts, bound) for texts in tables)
     assert first == second and Counter(first[1]) == {"common": 20, "rare": 1}
 
 
