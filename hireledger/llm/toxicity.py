@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hireledger.llm.columns import content_key, per_text
 from hireledger.llm.sampling import SampleSize, balanced_sample, described
 from hireledger.llm.text_cnn import CnnSettings, TextCnn
-from hireledger.operators.skew import skewed_join
+from hireledger.operators.skew import fits_broadcast_threshold, skewed_join
 from hireledger.storage.scratch import stage
 
 SAMPLE_SIZE = SampleSize(per_label=3_000, total_bytes=8 * 2**20)
@@ -38,7 +38,10 @@ def toxicity_scores(
     labels of only one kind all texts get the same score, and with none that score is below 0.5. Every row
     is returned, repeated or not, and no documents give no rows. Other columns are ignored.
     """
-    judged = _judged(documents, labels, sample, settings, doc_id, text, language)
+    marks = _marks(labels, doc_id)
+    model = _fit(documents, marks, sample, settings, doc_id, text)
+    scored = stage(documents.select(F.col(doc_id).alias("doc_id"), _language_key(language), _score(model, text)))
+    judged = _judged(scored, calibrate_thresholds(skewed_join(scored, marks, "doc_id")))
     return judged.select("doc_id", "score", "threshold", "toxic")
 
 
@@ -51,10 +54,18 @@ def drop_toxic(
     text: str = "text",
     language: str = "lang",
 ) -> DataFrame:
-    """The documents, unchanged, that `toxicity_scores` does not find toxic."""
-    rejected = stage(_judged(documents, labels, sample, settings, doc_id, text, language).where("toxic").select("key"))
-    rows = documents.select(content_key(doc_id, language, text).alias("key"), F.struct("*").alias("row"))
-    return skewed_join(rows, rejected.distinct(), "key", "left_anti").select("row.*")
+    """The documents, unchanged, that `toxicity_scores` does not find toxic.
+
+    The thresholds are settled in a pass of their own, so that the filter can judge each text where it lies.
+    """
+    marks = _marks(labels, doc_id)
+    model = _fit(documents, marks, sample, settings, doc_id, text)
+    texts = documents.select(F.col(doc_id).alias("doc_id"), _language_key(language), F.col(text).alias("text"))
+    if fits_broadcast_threshold(marks):
+        texts = texts.join(F.broadcast(marks), "doc_id", "left_semi")
+    scored = stage(texts.select("doc_id", "language", _score(model, "text")))
+    rows = documents.select(F.struct("*").alias("row"), _language_key(language), _score(model, text))
+    return _judged(rows, calibrate_thresholds(skewed_join(scored, marks, "doc_id"))).where("NOT toxic").select("row.*")
 
 
 def calibrate_thresholds(scored: DataFrame) -> DataFrame:
@@ -77,26 +88,26 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
     return options.groupBy("language").agg(F.min("option").threshold.alias("threshold"))
 
 
-def _judged(
-    documents: DataFrame,
-    labels: DataFrame,
-    sample: SampleSize,
-    settings: CnnSettings,
-    doc_id: str,
-    text: str,
-    language: str,
-) -> DataFrame:
+def _marks(labels: DataFrame, doc_id: str) -> DataFrame:
     marks = labels.select(F.col(doc_id).alias("doc_id"), (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
-    marks = stage(marks.dropna().groupBy("doc_id").agg(F.max("label").alias("label")))
+    return stage(marks.dropna().groupBy("doc_id").agg(F.max("label").alias("label")))
+
+
+def _fit(
+    documents: DataFrame, marks: DataFrame, sample: SampleSize, settings: CnnSettings, doc_id: str, text: str
+) -> TextCnn:
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    model = TextCnn(*balanced_sample(skewed_join(described(texts), marks, "doc_id"), texts, sample), settings)
+    return TextCnn(*balanced_sample(skewed_join(described(texts), marks, "doc_id"), texts, sample), settings)
+
 
-    named = {"doc_id": F.col(doc_id), "key": content_key(doc_id, language, text), "language": content_key(language)}
-    scored = stage(documents.select(*(column.alias(name) for name, column in named.items()), _score(model, text)))
-    thresholds = stage(calibrate_thresholds(skewed_join(scored, marks, "doc_id")))
-    judged = skewed_join(scored, thresholds, "language", "left").fillna({"threshold": DEFAULT_THRESHOLD})
+def _judged(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    judged = skewed_join(scored, stage(thresholds), "language", "left").fillna({"threshold": DEFAULT_THRESHOLD})
     return judged.withColumn("toxic", F.col("score") >= F.col("threshold"))
 
 
+def _language_key(language: str) -> Column:
+    return content_key(language).alias("language")
+
+
 def _score(model: TextCnn, text: str) -> Column:
     return per_text(lambda texts: pa.array(model.probabilities(texts)), "double", text).alias("score")

@@ -58,8 +58,11 @@ def test_odd_documents_and_labels(odd, odd_rows, rude, labels, as_if_huge):
     assert len({score for doc, score, _, _ in scored if doc in (100, 101, 102)}) == 1
 
 
-def test_filtering_keeps_the_clean_rows_as_they_are(odd, rude, labels):
-    assert_same_rows(drop_toxic(odd.union(rude), labels), rows_of(odd))
+def test_filtering_keeps_the_clean_rows_as_they_are_and_where_they_are(odd, rude, labels, capsys):
+    kept = drop_toxic(odd.union(rude), labels)
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(kept, rows_of(odd))
 
 
 def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
