@@ -30,7 +30,8 @@ class BloomFilter:
         if 8 * words > MAX_FILTER_BYTES:
             raise ValueError(f"{count} keys need a filter of over {MAX_FILTER_BYTES} bytes; divide the list")
         hashes = max(1, bits_per_key // 2)
-        bits = keys.select(F.explode(F.array(*_bits(F.col("key"), level, hashes, words))).alias("bit"))
+        numbered = keys.withColumn("number", F.explode(F.lit(list(range(hashes)))))
+        bits = numbered.select(_bit(F.col("key"), level, F.col("number"), words).alias("bit"))
         merged = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))"))
         filled = dict(merged.collect())
         return cls(level, hashes, tuple(filled.get(word, 0) for word in range(words)))
@@ -38,8 +39,12 @@ class BloomFilter:
     def passes(self, key: Column) -> Column:
         # One literal, which Spark folds into an array, is far cheaper to plan than a literal per word.
         words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
-        bits = F.array(*_bits(key, self.level, self.hashes, len(self.words)))
-        return F.forall(bits, lambda bit: F.getbit(words[F.shiftright(bit, 6)], (bit % 64).cast("int")) == 1)
+
+        def is_set(number: Column) -> Column:
+            bit = _bit(key, self.level, number, len(self.words))
+            return F.getbit(words[F.shiftright(bit, 6)], (bit % 64).cast("int")) == 1
+
+        return F.forall(F.lit(list(range(self.hashes))), is_set)
 
 
 @dataclass(frozen=True)
@@ -74,8 +79,8 @@ class BloomCascade:
         return key.isNotNull() & held
 
 
-def _bits(key: Column, level: int, hashes: int, words: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(number)), F.lit(64 * words)) for number in range(hashes)]
+def _bit(key: Column, level: int, number: Column, words: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(level), number), F.lit(64 * words))
 
 
 def _without(keys: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.values import ascii_lower
 from hireledger.llm.bloom_cascade import BloomCascade
+from hireledger.operators.rows import computed_once
 
 ALLOW, BLOCK = "allow", "block"
 MAX_RULE_PATH = 2_048
@@ -63,7 +64,7 @@ def judge_urls(
 
     rule = F.aggregate(F.filter(possible, listed.contains), F.lit(None).cast("string"), longer)
     verdict = F.when(F.isnull("rule"), default).when(blocking.contains(F.col("rule")), BLOCK).otherwise(ALLOW)
-    return parsed.withColumn("rule", rule).withColumn("verdict", verdict)
+    return computed_once(parsed, rule=rule).withColumn("verdict", verdict)
 
 
 def _capped_length(path: str) -> Column:
