@@ -23,6 +23,7 @@ from hireledger.llm.linking import DisjointSets, with_component_ids
 from hireledger.llm.tiles import crowded_buckets, tiled, whole_tiles
 from hireledger.operators.rows import union_all
 from hireledger.operators.skew import skewed_join
+from hireledger.session import shuffle_partitions
 from hireledger.storage.scratch import stage, stage_compactly, stage_counted
 
 _DIRECTIONS = 1_024
@@ -40,7 +41,8 @@ class Forest:
     split. With the defaults, a tree parts a pair at cosine 0.98 at 1.3% of its splits, and a forest 25
     levels deep misses one such pair in 20,000. Nodes are split until they hold `leaf_rows` or are so tight
     that no split would part them. Beyond `chunk_rows`, such a leaf is compared in several tasks. The leaves
-    are compared in `passes`, and only the vectors of one pass are shuffled at a time.
+    are compared in up to `passes`, as many as still give each task a chunk, and only the vectors of one pass
+    are shuffled at a time.
     """
 
     trees: int = 8
@@ -176,7 +178,8 @@ def _compare_in_leaves(
     earlier = F.filter("leaves", lambda leaf: leaf < F.col("bucket"))
     entries = homed.withColumn("bucket", F.explode("leaves")).withColumn("earlier", earlier).drop("leaves")
     crowded = crowded_buckets(sizes, forest.chunk_rows)
-    passes = (entries.where(F.pmod("bucket", F.lit(forest.passes)) == number) for number in range(forest.passes))
+    count = min(forest.passes, leaves.count() // (shuffle_partitions(points.sparkSession) * forest.chunk_rows)) or 1
+    passes = (entries.where(F.pmod("bucket", F.lit(count)) == number) for number in range(count))
     found = (tiled(rows, "node", crowded).mapInArrow(compare, "node long, hub long, links long") for rows in passes)
     return union_all(map(stage_compactly, found))
 
