@@ -175,13 +175,16 @@ def _compare_in_leaves(
 
     homes = leaves.groupBy("node").agg(F.collect_list("bucket").alias("leaves"))
     homed = stage_compactly(points.select("node", "copies", "vector").join(homes, "node"))
-    earlier = F.filter("leaves", lambda leaf: leaf < F.col("bucket"))
-    entries = homed.withColumn("bucket", F.explode("leaves")).withColumn("earlier", earlier).drop("leaves")
     crowded = crowded_buckets(sizes, forest.chunk_rows)
-    count = min(forest.passes, leaves.count() // (shuffle_partitions(points.sparkSession) * forest.chunk_rows)) or 1
-    passes = (entries.where(F.pmod("bucket", F.lit(count)) == number) for number in range(count))
-    found = (tiled(rows, "node", crowded).mapInArrow(compare, "node long, hub long, links long") for rows in passes)
-    return union_all(map(stage_compactly, found))
+    passes = min(forest.passes, leaves.count() // (shuffle_partitions(points.sparkSession) * forest.chunk_rows)) or 1
+
+    def found_in_pass(number: int) -> DataFrame:
+        due = F.filter("leaves", lambda leaf: F.pmod(leaf, F.lit(passes)) == number)
+        earlier = F.filter("leaves", lambda leaf: leaf < F.col("bucket"))
+        entries = homed.withColumn("bucket", F.explode(due)).withColumn("earlier", earlier).drop("leaves")
+        return stage_compactly(tiled(entries, "node", crowded).mapInArrow(compare, "node long, hub long, links long"))
+
+    return union_all(map(found_in_pass, range(passes)))
 
 
 def _new_links(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch | None:
