@@ -1,23 +1,33 @@
 """Inference in a linear-chain conditional random field (Lafferty et al. 2001), for many chains at once."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 from hireledger.llm.arrays import offsets_of, unrolled
 
+_ROUNDING_ERROR = 1e-12
+
+_Places = np.ndarray | slice
+
 
 class Posterior:
-    """The result of forward-backward over chains of `lengths` items that lie end to end.
+    """The result of forward-backward over whole chains of `lengths` items that lie end to end.
 
     `emissions` scores each item for each label, and `transitions` each label for the one after it.
+    A long chain is first computed in parts of `stretch` items side by side. The messages are then carried
+    across the cuts for as far as they change anything, so `stretch` affects the speed and not the result.
     """
 
-    def __init__(self, emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray):
+    def __init__(self, emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, stretch: int = 256):
         self._moves = np.exp(transitions - transitions.max())
-        chain, self._step = unrolled(lengths)
+        number = unrolled(lengths)[1]
+        self._follows, step = np.append(number > 0, False), number % stretch
+        part = np.cumsum(step == 0) - 1
 
-        # Items are rearranged by step, longest chain first, so that each step is one slice for all chains.
-        steps = offsets_of(np.bincount(self._step))
-        self._place = steps[self._step] + np.argsort(np.argsort(-lengths))[chain]
+        # Items are rearranged by step, longest part first, so that each step is one slice for all parts.
+        steps = offsets_of(np.bincount(step))
+        self._place = steps[step] + np.argsort(np.argsort(-np.bincount(part)))[part]
         self._fit = np.empty(emissions.shape)
         self._fit[self._place] = np.exp(emissions - np.maximum.reduce(list(emissions.T))[:, None])
         bounds = steps.tolist()
@@ -28,9 +38,13 @@ class Posterior:
 
         self._forward, self._backward = self._fit.copy(), np.ones(emissions.shape)
         for earlier, later in links:
-            self._forward[later] *= _normalised(self._forward[earlier]) @ self._moves
+            self._forward[later] = self._passed_on(earlier, later)
         for earlier, later in reversed(links):
-            self._backward[earlier] = _normalised(self._fit[later] * self._backward[later]) @ self._moves.T
+            self._backward[earlier] = self._passed_back(later, earlier)
+
+        cuts = np.flatnonzero((step == 0) & (number > 0))
+        self._carry(self._forward, self._passed_on, cuts - 1, 1)
+        self._carry(self._backward, self._passed_back, cuts, -1)
 
     def marginals(self) -> np.ndarray:
         """Each item's probability of each label, given its whole chain."""
@@ -38,12 +52,27 @@ class Posterior:
 
     def expected_transitions(self) -> np.ndarray:
         """How often each label is expected to be followed by each other one."""
-        followers = np.flatnonzero(self._step)
+        followers = np.flatnonzero(self._follows)
         before = self._forward[self._place[followers - 1]]
         after = (self._fit * self._backward)[self._place[followers]]
         totals = ((before @ self._moves) * after).sum(axis=1, keepdims=True)
         return (before / totals).T @ after * self._moves
 
+    def _passed_on(self, senders: _Places, receivers: _Places) -> np.ndarray:
+        return self._fit[receivers] * (_normalised(self._forward[senders]) @ self._moves)
+
+    def _passed_back(self, senders: _Places, _: _Places) -> np.ndarray:
+        return _normalised(self._fit[senders] * self._backward[senders]) @ self._moves.T
+
+    def _carry(self, messages: np.ndarray, passed: Callable, items: np.ndarray, direction: int) -> None:
+        """Walk on from these items and renew the messages, until the chain ends or a message stays as it was."""
+        while len(items):
+            receivers = self._place[items + direction]
+            new, old = _normalised(passed(self._place[items], receivers)), _normalised(messages[receivers])
+            messages[receivers] = new
+            items = items[(np.abs(new - old) > _ROUNDING_ERROR * new).any(axis=1)] + direction
+            items = items[self._follows[items + (direction > 0)]]
+
 
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / (rows @ np.ones((rows.shape[1], 1)))

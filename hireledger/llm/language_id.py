@@ -26,7 +26,6 @@ _FEATURE_BITS = 17
 _AFFIX_CHARS = (2, 3, 4)
 _GRAM_CHARS = (1, 2, 3)
 _LEXICON_WORDS = 100
-_CHAIN_WORDS = 512
 
 _CHAINS_PER_STEP, _TRAINING_CHAIN_WORDS, _TRAINING_WORD_CHARS = 64, 32, 64
 _SWITCH_RATE, _LEARNING_RATE = 0.08, 0.15
@@ -35,8 +34,8 @@ _SWITCH_RATE, _LEARNING_RATE = 0.08, 0.15
 class LanguageModel:
     """Labels words by their affixes, character n-grams, identity and presence in each language's lexicon.
 
-    A word is a run of letters, whatever its case. Every word of a text is labelled, in chains of up to 512,
-    and nothing but the text enters a prediction.
+    A word is a run of letters, whatever its case. A text of any length is one chain, in which every word is
+    labelled, and nothing but the text enters a prediction.
     """
 
     def __init__(self, texts: Sequence[bytes], languages: Sequence[str], steps: int = TRAINING_STEPS, seed: int = 0):
@@ -91,9 +90,7 @@ class LanguageModel:
     def _marginals(self, words: Words) -> np.ndarray:
         kind, examples = words.kinds()
         emissions = self._emissions(*self._features(words, examples)).take(kind, axis=0)
-        owner, number = unrolled(-(-words.counts // _CHAIN_WORDS))
-        chains = np.minimum(words.counts[owner] - number * _CHAIN_WORDS, _CHAIN_WORDS)
-        return Posterior(emissions, chains, self._transitions).marginals()
+        return Posterior(emissions, words.counts, self._transitions).marginals()
 
     def _features(self, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows of the weights for the chosen words and for their characters, one line per template; word lengths."""

@@ -22,7 +22,8 @@ def model(odd):
     return fit_language_model(odd)
 
 
-def test_forward_backward_equals_summing_over_all_labellings():
+@pytest.mark.parametrize("stretch", [1, 2, 3, 256])
+def test_forward_backward_equals_summing_over_all_labellings(stretch):
     random = np.random.default_rng(0)
     lengths, emissions, transitions = np.array([2, 4, 1, 3]), random.normal(0, 2, (10, 3)), random.normal(0, 1, (3, 3))
     marginals, moves = np.zeros_like(emissions), np.zeros_like(transitions)
@@ -33,7 +34,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
             marginals[items, path] += chance
             for move in pairwise(path):
                 moves[move] += chance
-    posterior = Posterior(emissions, lengths, transitions)
+    posterior = Posterior(emissions, lengths, transitions, stretch)
     assert posterior.marginals() == pytest.approx(marginals)
     assert posterior.expected_transitions() == pytest.approx(moves)
 
@@ -47,6 +48,21 @@ def test_code_switched_text_is_cut_where_the_language_changes(spark, model):
     assert none[0] == []
 
 
+def test_context_reaches_across_many_cuts_of_a_chain_that_rarely_switches():
+    lengths, sticky = np.array([0, 700, 0, 33, 16, 0]), 9 * np.eye(3)
+    emissions = np.random.default_rng(1).normal(0, 0.05, (lengths.sum(), 3))
+    emissions[[0, 732], [1, 2]] = 20
+    uncut, cut = (Posterior(emissions, lengths, sticky, stretch).marginals() for stretch in (1_000, 16))
+    assert cut == pytest.approx(uncut, rel=1e-9) and cut[[100, 700]].argmax(axis=1).tolist() == [1, 2]
+
+
+def test_a_shared_word_takes_its_neighbours_language_wherever_it_stands(spark, model):
+    plain = {"north": "skvärd ", "south": "camiño "}
+    rows = [(lang, word * before + "el") for lang, word in plain.items() for before in (255, 256, 512, 1_024)]
+    found = table(spark, rows, "lang string, text string").select("lang", model.spans("text").lang)
+    assert all(languages == [lang] for lang, languages in found.collect())
+
+
 def test_the_whole_of_a_long_text_decides(spark, model):
     writer = Writer(10)
     text = writer.prose(40_000, "north") + " " + writer.prose(60_000, "south")
