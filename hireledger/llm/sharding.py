@@ -53,5 +53,10 @@ def assign_shards(rows: DataFrame, shards: int, order: Sequence[str], size: Colu
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet file per shard in slot order."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    """Write the result of `assign_shards` to a new folder, with a subfolder of Parquet files for each shard.
+
+    Tasks write even ranges of slots, so a large shard is shared among many. Its files follow the slots in
+    the order of their part numbers.
+    """
+    ranges = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ranges.write.partitionBy("shard").parquet(folder)

@@ -48,12 +48,19 @@ def test_rows_without_a_size_and_no_rows(spark, no_documents):
         assign_shards(sizeless, 0, ["id"], F.col("size"))
 
 
-def test_each_shard_is_one_file_in_slot_order(spark, tmp_path):
+def test_each_small_shard_is_one_file_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(90), 3, ["id"], F.lit(1)), str(tmp_path / "shards"))
     files = sorted(Path(tmp_path, "shards").glob("shard=*/*.parquet"))
     assert [pd.read_parquet(file).id.tolist() for file in files] == [list(range(n, n + 30)) for n in (0, 30, 60)]
 
 
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path):
+    with configured(spark, UNMERGED):
+        write_shards(assign_shards(spark.range(800), 2, ["id"], F.lit(1)), str(tmp_path / "shards"))
+    parts = [pd.read_parquet(file).id.tolist() for file in sorted(Path(tmp_path, "shards").glob("shard=*/*.parquet"))]
+    assert sum(parts, []) == list(range(800)) and max(map(len, parts)) < 200
+
+
 def test_the_sample_is_cut_into_sixteen_even_shards(spark, sample_dir):
     texts = pd.read_parquet(f"{sample_dir}/documents.parquet").set_index("doc_id").text.str.encode("utf-8")
     shards = document_shards(spark, sample_dir).toPandas().set_index("doc_id").loc[texts.index]
