@@ -5,8 +5,9 @@
 3. Each partition adds those up to its part of the count table, and joins the table back to them.
 4. The joined counts return to their block, where every word is scored and the scores are summed per document.
 
-An n-gram leaves a block once however often it occurs there, so frequent ones make no hot partition. The n-grams
-that a block sends to one partition travel as one row of packed columns, at a fraction of the cost of a row each.
+An n-gram leaves a block once however often it occurs there. A frequent one still comes from every block, so
+many blocks are added up in bands first, and no task hears from them all. The n-grams that a block sends to one
+partition travel as one row of packed columns, at a fraction of the cost of a row each.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,23 +23,33 @@ from hireledger.llm.arrays import as_cells, from_cells, run_offsets, scrambled,
 from hireledger.llm.columns import chunks, utf8
 from hireledger.llm.words import Words
 from hireledger.operators.rows import union_all
-from hireledger.storage.scratch import stage, stage_compactly
+from hireledger.storage.scratch import stage_compactly, stage_counted
 
 _MIN_RANGES = 64
 _RANGE_SHIFT = np.uint64(32)
 
+_KEYS = ["block", "length", "range"]
+_TALLIES = "block long, length int, range int, grams binary, counts binary"
+_JOINED_COUNTS = "block long, length int, range int, counts binary"
+
 
 @dataclass(frozen=True)
 class Batching:
     """How the work is divided, which does not change the scores.
 
-    A task holds one block of `block_words`, or one partition of at most about `partition_grams` n-grams. The
-    partitions are counted in several `passes`, and only the n-grams of one pass are on disk at a time.
+    A task holds one block of `block_words`, or one partition of at most about `partition_grams` n-grams from
+    about `fan_in` blocks or bands of them. The partitions are counted in several `passes`, and only the n-grams
+    of one pass are on disk at a time.
     """
 
     block_words: int = 2**20
     partition_grams: int = 2**21
     passes: int = 4
+    fan_in: int = 2**16
+
+    def __post_init__(self):
+        if min(self.block_words, self.partition_grams, self.passes) < 1 or self.fan_in < 2:
+            raise ValueError("block_words, partition_grams and passes must be positive, and fan_in at least 2")
 
 
 def backoff_scores(
@@ -70,14 +81,12 @@ def backoff_scores(
     blocks = texts.mapInArrow(
         lambda batches: _blocks(batches, batching.block_words), "documents binary, words long, counted_words long"
     )
-    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks, block_count = stage_counted(blocks.withColumn("block", F.monotonically_increasing_id()))
     words, corpus_words = (total or 0 for total in blocks.agg(F.sum("words"), F.sum("counted_words")).first())
 
     ranges = max(_MIN_RANGES, ceil(words / batching.partition_grams))
-    joined = union_all(
-        stage_compactly(_counts_elsewhere(blocks, order, ranges, range(first, ranges, batching.passes)))
-        for first in range(batching.passes)
-    )
+    passes = (_exploded(blocks, order, range(first, ranges, batching.passes)) for first in range(batching.passes))
+    joined = union_all(_counts_elsewhere(tallies, block_count, batching.fan_in) for tallies in passes)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _scores(_Block(block["documents"][0]), counts, order, backoff, corpus_words)
@@ -136,11 +145,11 @@ def _packed(documents: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _counts_elsewhere(blocks: DataFrame, order: int, ranges: int, wanted: range) -> DataFrame:
-    """For the wanted hash ranges, how often each block's distinct n-grams, in hash order, occur in other blocks."""
+def _exploded(blocks: DataFrame, order: int, wanted: range) -> DataFrame:
+    """Each block's distinct n-grams in hash order and their counts, for the wanted of `wanted.stop` hash ranges."""
 
     def range_of(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> _RANGE_SHIFT) * np.uint64(ranges) >> _RANGE_SHIFT).astype(np.int32)
+        return ((hashes >> _RANGE_SHIFT) * np.uint64(wanted.stop) >> _RANGE_SHIFT).astype(np.int32)
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,17 +168,39 @@ def _counts_elsewhere(blocks: DataFrame, order: int, ranges: int, wanted: range)
                         }
                     )
 
-    def join_count_table(partition: pa.Table) -> pa.Table:
+    return blocks.select("block", "documents").mapInArrow(explode, _TALLIES)
+
+
+def _counts_elsewhere(tallies: DataFrame, blocks: int, fan_in: int, dtype: str = "u4") -> DataFrame:
+    """How often the n-grams of each of so many blocks occur in the others.
+
+    More than `fan_in` blocks are dealt into bands. The bands' count tables are then joined with each other as
+    if they were blocks, and every band hands what it learns down to its own.
+    """
+
+    def count_table(band: pa.Table) -> pa.Table:
+        grams, entry = np.unique(from_cells(band["grams"], "u8")[0], return_inverse=True)
+        counts = np.bincount(entry, from_cells(band["counts"], dtype)[0]).astype(np.int64)
+        cells = [as_cells(values, np.array([0, len(grams)])) for values in (grams, counts)]
+        return pa.table([*band.select(["band", "length", "range"])[:1].columns, *cells], [*_KEYS, "grams", "counts"])
+
+    def join_count_table(partition: pa.Table, other_bands: pa.Table | None) -> pa.Table:
         grams, offsets = from_cells(partition["grams"], "u8")
-        own, _ = from_cells(partition["counts"], "u4")
-        entry = pa.array(grams).dictionary_encode().indices.to_numpy()
-        count_table = np.bincount(entry, own).astype(np.int64)
-        joined = as_cells(count_table[entry] - own, offsets)
-        return partition.select(["block", "length", "range"]).append_column("counts", joined)
-
-    keys = "block long, length int, range int"
-    exploded = blocks.select("block", "documents").mapInArrow(explode, f"{keys}, grams binary, counts binary")
-    return exploded.groupBy("length", "range").applyInArrow(join_count_table, f"{keys}, counts binary")
+        own, _ = from_cells(partition["counts"], dtype)
+        coded = pa.array(grams).dictionary_encode()
+        entry = coded.indices.to_numpy()
+        totals = np.bincount(entry, own).astype(np.int64)
+        if other_bands is not None:
+            totals[np.argsort(coded.dictionary.to_numpy())] += from_cells(other_bands["counts"], "i8")[0]
+        return partition.select(_KEYS).append_column("counts", as_cells(totals[entry] - own, offsets))
+
+    if blocks <= fan_in:
+        partitions = tallies.groupBy("length", "range")
+        return stage_compactly(partitions.applyInArrow(lambda rows: join_count_table(rows, None), _JOINED_COUNTS))
+    bands = ceil(blocks / fan_in)
+    banded = tallies.withColumn("band", F.pmod(F.xxhash64("block"), F.lit(bands))).groupBy("band", "length", "range")
+    others = _counts_elsewhere(banded.applyInArrow(count_table, _TALLIES), bands, fan_in, "i8")
+    return stage_compactly(banded.cogroup(others.groupBy(_KEYS)).applyInArrow(join_count_table, _JOINED_COUNTS))
 
 
 def _tally(hashes: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

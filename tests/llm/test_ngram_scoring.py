@@ -40,6 +40,18 @@ def test_odd_documents_against_the_recursive_definition(odd, odd_rows, order, ba
     assert_same_rows(backoff_scores(odd, order, batching=batching), list(recursive_scores(odd_rows, order)))
 
 
+@pytest.mark.parametrize("fan_in", [2, 5])
+def test_counts_added_up_in_bands_of_blocks_give_the_same_scores(odd, odd_rows, fan_in):
+    scores = backoff_scores(odd, counted=F.col("source") != "b", batching=Batching(200, passes=1, fan_in=fan_in))
+    assert_same_rows(scores, list(recursive_scores(odd_rows, 3, lambda row: row[3] not in ("b", None))))
+
+
+@pytest.mark.parametrize("sizes", [{"passes": 0}, {"block_words": 0}, {"fan_in": 1}], ids=str)
+def test_batching_that_could_not_finish_is_refused(sizes):
+    with pytest.raises(ValueError):
+        Batching(**sizes)
+
+
 def test_documents_can_be_scored_against_a_chosen_part_of_the_corpus(odd, odd_rows):
     scores = backoff_scores(odd, 4, counted=F.col("source") == "a", batching=Batching(500, passes=2))
     assert_same_rows(scores, list(recursive_scores(odd_rows, 4, lambda row: row[3] == "a")))
