@@ -1,5 +1,6 @@
 """SQL over the registered tables: the standing questions of the business, and any other statement."""
 
+from functools import partial
 from itertools import count
 from threading import Lock
 
@@ -20,6 +21,7 @@ from pyspark.sql.types import (
 
 from hireledger.sources.csv_files import MICROSECONDS, read_written_csv, write_csv
 from hireledger.storage.catalog import identifier, registered
+from hireledger.storage.files import write_or_replace
 from hireledger.storage.published import PublishedTable
 from hireledger.storage.warehouse import Warehouse
 
@@ -70,12 +72,13 @@ def save_result(result: DataFrame, result_folder: str) -> DataFrame:
     """Save a whole result as headered CSV in `<result_folder>/result`, and return it read back.
 
     Nested values are saved as JSON and bytes in Base64. A name that occurs again gets a number, as in
-    `execution_date_2`. An earlier result is replaced, and whatever else lies in `result_folder` stays.
+    `execution_date_2`. An earlier result moves to `superseded` once the new one is complete, and whatever
+    else lies in `result_folder` stays.
     """
-    folder, result = f"{result_folder.rstrip('/')}/result", result.toDF(*_unique(result.columns))
+    result = result.toDF(*_unique(result.columns))
     columns = {f.name: (F.col(identifier(f.name)), f.dataType) for f in result.schema}
     flat = result.select(*(_as_field(*column).alias(name) for name, column in columns.items()))
-    write_csv(flat, folder)
+    folder = write_or_replace(result.sparkSession, result_folder, "result", partial(write_csv, flat))
     saved = read_written_csv(result.sparkSession, folder, flat.schema)
     return saved.select(*(_from_field(*column).alias(name) for name, column in columns.items()))
 

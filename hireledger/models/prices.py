@@ -110,7 +110,7 @@ def price_later_rentals(
     if paid_trips(rentals).isEmpty():
         return _priced(examples, F.lit(0.0))
     is_earlier = F.col("start") < midnight(cutoff)
-    fit_price_model(examples.where(is_earlier)).write().overwrite().save(warehouse.path(NAME))
+    warehouse.replace(NAME, fit_price_model(examples.where(is_earlier)).save)
     model = GeneralizedLinearRegressionModel.load(warehouse.path(NAME))
     priced = warehouse.save("predicted_prices", predict_prices(model, examples.where(~is_earlier)))
 

@@ -59,7 +59,7 @@ def predict_returns(rentals: DataFrame, warehouse: Warehouse, cutoff: str, horiz
     if current.isEmpty():
         return current.select(*shown, F.lit(0.0).alias("return_probability"))
     earlier = _examples(users, "earlier")
-    LogisticRegression(regParam=1e-3, tol=1e-4).fit(earlier).write().overwrite().save(warehouse.path(NAME))
+    warehouse.replace(NAME, LogisticRegression(regParam=1e-3, tol=1e-4).fit(earlier).save)
 
     scored = LogisticRegressionModel.load(warehouse.path(NAME)).transform(current)
     scored = scored.withColumn("return_probability", vector_to_array("probability")[1])

@@ -126,8 +126,8 @@ def _plain_path(uri: str) -> str:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Make the rows the content of `folder`, keeping quotes, commas, line breaks, outer spaces and microseconds."""
-    rows.write.mode("overwrite").options(**STANDARD.options, **MICROSECONDS).csv(
+    """Write the rows to a new `folder`, keeping quotes, commas, line breaks, outer spaces and microseconds."""
+    rows.write.options(**STANDARD.options, **MICROSECONDS).csv(
         folder,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

@@ -1,8 +1,10 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import re
-from collections.abc import Callable, Iterable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +83,48 @@ def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
             source.move_to(target)
             undo.callback(target.move_to, source)
         undo.pop_all()
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A stand-in for an output folder, at `root`, of which the subfolders in `names` are to go live."""
+
+    root: str
+    names: list[str] = field(default_factory=list)
+
+    def of(self, name: str) -> str:
+        """Where to write the new content of the subfolder `name`."""
+        self.names.append(name)
+        return f"{self.root}/{name}"
+
+
+@contextmanager
+def replacing(spark: SparkSession, root: str) -> Iterator[Draft]:
+    """Replace subfolders of `root` by their drafts when the block ends: all of them, or none if anything fails.
+
+    What they held before is kept under `<root>/superseded`.
+    """
+    root, release, moves = root.rstrip("/"), uuid4().hex, []
+    draft = Draft(f"{root}/drafts/{release}")
+    remove_draft = StoragePath(spark, draft.root).create_temporary_folder()
+    try:
+        yield draft
+        for name in draft.names:
+            if StoragePath(spark, f"{root}/{name}").exists():
+                moves.append((f"{root}/{name}", f"{root}/superseded/{name}-{release}"))
+            moves.append((f"{draft.root}/{name}", f"{root}/{name}"))
+        move_all(spark, moves)
+    finally:
+        remove_draft()
+
+
+def write_or_replace(spark: SparkSession, root: str, name: str, write: Callable[[str], None]) -> str:
+    """Let `write` create the folder `<root>/<name>`, by way of a draft if there is one to lose; returns its path."""
+    folder = f"{root.rstrip('/')}/{name}"
+    if StoragePath(spark, folder).exists():
+        with replacing(spark, root) as draft:
+            write(draft.of(name))
+        spark.catalog.refreshByPath(folder)
+    else:
+        write(folder)
+    return folder

@@ -3,18 +3,17 @@
     <root>/<table>/<run date folder>/...            published tables
     <root>/<name>/                                  other result tables and saved models
     <root>/dead_letter/<job>/<dataset>/<run>/       rejected rows, as CSV
-    <root>/drafts/                                  tables that are still being written
-    <root>/superseded/<table>/<run date>-<id>/      what a rerun replaced
+    <root>/drafts/                                  folders that are still being written
+    <root>/superseded/<folder>-<id>/                what a rerun replaced
 
 A write replaces one of these folders and never the root, so reruns neither double rows nor touch
-another date, job or table.
+another date, job or table. The old folder stays in place until the new one is complete.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from hireledger.functions.times import run_date_or_today
 from hireledger.session import run_together
 from hireledger.sources.csv_files import read_written_csv, write_csv
 from hireledger.sources.feeds import Feed
-from hireledger.storage.files import StoragePath, folder_name, move_all
+from hireledger.storage.files import StoragePath, folder_name, replacing, write_or_replace
 from hireledger.storage.published import PublishedTable
 from hireledger.storage.scratch import fresh_folder
 
@@ -37,6 +36,10 @@ def dated(run_date: str) -> str:
     return f"execution_date={run_date_or_today(run_date)}"
 
 
+def _date_folder(table: PublishedTable, run_date: str) -> str:
+    return f"{table.name}/{table.date_column}={run_date_or_today(run_date)}"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The output folder `root`, whose published tables are registered in the catalog's `database`."""
@@ -55,7 +58,7 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
     def date_path(self, table: PublishedTable, run_date: str) -> str:
-        return self.path(f"{table.name}/{table.date_column}={run_date_or_today(run_date)}")
+        return self.path(_date_folder(table, run_date))
 
     def run_dates(self, table: PublishedTable) -> list[str]:
         """The dates for which a table has been published, oldest first."""
@@ -72,21 +75,10 @@ class Warehouse:
         The tables are written as drafts first. Only when all are complete do they take the place of the
         date's folders, which are kept under `superseded`.
         """
-        release, moves = uuid4().hex, []
-        drafts = {table: self.path(f"drafts/{release}/{table.name}") for table in tables}
-        for table, draft in drafts.items():
-            live = self.date_path(table, run_date)
-            if StoragePath(self.spark, live).exists():
-                moves.append((live, self.path(f"superseded/{table.name}/{run_date}-{release}")))
-            moves.append((draft, live))
-
-        writes = (partial(self.write_draft, table, rows, drafts[table]) for table, rows in tables.items())
-        remove_drafts = StoragePath(self.spark, self.path(f"drafts/{release}")).create_temporary_folder()
-        try:
+        with replacing(self.spark, self.root) as draft:
+            folders = {table: draft.of(_date_folder(table, run_date)) for table in tables}
+            writes = (partial(self.write_draft, table, rows, folders[table]) for table, rows in tables.items())
             run_together(self.spark, *writes)
-            move_all(self.spark, moves)
-        finally:
-            remove_drafts()
 
     def write_draft(self, table: PublishedTable, rows: DataFrame, folder: str) -> None:
         """Write one run date of a table to a new folder that no reader looks at."""
@@ -101,9 +93,11 @@ class Warehouse:
         """Replace every run date that occurs in `execution_date`, of a table filed by date alone."""
         if len(table.partitions) > 1:
             raise ValueError(f"{table.name} has folders below its dates; publish it one date at a time")
-        writer = rows.withColumn(table.date_column, F.col("execution_date")).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(table.date_column)
-        writer.parquet(self.path(table.name))
+        writer = rows.withColumn(table.date_column, F.col("execution_date")).write.partitionBy(table.date_column)
+        with replacing(self.spark, self.root) as draft:
+            drafted = Warehouse(self.spark, draft.root)
+            writer.parquet(drafted.path(table.name))
+            draft.names.extend(_date_folder(table, run_date) for run_date in drafted.run_dates(table))
 
     def history(self, table: PublishedTable) -> DataFrame:
         """All run dates of a table. The declared schema keeps a folder value such as `007` as text."""
@@ -114,16 +108,19 @@ class Warehouse:
         reader = self.spark.read.schema(table.stored_schema).option("basePath", self.path(table.name))
         return reader.parquet(self.date_path(table, run_date)).select(table.schema.names)
 
+    def replace(self, name: str, write: Callable[[str], None]) -> str:
+        """Replace the folder `name` by the one that `write` creates at the path it is given; returns its path."""
+        return write_or_replace(self.spark, self.root, folder_name(name), write)
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the plain Parquet table `name` and return it, read back."""
-        folder = self.path(folder_name(name))
-        rows.write.mode("overwrite").parquet(folder)
+        folder = self.replace(name, rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def quarantine(self, job: str, feed: Feed, run: str, rows: DataFrame) -> None:
         """Replace the rows of a feed that one run or batch of a job rejected."""
-        folder = self.path(f"dead_letter/{folder_name(job)}/{feed.name}/{folder_name(run)}")
-        write_csv(rows.select(feed.columns), folder)
+        name = f"dead_letter/{folder_name(job)}/{feed.name}/{folder_name(run)}"
+        write_or_replace(self.spark, self.root, name, partial(write_csv, rows.select(feed.columns)))
 
     def dead_letters(self, job: str, feed: Feed, *runs: str) -> DataFrame:
         """The rows of a feed that a job rejected in the given runs, by default in all."""

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from hireledger.errors import SchemaMismatchError
+from hireledger.jobs.analyst import save_result
 from hireledger.jobs.queries import published_schema_check
 from hireledger.operators.rows import literal_rows
 from hireledger.quality.published_checks import check_schemas, schema_report
@@ -70,6 +71,38 @@ def test_a_daily_update_registers_unusual_folders_and_looks_at_no_other_date(spa
     assert reopen(warehouse) == [TYPES] and registered(warehouse, TYPES).count() == 3
 
 
+@pytest.mark.parametrize("folder", ["kept", "result", "dead_letter/job/rental_transactions/run"])
+def test_a_failed_rewrite_keeps_a_saved_table_a_result_and_a_dead_letter(spark, warehouse, folder):
+    def write(rental_id):
+        rows = spark.range(1).select(rental_id.alias("rental_id"), *map(F.lit("1").alias, RENTALS.columns[1:]))
+        if folder == "kept":
+            return warehouse.save(folder, rows)
+        if folder == "result":
+            return save_result(rows, warehouse.root)
+        warehouse.quarantine("job", RENTALS, "run", rows)
+        return warehouse.dead_letters("job", RENTALS)
+
+    def content(path):
+        return {file.name: file.read_bytes() for file in path.iterdir()}
+
+    write(F.lit("first"))
+    first = content(Path(warehouse.path(folder)))
+    with pytest.raises(Exception, match="the disk is full"):
+        write(F.raise_error("the disk is full").cast("string"))
+    assert content(Path(warehouse.path(folder))) == first
+
+    assert [row.rental_id for row in write(F.lit("second")).collect()] == ["second"]
+    assert list(map(content, Path(warehouse.path("superseded")).glob(f"{folder}-*"))) == [first]
+    assert not any(Path(warehouse.path("drafts")).iterdir())
+
+
+def test_a_table_can_be_rewritten_from_itself_while_it_is_cached(spark, warehouse):
+    first = warehouse.save("kept", pairs(spark, ("a", 1))).cache()
+    assert rows_of(first) == [("a", 1)]
+    assert rows_of(warehouse.save("kept", first.withColumn("value", F.col("value") + 1))) == [("a", 2)]
+    first.unpersist()
+
+
 def test_a_later_run_may_add_columns(spark, warehouse):
     release(warehouse, figures(spark, "suv").drop(REVENUE), FIRST)
     older = files_under(warehouse.root, FIRST)
