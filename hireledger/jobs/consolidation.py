@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.times import utc_month
 from hireledger.functions.values import is_finite
+from hireledger.jobs.runs import NO_RETRY, FailureReceiver, Retry, recorded_run
 from hireledger.operators.rows import first_per_key, greatest_first, union_all, with_seconds
 from hireledger.operators.validation import blanks_as_nulls, is_accepted
 from hireledger.session import run_together
 from hireledger.sources.feeds import DELIVERIES, RENTALS, USER_RENTALS_RULE
 from hireledger.storage.catalog import register, registered
 from hireledger.storage.published import MONTHLY_TOTALS
-from hireledger.storage.scratch import scratch_scope, stage
+from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse
 from hireledger.uploads.records import check_headers, refusals, typed_records
 
-JOB = "consolidation"
+JOB, STAGE = "consolidation", "consolidation_job"
 
 
 def latest_versions(exported: DataFrame, uploaded: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -44,32 +45,41 @@ def monthly_totals(rentals: DataFrame) -> DataFrame:
 
 
 def consolidate_rentals(
-    exported: DataFrame, files: DataFrame, deliveries: DataFrame, warehouse: Warehouse, run_date: str
+    exported: DataFrame,
+    files: DataFrame,
+    deliveries: DataFrame,
+    warehouse: Warehouse,
+    run_date: str,
+    retry: Retry = NO_RETRY,
+    on_failure: FailureReceiver | None = None,
 ) -> DataFrame:
     """Store the rentals that count, publish and register their monthly totals, and return those from the catalog.
 
     Unusable rows are set aside first, so an earlier, usable version of their rental still counts. Every output
-    replaces its own folder, so a rerun changes nothing.
+    replaces its own folder, so a rerun changes none of them. Each attempt is added to the warehouse's
+    `run_history`, and `on_failure(stage, error)` is called once if the job fails for good.
     """
+    with recorded_run(warehouse, run_date, retry, on_failure) as run:
+        run.alone(STAGE, partial(_consolidate, exported, files, deliveries, warehouse, run_date))
+    return registered(warehouse, MONTHLY_TOTALS, run_date).select(MONTHLY_TOTALS.schema.names)
+
+
+def _consolidate(
+    exported: DataFrame, files: DataFrame, deliveries: DataFrame, warehouse: Warehouse, run_date: str
+) -> None:
     usable = is_accepted(USER_RENTALS_RULE) & is_finite("total_amount")
     checked = check_headers(files, RENTALS, USER_RENTALS_RULE.required)
-    with scratch_scope():
-        uploaded = stage(typed_records(checked, RENTALS))
-        sources = [
-            ("export", RENTALS, exported),
-            ("uploads", RENTALS, uploaded),
-            ("deliveries", DELIVERIES, deliveries),
-        ]
-        latest = latest_versions(*(rows.where(usable) for _, _, rows in sources))
-        kept, *_ = run_together(
-            warehouse.spark,
-            partial(warehouse.save, "consolidated_rentals", latest),
-            partial(warehouse.save, "refused_consolidation_files", refusals(checked)),
-            *(
-                partial(warehouse.quarantine, JOB, feed, name, blanks_as_nulls(rows.where(~usable)))
-                for name, feed, rows in sources
-            ),
-        )
+    uploaded = stage(typed_records(checked, RENTALS))
+    sources = [("export", RENTALS, exported), ("uploads", RENTALS, uploaded), ("deliveries", DELIVERIES, deliveries)]
+    latest = latest_versions(*(rows.where(usable) for _, _, rows in sources))
+    kept, *_ = run_together(
+        warehouse.spark,
+        partial(warehouse.save, "consolidated_rentals", latest),
+        partial(warehouse.save, "refused_consolidation_files", refusals(checked)),
+        *(
+            partial(warehouse.quarantine, JOB, feed, name, blanks_as_nulls(rows.where(~usable)))
+            for name, feed, rows in sources
+        ),
+    )
     warehouse.publish(MONTHLY_TOTALS, monthly_totals(kept), run_date)
     register(warehouse, MONTHLY_TOTALS, run_date)
-    return registered(warehouse, MONTHLY_TOTALS, run_date).select(MONTHLY_TOTALS.schema.names)

@@ -10,6 +10,7 @@ import pytest
 from hireledger.errors import EmptyOutputError, MissingColumnsError, StageFailedError, TooManyRejectsError
 from hireledger.jobs import analyst
 from hireledger.jobs.backfill import backfill_statistics
+from hireledger.jobs.consolidation import consolidate_rentals
 from hireledger.jobs.daily_refresh import run_daily_refresh
 from hireledger.jobs.fleet_job import run_fleet_job
 from hireledger.jobs.gate import gate_report, gated_user_run
@@ -23,7 +24,7 @@ from hireledger.plans.dimensions import Cleaning
 from hireledger.plans.enrichment import USER_DETAILS
 from hireledger.plans.sql import USER_COLUMNS, USER_SUMMARY
 from hireledger.quality.published_checks import check_published, rows_per_run_date, schema_report, table_overview
-from hireledger.sources.feeds import DELIVERIES, RENTALS, RULES, USER_RENTALS_RULE, USERS, USERS_RULE
+from hireledger.sources.feeds import DELIVERIES, RENTALS, RULES, UPLOADS, USER_RENTALS_RULE, USERS, USERS_RULE
 from hireledger.sources.tables import read_tables
 from hireledger.storage import published
 from hireledger.storage.catalog import is_registered, registered, reopen
@@ -235,6 +236,18 @@ def test_consolidation_accounts_for_every_source_and_can_be_repeated(spark, awkw
         assert_same_rows(second, first)
 
 
+def test_a_failed_consolidation_is_logged_and_notified_and_keeps_the_earlier_rentals(spark, awkward_dir, warehouse):
+    exported, *others = read_tables(spark, awkward_dir, RENTALS, UPLOADS, DELIVERIES)
+    rentals = sum(month.rentals for month in consolidate_rentals(exported, *others, warehouse, DAY).collect())
+    columns = (f"string(raise_error('unreadable')) AS {c}" if c == "rental_end_time" else c for c in exported.columns)
+    broken, notices = exported.selectExpr(*columns), []
+    with pytest.raises(Exception, match="unreadable"):
+        consolidate_rentals(broken, *others, warehouse, DAY, on_failure=lambda stage, _: notices.append(stage))
+    assert notices == ["consolidation_job"]
+    assert rows_of(run_history(warehouse).select("outcome", "notified")) == [("failed", True), ("succeeded", False)]
+    assert spark.read.parquet(warehouse.path("consolidated_rentals")).count() == rentals
+
+
 def test_a_failed_job_is_named_and_halts_the_run_but_not_the_other_job(spark, tmp_path, warehouse):
     raw = write_feeds(tmp_path / "raw", vehicles="vehicle_id\nv1\n")
     with pytest.raises(StageFailedError, match="fleet_job.*vehicle_type") as failure:
