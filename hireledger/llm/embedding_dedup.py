@@ -40,16 +40,16 @@ class Forest:
     A vector goes to both children if it lies within `spill` times the largest distance of a link from the
     split. With the defaults, a tree parts a pair at cosine 0.98 at 1.3% of its splits, and a forest 25
     levels deep misses one such pair in 20,000. Nodes are split until they hold `leaf_rows` or are so tight
-    that no split would part them. Beyond `chunk_rows`, such a leaf is compared in several tasks. The leaves
-    are compared in up to `passes`, as many as still give each task a chunk, and only the vectors of one pass
-    are shuffled at a time.
+    that no split would part them. Beyond `chunk_rows`, such a leaf is compared in several tasks.
+
+    Deeper trees put a vector in more leaves. These are compared in passes that each shuffle about as many
+    vectors as there are, or a chunk per task if that is more, and free their disk before the next begins.
     """
 
     trees: int = 8
     spill: float = 0.5
     leaf_rows: int = 256
     chunk_rows: int = 4_096
-    passes: int = 8
     seed: int = 0
 
 
@@ -176,7 +176,7 @@ def _compare_in_leaves(
     homes = leaves.groupBy("node").agg(F.collect_list("bucket").alias("leaves"))
     homed = stage_compactly(points.select("node", "copies", "vector").join(homes, "node"))
     crowded = crowded_buckets(sizes, forest.chunk_rows)
-    passes = min(forest.passes, leaves.count() // (shuffle_partitions(points.sparkSession) * forest.chunk_rows)) or 1
+    passes = leaves.count() // max(points.count(), shuffle_partitions(points.sparkSession) * forest.chunk_rows) or 1
 
     def found_in_pass(number: int) -> DataFrame:
         due = F.filter("leaves", lambda leaf: F.pmod(leaf, F.lit(passes)) == number)

@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hireledger.llm import embedding_dedup
 from hireledger.llm.embedding_dedup import Forest, embedding_groups
 from hireledger.llm.queries import embedding_duplicates
+from hireledger.llm.tiles import tiled
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import table, with_clashing_columns
@@ -59,6 +61,20 @@ def test_recall_at_the_threshold_comes_from_spill_and_many_trees(spark, trees, s
     assert low <= found.n_links.sum() / 2_000 <= high and not found[found.vec_id >= 2_000].n_links.any()
 
 
+def test_a_pass_shuffles_the_vectors_about_once_however_many_leaves_hold_them(spark, monkeypatch):
+    def counting(entries, *how):
+        shuffled.append(entries.count())
+        return tiled(entries, *how)
+
+    shuffled, random = [], np.random.default_rng(3)
+    monkeypatch.setattr(embedding_dedup, "tiled", counting)
+    originals = units(random.standard_normal((150, 32)))
+    vectors, labels = np.vstack([originals, at_cosine(originals, 0.99, random)]), np.zeros(300, int)
+    groups = embedding_groups(numbered(spark, vectors, labels), forest=Forest(12, leaf_rows=32, chunk_rows=32))
+    assert_same_rows(groups, all_pairs(vectors, labels))
+    assert sum(shuffled) > 16 * len(vectors) and max(shuffled) < 2 * len(vectors)
+
+
 def test_odd_vectors(spark, as_if_huge):
     loners = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, inf], [-inf, 1.0]] * 2
     rows = [(20 + number, vector, 1) for number, vector in enumerate(loners)]
