@@ -26,6 +26,7 @@ _FEATURE_BITS = 17
 _AFFIX_CHARS = (2, 3, 4)
 _GRAM_CHARS = (1, 2, 3)
 _LEXICON_WORDS = 100
+_STRAY_LETTER_SHARE = 0.001
 
 _CHAINS_PER_STEP, _TRAINING_CHAIN_WORDS, _TRAINING_WORD_CHARS = 64, 32, 64
 _SWITCH_RATE, _LEARNING_RATE = 0.08, 0.15
@@ -35,7 +36,8 @@ class LanguageModel:
     """Labels words by their affixes, character n-grams, identity and presence in each language's lexicon.
 
     A word is a run of letters, whatever its case. A text of any length is one chain, in which every word is
-    labelled, and nothing but the text enters a prediction.
+    labelled, and nothing but the text enters a prediction. A word without any letter that is common in one of
+    the learned languages is in a foreign script, and counts for none of them.
     """
 
     def __init__(self, texts: Sequence[bytes], languages: Sequence[str], steps: int = TRAINING_STEPS, seed: int = 0):
@@ -51,18 +53,22 @@ class LanguageModel:
             labels = np.full(len(texts), -1)
             labels[usable] = [self.languages.index(languages[text]) for text in usable]
             self._lexicon, self._listings = _lexicon(words, labels)
+            self._alphabet = _alphabet(words, labels)
             self._train(words, islice(_spliced_chains(words, labels, np.random.default_rng(seed)), steps))
 
     def predict(self, text: Column | str) -> Column:
         """A struct of `lang`, which most words are expected to be in, and `score`, their expected share.
 
-        Ties go to the first language by name. A text that is null or has no letter is `und` with a score of 0,
-        and so is every text if the model knows no language.
+        Ties go to the first language by name, as does a text wholly in a foreign script, with a score of 0. A text
+        that is null or has no letter is `und` with a score of 0, and so is every text if the model knows no language.
         """
         return per_text(self._predictions, "struct<lang: string, score: double>", text)
 
     def spans(self, text: Column | str) -> Column:
-        """The stretches of a text in one language, as an array of `start` and `end`, in code points, and `lang`."""
+        """The stretches of a text in one language, as an array of `start` and `end`, in code points, and `lang`.
+
+        A stretch in a foreign script is `und`.
+        """
         return per_text(self._spans, "array<struct<start: long, end: long, lang: string>>", text)
 
     def _predictions(self, texts: list[bytes]) -> pa.Array:
@@ -72,17 +78,19 @@ class LanguageModel:
             totals = np.add.reduceat(self._marginals(words), words.offsets[worded])
             shares[worded, 1:] = (totals / words.counts[worded, None]).round(9)
         # Combining marks are part of words, but are no letters by themselves.
-        shares[[not any(map(str.isalpha, text.decode(errors="replace"))) for text in texts]] = 0
-        names = pa.array([UNDETERMINED, *self.languages]).take(shares.argmax(axis=1))
+        lettered = np.array([any(map(str.isalpha, text.decode(errors="replace"))) for text in texts], bool)
+        shares[~lettered] = 0
+        best = np.maximum(shares.argmax(axis=1), lettered & bool(self.languages))
+        names = pa.array([UNDETERMINED, *self.languages]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(shares.max(axis=1))], ["lang", "score"])
 
     def _spans(self, texts: list[bytes]) -> pa.Array:
         words = Words(texts, LETTERS if self.languages else "")
         owner = words.owners()
-        labels = self._marginals(words).argmax(axis=1) if len(owner) else owner
+        labels = np.pad(self._marginals(words), ((0, 0), (1, 0))).argmax(axis=1) if len(owner) else owner
         runs = run_offsets(owner, labels)
         first, last, origin = runs[:-1], runs[1:] - 1, words.origins[owner[runs[:-1]]]
-        names = pa.array(self.languages, pa.string()).take(labels[first])
+        names = pa.array([UNDETERMINED, *self.languages]).take(labels[first])
         fields = [pa.array(words.starts[first] - origin), pa.array(words.ends[last] - origin), names]
         spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(first, words.offsets), pa.int32()), spans)
@@ -90,7 +98,9 @@ class LanguageModel:
     def _marginals(self, words: Words) -> np.ndarray:
         kind, examples = words.kinds()
         emissions = self._emissions(*self._features(words, examples)).take(kind, axis=0)
-        return Posterior(emissions, words.counts, self._transitions).marginals()
+        marginals = Posterior(emissions, words.counts, self._transitions).marginals()
+        marginals[~words.having_any(self._alphabet)] = 0
+        return marginals
 
     def _features(self, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows of the weights for the chosen words and for their characters, one line per template; word lengths."""
@@ -158,8 +168,9 @@ def keep_languages(
 ) -> DataFrame:
     """The documents, unchanged, whose main language is wanted and accounts for at least `min_score` of their words.
 
-    By default every language of the model is wanted. Null texts and texts without letters go. A model that
-    knows no language has no other ground to reject on. Repeated rows fare alike, and no rows give no rows.
+    By default every language of the model is wanted. Null texts, texts without letters and texts in a foreign
+    script go. A model that knows no language rejects only the first two. Repeated rows fare alike, and no rows
+    give no rows.
     """
     if not model.languages:
         return documents.where(F.col(text).rlike(r"\p{L}"))
@@ -179,6 +190,16 @@ def _lexicon(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lexicon, sum(np.isin(lexicon, listed) * mark for listed, mark in zip(lists, marks, strict=True))
 
 
+def _alphabet(words: Words, labels: np.ndarray) -> np.ndarray:
+    """The letters of all languages, but for the very rarest of each, which come from quotations and noise."""
+    alphabets = []
+    for language in range(labels.max() + 1):
+        counts = np.bincount(words.characters(labels == language))
+        rarest_first = np.argsort(counts, kind="stable")
+        alphabets.append(rarest_first[np.cumsum(counts[rarest_first]) > _STRAY_LETTER_SHARE * counts.sum()])
+    return np.unique(np.concatenate(alphabets))
+
+
 def _spliced_chains(
     words: Words, labels: np.ndarray, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -32,7 +32,7 @@ class Words:
         self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
         self.origins = offsets_of([len(text) + 1 for text in decoded]) + 1
         self.offsets = np.searchsorted(self.starts, self.origins)
-        self.counts = np.diff(self.offsets)
+        self.counts, self._codes = np.diff(self.offsets), folded
 
         # With prefix sums of a polynomial, the hash of any span costs one subtraction.
         self._powers = np.full(len(folded), _BASE, np.uint64)
@@ -46,6 +46,16 @@ class Words:
         """The number of every word's text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def characters(self, chosen: np.ndarray) -> np.ndarray:
+        """The lower-case code points of all words of the texts for which `chosen` is true."""
+        codes = self._codes[self.origins[0] :][np.repeat(chosen, np.diff(self.origins))]
+        return codes[codes != _GAP]
+
+    def having_any(self, characters: np.ndarray) -> np.ndarray:
+        """Whether each word has one of these lower-case code points."""
+        wanted = np.isin(np.arange(self._codes.max() + 1), characters)
+        return np.logical_or.reduceat(wanted.take(self._codes), self.starts)
+
     def hashes(self) -> np.ndarray:
         return self.span_hashes(self.starts, self.ends)
 

@@ -84,6 +84,17 @@ def test_filtering_keeps_rows_and_columns_as_they_are(odd, model):
     assert_same_rows(keep_languages(ordinary, model, ["east"]), rows_of(ordinary.where("lang = 'east'")))
 
 
+def test_texts_in_a_foreign_script_go_even_if_a_training_text_quotes_it(spark):
+    writer, foreign = Writer(15), ["καλημέρα σας", "مرحبا بكم", "안녕하세요", "𠮷田"]
+    quoting = (900, writer.prose(5_000) + " σας", "north", "a")
+    model = fit_language_model(table(spark, [*writer.documents(40), quoting]))
+    texts = table(spark, [(text,) for text in [*foreign, "Skvärd töng hjrd καλημέρα"]], "text string")
+    predictions = [tuple(row[0]) for row in texts.select(model.predict("text")).collect()]
+    assert predictions == [("east", 0)] * len(foreign) + [("north", pytest.approx(0.75, abs=0.01))]
+    kept = keep_languages(texts, model).select(F.inline(model.spans("text")))
+    assert rows_of(kept) == [(0, 16, "north"), (17, 25, "und")]
+
+
 def test_nothing_to_learn_from(odd, no_documents):
     model = fit_language_model(odd.withColumn("lang", F.lit(None)))
     assert odd.select(model.predict("text"), model.spans("text")).distinct().collect() == [(("und", 0), [])]
