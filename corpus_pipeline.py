@@ -24,8 +24,8 @@ from hireledger.storage.scratch import stage_result
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are recognisably in one of the corpus's languages.
 
-    Null, empty and letterless texts go. A null `lang` only keeps its row from being learned from, and
-    repeated rows fare alike.
+    Null, empty and letterless texts go, and so do texts in a script that none of those languages uses. A null
+    `lang` only keeps its row from being learned from, and repeated rows fare alike.
     """
     return keep_languages(docs, fit_language_model(docs))
 
