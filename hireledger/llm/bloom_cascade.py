@@ -15,6 +15,10 @@ from hireledger.storage.scratch import stage_counted
 MAX_FILTER_BYTES = 2**25
 
 
+class FilterTooLargeError(ValueError):
+    """The keys need a filter of over `MAX_FILTER_BYTES`, which is too much to send to every task."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """Bits in 64-bit `words`, of which every key sets `hashes`. Each `level` of a cascade hashes differently."""
@@ -28,7 +32,7 @@ class BloomFilter:
         """The filter of `count` keys. Executors set the bits, and only the finished words are collected."""
         words = count * bits_per_key // 64 + 1
         if 8 * words > MAX_FILTER_BYTES:
-            raise ValueError(f"{count} keys need a filter of over {MAX_FILTER_BYTES} bytes; divide the list")
+            raise FilterTooLargeError(f"{count} keys need a filter of over {MAX_FILTER_BYTES} bytes; divide the list")
         hashes = max(1, bits_per_key // 2)
         numbered = keys.withColumn("number", F.explode(F.lit(list(range(hashes)))))
         bits = numbered.select(_bit(F.col("key"), level, F.col("number"), words).alias("bit"))

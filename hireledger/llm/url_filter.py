@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.functions.values import ascii_lower
-from hireledger.llm.bloom_cascade import BloomCascade
+from hireledger.llm.bloom_cascade import BloomCascade, FilterTooLargeError
+from hireledger.llm.columns import content_key
 from hireledger.operators.rows import computed_once
+from hireledger.operators.skew import skewed_join
+from hireledger.storage.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"
 MAX_RULE_PATH = 2_048
@@ -42,7 +45,8 @@ def judge_urls(
 
     Every host suffix and path prefix that could be a rule is a key of the corpus. One cascade over all those
     keys tells which are rules, and a second over the rules tells which of them block. The pages are
-    scanned twice and never shuffled, so they must be the same both times.
+    scanned twice and never shuffled, so they must be the same both times. Only a list whose filter is too
+    large to send to every task, by default one of over eleven million rules, is joined, with the same result.
 
     A null or malformed url has an empty host and path. Repeated pages are judged alike, and no pages give
     no rows. A rule without a host or a known verdict is ignored, one without a path fits every path, and
@@ -56,8 +60,11 @@ def judge_urls(
 
     parsed = pages.withColumns({"host": url_host(url), "path": url_path(url)})
     possible = _possible_rules(F.col("host"), F.col("path"), labels or 1, sorted(path_lengths) or [0])
-    listed = BloomCascade.build(rules, parsed.select(F.explode(possible).alias("key")), bits_per_key)
-    blocking = BloomCascade.build(rules.where(F.col("verdict") == BLOCK), rules, bits_per_key)
+    try:
+        listed = BloomCascade.build(rules, parsed.select(F.explode(possible).alias("key")), bits_per_key)
+        blocking = BloomCascade.build(rules.where(F.col("verdict") == BLOCK), rules, bits_per_key)
+    except FilterTooLargeError:
+        return _judged_by_joins(parsed, possible, rules, default)
 
     def longer(best: Column, key: Column) -> Column:
         return F.when(F.length(best) > F.length(key), best).otherwise(key)
@@ -67,6 +74,20 @@ def judge_urls(
     return computed_once(parsed, rule=rule).withColumn("verdict", verdict)
 
 
+def _judged_by_joins(pages: DataFrame, possible: Column, rules: DataFrame, default: str) -> DataFrame:
+    """Look up each distinct list of `possible` rules once, and hand the outcome to the pages that have that list."""
+    address = content_key(possible).alias("address")
+    asked = stage(pages.select(address, F.posexplode(possible).alias("place", "key")).distinct())
+    fitting = skewed_join(asked, stage(rules.select("key", "verdict").distinct()), "key")
+    precedence = F.struct(F.length("key"), "place", F.col("verdict") == BLOCK)
+    decided = stage(fitting.groupBy("address").agg(F.max_by(F.struct("key", "verdict"), precedence).alias("best")))
+
+    joined = skewed_join(pages.select(address, F.struct("*").alias("row")), decided, "address", "left")
+    verdict = F.coalesce("best.verdict", F.lit(default))
+    judged = F.col("row").withField("rule", F.col("best.key")).withField("verdict", verdict)
+    return joined.select(judged.alias("row")).select("row.*")
+
+
 def _capped_length(path: str) -> Column:
     return F.least(F.length(path), F.lit(MAX_RULE_PATH + 1))
 

@@ -35,7 +35,15 @@ ODD_URLS = {
 }
 
 
-def test_odd_urls_repeats_and_clashing_columns(spark):
+@pytest.fixture(params=["filters", "joins"])
+def either_route(request, monkeypatch):
+    """A list that fits the filters, and one that is too large for them and for any broadcast."""
+    if request.param == "joins":
+        monkeypatch.setattr(bloom_cascade, "MAX_FILTER_BYTES", 0)
+        request.getfixturevalue("as_if_huge")
+
+
+def test_odd_urls_repeats_and_clashing_columns(spark, either_route):
     pages = with_clashing_columns(table(spark, [(None, url) for url in ODD_URLS] * 2, PAGES))
     judged = judge_urls(pages.withColumn("rule", F.lit(1)), rule_table(spark, URL_RULES))
     assert judged.columns == [*pages.columns, "rule", "host", "path", "verdict"]
@@ -50,7 +58,7 @@ def test_a_cascade_of_crowded_filters_is_still_exact(spark):
     assert universe.where(cascade.contains(F.col("key")) != F.col("listed")).isEmpty()
 
 
-def test_many_rules_against_a_plain_search(spark):
+def test_many_rules_against_a_plain_search(spark, either_route):
     draw = random.Random(3)
 
     def address(labels, steps):
@@ -68,7 +76,7 @@ def test_many_rules_against_a_plain_search(spark):
     assert_same_rows(judged.select("page_id", "rule", "verdict"), expected)
 
 
-def test_odd_rules_no_rules_and_no_pages(spark):
+def test_odd_rules_no_rules_and_no_pages(spark, either_route):
     pages = table(spark, [(1, "http://a.com"), (2, "http://b.com/x/1"), (3, "http://c.com/")], PAGES)
     rules = [("A.com", None, "block"), ("b.com", "x", "allow"), ("b.com", "/x", "block")]
     rules += [(None, "/", "block"), ("", "/", "block"), ("c.com", "/", None)]
