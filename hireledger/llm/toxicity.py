@@ -8,7 +8,7 @@ from hireledger.llm.columns import content_key, per_text
 from hireledger.llm.sampling import SampleSize, balanced_sample, described
 from hireledger.llm.text_cnn import CnnSettings, TextCnn
 from hireledger.operators.skew import fits_broadcast_threshold, skewed_join
-from hireledger.storage.scratch import stage
+from hireledger.storage.scratch import stage, stage_compactly
 
 SAMPLE_SIZE = SampleSize(per_label=3_000, total_bytes=8 * 2**20)
 DEFAULT_THRESHOLD = 0.5
@@ -16,6 +16,8 @@ DEFAULT_THRESHOLD = 0.5
 _SCORE_STEPS = 100
 # A threshold moves all the way to 0 or 1 only if that spares this many labelled documents a wrong verdict.
 _MISTAKES_FOR_FULL_MOVE = 4
+# Scoring this share of the texts a second time costs about as much as storing all of them.
+_MAX_RESCORED_SHARE = 0.25
 
 
 def toxicity_scores(
@@ -56,15 +58,20 @@ def drop_toxic(
 ) -> DataFrame:
     """The documents, unchanged, that `toxicity_scores` does not find toxic.
 
-    The thresholds are settled in a pass of their own, so that the filter can judge each text where it lies.
+    Where few documents have labels, they settle the thresholds in a pass of their own, and the filter judges
+    each text where it lies. Otherwise the rows are stored with their scores, so that no text is scored twice.
+    The same rows stay either way.
     """
     marks = _marks(labels, doc_id)
     model = _fit(documents, marks, sample, settings, doc_id, text)
-    texts = documents.select(F.col(doc_id).alias("doc_id"), _language_key(language), F.col(text).alias("text"))
-    if fits_broadcast_threshold(marks):
-        texts = texts.join(F.broadcast(marks), "doc_id", "left_semi")
-    scored = stage(texts.select("doc_id", "language", _score(model, "text")))
-    rows = documents.select(F.struct("*").alias("row"), _language_key(language), _score(model, text))
+    keys = F.col(doc_id).alias("doc_id"), _language_key(language)
+    rows = documents.select(F.struct("*").alias("row"), *keys, _score(model, text))
+    if fits_broadcast_threshold(marks) and marks.count() <= _MAX_RESCORED_SHARE * documents.count():
+        labelled = documents.select(*keys, F.col(text).alias("text")).join(F.broadcast(marks), "doc_id", "left_semi")
+        scored = stage(labelled.select("doc_id", "language", _score(model, "text")))
+    else:
+        rows = stage_compactly(rows)
+        scored = rows.drop("row")
     return _judged(rows, calibrate_thresholds(skewed_join(scored, marks, "doc_id"))).where("NOT toxic").select("row.*")
 
 

@@ -58,11 +58,17 @@ def test_odd_documents_and_labels(odd, odd_rows, rude, labels, as_if_huge):
     assert len({score for doc, score, _, _ in scored if doc in (100, 101, 102)}) == 1
 
 
-def test_filtering_keeps_the_clean_rows_as_they_are_and_where_they_are(odd, rude, labels, capsys):
-    kept = drop_toxic(odd.union(rude), labels)
+@pytest.mark.parametrize("few_labelled", [False, True])
+def test_filtering_keeps_the_clean_rows_as_they_are_and_where_they_are(
+    spark, odd, odd_rows, rude, labels, few_labelled, capsys
+):
+    unlabelled = [(2_000 + number, *odd_rows[number % 40][1:]) for number in range(300 if few_labelled else 0)]
+    clean = odd.union(with_clashing_columns(table(spark, unlabelled)))
+    kept = drop_toxic(clean.union(rude), labels)
     kept.explain()
-    assert "hashpartitioning" not in capsys.readouterr().out
-    assert_same_rows(kept, rows_of(odd))
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and ("ArrowEvalPython" in plan) == few_labelled
+    assert_same_rows(kept, rows_of(clean))
 
 
 def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
