@@ -12,14 +12,22 @@ from pyspark.sql import functions as F
 from hireledger.llm.arrays import as_cells, from_cells, offsets_of, run_offsets, unrolled
 from hireledger.llm.columns import chunks, content_key
 from hireledger.llm.queues import queued
-from hireledger.llm.round_robin import DeficitRoundRobin
+from hireledger.llm.round_robin import DeficitRoundRobin, places_of
 from hireledger.llm.tokens import token_ids
+from hireledger.operators.ordered import Running, running_overall
 from hireledger.operators.skew import skewed_join
 from hireledger.storage.scratch import stage_compactly
 
 _ID_TYPE = np.dtype("<u4")
 _FIGURES = ("start", "length", "doc_tokens", "sequence_id", "offset")
 
+# A turn is what one document sends in one round. `at` is first that round, and later its place in the stream.
+_TURN = np.dtype([("at", "<i8"), ("length", "<i8")])
+# These sizes divide the work and have no bearing on the result. A block is a run of consecutive rounds.
+_TOKENS_AT_ONCE = 2**20
+_TOKENS_PER_BLOCK = 2**16
+_BLOCKS_PER_SLICE = 2**10
+
 
 def pack_documents(
     documents: DataFrame,
@@ -28,7 +36,6 @@ def pack_documents(
     end_id: int = 1,
     weights: Mapping[str | None, float] | None = None,
     packet: int = 8,
-    max_queues: int = 64,
     seed: int = 0,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -39,9 +46,10 @@ def pack_documents(
     A document is its ids under the `tokenizer` file, then `end_id`. Each source's documents wait in a
     shuffled queue, and deficit round-robin draws on the queues in packets of `packet` tokens; larger
     packets give longer pieces and rougher proportions. The proportions are the sources' shares of all
-    tokens, so that the queues run dry together. The `max_queues` largest sources have a queue each and any
-    others share one. With `weights`, the named sources have a queue each, any others share one with the
-    smallest weight given, and a queue that runs dry leaves its share to the rest.
+    tokens, so that the queues run dry together. With `weights`, the sources that are not named divide the
+    smallest weight given by their sizes, and a queue that runs dry leaves its share to the rest. Every source
+    has its own queue, quantum and deficit, however many there are. One that earns less than a packet per
+    window saves up for it.
 
     A piece is `length` of the `doc_tokens` ids of `doc_id` from `start`, and lies at `offset` in the sequence
     `sequence_id`. `ids` holds them as little-endian unsigned 32-bit numbers. Every id is in exactly one
@@ -51,30 +59,31 @@ def pack_documents(
     other. Rows with a null or repeated id are packed like the rest, and identical rows differ in `copy`.
     No documents give no pieces. Other columns are ignored. The same rows and seed give the same pieces.
     """
-    if min(window, packet, max_queues) < 1 or not all(0 < weight < inf for weight in (weights or {}).values()):
-        raise ValueError("window, packet, max_queues and weights must be positive")
+    if min(window, packet) < 1 or not all(0 < weight < inf for weight in (weights or {}).values()):
+        raise ValueError("window, packet and weights must be positive")
     encoded, dtype = token_ids(documents.sparkSession, text, tokenizer, end_id)
     named = [F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source")]
     tokens = documents.select(*named, content_key(doc_id, source, text).alias("key"), encoded.alias("ids"))
     tokens = stage_compactly(tokens.withColumn("size", F.expr(f"length(ids) div {np.dtype(dtype).itemsize}")))
 
-    sources = list(weights) if weights else _largest_sources(tokens, max_queues)
-    sizes = tokens.select("key", "size", _queue_among(sources).alias("queue"))
-    totals = dict(sizes.groupBy("queue").agg(F.sum("size")).collect())
-    totals = [totals.get(queue, 0) for queue in range(len(sources) + 1)]
-    shares = [*weights.values(), min(weights.values())] if weights else totals
-    schedule = DeficitRoundRobin(totals, shares, window, packet)
+    queue, share = content_key("source").alias("queue"), _place_among(list(weights or {})).alias("share")
+    queues = stage_compactly(tokens.groupBy("source").agg(F.sum("size").alias("total")).select(queue, share, "total"))
+    shares = [*weights.values(), min(weights.values())] if weights else [1]
+    totals = dict(queues.groupBy("share").agg(F.sum("total")).collect())
+    schedule = DeficitRoundRobin([totals.get(number, 0) for number in range(len(shares))], shares, window, packet)
+
+    # Without a lead, small queues of like size would all send in the same round and crowd out the large ones.
+    lead = F.pmod(F.xxhash64(F.lit(seed), "queue"), F.lit(2**32)) / 2**32
+    waiting = stage_compactly(queued(tokens.select("key", "size", queue), seed))
+    turns = stage_compactly(_turns(skewed_join(waiting, queues.withColumn("lead", lead), "queue"), schedule))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in pairwise(run_offsets(batch["queue"].to_numpy())):
-                one_queue = batch[begin:end]
-                yield from (_pieces(one_queue[chunk], dtype, schedule) for chunk in chunks(one_queue["ids"]))
+            yield from (_pieces(batch[chunk], dtype, window) for chunk in chunks(batch["ids"]))
 
-    waiting = stage_compactly(queued(sizes, seed).drop("size"))
-    waiting = skewed_join(waiting, tokens.drop("size").dropDuplicates(["key"]), "key").sortWithinPartitions("queue")
+    placed = skewed_join(stage_compactly(_placed(turns)), tokens.drop("size").dropDuplicates(["key"]), "key")
     figures = (F.lit(None).cast("long").alias(name) for name in _FIGURES)
-    return waiting.mapInArrow(cut, waiting.select("doc_id", "source", "copy", *figures, "ids").schema)
+    return placed.mapInArrow(cut, placed.select("doc_id", "source", "copy", *figures, "ids").schema)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2_048, pad_id: int = 0) -> DataFrame:
@@ -91,29 +100,69 @@ def assemble_sequences(pieces: DataFrame, window: int = 2_048, pad_id: int = 0)
     return sequences.select("sequence_id", "tokens", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
-def _largest_sources(tokens: DataFrame, count: int) -> list[str | None]:
-    totals = tokens.groupBy("source").agg(F.sum("size").alias("size"))
-    return [row.source for row in totals.orderBy(F.desc("size"), "source").take(count)]
-
-
-def _queue_among(sources: list[str | None]) -> Column:
+def _place_among(sources: list[str | None]) -> Column:
     """The place of the row's source in the list, or one past its end."""
     places = (F.when(F.col("source").eqNullSafe(source), place) for place, source in enumerate(sources))
     return F.coalesce(*places, F.lit(len(sources)))
 
 
-def _pieces(documents: pa.RecordBatch, dtype: str, schedule: DeficitRoundRobin) -> pa.RecordBatch:
-    """Cut documents of one queue wherever its turn or a window ends."""
-    ids, bounds = from_cells(documents["ids"], dtype)
-    queue, position, size = documents["queue"][0].as_py(), documents["position"].to_numpy(), np.diff(bounds)
+def _turns(waiting: DataFrame, schedule: DeficitRoundRobin) -> DataFrame:
+    """A row for each document and each `block` in which it sends, with its `turns` there and their `tokens`."""
 
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lots = np.cumsum(batch["size"].to_numpy()) // _TOKENS_AT_ONCE
+            for begin, end in pairwise(run_offsets(batch["share"].to_numpy(), lots)):
+                yield _turns_of_share(batch[begin:end], schedule)
+
+    schema = "key binary, copy long, queue binary, position long, block long, tokens long, turns binary"
+    return waiting.sortWithinPartitions("share").mapInArrow(deal, schema)
+
+
+def _turns_of_share(documents: pa.RecordBatch, schedule: DeficitRoundRobin) -> pa.RecordBatch:
+    position, size, total, lead = (documents[name].to_numpy() for name in ("position", "size", "total", "lead"))
     document, token, length = _cut_at_multiples(position, size, schedule.packet)
-    turns = run_offsets(document, schedule.round_of(queue, token))[:-1]
-    document, token, length = document[turns], token[turns], np.add.reduceat(length, turns)
-    turn, place, length = _cut_at_multiples(schedule.place_of(queue, token), length, schedule.window)
+    rounds = schedule.round_of(documents["share"][0].as_py(), token, total[document], lead[document])
+    firsts = run_offsets(document, rounds)[:-1]
+    turns = np.empty(len(firsts), _TURN)
+    turns["at"], turns["length"] = rounds[firsts], np.add.reduceat(length, firsts)
+
+    document, block = document[firsts], turns["at"] // max(1, _TOKENS_PER_BLOCK // schedule.window)
+    bounds = run_offsets(document, block)
+    figures = (block[bounds[:-1]], np.add.reduceat(turns["length"], bounds[:-1]))
+    owners = documents.select(["key", "copy", "queue", "position"]).take(document[bounds[:-1]])
+    columns = [*owners.columns, *map(pa.array, figures), as_cells(turns, bounds)]
+    return pa.record_batch(columns, [*owners.schema.names, "block", "tokens", "turns"])
+
+
+def _placed(turns: DataFrame) -> DataFrame:
+    """Each document's `turns` at their places in the stream: a prefix sum over the blocks, then one within each."""
+    blocks = turns.groupBy("block").agg(F.sum("tokens").alias("tokens"))
+    blocks = blocks.withColumn("_slice", F.expr(f"block div {_BLOCKS_PER_SLICE}"))
+    starts = running_overall(blocks, ["block"], before=Running(F.sum, F.col("tokens"))).fillna({"before": 0})
+    by_block = turns.drop("tokens").join(starts.drop("tokens"), "block").groupBy("block")
+    placed = by_block.applyInArrow(_placed_in_block, "key binary, copy long, block long, turns binary")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "turns")))
+    return placed.groupBy("key", "copy").agg(in_order["turns"].alias("turns"))
+
+
+def _placed_in_block(block: pa.Table) -> pa.Table:
+    block = block.sort_by([("queue", "ascending"), ("position", "ascending")])
+    turns, bounds = from_cells(block["turns"], _TURN)
+    placed = turns.copy()
+    placed["at"] = block["before"][0].as_py() + places_of(turns["at"], turns["length"])
+    return block.select(["key", "copy", "block"]).append_column("turns", as_cells(placed, bounds))
+
+
+def _pieces(documents: pa.RecordBatch, dtype: str, window: int) -> pa.RecordBatch:
+    """Cut documents wherever a turn or a window ends."""
+    ids, bounds = from_cells(documents["ids"], dtype)
+    turns, _ = from_cells(documents["turns"].flatten(), _TURN)
+    _, place, length = _cut_at_multiples(turns["at"], turns["length"], window)
 
-    document, ends = document[turn], offsets_of(length)
-    figures = (ends[:-1] - bounds[document], length, size[document], *np.divmod(place, schedule.window))
+    ends = offsets_of(length)
+    document = np.searchsorted(bounds, ends[:-1], side="right") - 1
+    figures = (ends[:-1] - bounds[document], length, np.diff(bounds)[document], *np.divmod(place, window))
     owners = documents.select(["doc_id", "source", "copy"]).take(document)
     columns = [*owners.columns, *map(pa.array, figures), as_cells(ids.astype(_ID_TYPE), ends)]
     return pa.record_batch(columns, [*owners.schema.names, *_FIGURES, "ids"])

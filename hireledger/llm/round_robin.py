@@ -4,18 +4,23 @@ In every round each queue earns a quantum, its share of one window, and sends as
 earned. What is left is its deficit, which carries into the next round. Quanta change only when a queue runs
 dry and the others take over its share. Between two such moments credit grows linearly, so a small table
 gives every queue's deficit after any round, and partitions need not wait for one another.
+
+A share can be divided among any number of queues in proportion to their sizes. Each then has a quantum and a
+deficit of its own, but they run dry together, so the table does not grow with them.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 
+from hireledger.llm.arrays import offsets_of
+
 # Credit is counted in whole fractions of a token, so that all tasks round alike.
 _UNIT = 2**14
 
 
 class DeficitRoundRobin:
-    """The stream that queues of `sizes` tokens and positive `weights` send. Rounds are numbered from 1."""
+    """When shares of `sizes` tokens and positive `weights` are sent. Rounds are numbered from 1."""
 
     def __init__(self, sizes: Sequence[int], weights: Sequence[float], window: int, packet: int):
         self.window, self.packet = window, packet
@@ -32,26 +37,26 @@ class DeficitRoundRobin:
             start, credit = start + rounds, credit + rounds * quantum
         self._starts, self._credits, self._quanta = np.array(starts), np.array(credits).T, np.array(quanta).T
 
-    def round_of(self, queue: int, tokens: np.ndarray) -> np.ndarray:
-        """The rounds in which a queue sends the tokens with these numbers."""
-        needed = np.minimum((tokens // self.packet + 1) * self.packet, self._sizes[queue]) * _UNIT
-        phase = np.searchsorted(self._credits[queue], needed) - 1
-        return self._starts[phase] + _ceil_div(needed - self._credits[queue][phase], self._quanta[queue][phase])
-
-    def place_of(self, queue: int, tokens: np.ndarray) -> np.ndarray:
-        """How many tokens of all queues precede each of these tokens of a queue in the stream."""
-        rounds = self.round_of(queue, tokens)
-        ahead, behind = range(queue), range(queue + 1, len(self._sizes))
-        return tokens + self._sent(ahead, rounds) + self._sent(behind, rounds - 1)
-
-    def _sent(self, queues: range, rounds: np.ndarray) -> np.ndarray:
-        """How many tokens the queues have sent together after so many rounds."""
-        phase = np.searchsorted(self._starts, rounds, side="right") - 1
-        elapsed, total = rounds - self._starts[phase], np.zeros_like(rounds)
-        for queue in queues:
-            earned = (self._credits[queue][phase] + elapsed * self._quanta[queue][phase]) // _UNIT
-            total += np.where(earned >= self._sizes[queue], self._sizes[queue], earned // self.packet * self.packet)
-        return total
+    def round_of(
+        self, share: int, tokens: np.ndarray, queue_size: np.ndarray | int, lead: np.ndarray | float = 0.0
+    ) -> np.ndarray:
+        """The rounds in which queues of one share send the tokens with these numbers.
+
+        A queue may send a packet while it has yet to earn the fraction `lead` of it, which is below 1.
+        """
+        first = tokens // self.packet * self.packet
+        earned = first + np.minimum(self.packet, queue_size - first) * (1 - lead)
+        needed = np.ceil(earned * (self._sizes[share] / queue_size) * _UNIT).astype(np.int64)
+        needed = needed.clip(1, self._sizes[share] * _UNIT)
+        phase = np.searchsorted(self._credits[share], needed) - 1
+        return self._starts[phase] + _ceil_div(needed - self._credits[share][phase], self._quanta[share][phase])
+
+
+def places_of(rounds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How many tokens precede each turn when turns, listed queue by queue, are sent in the order of their rounds."""
+    order, places = np.argsort(rounds, kind="stable"), np.empty(len(rounds), np.int64)
+    places[order] = offsets_of(lengths[order])[:-1]
+    return places
 
 
 def _ceil_div(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:

@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from hireledger.llm import packing
 from hireledger.llm.packing import assemble_sequences, pack_documents
 from hireledger.llm.queries import packed_pieces
-from hireledger.llm.round_robin import DeficitRoundRobin
+from hireledger.llm.round_robin import DeficitRoundRobin, places_of
 from hireledger.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from hireledger.session import configured
 from tests.comparison import assert_same_rows, rows_of
@@ -74,13 +75,16 @@ def test_the_closed_form_equals_serving_the_queues_round_by_round(queues, packet
                 left[queue] -= size
                 deficits[queue] -= size
     schedule = DeficitRoundRobin(sizes, weights, 16, packet)
+    senders, rounds = np.repeat(range(len(sizes)), sizes), np.zeros(sum(sizes), int)
     for queue in set(stream):
-        places = schedule.place_of(queue, np.arange(sizes[queue]))
+        rounds[senders == queue] = schedule.round_of(queue, np.arange(sizes[queue]), sizes[queue])
+    for queue in set(stream):
+        places = places_of(rounds, np.ones_like(rounds))[senders == queue]
         assert places.tolist() == [place for place, sender in enumerate(stream) if sender == queue]
 
 
 def test_odd_documents_come_back_whole_from_their_pieces(odd, odd_rows, ids_of, as_if_huge):
-    packed = pack_documents(odd, window=256, max_queues=4)
+    packed = pack_documents(odd, window=256)
     pieces = packed.withColumn("doc_id", packed.doc_id.cast("string")).toPandas()
     assert_full_and_gapless(pieces, 256)
     rebuilt = Counter()
@@ -101,6 +105,26 @@ def test_every_window_has_the_target_proportions_until_a_source_runs_dry(spark):
     assert len(last_two) > 20 and (last_two.b - 200 / 3).abs().max() <= 2
 
 
+@pytest.mark.parametrize("weights", [None, {"hot": 1}], ids=["by size", "tail not named"])
+def test_each_of_hundreds_of_sources_keeps_its_running_share(spark, as_if_huge, weights):
+    rows = [(n, " a" * 199, None, f"tail{n}" if n < 300 else "hot") for n in range(600)]
+    pieces = pack_documents(table(spark, rows), window=512, weights=weights).toPandas()
+    assert_full_and_gapless(pieces, 512)
+    assert pieces.groupby("doc_id").length.sum().to_dict() == dict.fromkeys(range(600), 200)
+    windows = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
+    owed = np.outer(windows.sum(axis=1).cumsum(), windows.sum() / pieces.length.sum())
+    assert (windows.cumsum() - owed).drop(columns="hot").abs().max().max() <= 9
+    assert windows.hot[:-1].between(128, 384).all()
+
+
+def test_pieces_do_not_depend_on_the_size_of_blocks(spark, monkeypatch):
+    documents = table(spark, Writer(8).documents(60))
+    first = rows_of(pack_documents(documents, window=128))
+    monkeypatch.setattr(packing, "_TOKENS_PER_BLOCK", 1)
+    monkeypatch.setattr(packing, "_BLOCKS_PER_SLICE", 7)
+    assert_same_rows(pack_documents(documents, window=128), first)
+
+
 def test_pieces_do_not_depend_on_row_order_or_partitions(spark):
     rows = Writer(7).documents(60)
     with configured(spark, {"spark.sql.shuffle.partitions": 3}):
