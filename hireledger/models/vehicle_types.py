@@ -12,14 +12,12 @@ from hireledger.functions.values import blank_to_null, has, or_zero, plain_spell
 from hireledger.models.reporting import report_quality
 from hireledger.operators.skew import skewed_join
 from hireledger.plans.rentals import daily_rate, paid_trips
-from hireledger.session import run_together
+from hireledger.session import run_together, shuffle_partitions
 from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse
 
 NAME = "proposed_vehicle_types"
 
-# Types are free text, so there is no end to their misspellings. Only this many of the most common are proposed.
-_PROPOSED_TYPES = 100
 _UNSEEN_BRAND_WEIGHT = 0.1
 _MIN_VARIANCE = 1e-3
 # A rate further from a type than this many squared deviations says no more against it.
@@ -40,65 +38,84 @@ def vehicle_evidence(vehicles: DataFrame, rentals: DataFrame) -> DataFrame:
 
 
 def _without_own_share(sums: Column) -> Column:
-    """What the other vehicles say of a type. Its `rarity` is minus their number, so that common types sort first."""
-    own = sums["type"].eqNullSafe(F.col("recorded_type")).cast("int")
+    """What the other vehicles say of a `type`. Its `rarity` is minus their number, so that common types sort first."""
+    own = _is_own_type()
     rate = own * or_zero("log_rate")
     rated, rates = sums.rated - own * has("log_rate").cast("int"), sums.rates - rate
     mean = F.try_divide(rates, rated)
     return F.struct(
         (own - sums.vehicles).alias("rarity"),
-        sums["type"].alias("type"),
-        (or_zero(F.col("brand_types")[sums["type"]]) - own).alias("brand_fellows"),
         rated.alias("rated"),
         mean.alias("mean"),
         or_zero(sums.squares - rate * rate - mean * rates).alias("scatter"),
     )
 
 
-def _total(values: Column | str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _is_own_type() -> Column:
+    return F.col("type").eqNullSafe(F.col("recorded_type")).cast("int")
 
 
-def _weighed(model: Column) -> Column:
+def _rate_fit(model: Column) -> Column:
     surprise = F.least((F.col("log_rate") - model.mean) ** 2 / F.col("variance"), F.lit(_MAX_SURPRISE))
-    rate_fit = F.when(has("log_rate"), F.exp(-surprise / 2)).otherwise(1.0)
-    return F.when(model.rarity < 0, (model.brand_fellows + _UNSEEN_BRAND_WEIGHT) * rate_fit).otherwise(0.0)
+    return F.when(model.rarity < 0, F.when(has("log_rate"), F.exp(-surprise / 2)).otherwise(1.0)).otherwise(0.0)
 
 
-def _with_sums(evidence: DataFrame) -> DataFrame:
-    """Add the counts and rate sums of the common `types`, and their counts in the vehicle's brand, `brand_types`."""
-    typed, rate = evidence.where(has("recorded_type")).withColumnRenamed("recorded_type", "type"), F.col("log_rate")
-    types = typed.groupBy("type").agg(
+def _type_sums(typed: DataFrame) -> DataFrame:
+    rate = F.col("log_rate")
+    sums = F.struct(
         F.count("*").alias("vehicles"),
         F.count(rate).alias("rated"),
         sum_or_zero(rate).alias("rates"),
         sum_or_zero(rate * rate).alias("squares"),
     )
-    # One type more is kept, which moves up for a vehicle whose own type is among the common ones only thanks to it.
-    types = stage(types.orderBy(F.desc("vehicles"), "type").limit(_PROPOSED_TYPES + 1))
-    per_brand = typed.groupBy("brand", "type").count().join(F.broadcast(types), "type", "left_semi").groupBy("brand")
-    brands = stage(per_brand.agg(F.map_from_entries(F.collect_list(F.struct("type", "count"))).alias("brand_types")))
-    vehicles = skewed_join(evidence, brands, "brand", "left")
-    return vehicles.withColumn("types", types.agg(F.collect_list(F.struct("*"))).scalar())
+    return typed.groupBy("type").agg(sums.alias("sums"))
+
+
+def _with_variance(evidence: DataFrame, types: DataFrame) -> DataFrame:
+    """Add the `variance` of all other vehicles' rates around the means of their types."""
+    sums, others = F.col("sums"), _without_own_share(F.col("sums"))
+    scatter = or_zero(sums.squares - F.try_divide(sums.rates, sums.rated) * sums.rates)
+    all_scatter, all_rated = types.agg(sum_or_zero(scatter), sum_or_zero(sums.rated)).first()
+    variance = F.try_divide(
+        all_scatter - or_zero(scatter - others.scatter), all_rated - or_zero(sums.rated - others.rated)
+    )
+    vehicles = skewed_join(evidence.withColumn("type", F.col("recorded_type")), types, "type", "left")
+    return vehicles.select(*evidence.columns, F.greatest(variance, F.lit(_MIN_VARIANCE)).alias("variance"))
 
 
 def predict_types(evidence: DataFrame) -> DataFrame:
-    """Each vehicle's likeliest type and its probability.
+    """Each vehicle's likeliest type among all that are recorded, and its probability.
+
+    A type weighs as well as it fits the rate, times its fellows in the brand plus a little. That little comes
+    from pairing the vehicle with every type, and the rest from a join on the brand. Types are free text and may
+    be many, so the pairs are spread over tasks by vehicle and no row holds a list of types.
 
     The only typed vehicle of a fleet gets the only type there is, with a probability of 0. Without any typed
     vehicle the type is null.
     """
-    variance, best = F.try_divide(_total("models.scatter"), _total("models.rated")), F.array_max("weights")
+    typed = evidence.where(has("recorded_type")).withColumnRenamed("recorded_type", "type")
+    types = stage(_type_sums(typed))
+    brands = stage(skewed_join(typed.groupBy("brand", "type").count(), types, "type"))
+    vehicles = _with_variance(evidence, types).repartition(shuffle_partitions(evidence.sparkSession), "vehicle_id")
+
+    model = _without_own_share(F.col("sums"))
+    base, by_brand = _UNSEEN_BRAND_WEIGHT * _rate_fit(model), (F.col("count") - _is_own_type()) * _rate_fit(model)
+
+    def weighed(pairs: DataFrame, weight: Column, added: Column) -> DataFrame:
+        rank = F.when(has("type"), F.struct((-weight).alias("loss"), model.rarity.alias("rarity"), "type"))
+        return pairs.select("vehicle_id", "recorded_type", rank.alias("rank"), added.alias("added"))
+
+    in_brand = skewed_join(vehicles, brands, "brand", "left", keys_from=evidence)
     return (
-        _with_sums(evidence)
-        .withColumn("models", F.slice(F.array_sort(F.transform("types", _without_own_share)), 1, _PROPOSED_TYPES))
-        .withColumn("variance", F.greatest(variance, F.lit(_MIN_VARIANCE)))
-        .withColumn("weights", F.transform("models", _weighed))
+        weighed(vehicles.crossJoin(types), base, base)
+        .union(weighed(in_brand, base + by_brand, by_brand))
+        .groupBy("vehicle_id", "recorded_type")
+        .agg(F.min("rank").alias("best"), F.sum("added").alias("total"))
         .select(
             "vehicle_id",
             "recorded_type",
-            F.get("models.type", F.array_position("weights", best).cast("int") - 1).alias("predicted_type"),
-            or_zero(F.try_divide(best, _total("weights"))).alias("confidence"),
+            F.col("best.type").alias("predicted_type"),
+            or_zero(F.try_divide(F.abs("best.loss"), "total")).alias("confidence"),
         )
     )
 

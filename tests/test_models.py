@@ -260,6 +260,15 @@ def test_a_tiny_fleet_gets_a_type_wherever_there_is_one(spark, recorded, predict
     assert [row[2] for row in rows_of(vehicle_types.predict_types(evidence))] == predicted
 
 
+def test_a_rare_type_among_many_is_told_by_its_brand_or_its_rate(spark):
+    rows = [(f"v{number}", f"type{number % 120}", "common", 3.0) for number in range(360)]
+    rows += [("rare1", "hearse", "niche", 6.0), ("rare2", "hearse", "niche", 6.0)]
+    rows += [("by brand", None, "niche", None), ("by rate", None, "unseen", 6.0)]
+    evidence = literal_rows(spark, rows, schema_of(vehicle_id=TEXT, recorded_type=TEXT, brand=TEXT, log_rate=DOUBLE))
+    untyped = vehicle_types.predict_types(evidence).where("recorded_type is null").drop("recorded_type")
+    assert_same_rows(untyped, [("by brand", "hearse", 2.1 / (2 + 121 * 0.1)), ("by rate", "hearse", 1.0)])
+
+
 def test_a_vehicle_s_own_type_does_not_sway_its_prediction(spark, awkward_dir):
     vehicles, rentals = read_tables(spark, awkward_dir, VEHICLES, RENTALS)
     is_it = F.col("vehicle_id") == "v1"
