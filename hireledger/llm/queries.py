@@ -39,10 +39,11 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in 16 shards of nearly equal bytes that follow the ids."""
-    measures = line_bytes("text").alias("size"), F.crc32(utf8("text")).alias("text_crc32")
-    sized = read_corpus_table(spark, data_dir, "documents").select("doc_id", *measures, F.lit("bytes").alias("law"))
-    return assign_shards(sized, 16, ["doc_id"], F.col("size")).withColumn("grown_shard", F.lit(None).cast("int"))
+    """Every document's place in 16 shards of nearly equal bytes that follow the ids, and a checksum of it there."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    sharded = assign_shards(documents, 16, ["doc_id"], line_bytes("text"))
+    measures = line_bytes("text").alias("size"), F.crc32(utf8("text")).alias("text_crc32"), F.lit("bytes").alias("law")
+    return sharded.select("doc_id", *measures, "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hireledger.llm.columns import content_key, utf8
 from hireledger.operators.ordered import Running, running_overall, sorted_slices
+from hireledger.storage.scratch import stage_compactly
 
 MAX_SHARDS = 2**20
 
@@ -40,7 +41,7 @@ def assign_shards(rows: DataFrame, shards: int, order: Sequence[str], size: Colu
         F.spark_partition_id().alias("origin"),
     )
     total_order = ["rank", "content", "origin"]
-    slices = sorted_slices(wrapped, total_order)
+    slices = sorted_slices(wrapped, total_order, stage_compactly)
     total = slices.agg(F.sum("size")).first()[0] or 1
 
     before = {"bytes_before": Running(F.sum, F.col("size")), "number": Running(F.sum, F.lit(1))}

@@ -72,10 +72,12 @@ def running_per_key(
     return rows.withColumns({name: combine(value).over(window) for name, (combine, value) in columns.items()})
 
 
-def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sorted_slices(
+    rows: DataFrame, order: Sequence[Column | str], store: Callable[[DataFrame], DataFrame] = stage
+) -> DataFrame:
     """Cut a table into evenly sized, consecutive ranges of `order`, numbered in `_slice`.
 
-    Spark draws the bounds anew on every evaluation, so the result is fixed in a scratch table.
+    Spark draws the bounds anew on every evaluation, so `store` fixes the result in a scratch table.
     """
     spark = rows.sparkSession
     fine = min(_SLICES_PER_CORE * spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _SMALLEST_SLICE_BYTES)
@@ -83,7 +85,7 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         ranges = rows.repartitionByRange(fine, *order)
     else:
         ranges = rows.repartitionByRange(*order)
-    return stage(ranges.withColumn("_slice", F.spark_partition_id()))
+    return store(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def running_overall(slices: DataFrame, order: Sequence[Column | str], **columns: Running) -> DataFrame:

@@ -61,6 +61,16 @@ def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path
     assert sum(parts, []) == list(range(800)) and max(map(len, parts)) < 200
 
 
+def test_sizes_and_checksums_are_those_of_the_texts_in_the_shards(spark, tmp_path, monkeypatch):
+    # The damage to the sharded texts is made up for the test.
+    def damaging(*arguments):
+        return assign_shards(*arguments).withColumn("text", F.substring("text", 1, 3))
+
+    monkeypatch.setattr("hireledger.llm.queries.assign_shards", damaging)
+    table(spark, [(1, "a whole text", None, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(document_shards(spark, str(tmp_path)).select("size", "text_crc32")) == [(4, crc32(b"a w"))]
+
+
 def test_the_sample_is_cut_into_sixteen_even_shards(spark, sample_dir):
     texts = pd.read_parquet(f"{sample_dir}/documents.parquet").set_index("doc_id").text.str.encode("utf-8")
     shards = document_shards(spark, sample_dir).toPandas().set_index("doc_id").loc[texts.index]
