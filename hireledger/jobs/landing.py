@@ -55,7 +55,7 @@ class Landing:
             files = self._checked(rule)
             if name not in self._rows:
                 try:
-                    self._rows[name] = stage(files.read())
+                    self._rows[name] = stage(files.read(), "zstd")
                 except Exception:
                     del self._files[name]
                     raise

@@ -47,7 +47,7 @@ def publish_user_tables(
 
     def compute() -> Results:
         customers = options.cleaning.apply(accepted(users, USERS_RULE), USERS_RULE)
-        spending = stage(user_figures.spending_per_user_and_per_vehicle(rentals, customers))
+        spending = stage(user_figures.spending_per_user_and_per_vehicle(rentals, customers), "zstd")
         summary = user_figures.user_summary(spending, customers, run_date)
         return {
             USER_SUMMARY: summary,

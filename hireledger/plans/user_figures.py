@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hireledger.functions.times import midnight, utc_month
 from hireledger.functions.values import has, sum_or_zero
 from hireledger.operators.rows import lowest_first, top_per_key, union_all, with_copies
-from hireledger.operators.skew import fits_broadcast_threshold, skewed_join
+from hireledger.operators.skew import HotKeys, fits_broadcast_threshold, skewed_join
 from hireledger.operators.validation import accepted
 from hireledger.plans.enrichment import USER_DETAILS, user_details
 from hireledger.plans.rentals import started
@@ -49,7 +49,7 @@ def spending_per_user_and_per_vehicle(rentals: DataFrame, users: DataFrame) -> D
     """A row for each accepted user who rents, with their `copies`, and one for each vehicle that they rent.
 
     A row has a `user_id` or a `vehicle_id`, never both. All three customer tables follow from these rows.
-    No rental is shuffled: users that fit a broadcast go to the rentals, and others meet only their totals.
+    No rental is shuffled: users that fit a broadcast go to the rentals, and others are counted beside them.
     """
     rentals, copies = accepted(rentals, USER_RENTALS_RULE), user_copies(users)
     if fits_broadcast_threshold(copies):
@@ -57,24 +57,61 @@ def spending_per_user_and_per_vehicle(rentals: DataFrame, users: DataFrame) -> D
         groups = skewed_join(rentals, copies, "user_id").groupingSets([per_user, per_vehicle], *per_user, *per_vehicle)
         return groups.agg(*_rentals_and_spending())
 
-    # A vehicle counts if any of its renters does, so one is tried first. A hash picks it, lest one id take them all.
-    groups = rentals.withColumn("draw", F.struct(F.xxhash64("user_id", "vehicle_id"), "user_id"))
-    groups = groups.groupingSets([["user_id"], ["vehicle_id"]], "user_id", "vehicle_id")
-    totals, copies = stage(groups.agg(*_rentals_and_spending(), F.min("draw").user_id.alias("renter"))), stage(copies)
-    totals = skewed_join(totals, copies.withColumnRenamed("user_id", "renter"), "renter", "left").drop("renter")
-    is_doubtful = has("vehicle_id") & ~has("copies")
-    totals, doubtful = stage_counted(totals, is_doubtful)
-    counted = totals.where(has("copies")).withColumn("copies", F.when(has("user_id"), F.col("copies")))
+    totals = stage(_totals_per_id(rentals, users), "zstd")
+    return union_all([totals.where(has("copies")).drop("renter"), _vehicles_of_accepted_users(totals, rentals)])
+
+
+def _totals_per_id(rentals: DataFrame, users: DataFrame) -> DataFrame:
+    """In one shuffle, each renter's totals and `copies`, if any, and the hash of one `renter` of each vehicle.
+
+    Only numbers are aggregated: to pick a text, Spark would sort all the rentals and spill them.
+    """
+    # Mixing in the vehicle's hash keeps one id from being picked for all its vehicles. Mixing it in again undoes that.
+    mixed = F.hash("vehicle_id").bitwiseXOR
+    entries = [
+        rentals.select("user_id", F.lit(1).alias("rentals"), "total_amount"),
+        rentals.select("vehicle_id", mixed(F.hash("user_id")).alias("draw")),
+        user_details(users).select("user_id", F.lit(1).alias("copies")),
+    ]
+    return (
+        union_all(entries)
+        .groupBy("user_id", "vehicle_id")
+        .agg(
+            F.sum("rentals").alias("rentals"),
+            F.sum("total_amount").alias("spending"),
+            F.sum("copies").alias("copies"),
+            mixed(F.min("draw")).alias("renter"),
+        )
+        .where(has("rentals") | has("vehicle_id"))
+    )
+
+
+def _vehicles_of_accepted_users(totals: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Each `vehicle_id` of `_totals_per_id` that an accepted user rents.
+
+    That is certain if no stranger, a renter without an accepted users row, has the hash of its `renter`. The
+    other vehicles are settled by the ids of all their renters, so equal hashes never change the result.
+    """
+    strangers = stage(totals.where(has("user_id") & ~has("copies")).select("user_id"))
+    hashes = strangers.select(F.hash("user_id").alias("renter"), F.lit(True).alias("doubtful")).distinct()
+    vehicles = skewed_join(totals.where(has("vehicle_id")).select("vehicle_id", "renter"), hashes, "renter", "left")
+    vehicles, doubtful = stage_counted(vehicles.drop("renter"), has("doubtful"))
+    certain = vehicles.where(~has("doubtful")).select("vehicle_id")
     if not doubtful:
-        return counted
-    renters = skewed_join(rentals, stage(totals.where(is_doubtful).select("vehicle_id")), "vehicle_id", "left_semi")
-    renters = skewed_join(stage(renters.select("vehicle_id", "user_id").distinct()), copies, "user_id", "left_semi")
-    return union_all([counted, renters.select("vehicle_id").distinct()])
+        return certain
+    unsettled = stage(vehicles.where(has("doubtful")).select("vehicle_id"))
+    renters = skewed_join(rentals, unsettled, "vehicle_id", "left_semi").select("vehicle_id", "user_id")
+    renters = skewed_join(stage(renters.distinct(), "zstd"), strangers, "user_id", "left_anti")
+    return union_all([certain, renters.select("vehicle_id").distinct()])
 
 
 def spending_per_profile(spending: DataFrame, profiles: DataFrame, users: DataFrame) -> DataFrame:
     """Combine `spending_per_user` and the `user_profiles` of `users`, of which one id may have very many."""
-    return skewed_join(profiles, spending, "user_id", keys_from=users).select(
+    return _profile_figures(skewed_join(profiles, spending, "user_id", keys_from=users))
+
+
+def _profile_figures(profiles_with_spending: DataFrame) -> DataFrame:
+    return profiles_with_spending.select(
         *USER_DETAILS,
         (F.col("rentals") * F.col("copies")).alias("total_rental_transactions"),
         (F.col("spending") * F.col("copies")).alias("total_spending"),
@@ -88,7 +125,12 @@ def user_summary(spending: DataFrame, users: DataFrame, run_date: str) -> DataFr
     `spending` comes from `spending_per_user` or `spending_per_user_and_per_vehicle`.
     """
     per_user = spending.where(has("user_id")).select("user_id", "rentals", "spending")
-    summary = spending_per_profile(per_user, user_profiles(users), users)
+    if fits_broadcast_threshold(per_user):
+        summary = spending_per_profile(per_user, user_profiles(users), users)
+    else:
+        # Partitioned by id, the details are counted and joined in a single shuffle.
+        hot, details = HotKeys.find("user_id", users), user_details(users)
+        summary = _profile_figures(hot.apply(lambda rows, keys: keys.join(with_copies(rows), per_user), details))
     return summary.withColumn("execution_date", F.lit(run_date))
 
 

@@ -17,6 +17,7 @@ from hireledger.session import sibling_session
 from hireledger.sources.feeds import TEXT, Feed
 
 _ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 MICROSECONDS = {
@@ -125,9 +126,12 @@ def _plain_path(uri: str) -> str:
     return unquote(uri.replace(":///", ":/", 1))
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write the rows to a new `folder`, keeping quotes, commas, line breaks, outer spaces and microseconds."""
-    rows.write.options(**STANDARD.options, **MICROSECONDS).csv(
+def write_csv(rows: DataFrame, folder: str, gzipped: bool = False) -> None:
+    """Write the rows to a new `folder`, keeping quotes, commas, line breaks, outer spaces and microseconds.
+
+    A `gzipped` file is smaller but, like one that is read as multiline, cannot be split among tasks.
+    """
+    rows.write.options(**STANDARD.options, **MICROSECONDS, **(_QUICK_GZIP if gzipped else {})).csv(
         folder,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

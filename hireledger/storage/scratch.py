@@ -40,19 +40,20 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch table, and read that. It lasts for the `scratch_scope` or application.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a cache or checkpoint it
     lets later steps read only their columns, and it shows Spark the real size, by which Spark decides
-    whether a join may broadcast the table.
+    whether a join may broadcast the table. A `compression` codec replaces the session's for this table alone.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
     remove = StoragePath(spark, folder).create_temporary_folder()
     if (cleanup := _scope.get()) is not None:
         cleanup.callback(remove)
-    rows.write.mode("append").parquet(folder)
+    options = {"compression": compression} if compression else {}
+    rows.write.options(**options).mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

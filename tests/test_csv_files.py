@@ -3,6 +3,7 @@
 import gzip
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -73,6 +74,13 @@ def test_a_file_rewritten_after_the_check_fails_the_load_and_is_checked_again_on
     assert_same_rows(landing.load(USER_RENTALS_RULE)[0].select("rental_id", "user_id"), [("r2", "u2")])
 
 
+def test_a_loaded_feed_is_kept_compactly_without_a_change_to_the_session(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text("rental_id,user_id,vehicle_id,total_amount\nr1,u1,v,1\n")
+    (rows,) = Landing(spark, {RENTALS.name: str(tmp_path)}).load(USER_RENTALS_RULE)
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in rows.inputFiles()} == {"ZSTD"}
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == "snappy"
+
+
 def test_the_header_check_reads_only_the_beginning_of_a_file(spark, tmp_path):
     text = "\n".join([",".join(SHOWN), *(f"r{n},u{n},v,1" for n in range(200_000))])
     (tmp_path / "cut short.csv.gz").write_bytes(gzip.compress(text.encode())[:300_000])
@@ -116,6 +124,15 @@ def test_written_values_read_back_unchanged(spark, tmp_path):
     assert_same_rows(as_feed.select(schema.names), rows)
 
 
+def test_gzipped_files_read_back_as_the_same_feed(spark, tmp_path):
+    rows = [("r1", ' say "hi", 𠮷 '), ("r2", "a\r\nb"), ("r3", None)]
+    schema, folder = schema_of(rental_id=TEXT, user_id=TEXT), tmp_path / "rows"
+    write_csv(literal_rows(spark, rows, schema), str(folder), gzipped=True)
+    headers = {gzip.decompress(file.read_bytes()).splitlines()[0] for file in folder.glob("part-*")}
+    assert headers == {b"rental_id,user_id"}
+    assert_same_rows(CsvFeed.open(spark, RENTALS, str(folder), MULTILINE).read().select(schema.names), rows)
+
+
 @pytest.mark.parametrize("rows", [[], [("a",), (None,)]])
 def test_an_empty_result_and_a_lone_null_survive_writing(spark, tmp_path, rows):
     write_csv(literal_rows(spark, rows, schema_of(name=TEXT)), str(tmp_path / "rows"))

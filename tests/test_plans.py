@@ -49,6 +49,12 @@ def test_the_user_summary_aggregates_rentals_before_it_joins_them(spark, plan_of
     assert "_salt" not in plan
 
 
+def test_the_user_summary_shuffles_the_details_once(spark, plan_of):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(plans.user_transaction_summary)
+    assert plan.count("Exchange") == len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, \d+\)", plan)) == 2
+
+
 @pytest.fixture
 def plans_written(monkeypatch, capsys):
     """Gives the plans of all Parquet tables written so far, staged ones included."""
@@ -70,6 +76,14 @@ def test_the_statistics_never_join_single_rentals_to_users(spark, sample_dir, pl
     assert not any(re.search(r"Join \[(user_id|renter)", plan) for plan in reading_rentals)
 
 
+def test_the_statistics_add_up_rentals_and_users_in_one_shuffle_without_sorting(spark, sample_dir, plans_written):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        jobs.overall_transaction_statistics(spark, sample_dir)
+    (totals,) = (plan for plan in plans_written() if "partial_sum(total_amount" in plan)
+    assert "Sort" not in totals
+    assert "FileScan parquet [user_id" in totals and totals.count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     ("query", "keys"),
     [(models.vehicle_type_imputation, ["brand"]), (models.location_recommendations, ["place", "location_id"])],
