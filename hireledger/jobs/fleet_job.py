@@ -29,8 +29,9 @@ def run_fleet_job(
     The run is added to the warehouse's `run_history`. A failure goes to `on_failure(stage, error)` and is raised.
     """
     run_date = run_date_or_today(run_date)
+    feeds = landing.afresh(trim_for=FLEET_RENTALS_RULE)
     with recorded_run(warehouse, run_date, retry, on_failure) as run:
-        return run.alone(FLEET_STAGE, partial(fleet_stage, landing.afresh(), warehouse, run_date, options)).row_counts
+        return run.alone(FLEET_STAGE, partial(fleet_stage, feeds, warehouse, run_date, options)).row_counts
 
 
 def fleet_stage(landing: Landing, warehouse: Warehouse, run_date: str, options: JobOptions) -> Release:

@@ -6,6 +6,7 @@ from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireledger.operators.validation import trimmed
 from hireledger.session import run_together
 from hireledger.sources.csv_files import STANDARD, CsvFeed, Dialect
 from hireledger.sources.feeds import FEEDS, Rule
@@ -17,24 +18,29 @@ class Landing:
 
     Headers and records always come from the same files. If those cannot be parsed, the next try lists and
     checks the feed again.
+
+    A rule that shares its feed with no other may be named in `trim_for`. It then gets a smaller, `trimmed` copy.
     """
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str], dialect: Dialect = STANDARD):
+    def __init__(
+        self, spark: SparkSession, paths: Mapping[str, str], dialect: Dialect = STANDARD, trim_for: Rule | None = None
+    ):
         self._spark = spark
         self._paths = dict(paths)
         self._dialect = dialect
+        self._trim_for = trim_for
         self._locks = {name: RLock() for name in paths}
         self._files: dict[str, CsvFeed] = {}
-        self._rows: dict[str, DataFrame] = {}
+        self._rows: dict[tuple[str, bool], DataFrame] = {}
 
     @classmethod
     def under(cls, spark: SparkSession, raw_root: str, dialect: Dialect = STANDARD) -> "Landing":
         """The four feeds in the folders of their names."""
         return cls(spark, {feed.name: f"{raw_root.rstrip('/')}/{feed.name}" for feed in FEEDS}, dialect)
 
-    def afresh(self) -> "Landing":
+    def afresh(self, trim_for: Rule | None = None) -> "Landing":
         """The same paths, to be listed, checked and parsed anew."""
-        return Landing(self._spark, self._paths, self._dialect)
+        return Landing(self._spark, self._paths, self._dialect, trim_for)
 
     def load(self, *rules: Rule) -> list[DataFrame]:
         """All rows of each rule's feed. Every header is checked before any record is read."""
@@ -50,13 +56,13 @@ class Landing:
             return self._files[name]
 
     def _parsed(self, rule: Rule) -> DataFrame:
-        name = rule.feed.name
+        name, trim = rule.feed.name, rule == self._trim_for
         with self._locks[name]:
             files = self._checked(rule)
-            if name not in self._rows:
+            if (name, trim) not in self._rows:
                 try:
-                    self._rows[name] = stage(files.read(), "zstd")
+                    self._rows[name, trim] = stage(trimmed(files.read(), rule) if trim else files.read(), "zstd")
                 except Exception:
                     del self._files[name]
                     raise
-            return self._rows[name]
+            return self._rows[name, trim]

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hireledger.errors import MissingColumnsError
 from hireledger.functions.values import all_of, blank_to_null, is_filled, is_text, names_where
@@ -41,3 +42,9 @@ def rejected(rows: DataFrame, rule: Rule, distinct: bool = True) -> DataFrame:
     """The rows that fail the rule; identical ones collapse into one unless `distinct` is off."""
     failing = blanks_as_nulls(rows.where(~is_accepted(rule)))
     return failing.distinct() if distinct else failing
+
+
+def trimmed(rows: DataFrame, rule: Rule) -> DataFrame:
+    """All rows: rejected ones whole, accepted ones with nulls in the columns that the rule does not require."""
+    spare = [name for name in rows.columns if name not in rule.required]
+    return rows.withColumns({name: F.when(~is_accepted(rule), F.col(name)) for name in spare})

@@ -26,7 +26,7 @@ from hireledger.plans.sql import USER_COLUMNS, USER_SUMMARY
 from hireledger.quality.published_checks import check_published, rows_per_run_date, schema_report, table_overview
 from hireledger.sources.feeds import DELIVERIES, RENTALS, RULES, UPLOADS, USER_RENTALS_RULE, USERS, USERS_RULE
 from hireledger.sources.tables import read_tables
-from hireledger.storage import published
+from hireledger.storage import published, scratch
 from hireledger.storage.catalog import is_registered, registered, reopen
 from hireledger.storage.warehouse import Warehouse, dated
 from tests.comparison import assert_same_rows, duckdb_rows, rows_of
@@ -104,6 +104,39 @@ def test_each_job_keeps_its_own_dead_letters(refreshed):
     assert ids == [[("u3",)], [("r09",), ("r11",), ("r12",)], [("v3",)], [(3,)], [("r10",), ("r11",), ("r12",)]]
 
 
+@pytest.mark.parametrize(
+    ("run_job", "job", "kept"),
+    [
+        (run_user_job, "user", ("r01", "u1", "v1", None, None, None, None, 100.0)),
+        (run_fleet_job, "vehicle", ("r01", None, "v1", "2024-01-01 10:00:00", "2024-01-01 12:30:00", 1, 2, 100.0)),
+    ],
+    ids=["customers", "fleet"],
+)
+def test_a_job_alone_stores_only_what_it_needs_and_gives_the_output_of_the_daily_run(
+    landing, warehouse, refreshed, monkeypatch, run_job, job, kept
+):
+    stored = []
+
+    def stage_and_look(rows, *options):
+        staged = scratch.stage(rows, *options)
+        if RENTALS.key in staged.columns:
+            stored.extend(rows_of(staged.where("rental_id = 'r01'")))
+        return staged
+
+    monkeypatch.setattr("hireledger.jobs.landing.stage", stage_and_look)
+    row_counts = run_job(landing, warehouse, DAY)
+    assert stored == [kept]
+    assert_same_rows(warehouse.dead_letters(job, RENTALS), rows_of(refreshed.dead_letters(job, RENTALS, dated(DAY))))
+    for table in (table for table in published.TABLES if table.name in row_counts):
+        assert_same_rows(warehouse.published(table, DAY), rows_of(refreshed.published(table, DAY)))
+
+
+def test_a_feed_trimmed_for_one_rule_stays_whole_for_another(landing):
+    feeds = landing.afresh(trim_for=USER_RENTALS_RULE)
+    copies = feeds.load(*(rule for rule in RULES if rule.feed is RENTALS))
+    assert [rows.where("rental_id = 'r01'").first().pickup_location for rows in copies] == [None, 1]
+
+
 def test_the_tables_lie_in_their_folders_and_answer_through_the_catalog(refreshed):
     for folder in (
         f"user_transaction_summary/date={DAY}",
