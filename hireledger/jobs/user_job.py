daily_refresh_restart: scan less for the customer totals

Symptom: With more users than fit a broadcast, every daily run scanned the rentals three times for the customer totals and passed the result through six scratch tables.
Evidence: On 2.03 million rentals the query read 64,547,078 rows in 262 stages, 152 of them scanning, and shuffled 299 MB; the third scan only settled 2,000 vehicles.
Fix: Add up per user first, then list the vehicles in one scan that leaves out the renters who have no accepted users row, and store the totals once. If those renters outgrow a broadcast, the third scan remains.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1742 -> 1631 s, shuffle 2.56 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 17.51 -> 13.26 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7466 -> 5652 s, shuffle 18.21 -> 17.34 GB, spill 0.00 -> 0.00 GB, read 107.64 -> 79.63 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 2729 -> 1707 s, shuffle 2.71 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 17.43 -> 13.23 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -13,7 +13,6 @@ from hireledger.operators.validation import accepted
 from hireledger.plans import user_figures
 from hireledger.sources.feeds import USER_RENTALS_RULE, USERS_RULE
 from hireledger.storage.published import OVERALL_STATISTICS, TOP_USERS, USER_SUMMARY
-from hireledger.storage.scratch import stage
 from hireledger.storage.warehouse import Warehouse
 
 
@@ -48,7 +47,7 @@ def publish_user_tables(
 
     def compute() -> Results:
         customers = options.cleaning.apply(accepted(users, USERS_RULE), USERS_RULE)
-        spending = stage(user_figures.spending_per_user_and_per_vehicle(rentals, customers), "zstd")
+        spending = user_figures.spending_per_user_and_per_vehicle(rentals, customers, shared=True)
         summary = user_figures.user_summary(spending, customers, run_date)
         return {
             USER_SUMMARY: summary,

@@ -45,64 +45,72 @@ def spending_per_user(rentals: DataFrame) -> DataFrame:
     return accepted(rentals, USER_RENTALS_RULE).groupBy("user_id").agg(*_rentals_and_spending())
 
 
-def spending_per_user_and_per_vehicle(rentals: DataFrame, users: DataFrame) -> DataFrame:
+def spending_per_user_and_per_vehicle(rentals: DataFrame, users: DataFrame, shared: bool = False) -> DataFrame:
     """A row for each accepted user who rents, with their `copies`, and one for each vehicle that they rent.
 
     A row has a `user_id` or a `vehicle_id`, never both. All three customer tables follow from these rows.
     No rental is shuffled: users that fit a broadcast go to the rentals, and others are counted beside them.
+    Where the rows are `shared` by the summary and the statistics, the users' totals are stored exactly once.
     """
     rentals, copies = accepted(rentals, USER_RENTALS_RULE), user_copies(users)
     if fits_broadcast_threshold(copies):
         per_user, per_vehicle = ["user_id", "copies"], ["vehicle_id"]
         groups = skewed_join(rentals, copies, "user_id").groupingSets([per_user, per_vehicle], *per_user, *per_vehicle)
-        return groups.agg(*_rentals_and_spending())
+        spending = groups.agg(*_rentals_and_spending())
+        return stage(spending, "zstd") if shared else spending
 
     totals = stage(_totals_per_id(rentals, users), "zstd")
-    return union_all([totals.where(has("copies")).drop("renter"), _vehicles_of_accepted_users(totals, rentals)])
+    return union_all([totals.where(has("copies")), _vehicles_of_accepted_users(totals, rentals)])
 
 
 def _totals_per_id(rentals: DataFrame, users: DataFrame) -> DataFrame:
-    """In one shuffle, each renter's totals and `copies`, if any, and the hash of one `renter` of each vehicle.
-
-    Only numbers are aggregated: to pick a text, Spark would sort all the rentals and spill them.
-    """
-    # Mixing in the vehicle's hash keeps one id from being picked for all its vehicles. Mixing it in again undoes that.
-    mixed = F.hash("vehicle_id").bitwiseXOR
+    """In one shuffle, each renter's totals and `copies`, if any."""
     entries = [
         rentals.select("user_id", F.lit(1).alias("rentals"), "total_amount"),
-        rentals.select("vehicle_id", mixed(F.hash("user_id")).alias("draw")),
         user_details(users).select("user_id", F.lit(1).alias("copies")),
     ]
     return (
         union_all(entries)
-        .groupBy("user_id", "vehicle_id")
+        .groupBy("user_id")
         .agg(
             F.sum("rentals").alias("rentals"),
             F.sum("total_amount").alias("spending"),
             F.sum("copies").alias("copies"),
-            mixed(F.min("draw")).alias("renter"),
         )
-        .where(has("rentals") | has("vehicle_id"))
+        .where(has("rentals"))
     )
 
 
+def _renter_per_vehicle(rentals: DataFrame) -> DataFrame:
+    """The hash of one `renter` of each vehicle. To pick a text, Spark would sort all the rentals and spill them."""
+    # Mixing in the vehicle's hash keeps one id from being picked for all its vehicles. Mixing it in again undoes that.
+    mixed = F.hash("vehicle_id").bitwiseXOR
+    return rentals.groupBy("vehicle_id").agg(mixed(F.min(mixed(F.hash("user_id")))).alias("renter"))
+
+
 def _vehicles_of_accepted_users(totals: DataFrame, rentals: DataFrame) -> DataFrame:
-    """Each `vehicle_id` of `_totals_per_id` that an accepted user rents.
+    """Each `vehicle_id` that an accepted user rents, given the `_totals_per_id`.
 
-    That is certain if no stranger, a renter without an accepted users row, has the hash of its `renter`. The
-    other vehicles are settled by the ids of all their renters, so equal hashes never change the result.
+    If the strangers, renters without an accepted users row, fit a broadcast, one scan leaves out their rentals.
+    Otherwise a vehicle is certain if no stranger has the hash of its `renter`. The other vehicles are settled
+    by the ids of all their renters, so equal hashes never change the result.
     """
-    strangers = stage(totals.where(has("user_id") & ~has("copies")).select("user_id"))
+    strangers = stage(totals.where(~has("copies")).select("user_id"))
+
+    def rented_by_others(renters: DataFrame) -> DataFrame:
+        return skewed_join(renters, strangers, "user_id", "left_anti").select("vehicle_id").distinct()
+
+    if fits_broadcast_threshold(strangers):
+        return rented_by_others(rentals)
     hashes = strangers.select(F.hash("user_id").alias("renter"), F.lit(True).alias("doubtful")).distinct()
-    vehicles = skewed_join(totals.where(has("vehicle_id")).select("vehicle_id", "renter"), hashes, "renter", "left")
+    vehicles = skewed_join(stage(_renter_per_vehicle(rentals), "zstd"), hashes, "renter", "left")
     vehicles, doubtful = stage_counted(vehicles.drop("renter"), has("doubtful"))
     certain = vehicles.where(~has("doubtful")).select("vehicle_id")
     if not doubtful:
         return certain
     unsettled = stage(vehicles.where(has("doubtful")).select("vehicle_id"))
     renters = skewed_join(rentals, unsettled, "vehicle_id", "left_semi").select("vehicle_id", "user_id")
-    renters = skewed_join(stage(renters.distinct(), "zstd"), strangers, "user_id", "left_anti")
-    return union_all([certain, renters.select("vehicle_id").distinct()])
+    return union_all([certain, rented_by_others(stage(renters.distinct(), "zstd"))])
 
 
 def spending_per_profile(spending: DataFrame, profiles: DataFrame, users: DataFrame) -> DataFrame:
