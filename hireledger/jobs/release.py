job_run_log: count rows without computing them again

Symptom: Every job scanned all rentals once more just to log how many it read and rejected, and counting its tables side by side computed the user summary twice.
Evidence: On 2.03 million rentals the query read 42,450,819 rows in 169 stages, 98 of them scanning; four scans of all rentals served only the counts.
Fix: Take the counts from work that is done anyway: the rentals are tallied by the scan that writes the dead letter, and the tables are counted in turn, so the top users find the summary cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2349 -> 1258 s, shuffle 1.74 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 13.05 -> 10.22 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 9938 -> 5563 s, shuffle 12.33 -> 11.55 GB, spill 0.00 -> 0.00 GB, read 79.12 -> 61.36 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 2118 -> 1413 s, shuffle 1.84 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 13.01 -> 10.20 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -63,17 +63,17 @@ def release(
     spark = warehouse.spark
     for rule, rows in inputs:
         require_columns(rows.columns, rule.required, rule.feed.name)
-    quarantine = partial(quarantine_rejects, warehouse, run_date, inputs, options.distinct_rejects)
     limited = options.max_rejected_share is not None
-    tallies = (partial(Intake.of, rule, rows) for rule, rows in inputs if limited or rule.feed is RENTALS)
-    results, _, *intakes = run_together(spark, compute, quarantine, *tallies)
+    counted = [rule for rule, _ in inputs if limited or rule.feed is RENTALS]
+    quarantine = partial(quarantine_rejects, warehouse, run_date, inputs, options.distinct_rejects, counted)
+    results, intakes = run_together(spark, compute, quarantine)
     if limited:
         for intake in intakes:
             intake.require_few_rejects(options.max_rejected_share)
 
     with cached(*results.values()):
-        counts = run_together(spark, *(rows.count for rows in results.values()))
-        row_counts = {table.name: count for table, count in zip(results, counts, strict=True)}
+        # In turn, so that a table which follows from an earlier one finds that in the cache.
+        row_counts = {table.name: rows.count() for table, rows in results.items()}
         empty = [name for name, count in row_counts.items() if count == 0]
         if empty and not options.allow_empty:
             raise EmptyOutputError(f"nothing published for {run_date}: no rows in {', '.join(empty)}")

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hireledger.errors import MissingColumnsError
-from hireledger.functions.values import all_of, blank_to_null, is_filled, is_text, names_where
+from hireledger.functions.values import all_of, blank_to_null, is_filled, is_text, names_where, sum_or_zero
+from hireledger.operators.rows import with_copies
 from hireledger.sources.feeds import Rule
 
 
@@ -38,10 +39,23 @@ def accepted(rows: DataFrame, rule: Rule) -> DataFrame:
     return blanks_as_nulls(rows.where(is_accepted(rule)), skip=rule.filled)
 
 
-def rejected(rows: DataFrame, rule: Rule, distinct: bool = True) -> DataFrame:
-    """The rows that fail the rule; identical ones collapse into one unless `distinct` is off."""
-    failing = blanks_as_nulls(rows.where(~is_accepted(rule)))
-    return failing.distinct() if distinct else failing
+def rejected(rows: DataFrame, rule: Rule, distinct: bool = True, tally: Observation | None = None) -> DataFrame:
+    """The rows that fail the rule; identical ones collapse into one unless `distinct` is off.
+
+    Once they are written, a `tally` holds the number of rows `read` and `rejected`, repeats included.
+    """
+    if tally is None:
+        failing = blanks_as_nulls(rows.where(~is_accepted(rule)))
+        return failing.distinct() if distinct else failing
+
+    # Accepted rows are emptied, so that each task shuffles just one row with their number.
+    fails, copies = F.col("_fails"), F.col("_copies")
+    judged = rows.withColumn("_fails", ~is_accepted(rule))
+    emptied = blanks_as_nulls(judged.withColumns({name: F.when(fails, F.col(name)) for name in rows.columns}))
+    counted = with_copies(emptied, "_copies") if distinct else emptied.withColumn("_copies", F.lit(1))
+    # Before the shuffle, the tally would count a task twice if it had to be run again.
+    totals = sum_or_zero(copies).alias("read"), sum_or_zero(F.when(fails, copies)).alias("rejected")
+    return counted.observe(tally, *totals).where(fails).select(rows.columns)
 
 
 def trimmed(rows: DataFrame, rule: Rule) -> DataFrame:

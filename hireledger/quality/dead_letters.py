@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hireledger.errors import TooManyRejectsError
@@ -16,14 +16,23 @@ from hireledger.storage.warehouse import Warehouse, dated
 
 
 def quarantine_rejects(
-    warehouse: Warehouse, run_date: str, inputs: Sequence[tuple[Rule, DataFrame]], distinct: bool = True
-) -> None:
-    """Write what each rule rejects of its rows to the dead letter of that job, feed and run date."""
-    writes = (
-        partial(warehouse.quarantine, rule.job, rule.feed, dated(run_date), rejected(rows, rule, distinct))
-        for rule, rows in inputs
-    )
-    run_together(warehouse.spark, *writes)
+    warehouse: Warehouse,
+    run_date: str,
+    inputs: Sequence[tuple[Rule, DataFrame]],
+    distinct: bool = True,
+    counted: Sequence[Rule] = (),
+) -> list["Intake"]:
+    """Write what each rule rejects of its rows to the dead letter of that job, feed and run date.
+
+    Returns the intake of the `counted` rules, which comes from the same scan.
+    """
+    tallies = {rule: Observation() for rule in counted}
+
+    def write(rule: Rule, rows: DataFrame) -> None:
+        warehouse.quarantine(rule.job, rule.feed, dated(run_date), rejected(rows, rule, distinct, tallies.get(rule)))
+
+    run_together(warehouse.spark, *(partial(write, rule, rows) for rule, rows in inputs))
+    return [Intake.of(rule, tally) for rule, tally in tallies.items()]
 
 
 class Intake(NamedTuple):
@@ -34,8 +43,8 @@ class Intake(NamedTuple):
     rejected: int
 
     @classmethod
-    def of(cls, rule: Rule, rows: DataFrame) -> "Intake":
-        return cls(rule, *rows.agg(F.count("*"), F.count_if(~is_accepted(rule))).first())
+    def of(cls, rule: Rule, tally: Observation) -> "Intake":
+        return cls(rule, **tally.get)
 
     def require_few_rejects(self, max_share: float) -> None:
         if (share := self.rejected / max(self.read, 1)) > max_share:

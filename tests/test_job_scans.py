@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hireledger.jobs.release import JobOptions
+from hireledger.errors import TooManyRejectsError
+from hireledger.jobs.release import JobOptions, release
 from hireledger.jobs.user_job import publish_user_tables
+from hireledger.operators.rows import literal_rows
 from hireledger.operators.skew import fits_broadcast_threshold
 from hireledger.plans.user_figures import (
     overall_statistics,
@@ -13,6 +15,7 @@ from hireledger.plans.user_figures import (
     user_summary,
 )
 from hireledger.session import configured
+from hireledger.sources.feeds import RENTALS, USER_JOB, USER_RENTALS_RULE
 from hireledger.storage import published
 from hireledger.storage.scratch import stage
 from tests.comparison import assert_same_rows
@@ -22,7 +25,7 @@ EVEN_IF_EMPTY = JobOptions(allow_empty=True)
 # u1 has two rows and u2 one, the row of u3 is rejected, and u9 has none.
 KNOWN_PAIRS = [("u1", "v1"), ("u1", "v1"), ("u2", "v2")]
 STRANGE_PAIRS = [("u9", "v2"), ("u9", "v3"), ("u3", "v4"), ("U1", "v5")]
-REJECTED_PAIRS = [(None, "v6"), ("", "v6"), ("u2", None)]
+REJECTED_PAIRS = [(None, "v6"), ("", "v7"), ("u2", None)]
 PAIRS = KNOWN_PAIRS + STRANGE_PAIRS + REJECTED_PAIRS
 
 
@@ -69,3 +72,33 @@ def test_the_statistics_need_neither_strangers_nor_rentals(spark, request, users
     request.getfixturevalue(route)
     publish_user_tables(rentals_of(spark, *pairs), users, warehouse, DAY, EVEN_IF_EMPTY)
     assert_same_rows(warehouse.published(published.OVERALL_STATISTICS, DAY), [(*statistics, DAY)])
+
+
+@pytest.mark.parametrize("distinct", [True, False], ids=["distinct rejects", "every reject"])
+def test_the_rentals_are_counted_by_the_scan_that_writes_the_dead_letter(spark, warehouse, distinct):
+    good = ("r1", "u1", "v1", None, "", None, None, 10.0)
+    no_user, blank_user = (("r2", user, "v1", "a\nb", None, 1, 2, 10.0) for user in (None, ""))
+    no_amount, nothing = ("r3", "u1", "v1", None, None, 1, 2, float("nan")), (None,) * 8
+    rows = [good, good, no_user, blank_user, no_amount, no_amount, nothing, nothing]
+    rentals, scans = watched(literal_rows(spark, rows, RENTALS.schema))
+    done = release(warehouse, DAY, [(USER_RENTALS_RULE, rentals)], dict, JobOptions(distinct_rejects=distinct))
+    assert (done.rentals.read, done.rentals.rejected) == (8, 6)
+    assert_same_rows(warehouse.dead_letters(USER_JOB, RENTALS), [no_user, no_amount, nothing] * (1 if distinct else 2))
+    assert scans() == 1
+
+
+@pytest.mark.parametrize("distinct", [True, False], ids=["distinct rejects", "every reject"])
+@pytest.mark.parametrize(
+    ("pairs", "rejects"), [([], 0), (KNOWN_PAIRS, 0), (REJECTED_PAIRS, 3)], ids=["none", "all good", "all bad"]
+)
+def test_the_counts_need_neither_good_nor_bad_rentals(spark, warehouse, distinct, pairs, rejects):
+    for rentals in (rentals_of(spark, *pairs), stage(rentals_of(spark, *pairs))):
+        done = release(warehouse, DAY, [(USER_RENTALS_RULE, rentals)], dict, JobOptions(distinct_rejects=distinct))
+        assert (done.rentals.read, done.rentals.rejected) == (len(pairs), rejects)
+        assert warehouse.dead_letters(USER_JOB, RENTALS).count() == rejects
+
+
+def test_the_limit_on_rejects_counts_the_repeats_of_every_feed(spark, warehouse):
+    users = users_of(spark, ("u1", "Ann"), *[("u3", None)] * 3)
+    with pytest.raises(TooManyRejectsError, match=r"75\.0% of users"):
+        publish_user_tables(rentals_of(spark, *KNOWN_PAIRS), users, warehouse, DAY, JobOptions(max_rejected_share=0.6))
