catalog_reopen: compute once for both run dates

Symptom: Both jobs ran in full for each of the two run dates, although the dates share their input and the output differs only in execution_date.
Evidence: On 2.03 million rentals the query read 23,462,032 rows in 127 stages, 67 of them scanning, shuffled 191 MB and took 53 CPU seconds; every scan and shuffle of the feeds ran twice.
Fix: A job takes further run dates in also_on. It computes its tables and rejects once and writes them under every date.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1010 -> 689 s, shuffle 1.74 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 3.35 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3702 -> 2333 s, shuffle 12.36 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 52.19 -> 20.09 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 1045 -> 730 s, shuffle 1.84 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 3.34 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,5 +1,6 @@
 """The fleet job: performance per pickup location and per vehicle type."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -47,8 +48,9 @@ def publish_fleet_tables(
     warehouse: Warehouse,
     run_date: str,
     options: JobOptions = DEFAULT_OPTIONS,
+    also_on: Collection[str] = (),
 ) -> Release:
-    """The job's work on feeds that are already tables."""
+    """The job's work on feeds that are already tables. The run dates in `also_on` get the same output."""
 
     def compute() -> Results:
         branches = options.cleaning.apply(locations, LOCATIONS_RULE)
@@ -59,4 +61,4 @@ def publish_fleet_tables(
         }
 
     inputs = [(FLEET_RENTALS_RULE, rentals), (VEHICLES_RULE, vehicles), (LOCATIONS_RULE, locations)]
-    return release(warehouse, run_date, inputs, compute, options)
+    return release(warehouse, run_date, inputs, compute, options, also_on)

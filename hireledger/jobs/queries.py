@@ -3,7 +3,7 @@
 They write under `output`, by default a fresh folder in the session's shared checkpoint folder.
 """
 
-from functools import partial
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -209,13 +209,13 @@ def analyst_query_export(
     return analyst.export_query(warehouse, REVENUE_SHARES, warehouse.path("revenue_shares"), run_date=run_date)
 
 
-def _run_both_jobs(data_dir: str, warehouse: Warehouse, run_date: str) -> None:
+def _run_both_jobs(data_dir: str, warehouse: Warehouse, run_date: str, also_on: Collection[str] = ()) -> None:
     spark, options = warehouse.spark, JobOptions(allow_empty=True)
     rentals, users, vehicles, locations = read_tables(spark, data_dir, RENTALS, USERS, VEHICLES, LOCATIONS)
     run_together(
         spark,
-        lambda: publish_user_tables(rentals, users, warehouse, run_date, options),
-        lambda: publish_fleet_tables(rentals, vehicles, locations, warehouse, run_date, options),
+        lambda: publish_user_tables(rentals, users, warehouse, run_date, options, also_on),
+        lambda: publish_fleet_tables(rentals, vehicles, locations, warehouse, run_date, options, also_on),
     )
 
 
@@ -257,11 +257,12 @@ def catalog_reopen(
 ) -> DataFrame:
     """Publish two run dates, then count each table's rows and partitions as a later, separate reader finds them.
 
-    The publisher registers nothing. The reader is a new session that is told only the output folder, from
-    which it rebuilds the catalog, as the command `sql` does.
+    Both dates have the same input, so the jobs compute their output once. The publisher registers nothing.
+    The reader is a new session that is told only the output folder, from which it rebuilds the catalog, as the
+    command `sql` does.
     """
     warehouse = Warehouse.at(spark, output)
-    run_together(spark, *(partial(_run_both_jobs, data_dir, warehouse, day) for day in {previous_date, run_date}))
+    _run_both_jobs(data_dir, warehouse, run_date, also_on={previous_date} - {run_date})
     reader = Warehouse.at(spark.newSession(), warehouse.root)
     per_table = published_checks.catalog_inventory(reader, reopen(reader))
     return literal_rows(spark, per_table.collect(), per_table.schema)

@@ -1,11 +1,12 @@
 """The steps that both jobs share: check the columns, set bad rows aside, check the results, publish them."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hireledger.errors import EmptyOutputError
 from hireledger.operators.validation import require_columns
@@ -54,18 +55,20 @@ def release(
     inputs: Sequence[tuple[Rule, DataFrame]],
     compute: Callable[[], Results],
     options: JobOptions,
+    also_on: Collection[str] = (),
 ) -> Release:
     """Write the inputs' dead letters and publish the tables that `compute` gives.
 
     All tables are computed, checked and written before the first is shown, so that a failure at any
-    of these steps leaves what readers see as it was.
+    of these steps leaves what readers see as it was. The run dates in `also_on` get the same dead letters
+    and, one date after another, the same tables under their own `execution_date`, without computing any again.
     """
     spark = warehouse.spark
     for rule, rows in inputs:
         require_columns(rows.columns, rule.required, rule.feed.name)
     limited = options.max_rejected_share is not None
     counted = [rule for rule, _ in inputs if limited or rule.feed is RENTALS]
-    quarantine = partial(quarantine_rejects, warehouse, run_date, inputs, options.distinct_rejects, counted)
+    quarantine = partial(quarantine_rejects, warehouse, run_date, inputs, options.distinct_rejects, counted, also_on)
     results, intakes = run_together(spark, compute, quarantine)
     if limited:
         for intake in intakes:
@@ -78,5 +81,8 @@ def release(
         if empty and not options.allow_empty:
             raise EmptyOutputError(f"nothing published for {run_date}: no rows in {', '.join(empty)}")
         warehouse.publish_together(results, run_date)
-    log.info("published %s for %s under %s", row_counts, run_date, warehouse.root)
+        for day in also_on:
+            redated = {table: rows.withColumn("execution_date", F.lit(day)) for table, rows in results.items()}
+            warehouse.publish_together(redated, day)
+    log.info("published %s for %s under %s", row_counts, ", ".join([run_date, *also_on]), warehouse.root)
     return Release(row_counts, next(intake for intake in intakes if intake.rule.feed is RENTALS))

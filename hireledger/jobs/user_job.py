@@ -1,5 +1,6 @@
 """The customer job: spending per user, overall statistics and the top spenders."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -41,9 +42,14 @@ def user_stage(landing: Landing, warehouse: Warehouse, run_date: str, options: J
 
 
 def publish_user_tables(
-    rentals: DataFrame, users: DataFrame, warehouse: Warehouse, run_date: str, options: JobOptions = DEFAULT_OPTIONS
+    rentals: DataFrame,
+    users: DataFrame,
+    warehouse: Warehouse,
+    run_date: str,
+    options: JobOptions = DEFAULT_OPTIONS,
+    also_on: Collection[str] = (),
 ) -> Release:
-    """The job's work on feeds that are already tables."""
+    """The job's work on feeds that are already tables. The run dates in `also_on` get the same output."""
 
     def compute() -> Results:
         customers = options.cleaning.apply(accepted(users, USERS_RULE), USERS_RULE)
@@ -55,4 +61,5 @@ def publish_user_tables(
             TOP_USERS: user_figures.top_users(summary),
         }
 
-    return release(warehouse, run_date, [(USER_RENTALS_RULE, rentals), (USERS_RULE, users)], compute, options)
+    inputs = [(USER_RENTALS_RULE, rentals), (USERS_RULE, users)]
+    return release(warehouse, run_date, inputs, compute, options, also_on)

@@ -1,6 +1,6 @@
 """Set rejected rows aside, and count why they were rejected."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from hireledger.operators.rows import with_copies
 from hireledger.operators.validation import blanks_as_nulls, is_accepted, missing_columns, rejected
 from hireledger.session import run_together
 from hireledger.sources.feeds import RULES, Feed, Rule
+from hireledger.storage.scratch import scratch_scope, stage
 from hireledger.storage.warehouse import Warehouse, dated
 
 
@@ -21,15 +22,21 @@ def quarantine_rejects(
     inputs: Sequence[tuple[Rule, DataFrame]],
     distinct: bool = True,
     counted: Sequence[Rule] = (),
+    also_on: Collection[str] = (),
 ) -> list["Intake"]:
     """Write what each rule rejects of its rows to the dead letter of that job, feed and run date.
 
-    Returns the intake of the `counted` rules, which comes from the same scan.
+    The same scan serves the further run dates in `also_on`, and gives the returned intake of the `counted` rules.
     """
     tallies = {rule: Observation() for rule in counted}
 
     def write(rule: Rule, rows: DataFrame) -> None:
-        warehouse.quarantine(rule.job, rule.feed, dated(run_date), rejected(rows, rule, distinct, tallies.get(rule)))
+        rejects = rejected(rows, rule, distinct, tallies.get(rule))
+        with scratch_scope():
+            if also_on:
+                rejects = stage(rejects)
+            for day in (run_date, *also_on):
+                warehouse.quarantine(rule.job, rule.feed, dated(day), rejects)
 
     run_together(warehouse.spark, *(partial(write, rule, rows) for rule, rows in inputs))
     return [Intake.of(rule, tally) for rule, tally in tallies.items()]

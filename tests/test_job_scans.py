@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hireledger.errors import TooManyRejectsError
+from hireledger.jobs.queries import catalog_reopen, published_content_check
 from hireledger.jobs.release import JobOptions, release
 from hireledger.jobs.user_job import publish_user_tables
 from hireledger.operators.rows import literal_rows
@@ -15,12 +16,15 @@ from hireledger.plans.user_figures import (
     user_summary,
 )
 from hireledger.session import configured
-from hireledger.sources.feeds import RENTALS, USER_JOB, USER_RENTALS_RULE
+from hireledger.sources.feeds import RENTALS, RULES, USER_JOB, USER_RENTALS_RULE
+from hireledger.sources.tables import read_table
 from hireledger.storage import published
 from hireledger.storage.scratch import stage
-from tests.comparison import assert_same_rows
+from hireledger.storage.warehouse import Warehouse, dated
+from tests.comparison import assert_same_rows, rows_of
 from tests.test_user_figures import DAY, rentals_of, users_of
 
+DAY_BEFORE = "2024-01-07"
 EVEN_IF_EMPTY = JobOptions(allow_empty=True)
 # u1 has two rows and u2 one, the row of u3 is rejected, and u9 has none.
 KNOWN_PAIRS = [("u1", "v1"), ("u1", "v1"), ("u2", "v2")]
@@ -102,3 +106,29 @@ def test_the_limit_on_rejects_counts_the_repeats_of_every_feed(spark, warehouse)
     users = users_of(spark, ("u1", "Ann"), *[("u3", None)] * 3)
     with pytest.raises(TooManyRejectsError, match=r"75\.0% of users"):
         publish_user_tables(rentals_of(spark, *KNOWN_PAIRS), users, warehouse, DAY, JobOptions(max_rejected_share=0.6))
+
+
+def test_a_second_run_date_costs_no_scan_of_the_rentals(spark, awkward_dir, monkeypatch):
+    rentals, scans = watched(read_table(spark, awkward_dir, RENTALS))
+    monkeypatch.setattr(
+        "hireledger.sources.tables.read_table",
+        lambda spark, folder, feed: rentals if feed is RENTALS else read_table(spark, folder, feed),
+    )
+    one_date = rows_of(catalog_reopen(spark, awkward_dir, previous_date=DAY, run_date=DAY))
+    scans_for_one_date = scans()
+    two_dates = rows_of(catalog_reopen(spark, awkward_dir, previous_date=DAY_BEFORE, run_date=DAY))
+    assert two_dates == [(table, 2 * rows, 2 * partitions) for table, rows, partitions in one_date]
+    assert scans() - scans_for_one_date == scans_for_one_date > 0
+
+
+def test_a_second_run_date_gets_the_output_of_a_run_of_its_own(spark, awkward_dir, warehouse, as_if_huge):
+    alone = Warehouse.at(spark)
+    published_content_check(spark, awkward_dir, alone.root, DAY_BEFORE)
+    catalog_reopen(spark, awkward_dir, warehouse.root, DAY_BEFORE, DAY)
+    for table in published.TABLES:
+        assert_same_rows(warehouse.published(table, DAY_BEFORE), rows_of(alone.published(table, DAY_BEFORE)))
+    for rule in RULES:
+        letters = rows_of(alone.dead_letters(rule.job, rule.feed))
+        assert letters
+        for day in (DAY_BEFORE, DAY):
+            assert_same_rows(warehouse.dead_letters(rule.job, rule.feed, dated(day)), letters)
